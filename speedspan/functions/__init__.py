@@ -1,5 +1,13 @@
-"""Row-level rules as Spark SQL expressions.
+"""Row-level rules as ``Column`` expressions, built from Spark's own functions alone.
 
-Every function takes and returns expression text, so one definition serves ``selectExpr``,
-``where``, ``expr`` and plain SQL alike. All of them compile to built-in JVM code.
+Like those in ``pyspark.sql.functions``, they take a column or its name.
 """
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -3,12 +3,16 @@
 Detectors report local clock time without a zone. Spark's ``to_timestamp``, ``date_format`` and
 ``date_trunc`` pass through the session zone and move times that fall into a daylight-saving gap.
 The library therefore computes on whole numbers counted from 1970-01-01 00:00:00 (``seconds``,
-five-minute ``slot``, ``hour_no``, ``day_no``) and converts to ``timestamp_ntz`` only for output.
+five-minute ``slot``, ``hour_no``) and converts to ``timestamp_ntz`` only for output.
 """
 
-from datetime import date
+from datetime import date, datetime
 
-from speedspan.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from speedspan.functions import ColumnOrName, column
+from speedspan.functions.text import if_matching
 
 SLOT_MINUTES = 5
 SLOT_SECONDS = 60 * SLOT_MINUTES
@@ -18,95 +22,111 @@ HOUR_SLOTS = HOUR_SECONDS // SLOT_SECONDS
 DAY_SLOTS = DAY_SECONDS // SLOT_SECONDS
 WEEK_SLOTS = 7 * DAY_SLOTS
 
+EPOCH = date(1970, 1, 1)
+
 # The detectors' clock text, such as "3/5/2024 40500 PM": its format and the text that fits it.
 CLOCK_FORMAT = "M/d/yyyy hmmss a"
-_CLOCK_PATTERN = r"\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2])[0-5]\d[0-5]\d [AaPp][Mm]"
+_CLOCK_PATTERN = r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}[0-5]\d[0-5]\d [AaPp][Mm]"
 
 _ISO_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
-def clock_seconds(text: str, strict: bool = False) -> str:
+def clock_seconds(text: ColumnOrName, strict: bool = False) -> Column:
     """Seconds of a clock text. Unreadable text gives null, or stops the job if ``strict``."""
-
-    def two_digits(from_end: int) -> str:
-        # Counted from the end every field has a fixed place, and cutting bytes needs no scan.
-        return f"int(string(substring(binary({text}), -{from_end}, 2)))"
-
-    year = f"substring(substring_index({text}, ' ', 1), -4)"
-    month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    day_no = f"unix_date(try_cast(concat({year}, '-', {month_day}) AS DATE))"
-    hour = f"{two_digits(9)} % 12 + if(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
-    seconds = f"""CASE WHEN {matches(text, _CLOCK_PATTERN)} THEN
-        {day_no} * {DAY_SECONDS}L + ({hour}) * {HOUR_SECONDS} + {two_digits(7)} * 60 + {two_digits(5)}
-    END"""
+    checked = if_matching(text, _CLOCK_PATTERN)
+    day_text = F.substring_index(checked, " ", 1)
+    day = _real_date(year=_number(day_text, "/", 3), month=_number(day_text, "/", 1), day=_number(day_text, "/", 2))
+
+    digits = _number(checked, " ", 2)
+    hour, minute, second = F.floor(digits / 10_000), F.floor(digits / 100) % 100, digits % 100
+    afternoon = (checked.contains("P") | checked.contains("p")).cast("int")
+    hour_no = F.unix_date(day) * 24 + afternoon * 12 + F.when(hour.between(1, 12), hour % 12)
+    seconds = hour_no * HOUR_SECONDS + minute * 60 + second
     if not strict:
         return seconds
-    failure = f"raise_error(concat('clock text is not {CLOCK_FORMAT}: ', {text}))"
-    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({seconds}, {failure}) END"
+    failure = F.raise_error(F.concat(F.lit(f"clock text is not {CLOCK_FORMAT}: "), text))
+    return F.coalesce(seconds, F.when(F.isnotnull(text), failure))
 
 
-def iso_timestamp(text: str) -> str:
+def iso_timestamp(text: ColumnOrName) -> Column:
     """The moment written ``yyyy-MM-dd HH:mm:ss``; null for other text and impossible dates."""
-    return f"CASE WHEN {matches(text, _ISO_PATTERN)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    return if_matching(text, _ISO_PATTERN).try_cast("timestamp_ntz")
 
 
-def seconds_of(timestamp: str) -> str:
+def timestamp_literal(moment: datetime | date | str | None) -> Column:
+    """A constant ``timestamp_ntz``. ``lit`` would read a datetime in the machine's time zone."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+
+
+def seconds_of(timestamp: ColumnOrName) -> Column:
     """Whole seconds of a ``timestamp_ntz``."""
-    return f"unix_timestamp({timestamp})"
+    return F.unix_timestamp(timestamp)
 
 
-def slot_of(seconds: str) -> str:
-    return f"floor({seconds} / {SLOT_SECONDS})"
+def slot_of(seconds: ColumnOrName) -> Column:
+    return F.floor(column(seconds) / SLOT_SECONDS)
 
 
 def first_slot(day: date) -> int:
     """The number of the slot that begins the day."""
-    return (day - date(1970, 1, 1)).days * DAY_SLOTS
+    return (day - EPOCH).days * DAY_SLOTS
 
 
-def hour_no_of(seconds: str) -> str:
-    return f"floor({seconds} / {HOUR_SECONDS})"
+def hour_no_of(seconds: ColumnOrName) -> Column:
+    return F.floor(column(seconds) / HOUR_SECONDS)
 
 
-def day_no_of(seconds: str) -> str:
-    return f"floor({seconds} / {DAY_SECONDS})"
+def hour_of_day(seconds: ColumnOrName) -> Column:
+    return F.pmod(hour_no_of(seconds), 24).cast("int")
 
 
-def day_of_week(day_no: str) -> str:
-    """Monday 1 to Sunday 7; day 0 was a Thursday."""
-    return f"int(pmod({day_no} + 3, 7) + 1)"
+def date_of(seconds: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.floor(column(seconds) / DAY_SECONDS).cast("int"))
 
 
-def monday_of(day_no: str) -> str:
-    """Day number of the Monday that begins the day's calendar week."""
-    return f"({day_no} - pmod({day_no} + 3, 7))"
+def day_of_week(day: ColumnOrName) -> Column:
+    """Monday 1 to Sunday 7."""
+    return F.weekday(day) + 1
 
 
-def hour_of_day(hour_no: str) -> str:
-    return f"int(pmod({hour_no}, 24))"
+def monday_of(day: ColumnOrName) -> Column:
+    """The Monday that begins the day's calendar week."""
+    return F.trunc(day, "week")
 
 
-def as_timestamp(seconds: str) -> str:
-    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+def as_timestamp(seconds: ColumnOrName) -> Column:
+    return F.timestamp_add("SECOND", seconds, timestamp_literal(EPOCH))
 
 
-def slot_start(slot: str) -> str:
-    return as_timestamp(f"({slot}) * {SLOT_SECONDS}")
+def slot_start(slot: ColumnOrName) -> Column:
+    return as_timestamp(column(slot) * SLOT_SECONDS)
 
 
-def as_date(day_no: str) -> str:
-    return f"date_from_unix_date(int({day_no}))"
+def hh_mm(seconds: ColumnOrName) -> Column:
+    """24-hour ``HH:mm`` text, seconds cut off."""
+    minute = F.pmod(F.floor(column(seconds) / 60), 60)
+    return F.concat(_two_digits(hour_of_day(seconds)), F.lit(":"), _two_digits(minute))
 
 
-def hh_mm_ss(seconds: str) -> str:
+def hh_mm_ss(seconds: ColumnOrName) -> Column:
     """24-hour ``HH:mm:ss`` text."""
-    return f"substring(string({as_timestamp(seconds)}), 12, 8)"
+    return F.concat(hh_mm(seconds), F.lit(":"), _two_digits(F.pmod(seconds, 60)))
 
 
-def hh_mm(seconds: str) -> str:
-    """24-hour ``HH:mm`` text, seconds cut off."""
-    return f"substring(string({as_timestamp(seconds)}), 12, 5)"
+def minutes_between(first_seconds: ColumnOrName, last_seconds: ColumnOrName) -> Column:
+    return (column(last_seconds) - column(first_seconds)) / 60
+
+
+def _number(text: Column, separator: str, field: int) -> Column:
+    return F.substring_index(F.substring_index(text, separator, field), separator, -1).cast("int")
+
+
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    """Like ``make_date``, but null instead of an error for a date that the calendar lacks."""
+    first = F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    exists = (day > 0) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first))))
+    return F.when(exists, F.date_add(first, day - 1))
 
 
-def minutes_between(first_seconds: str, last_seconds: str) -> str:
-    return f"({last_seconds} - {first_seconds}) / 60"
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")

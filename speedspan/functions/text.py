@@ -1,41 +1,49 @@
-"""Strict text-to-number rules. Text that does not fit gives null and never stops a job."""
+"""Strict rules for text. Text that does not fit gives null and never stops a job."""
 
+import string
 
-def matches(text: str, pattern: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from speedspan.functions import ColumnOrName, column
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text fits a regular expression."""
-    return rf"({text} RLIKE r'^(?:{pattern})\z')"
+    return column(text).rlike(rf"^(?:{pattern})\z")
+
 
+def if_matching(text: ColumnOrName, pattern: str) -> Column:
+    """The text if all of it fits a regular expression, otherwise null."""
+    text = column(text)
+    return F.when(matches(text, pattern), text)
 
-def plain_number(text: str) -> str:
+
+def plain_number(text: ColumnOrName) -> Column:
     """An uploaded figure: optional minus, digits, optional decimals; edge spaces are allowed."""
-    return _cast_if(text, r" *-?\d+(?:\.\d+)? *", "DOUBLE")
+    return if_matching(text, r" *-?\d+(?:\.\d+)? *").try_cast("double")
 
 
-def decimal_number(text: str) -> str:
+def decimal_number(text: ColumnOrName) -> Column:
     """A figure as programs print it, which may also have a plus, a bare point or an exponent."""
-    return _cast_if(text, r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *", "DOUBLE")
+    return if_matching(text, r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *").try_cast("double")
 
 
-def count_number(text: str) -> str:
+def count_number(text: ColumnOrName) -> Column:
     """One to nine digits, which always fit an int."""
-    return _cast_if(text, r"\d{1,9}", "INT")
+    return if_matching(text, r"\d{1,9}").cast("int")
 
 
-def serial_number(text: str) -> str:
+def serial_number(text: ColumnOrName) -> Column:
     """One to eighteen digits, which always fit a bigint."""
-    return _cast_if(text, r"\d{1,18}", "BIGINT")
+    return if_matching(text, r"\d{1,18}").cast("bigint")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Null, empty or nothing but spaces."""
-    return f"({text} IS NULL OR trim({text}) = '')"
+    return F.isnull(text) | (F.trim(text) == "")
 
 
-def loose_name(text: str) -> str:
+def loose_name(text: ColumnOrName) -> Column:
     """A name without spaces, tabs and no-break spaces, its ASCII letters in lower case."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return f"translate({text}, '{upper} \t\u00a0', '{upper.lower()}')"
-
-
-def _cast_if(text: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {data_type}) END"
+    return F.translate(text, string.ascii_uppercase + " \t\u00a0", string.ascii_lowercase)

@@ -1,9 +1,16 @@
 """What counts as congested, as a usable speed and as a segment's usual speed."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from speedspan.functions import ColumnOrName, column
 
 THRESHOLD = 50.0
-MAX_SPEED = 200
+MAX_SPEED = 200.0
 
 # Every reading carries the same five minutes of the twelve weeks before it.
 WEEKS = range(1, 13)
@@ -11,64 +18,70 @@ WEEK_TIMES = tuple(f"waktu_minggu_{week}" for week in WEEKS)
 WEEK_SPEEDS = tuple(f"kec_{week}" for week in WEEKS)
 
 
-def exceeds(threshold: float | str = THRESHOLD, percent: str = "rata2_prosen_kec") -> str:
-    """Whether the percent figure reaches the threshold. NaN does, null does not.
+def exceeds(threshold: float | Column = THRESHOLD, percent: ColumnOrName = "rata2_prosen_kec") -> Column:
+    """Whether the percent figure reaches the threshold: true for NaN, false for null.
 
     Spark already sorts NaN above every number, but Parquet writers leave it out of their
     statistics: a bare comparison would skip row groups in which only NaN passes.
     """
-    return f"({percent} IS NOT NULL AND ({percent} >= {threshold} OR isnan({percent})))"
+    percent = column(percent)
+    return F.isnotnull(percent) & ((percent >= threshold) | F.isnan(percent))
 
 
-def usable(speed: str = "kec_saat_ini") -> str:
-    """Whether a speed is plausible. Null, NaN and the fault codes -1 and 255 are not."""
-    return f"({speed} IS NOT NULL AND {speed} >= 0 AND {speed} <= {MAX_SPEED})"
+def usable(speed: ColumnOrName = "kec_saat_ini") -> Column:
+    """Whether a speed is plausible: false for NaN and the fault codes -1 and 255, null for null."""
+    speed = column(speed)
+    return (speed >= 0.0) & (speed <= MAX_SPEED)
 
 
-def all_usable(speeds: Sequence[str]) -> str:
-    return " AND ".join(usable(speed) for speed in speeds)
+def all_usable(speeds: Sequence[str]) -> Column:
+    """Whether every one of several speeds is :func:`usable`."""
+    present = F.isnotnull(total(speeds))
+    return present & usable(F.least(*speeds)) & usable(F.greatest(*speeds))
 
 
-def usable_or_null(speed: str) -> str:
-    return f"if({usable(speed)}, {speed}, NULL)"
+def usable_or_null(speed: ColumnOrName = "kec_saat_ini") -> Column:
+    speed = column(speed)
+    return F.when(usable(speed), speed)
 
 
-def clipped(speed: str) -> str:
-    """An estimate moved into the range of usable speeds; null stays null."""
-    return f"CASE WHEN {speed} < 0 THEN 0 WHEN {speed} > {MAX_SPEED} THEN {MAX_SPEED} ELSE {speed} END"
+def usable_speeds(speeds: Sequence[str] = WEEK_SPEEDS) -> Column:
+    """The usable ones among the speeds as an array, lowest first."""
+    return F.sort_array(F.filter(F.array(*speeds), usable))
 
 
-def fixed_mean(speeds: Sequence[str] = WEEK_SPEEDS) -> str:
-    """Sum divided by the number of columns: fault codes count, and one null makes it null."""
-    total = " + ".join(f"double({speed})" for speed in speeds)
-    return f"({total}) / {len(speeds)}"
+def clipped(speed: Column) -> Column:
+    """An estimate moved into the range of usable speeds; null stays null."""
+    return F.when(speed < 0, 0.0).when(speed > MAX_SPEED, MAX_SPEED).otherwise(speed)
 
 
-def usable_count(speeds: Sequence[str] = WEEK_SPEEDS) -> str:
-    return "(" + " + ".join(f"int({usable(speed)})" for speed in speeds) + ")"
+def total(values: Iterable[ColumnOrName]) -> Column:
+    """The sum across columns; one null makes it null."""
+    return reduce(operator.add, map(column, values))
 
 
-def usable_mean(speeds: Sequence[str] = WEEK_SPEEDS) -> str:
-    """Mean of the usable speeds; null if there is none."""
-    total = " + ".join(f"if({usable(speed)}, {speed}, 0)" for speed in speeds)
-    return f"try_divide({total}, {usable_count(speeds)})"
+def fixed_mean(speeds: Sequence[str] = WEEK_SPEEDS) -> Column:
+    """Sum divided by the number of columns: fault codes count, and one null makes it null."""
+    return total(speeds) / len(speeds)
 
 
-def descending(values: Sequence[str]) -> str:
-    """The values as an array, greatest first and nulls last."""
-    return f"sort_array(array({', '.join(values)}), false)"
+def array_mean(values: ColumnOrName) -> Column:
+    """Mean of an array of doubles; null if it is empty."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
 
 
-def median_of_sorted(values: str, count: int | str) -> str:
-    """Median of the first ``count`` elements of a sorted array; null if there are none."""
-    return f"(get({values}, int(({count} - 1) DIV 2)) + get({values}, int({count} DIV 2))) / 2"
+def median_of_sorted(values: ColumnOrName) -> Column:
+    """Median of a sorted array; null if it is empty."""
+    count = F.size(values)
+    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
 
 
-def tenths(speed: str) -> str:
+def tenths(speed: ColumnOrName) -> Column:
     """A non-negative speed in whole tenths, rounded half up as its decimal spelling would be.
 
     Comparing with the halfway point gives the result of decimal rounding at the cost of plain
     arithmetic.
     """
-    lower = f"floor({speed} * 10)"
-    return f"int({lower} + int({speed} >= ({lower} + 0.5D) / 10))"
+    speed = column(speed)
+    lower = F.floor(speed * 10)
+    return lower + (speed >= (lower + 0.5) / 10).cast("int")

@@ -1,14 +1,15 @@
 """Keeping costly expressions from being evaluated several times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, **columns: str) -> DataFrame:
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however they are filtered afterwards.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    doubles the cost of parsing. It does not do so for a generator's output, while filters on the
+    multiplies the cost of parsing. It does not do so for a generator's output, while filters on the
     other columns and column pruning still reach the scan.
     """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    computed = F.struct(*(value.alias(name) for name, value in columns.items())).alias("computed")
+    return rows.select("*", computed).select("*", F.inline(F.array("computed"))).drop("computed")
