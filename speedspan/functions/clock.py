@@ -23,25 +23,27 @@ DAY_SLOTS = DAY_SECONDS // SLOT_SECONDS
 WEEK_SLOTS = 7 * DAY_SLOTS
 
 EPOCH = date(1970, 1, 1)
+YEAR_PATTERN = r"(?!0000)\d{4}"
 
 # The detectors' clock text, such as "3/5/2024 40500 PM": its format and the text that fits it.
 CLOCK_FORMAT = "M/d/yyyy hmmss a"
-_CLOCK_PATTERN = r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}[0-5]\d[0-5]\d [AaPp][Mm]"
+_CLOCK_PATTERN = rf"\d\d?/\d\d?/{YEAR_PATTERN} (?:1[0-2]|0?[1-9])[0-5]\d[0-5]\d [AaPp][Mm]"
 
-_ISO_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_ISO_PATTERN = rf"{YEAR_PATTERN}-\d\d-\d\d \d\d:\d\d:\d\d"
+
+
+def parsed_seconds(text: ColumnOrName, time_format: str, pattern: str) -> Column:
+    """Seconds of a text in ``time_format``; null unless it fits ``pattern`` and is a real moment.
+
+    The pattern rules out what Spark's parser would let pass, such as a month of three digits.
+    """
+    marked_as_utc = F.concat(if_matching(text, pattern), F.lit("Z"))
+    return F.unix_seconds(F.try_to_timestamp(marked_as_utc, F.lit(f"{time_format}X")))
 
 
 def clock_seconds(text: ColumnOrName, strict: bool = False) -> Column:
     """Seconds of a clock text. Unreadable text gives null, or stops the job if ``strict``."""
-    checked = if_matching(text, _CLOCK_PATTERN)
-    day_text = F.substring_index(checked, " ", 1)
-    day = _real_date(year=_number(day_text, "/", 3), month=_number(day_text, "/", 1), day=_number(day_text, "/", 2))
-
-    digits = _number(checked, " ", 2)
-    hour, minute, second = F.floor(digits / 10_000), F.floor(digits / 100) % 100, digits % 100
-    afternoon = (checked.contains("P") | checked.contains("p")).cast("int")
-    hour_no = F.unix_date(day) * 24 + afternoon * 12 + F.when(hour.between(1, 12), hour % 12)
-    seconds = hour_no * HOUR_SECONDS + minute * 60 + second
+    seconds = parsed_seconds(text, CLOCK_FORMAT, _CLOCK_PATTERN)
     if not strict:
         return seconds
     failure = F.raise_error(F.concat(F.lit(f"clock text is not {CLOCK_FORMAT}: "), text))
@@ -58,6 +60,11 @@ def timestamp_literal(moment: datetime | date | str | None) -> Column:
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A constant date that, unlike ``lit``, does not depend on the machine's time zone."""
+    return F.date_from_unix_date(F.lit((day - EPOCH).days))
+
+
 def seconds_of(timestamp: ColumnOrName) -> Column:
     """Whole seconds of a ``timestamp_ntz``."""
     return F.unix_timestamp(timestamp)
@@ -72,6 +79,11 @@ def first_slot(day: date) -> int:
     return (day - EPOCH).days * DAY_SLOTS
 
 
+def slot_seconds(slot: ColumnOrName) -> Column:
+    """The second that begins the slot."""
+    return column(slot) * SLOT_SECONDS
+
+
 def hour_no_of(seconds: ColumnOrName) -> Column:
     return F.floor(column(seconds) / HOUR_SECONDS)
 
@@ -99,7 +111,7 @@ def as_timestamp(seconds: ColumnOrName) -> Column:
 
 
 def slot_start(slot: ColumnOrName) -> Column:
-    return as_timestamp(column(slot) * SLOT_SECONDS)
+    return as_timestamp(slot_seconds(slot))
 
 
 def hh_mm(seconds: ColumnOrName) -> Column:
@@ -117,16 +129,5 @@ def minutes_between(first_seconds: ColumnOrName, last_seconds: ColumnOrName) ->
     return (column(last_seconds) - column(first_seconds)) / 60
 
 
-def _number(text: Column, separator: str, field: int) -> Column:
-    return F.substring_index(F.substring_index(text, separator, field), separator, -1).cast("int")
-
-
-def _real_date(year: Column, month: Column, day: Column) -> Column:
-    """Like ``make_date``, but null instead of an error for a date that the calendar lacks."""
-    first = F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    exists = (day > 0) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first))))
-    return F.when(exists, F.date_add(first, day - 1))
-
-
 def _two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")

@@ -44,6 +44,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.isnull(text) | (F.trim(text) == "")
 
 
+def is_padded(text: ColumnOrName) -> Column:
+    """Whether the text begins or ends with a space; false for null."""
+    return ~F.equal_null(text, F.trim(text))
+
+
 def loose_name(text: ColumnOrName) -> Column:
     """A name without spaces, tabs and no-break spaces, its ASCII letters in lower case."""
     return F.translate(text, string.ascii_uppercase + " \t\u00a0", string.ascii_lowercase)

@@ -1,8 +1,6 @@
 """What counts as congested, as a usable speed and as a segment's usual speed."""
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +26,11 @@ def exceeds(threshold: float | Column = THRESHOLD, percent: ColumnOrName = "rata
     return F.isnotnull(percent) & ((percent >= threshold) | F.isnan(percent))
 
 
+def is_missing(figure: ColumnOrName) -> Column:
+    """Null or NaN."""
+    return F.isnull(figure) | F.isnan(figure)
+
+
 def usable(speed: ColumnOrName = "kec_saat_ini") -> Column:
     """Whether a speed is plausible: false for NaN and the fault codes -1 and 255, null for null."""
     speed = column(speed)
@@ -36,8 +39,8 @@ def usable(speed: ColumnOrName = "kec_saat_ini") -> Column:
 
 def all_usable(speeds: Sequence[str]) -> Column:
     """Whether every one of several speeds is :func:`usable`."""
-    present = F.isnotnull(total(speeds))
-    return present & usable(F.least(*speeds)) & usable(F.greatest(*speeds))
+    none_is_null = F.isnotnull(_total(speeds))
+    return none_is_null & (F.least(*speeds) >= 0.0) & (F.greatest(*speeds) <= MAX_SPEED)
 
 
 def usable_or_null(speed: ColumnOrName = "kec_saat_ini") -> Column:
@@ -46,8 +49,19 @@ def usable_or_null(speed: ColumnOrName = "kec_saat_ini") -> Column:
 
 
 def usable_speeds(speeds: Sequence[str] = WEEK_SPEEDS) -> Column:
-    """The usable ones among the speeds as an array, lowest first."""
-    return F.sort_array(F.filter(F.array(*speeds), usable))
+    """The usable ones among the speeds, as an array.
+
+    Spark interprets array lambdas instead of compiling them, so complete rows take a short cut.
+    """
+    values = F.array(*speeds)
+    return F.when(all_usable(speeds), values).otherwise(F.filter(values, usable))
+
+
+def usable_mean(speeds: Sequence[str] = WEEK_SPEEDS) -> Column:
+    """Mean of the usable speeds; null if there is none."""
+    values = F.filter(F.array(*speeds), usable)
+    of_some = F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
+    return F.when(all_usable(speeds), fixed_mean(speeds)).otherwise(of_some)
 
 
 def clipped(speed: Column) -> Column:
@@ -55,25 +69,21 @@ def clipped(speed: Column) -> Column:
     return F.when(speed < 0, 0.0).when(speed > MAX_SPEED, MAX_SPEED).otherwise(speed)
 
 
-def total(values: Iterable[ColumnOrName]) -> Column:
-    """The sum across columns; one null makes it null."""
-    return reduce(operator.add, map(column, values))
-
-
 def fixed_mean(speeds: Sequence[str] = WEEK_SPEEDS) -> Column:
     """Sum divided by the number of columns: fault codes count, and one null makes it null."""
-    return total(speeds) / len(speeds)
+    return _total(speeds) / len(speeds)
 
 
-def array_mean(values: ColumnOrName) -> Column:
-    """Mean of an array of doubles; null if it is empty."""
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
+def middle_of_sorted(values: ColumnOrName) -> tuple[Column, Column]:
+    """The two middle elements of a sorted array, which are the same one if its length is odd."""
+    count = F.size(values)
+    return F.get(values, F.shiftright(count - 1, 1)), F.get(values, F.shiftright(count, 1))
 
 
 def median_of_sorted(values: ColumnOrName) -> Column:
     """Median of a sorted array; null if it is empty."""
-    count = F.size(values)
-    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
+    lower, upper = middle_of_sorted(values)
+    return (lower + upper) / 2
 
 
 def tenths(speed: ColumnOrName) -> Column:
@@ -85,3 +95,7 @@ def tenths(speed: ColumnOrName) -> Column:
     speed = column(speed)
     lower = F.floor(speed * 10)
     return lower + (speed >= (lower + 0.5) / 10).cast("int")
+
+
+def _total(names: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"`{name}`" for name in names))

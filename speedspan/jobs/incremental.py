@@ -2,26 +2,28 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, exceeds
 from speedspan.operators.readings import timed
 from speedspan.operators.relation import only_listed
-from speedspan.operators.report import DURATION, FIRST_CLOCK, segment_spans, span_ends
+from speedspan.operators.report import report_values, segment_spans, span_ends, span_timestamps
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.folders import write_partitioned
 from speedspan.sinks.versioned import KeyedTable
 from speedspan.workspace import cut_lineage
 
+_SPAN = ("first_seconds", "last_seconds")
+
 
 def received_between(readings: DataFrame, first_day: date | None, end_day: date | None) -> DataFrame:
-    """The readings that arrived from ``first_day`` until before ``end_day``; the scan skips the rest."""
+    """The readings that arrived from ``first_day`` until before ``end_day``; either may be open."""
     if first_day:
-        readings = readings.where(f"received_at >= TIMESTAMP_NTZ '{first_day}'")
+        readings = readings.where(F.col("received_at") >= clock.timestamp_literal(first_day))
     if end_day:
-        readings = readings.where(f"received_at < TIMESTAMP_NTZ '{end_day}'")
+        readings = readings.where(F.col("received_at") < clock.timestamp_literal(end_day))
     return readings
 
 
@@ -40,42 +42,40 @@ class RunningReport:
     def catch_up(self, readings: DataFrame, relation: DataFrame, before: date | None = None) -> list[date]:
         """Merge the weeks after the last finished load, oldest first, and return their Mondays.
 
+        All waiting weeks are reduced to spans in one scan, and each is then committed on its own.
         Pass this week's Monday as ``before`` while its readings are still coming in.
         """
         done = self.loaded_weeks()
         waiting = received_between(readings, done[-1] + timedelta(weeks=1) if done else None, before)
-        weeks = waiting.selectExpr("trunc(date(received_at), 'week')").distinct().collect()
-        mondays = sorted(monday for (monday,) in weeks)
-        for monday in mondays:
-            self.merge(received_between(readings, monday, monday + timedelta(weeks=1)), relation, monday)
+        week = clock.monday_of(F.to_date("received_at")).alias("week")
+        mondays = sorted(row.week for row in waiting.select(week).distinct().collect())
+        if not mondays:
+            return []
+        with FileSystem(self.table.spark, self.table.path).staging(self.table.path) as staging:
+            spans = segment_spans(waiting, relation, self.threshold, by=[week])
+            loads = write_partitioned(spans, f"{staging}/loads", "week")
+            for monday in mondays:
+                self._merge(loads.where(F.col("week") == clock.date_literal(monday)), monday)
         return mondays
 
-    def merge(self, load: DataFrame, relation: DataFrame, monday: date) -> None:
-        """Widen the stored spans by one load. Only the rows that it changes are written."""
-        if monday in self.loaded_weeks():
-            return
-        stored = self.table.read().selectExpr("nama_segment", "struct(first_seconds, last_seconds) AS stored")
-        widened = """struct(least(first_seconds, stored.first_seconds) AS first_seconds,
-                            greatest(last_seconds, stored.last_seconds) AS last_seconds) AS widened"""
+    def read(self) -> DataFrame:
+        return self.table.read().select("nama_segment", *span_timestamps(), *report_values(), "changed_week")
+
+    def _merge(self, spans: DataFrame, monday: date) -> None:
+        """Widen the stored spans by those of one load. Only the rows that it changes are written."""
+        stored = self.table.read().select("nama_segment", F.struct(*_SPAN).alias("stored"))
+        widened = {
+            "first_seconds": F.least("first_seconds", "stored.first_seconds"),
+            "last_seconds": F.greatest("last_seconds", "stored.last_seconds"),
+        }
         changes = (
-            segment_spans(load, relation, self.threshold)
-            .join(stored, "nama_segment", "left")
-            .selectExpr("nama_segment", "stored", widened)
-            .where("widened IS DISTINCT FROM stored")
-            .selectExpr("nama_segment", "widened.*", f"DATE '{monday}' AS changed_week")
+            spans.join(stored, "nama_segment", "left")
+            .withColumns(widened)
+            .where(~F.equal_null(F.struct(*_SPAN), "stored"))
+            .select("nama_segment", *_SPAN, F.col("week").alias("changed_week"))
         )
         self.table.upsert(changes, monday.toordinal())
 
-    def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "nama_segment",
-            f"{clock.as_timestamp('first_seconds')} AS min_time",
-            f"{clock.as_timestamp('last_seconds')} AS max_time",
-            FIRST_CLOCK,
-            DURATION,
-            "changed_week",
-        )
-
 
 class DailyReport:
     """The exceedance report per segment and day, as a table split by ``reading_date``.
@@ -84,14 +84,12 @@ class DailyReport:
     arrivals into the stored rows, and offering a day's arrivals again counts nothing twice.
     """
 
-    _COLUMNS = (
-        "nama_segment string, reading_date date, waktu string, durasi_diatas_50 double, "
-        "readings bigint, late_readings bigint"
-    )
-    _BOOKKEEPING = (
-        "first_seconds bigint, last_seconds bigint, "
-        "arrivals array<struct<received_date: date, readings: bigint>>"
+    _SCHEMA = (
+        "nama_segment string, waktu string, durasi_diatas_50 double, readings bigint, late_readings bigint, "
+        "first_seconds bigint, last_seconds bigint, arrivals array<struct<received_date: date, readings: bigint>>, "
+        "reading_date date"
     )
+    _GRAIN = ("reading_date", "nama_segment", "received_date")
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = THRESHOLD):
         self.spark = spark
@@ -103,41 +101,23 @@ class DailyReport:
 
         For each day of arrival that it covers, ``readings`` must hold all that arrived so far.
         """
-        grain = ("reading_date", "nama_segment", "received_date")
-        arrivals = only_listed(
+        arrivals = (
             timed(readings.where(exceeds(self.threshold)))
-            .selectExpr(
-                "*",
-                f"{clock.as_date(clock.day_no_of('seconds'))} AS reading_date",
-                "date(received_at) AS received_date",
-            )
-            .groupBy(*grain)
-            .agg(*span_ends(), expr("count(DISTINCT reading_id) AS readings")),
-            relation,
+            .withColumns({"reading_date": clock.date_of("seconds"), "received_date": F.to_date("received_at")})
+            .groupBy(*self._GRAIN)
+            .agg(*span_ends(), F.count_distinct("reading_id").alias("readings"))
+            .transform(only_listed, relation)
         )
-        span = [expr("min(first_seconds) AS first_seconds"), expr("max(last_seconds) AS last_seconds")]
         if FileSystem(self.spark, self.path).exists(self.path):
-            arrivals = cut_lineage(arrivals)
-            touched = [day for (day,) in arrivals.select("reading_date").distinct().collect()]
-            if not touched:
-                return
-            earlier = (
-                self._stored()
-                .where(expr("reading_date").isin(touched))
-                .selectExpr("reading_date", "nama_segment", "first_seconds", "last_seconds", "inline(arrivals)")
-            )
-            arrivals = arrivals.unionByName(earlier).groupBy(*grain).agg(*span, expr("max(readings) AS readings"))
-        days = (
-            arrivals.groupBy("reading_date", "nama_segment")
-            .agg(
-                *span,
-                expr("sum(readings) AS readings"),
-                expr("sum(if(received_date > reading_date, readings, 0)) AS late_readings"),
-                expr("sort_array(collect_list(struct(received_date, readings))) AS arrivals"),
-            )
-            .selectExpr("*", FIRST_CLOCK, DURATION)
+            arrivals = self._with_stored(cut_lineage(arrivals))
+        late = F.when(F.col("received_date") > F.col("reading_date"), F.col("readings")).otherwise(0)
+        days = arrivals.groupBy("reading_date", "nama_segment").agg(
+            *_widest_span(),
+            F.sum("readings").alias("readings"),
+            F.sum(late).alias("late_readings"),
+            F.sort_array(F.collect_list(F.struct("received_date", "readings"))).alias("arrivals"),
         )
-        write_partitioned(days, self.path, "reading_date", keep_other_partitions=True)
+        write_partitioned(days.select("*", *report_values()), self.path, "reading_date", keep_other_partitions=True)
 
     def read(self) -> DataFrame:
         return self._stored().select(
@@ -145,4 +125,20 @@ class DailyReport:
         )
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(f"{self._COLUMNS}, {self._BOOKKEEPING}").parquet(self.path)
+        return self.spark.read.schema(self._SCHEMA).parquet(self.path)
+
+    def _with_stored(self, arrivals: DataFrame) -> DataFrame:
+        """The new arrivals together with the stored ones of the same dates; no other date is read."""
+        touched = [clock.date_literal(day) for (day,) in arrivals.select("reading_date").distinct().collect()]
+        return (
+            self._stored()
+            .where(F.col("reading_date").isin(touched))
+            .select("reading_date", "nama_segment", *_SPAN, F.inline("arrivals"))
+            .unionByName(arrivals)
+            .groupBy(*self._GRAIN)
+            .agg(*_widest_span(), F.max("readings").alias("readings"))
+        )
+
+
+def _widest_span() -> list[Column]:
+    return [F.min("first_seconds").alias("first_seconds"), F.max("last_seconds").alias("last_seconds")]

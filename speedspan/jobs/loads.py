@@ -3,12 +3,17 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.operators import cleaning
 from speedspan.operators.volumes import typed_lines
 from speedspan.sinks.folders import write_partitioned, write_table
 from speedspan.sources import schemas
 
+# The two tables that a load writes into its folder.
+LOADED = "loaded"
+QUARANTINED = "quarantined"
+
 
 class Load(NamedTuple):
     """The two stored tables of a load. A rerun replaces both."""
@@ -20,29 +25,29 @@ class Load(NamedTuple):
         return self.loaded.unionByName(self.quarantined, allowMissingColumns=True)
 
 
-def load_readings(readings: DataFrame, table: str, quarantine: str) -> Load:
+def load_readings(readings: DataFrame, folder: str) -> Load:
     """Store one corrected reading per segment and time, split by ``reading_date``."""
     schemas.require_schema(readings, schemas.SPEED_READINGS)
-    clean = cleaning.clean_readings(readings).selectExpr("*", "date(reading_time) AS reading_date")
+    clean = cleaning.clean_readings(readings).withColumn("reading_date", F.to_date("reading_time"))
     return Load(
-        write_partitioned(clean, table, "reading_date"),
-        write_table(cleaning.unusable_readings(readings), quarantine),
+        write_partitioned(clean, f"{folder}/{LOADED}", "reading_date"),
+        write_table(cleaning.unusable_readings(readings), f"{folder}/{QUARANTINED}"),
     )
 
 
-def load_uploads(staged: DataFrame, table: str, quarantine: str) -> Load:
+def load_uploads(staged: DataFrame, folder: str) -> Load:
     """Store the uploads that pass with all columns typed; the others also keep their raw text."""
     judged = cleaning.judge_uploads(schemas.require_schema(staged, schemas.STAGED_READINGS))
     return Load(
-        write_table(judged.where("verdict = 'ok'").drop("raw"), table),
-        write_table(judged.where("verdict != 'ok'"), quarantine),
+        write_table(judged.where(F.col("verdict") == "ok").drop("raw"), f"{folder}/{LOADED}"),
+        write_table(judged.where(F.col("verdict") != "ok"), f"{folder}/{QUARANTINED}"),
     )
 
 
-def load_volume_lines(lines: DataFrame, table: str, quarantine: str) -> Load:
+def load_volume_lines(lines: DataFrame, folder: str) -> Load:
     """Store the good lines of volume files as counts; the others keep their text and problem."""
     typed = typed_lines(lines)
     return Load(
-        write_table(typed.where("problem IS NULL").drop("problem", "line_text"), table),
-        write_table(typed.where("problem IS NOT NULL"), quarantine),
+        write_table(typed.where(F.isnull("problem")).drop("problem", "line_text"), f"{folder}/{LOADED}"),
+        write_table(typed.where(F.isnotnull("problem")), f"{folder}/{QUARANTINED}"),
     )

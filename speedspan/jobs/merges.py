@@ -4,8 +4,8 @@ A stored row remembers the change that made it, and only a newer change replaces
 same changes again, or older ones after newer ones, therefore leaves the table as it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.operators.cleaning import READING_KEY, current_readings, current_uploads
 from speedspan.operators.relation import latest_revisions
@@ -25,28 +25,19 @@ class StoredReadings:
 
     def store(self, readings: DataFrame) -> None:
         """Start over from the detectors' readings."""
-        rows = current_readings(readings).selectExpr("*", "bigint(NULL) AS staged_id")
+        rows = current_readings(readings).withColumn("staged_id", F.lit(None).cast("bigint"))
         self.table.replace(rows, self.table.next_step)
 
     def merge(self, staged: DataFrame) -> None:
         """Let uploads replace the figures of their segment and time, even by null, or add rows."""
-        stored = self.table.read().selectExpr(*READING_KEY, "reading_id", "staged_id AS applied_id")
-        changes = (
-            current_uploads(staged)
-            .join(stored, list(READING_KEY), "left")
-            .where("applied_id IS NULL OR staged_id > applied_id")
-            .drop("applied_id")
-        )
-        self.table.upsert(changes, self.table.next_step)
+        stored = self.table.read().select(*READING_KEY, "reading_id", F.col("staged_id").alias("applied"))
+        changes = current_uploads(staged).join(stored, READING_KEY, "left").where(_is_newer("staged_id"))
+        self.table.upsert(changes.drop("applied"), self.table.next_step)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "* EXCEPT (reading_id, staged_id)",
-            """CASE WHEN staged_id IS NULL THEN 'kept'
-                    WHEN reading_id IS NULL THEN 'inserted'
-                    ELSE 'updated' END AS outcome""",
-            "reading_id",
-            "staged_id",
+        outcome = F.when(F.isnull("staged_id"), "kept").when(F.isnull("reading_id"), "inserted").otherwise("updated")
+        return self.table.read().select(
+            *READING_KEY, "kec_saat_ini", "rata2_prosen_kec", outcome.alias("outcome"), "reading_id", "staged_id"
         )
 
 
@@ -61,24 +52,27 @@ class StoredRelation:
 
     def store(self, relation: DataFrame) -> None:
         """Start over from the distinct rows of the relation."""
-        rows = relation.distinct().selectExpr(
-            "*", "'kept' AS outcome", f"CAST(NULL AS {self._REVISION}) AS revision"
-        )
+        rows = relation.distinct().withColumns({"outcome": F.lit("kept"), "revision": F.lit(None).cast(self._REVISION)})
         self.table.replace(rows, self.table.next_step)
 
     def merge(self, relation_lines: DataFrame) -> None:
+        """Apply each name's latest entry in the revision files."""
         stored = (
             self.table.read()
             .groupBy("nama_segmen")
-            .agg(expr("bool_or(outcome != 'inserted') AS original"), expr("max(revision) AS applied"))
+            .agg(F.bool_or(F.col("outcome") != "inserted").alias("original"), F.max("revision").alias("applied"))
         )
         changes = (
             latest_revisions(relation_lines)
             .join(stored, "nama_segmen", "left")
-            .where("applied IS NULL OR revision > applied")
-            .selectExpr("* EXCEPT (original, applied)", "if(original, 'replaced', 'inserted') AS outcome")
+            .where(_is_newer("revision"))
+            .withColumn("outcome", F.when(F.col("original"), "replaced").otherwise("inserted"))
         )
-        self.table.upsert(changes, self.table.next_step)
+        self.table.upsert(changes.drop("original", "applied"), self.table.next_step)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("revision")
+
+
+def _is_newer(change: str) -> Column:
+    return F.isnull("applied") | (F.col(change) > F.col("applied"))

@@ -1,9 +1,11 @@
 """Publishing the exceedance report: tonight's run, missed runs, and JSON for other systems."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, NumericType
 
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.archive import with_duration
@@ -24,15 +26,15 @@ def run_report(
 
     The source is read once. Previews read it again, which is why they must be asked for.
     """
-    readings = _source_readings(spark, settings.readings)
+    if isinstance(settings.readings, Database):
+        readings = extract_readings(spark, settings.readings)
+        candidates = with_numbers(filtered_by_database(readings, settings.threshold))
+    else:
+        readings = spark.read.parquet(settings.readings)
+        candidates = with_numbers(readings)
     relation = read_files(spark, settings.relation_path, RELATION_FILE, settings.relation_full_quoting)
     if settings.trim_relation_names:
-        relation = relation.withColumn("nama_segmen", expr("trim(nama_segmen)"))
-    candidates = readings
-    if isinstance(settings.readings, Database) and dict(readings.dtypes)["rata2_prosen_kec"] != "string":
-        # Compared in the column's own type, the threshold is applied by the database.
-        candidates = readings.where(f"rata2_prosen_kec >= {settings.threshold}")
-    candidates = with_numbers(candidates)
+        relation = relation.withColumn("nama_segmen", F.trim("nama_segmen"))
     report = exceedance_report(candidates, relation, settings.threshold)
 
     if previews:
@@ -47,12 +49,20 @@ def run_report(
     return publish_folder(spark, settings.report_folder, settings.archive_folder, run_time or datetime.now())
 
 
+def filtered_by_database(readings: DataFrame, threshold: float) -> DataFrame:
+    """Let the database itself leave out the rows below the threshold, unless it stores them as text.
+
+    Spark hands a comparison to the database only if the column needs no cast for it.
+    """
+    percent = readings.schema["rata2_prosen_kec"]
+    if not isinstance(percent.dataType, NumericType):
+        return readings
+    limit = Decimal(str(threshold)) if isinstance(percent.dataType, DecimalType) else threshold
+    return readings.where(F.col(percent.name) >= limit)
+
+
 def backfill_reports(
-    readings: DataFrame,
-    relation: DataFrame,
-    archive: str,
-    threshold: float = THRESHOLD,
-    last_run: date = date.max,
+    readings: DataFrame, relation: DataFrame, archive: str, threshold: float = THRESHOLD, last_run: date = date.max
 ) -> list[str]:
     """Publish the nightly runs that the archive lacks, and return the paths of the new files.
 
@@ -62,7 +72,7 @@ def backfill_reports(
     files = FileSystem(readings.sparkSession, archive)
     files.make_folder(archive)
     published = set(files.names(archive))
-    arrival_days = readings.selectExpr("date(received_at)").distinct().collect()
+    arrival_days = readings.select(F.to_date("received_at")).distinct().collect()
     due = sorted(day + timedelta(days=1) for (day,) in arrival_days if day < last_run)
     missing = [run_date for run_date in due if report_name(run_date) not in published]
     if not missing:
@@ -75,6 +85,11 @@ def read_reports(spark: SparkSession, path: str, full_quoting: bool = False) ->
     return with_duration(read_files(spark, path, REPORT_FILE, full_quoting))
 
 
+def convert_reports(spark: SparkSession, source: str, target: str, previews: bool = False) -> DataFrame:
+    """The second job: replace ``target`` with the CSV reports at ``source`` as JSON lines."""
+    return export_json(read_reports(spark, source).drop("file_name"), target, previews)
+
+
 def export_json(report: DataFrame, folder: str, previews: bool = False) -> DataFrame:
     """Replace the folder with report rows as JSON lines under the published headings.
 
@@ -84,7 +99,3 @@ def export_json(report: DataFrame, folder: str, previews: bool = False) -> DataF
     if previews:
         preview("JSON lines", report.sparkSession.read.text(folder))
     return written.toDF(*report.columns)
-
-
-def _source_readings(spark: SparkSession, source: Database | str) -> DataFrame:
-    return extract_readings(spark, source) if isinstance(source, Database) else spark.read.parquet(source)

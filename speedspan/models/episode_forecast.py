@@ -10,32 +10,22 @@ import math
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.models import exceedance_forecast
-from speedspan.models.linear import LinearModel, fit_linear, fit_survival
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear, fit_survival
+from speedspan.operators.congestion import as_cells, queues
 from speedspan.operators.relation import neighbours, positions
 from speedspan.operators.volumes import hourly_flows
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.workspace import cut_lineage
 
-FEATURES = {
-    "glitch": "int(margin IS NULL OR margin < 0)",
-    "margin_depth": "sqrt(greatest(margin, 0))",
-    "slowdown_depth": "greatest(slowdown, 0)",
-    "suddenness": "greatest(margin - margin_before, 0)",
-    "recurrence": "greatest(weekly_jams, 0)",
-    "queue_behind": "ln(1 + behind)",
-    "queue_ahead": "ln(1 + ahead)",
-    "upstream_silent": "int(upstream_margin IS NULL)",
-    "upstream_pressure": "greatest(upstream_margin + 0.5, 0)",
-    "flow_unknown": "int(flow IS NULL)",
-    "traffic": "coalesce(ln(1 + flow / 1000), 0)",
-}
-_ONSET = "slot, margin, margin_before, slowdown, weekly_jams, behind, ahead"
+_ONSET = ("slot", "margin", "margin_before", "slowdown", "weekly_jams", "behind", "ahead")
+# A segment looks for its queue among those in the same block of 16 numbers.
+_PLACE_BITS = 4
 
 
 class EpisodeModel(NamedTuple):
@@ -55,61 +45,80 @@ class EpisodeModel(NamedTuple):
 TYPICAL = EpisodeModel(LinearModel(math.log(4), {}), LinearModel(math.log(0.5), {}))
 
 
+def features() -> Features:
+    margin = F.col("margin")
+    return {
+        "glitch": (margin.isNull() | (margin < 0)).cast("int"),
+        "margin_depth": F.sqrt(beyond(margin)),
+        "slowdown_depth": beyond(F.col("slowdown")),
+        "suddenness": beyond(margin - F.col("margin_before")),
+        "recurrence": beyond(F.col("weekly_jams")),
+        "queue_behind": F.log1p("behind"),
+        "queue_ahead": F.log1p("ahead"),
+        "upstream_silent": F.isnull("upstream_margin").cast("int"),
+        "upstream_pressure": beyond(F.col("upstream_margin"), -0.5),
+        "flow_unknown": F.isnull("flow").cast("int"),
+        "traffic": F.log1p(F.zeroifnull("flow") / 1000),
+    }
+
+
 def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each episode with the state at its first ``slot`` and its outcome: ``slots``, ``cleared``, ``reach``."""
     states = cut_lineage(exceedance_forecast.cases(readings, threshold))
-    exceeding = states.where("exceeds_now")
+    exceeding = states.where(F.col("exceeds_now"))
     slots = (
         exceeding.join(_queue_places(exceeding, relation), ["nama_segment", "slot"], "left")
         .fillna(0, ["behind", "ahead"])
-        .selectExpr(
+        .select(
             "nama_segment",
             "slot",
-            f"struct({_ONSET}) AS onset",
-            "behind AS reach",
-            "exceeds_next IS FALSE AS cleared",
+            F.struct(*_ONSET).alias("onset"),
+            F.col("behind").alias("reach"),
+            F.col("exceeds_next").eqNullSafe(False).alias("cleared"),
         )
     )
-    episodes = consecutive_runs(slots, ["nama_segment"], "slot", {"onset": "min", "reach": "max", "cleared": "max"})
+    episodes = consecutive_runs(slots, ["nama_segment"], "slot", {"onset": F.min, "reach": F.max, "cleared": F.max})
     upstream = (
         states.join(neighbours(relation), "nama_segment")
-        .groupBy(expr("downstream_segment AS nama_segment"), "slot")
-        .agg(expr("max(margin) AS upstream_margin"))
+        .groupBy(F.col("downstream_segment").alias("nama_segment"), "slot")
+        .agg(F.max("margin").alias("upstream_margin"))
     )
     # The count of the running hour is not in yet, so the hour before stands for the traffic.
-    flows = hourly_flows(counts).selectExpr("nama_segment", "hour_no + 1 AS hour_no", "flow")
     return (
-        episodes.selectExpr("nama_segment", "onset.*", "run_length AS slots", "cleared", "reach")
-        .selectExpr("*", f"floor(slot / {clock.HOUR_SLOTS}) AS hour_no")
+        episodes.select("nama_segment", "onset.*", F.col("run_length").alias("slots"), "cleared", "reach")
         .join(upstream, ["nama_segment", "slot"], "left")
-        .join(flows, ["nama_segment", "hour_no"], "left")
+        .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")) - 1)
+        .join(hourly_flows(counts), ["hour_no", "nama_segment"], "left")
     )
 
 
 def fit(examples: DataFrame, before: date) -> EpisodeModel:
     """Fit on the episodes that were over before the date."""
-    training = examples.where(f"slot + slots < {clock.first_slot(before)}")
+    training = examples.where(F.col("slot") + F.col("slots") < clock.first_slot(before))
+    known, growth = features(), F.col("reach") - F.col("behind")
     return EpisodeModel(
-        fit_survival(training, FEATURES, "slots", "cleared", TYPICAL.duration).rounded(4),
-        fit_linear(training, FEATURES, "reach - behind", TYPICAL.growth, family="poisson", penalty=1e-3).rounded(4),
+        fit_survival(training, known, F.col("slots"), F.col("cleared"), TYPICAL.duration).rounded(4),
+        fit_linear(training, known, growth, TYPICAL.growth, family="poisson", penalty=1e-3).rounded(4),
     )
 
 
 def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
     """The median and the 90th percentile of the duration and the expected reach, beside the outcome."""
 
-    def minutes(quantile: float) -> str:
+    def minutes(quantile: float) -> Column:
         stretch = (-math.log(1 - quantile)) ** model.duration.scale
-        return f"greatest(exp({model.duration.predictor(FEATURES)}) * {stretch!r}D, 1) * {clock.SLOT_MINUTES}"
+        return F.greatest(F.col("typical_slots") * stretch, F.lit(1)) * clock.SLOT_MINUTES
 
-    return examples.selectExpr(
+    known = features()
+    expected = {"typical_slots": F.exp(model.duration.predictor(known)), "growth": F.exp(model.growth.predictor(known))}
+    return examples.withColumns(expected).select(
         "nama_segment",
-        f"{clock.slot_start('slot')} AS start_slot",
-        f"{minutes(0.5)} AS forecast_minutes",
-        f"{minutes(0.9)} AS forecast_minutes_p90",
-        "behind AS reach_now",
-        f"behind + exp({model.growth.predictor(FEATURES)}) AS forecast_reach",
-        f"slots * {clock.SLOT_MINUTES} AS episode_minutes",
+        clock.slot_start("slot").alias("start_slot"),
+        minutes(0.5).alias("forecast_minutes"),
+        minutes(0.9).alias("forecast_minutes_p90"),
+        F.col("behind").alias("reach_now"),
+        (F.col("behind") + F.col("growth")).alias("forecast_reach"),
+        (F.col("slots") * clock.SLOT_MINUTES).alias("episode_minutes"),
         "cleared",
         "reach",
     )
@@ -117,12 +126,14 @@ def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
 
 def _queue_places(exceeding: DataFrame, relation: DataFrame) -> DataFrame:
     """Per exceeding segment and slot, the length of its queue ``behind`` and ``ahead`` of it."""
-    places = positions(relation)
-    cells = exceeding.join(places, "nama_segment").select("nama_ruas", "nomor", "slot").distinct()
+    nomor, start, end = F.col("nomor"), F.col("run_start"), F.col("run_end")
+    blocks = F.sequence(F.shiftright(start, _PLACE_BITS), F.shiftright(end, _PLACE_BITS))
+    stretches = queues(as_cells(exceeding, relation)).withColumn("block", F.explode(blocks))
     return (
-        consecutive_runs(cells, ["slot", "nama_ruas"], "nomor")
-        .selectExpr("*", "explode(sequence(run_start, run_end)) AS nomor")
-        .join(places, ["nama_ruas", "nomor"])
+        exceeding.join(positions(relation), "nama_segment")
+        .withColumn("block", F.shiftright(nomor, _PLACE_BITS))
+        .join(stretches, ["slot", "nama_ruas", "block"])
+        .where(nomor.between(start, end))
         .groupBy("nama_segment", "slot")
-        .agg(expr("max(nomor - run_start) AS behind"), expr("max(run_end - nomor) AS ahead"))
+        .agg(F.max(nomor - start).alias("behind"), F.max(end - nomor).alias("ahead"))
     )

@@ -7,72 +7,81 @@ tell such a glitch from a jam.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock, traffic
-from speedspan.models.linear import LinearModel, fit_linear
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear
 from speedspan.operators.readings import timed, with_usual_speed
 from speedspan.scaling.blocks import into_blocks
 
-FEATURES = {
-    "exceeding": "int(exceeds_now)",
-    "exceeded_before": "int(exceeded_before IS TRUE)",
-    "approaching": "greatest(margin + 0.35, 0)",
-    "near": "greatest(margin + 0.1, 0)",
-    "beyond": "greatest(margin - 0.1, 0)",
-    "rising": "greatest(margin - margin_before, 0)",
-    "falling": "greatest(margin_before - margin, 0)",
-    "slowdown": "greatest(slowdown - 0.15, 0)",
-    "weekly_jams": "greatest(weekly_jams, 0)",
-}
 RARELY = LinearModel(-4.0, {"exceeding": 5.0})
 
 
+def features() -> Features:
+    margin, change = F.col("margin"), F.col("margin") - F.col("margin_before")
+    return {
+        "exceeding": F.col("exceeds_now").cast("int"),
+        "exceeded_before": F.zeroifnull(F.col("exceeded_before").cast("int")),
+        "approaching": beyond(margin, -0.35),
+        "near": beyond(margin, -0.1),
+        "far_beyond": beyond(margin, 0.1),
+        "rising": beyond(change),
+        "falling": beyond(-change),
+        "slowdown": beyond(F.col("slowdown"), 0.15),
+        "weekly_jams": beyond(F.col("weekly_jams")),
+    }
+
+
 def cases(readings: DataFrame, threshold: float = traffic.THRESHOLD) -> DataFrame:
     """Each segment and slot with what is known by its end, and ``exceeds_next`` where it exists.
 
     ``margin`` is the distance from the threshold and ``slowdown`` that from the usual speed, both as
     fractions. ``weekly_jams`` is how far past jams pull the weeks' mean below their median.
     """
-    margin = f"greatest(least((rata2_prosen_kec - {threshold}) / 100, 1), -1)"
+    percent = F.col("rata2_prosen_kec")
+    margin = F.when(~traffic.is_missing(percent), F.greatest(F.least((percent - threshold) / 100, F.lit(1)), F.lit(-1)))
+    usual_speed = F.when(F.col("usual_speed") >= 1, F.col("usual_speed"))
     slots = (
         with_usual_speed(timed(readings))
-        .selectExpr("*", "if(usual_speed >= 1, usual_speed, NULL) AS divisor")
         .groupBy("nama_segment", "slot")
         .agg(
-            expr(f"bool_or({traffic.exceeds(threshold)}) AS exceeds_now"),
-            expr(f"max(if(rata2_prosen_kec IS NULL OR isnan(rata2_prosen_kec), NULL, {margin})) AS margin"),
-            expr(f"max(1 - {traffic.usable_or_null('kec_saat_ini')} / divisor) AS slowdown"),
-            expr(f"max(1 - {traffic.usable_mean()} / divisor) AS weekly_jams"),
+            F.bool_or(traffic.exceeds(threshold)).alias("exceeds_now"),
+            F.max(margin).alias("margin"),
+            F.max(1 - traffic.usable_or_null() / usual_speed).alias("slowdown"),
+            F.max(1 - F.col("weekly_mean") / usual_speed).alias("weekly_jams"),
         )
     )
-    series = "(PARTITION BY block, nama_segment ORDER BY slot)"
-    follows = f"lag(slot) OVER {series} = slot - 1"
+    series = Window.partitionBy("block", "nama_segment").orderBy("slot")
+
+    def adjacent(name: str, step: int) -> Column:
+        return F.when(F.lead("slot", step).over(series) == F.col("slot") + step, F.lead(name, step).over(series))
+
     return (
         into_blocks(slots, "slot", clock.DAY_SLOTS, behind=1, ahead=1)
-        .selectExpr(
-            "*",
-            f"if({follows}, lag(margin) OVER {series}, NULL) AS margin_before",
-            f"if({follows}, lag(exceeds_now) OVER {series}, NULL) AS exceeded_before",
-            f"if(lead(slot) OVER {series} = slot + 1, lead(exceeds_now) OVER {series}, NULL) AS exceeds_next",
+        .withColumns(
+            {
+                "margin_before": adjacent("margin", -1),
+                "exceeded_before": adjacent("exceeds_now", -1),
+                "exceeds_next": adjacent("exceeds_now", 1),
+            }
         )
-        .where("own")
+        .where(F.col("own"))
         .drop("block", "own")
     )
 
 
 def fit(examples: DataFrame, before: date) -> LinearModel:
     """Fit on the cases whose outcome was known before the date."""
-    training = examples.where(f"exceeds_next IS NOT NULL AND slot + 1 < {clock.first_slot(before)}")
-    return fit_linear(training, FEATURES, "exceeds_next", RARELY, family="binomial", penalty=1e-4).rounded()
+    training = examples.where(F.isnotnull("exceeds_next") & (F.col("slot") + 1 < clock.first_slot(before)))
+    return fit_linear(training, features(), F.col("exceeds_next"), RARELY, family="binomial", penalty=1e-4).rounded()
 
 
 def score(examples: DataFrame, model: LinearModel) -> DataFrame:
-    return examples.selectExpr(
+    return examples.select(
         "nama_segment",
-        f"{clock.slot_start('slot')} AS slot_start",
+        clock.slot_start("slot").alias("slot_start"),
         "exceeds_now",
         "exceeds_next",
-        f"1 / (1 + exp(-{model.predictor(FEATURES)})) AS probability",
+        (1 / (1 + F.exp(-model.predictor(features())))).alias("probability"),
     )

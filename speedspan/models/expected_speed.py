@@ -3,33 +3,37 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import WEEK_SPEEDS, all_usable, fixed_mean
-from speedspan.models.linear import LinearModel, fit_linear
-from speedspan.operators.readings import timed
+from speedspan.models.linear import Features, LinearModel, fit_linear
+from speedspan.operators.readings import each_once, timed
 
-FEATURES = {speed: speed for speed in WEEK_SPEEDS}
 FLAT_MEAN = LinearModel(0.0, dict.fromkeys(WEEK_SPEEDS, 1 / len(WEEK_SPEEDS)))
 
 
+def features() -> Features:
+    return {speed: F.col(speed) for speed in WEEK_SPEEDS}
+
+
 def cases(readings: DataFrame) -> DataFrame:
     """Each timed reading, once, whose current and weekly speeds are all usable."""
     speeds = ("kec_saat_ini", *WEEK_SPEEDS)
-    return timed(readings.where(all_usable(speeds))).select("reading_id", "nama_segment", "slot", *speeds).distinct()
+    return each_once(timed(readings.where(all_usable(speeds))), "slot", *speeds)
 
 
 def fit(examples: DataFrame, before: date) -> LinearModel:
     """Ordinary least squares over the cases timed before the date."""
-    training = examples.where(f"slot < {clock.first_slot(before)}")
-    return fit_linear(training, FEATURES, "kec_saat_ini", untrained=FLAT_MEAN)
+    training = examples.where(F.col("slot") < clock.first_slot(before))
+    return fit_linear(training, features(), F.col("kec_saat_ini"), untrained=FLAT_MEAN)
 
 
 def score(examples: DataFrame, model: LinearModel) -> DataFrame:
-    return examples.selectExpr(
+    return examples.select(
         "reading_id",
         "nama_segment",
         "kec_saat_ini",
-        f"{fixed_mean()} AS avg_kec",
-        f"{model.predictor(FEATURES)} AS expected_speed",
+        fixed_mean().alias("avg_kec"),
+        model.predictor(features()).alias("expected_speed"),
     )

@@ -6,29 +6,20 @@ trust each source is learned from the weeks that are known, each treated in turn
 Only incomplete readings look anything up.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock, traffic
 from speedspan.functions.traffic import WEEK_SPEEDS
-from speedspan.models.linear import LinearModel, fit_linear
-from speedspan.operators.readings import trimmed, with_seconds
+from speedspan.models.linear import Features, LinearModel, fit_linear
+from speedspan.operators.readings import each_once, trimmed, with_seconds
 from speedspan.operators.relation import neighbours
-from speedspan.scaling.joins import join_lookup
+from speedspan.scaling.joins import join_salted
 from speedspan.workspace import cut_lineage
 
-# The sources of evidence, each with the condition that picks its donors.
-_SOURCES = {"adjacent": "distance = 1", "nearby": "distance = 2", "neighbour": "distance = 0"}
-_WEEKS = f"array({', '.join(WEEK_SPEEDS)})"
-_NEIGHBOUR_SWING = "coalesce(neighbour - neighbour_mean, 0)"
-
-FEATURES = {
-    "adjacent_gap": "coalesce(adjacent - level, 0)",
-    "nearby_gap": "if(adjacent IS NULL, 0, coalesce(nearby - level, 0))",
-    "nearby_gap_alone": "if(adjacent IS NULL, coalesce(nearby - level, 0), 0)",
-    "neighbour_swing": f"if(coalesce(adjacent, nearby) IS NULL, 0, {_NEIGHBOUR_SWING})",
-    "neighbour_swing_alone": f"if(coalesce(adjacent, nearby) IS NULL, {_NEIGHBOUR_SWING}, 0)",
-}
+# The sources of evidence by their distance in slots; at none, the donors are the segments next door.
+_SOURCES = {"adjacent": 1, "nearby": 2, "neighbour": 0}
+
 TRUST_NEAREST = LinearModel(0.0, {"adjacent_gap": 1.0, "nearby_gap_alone": 1.0, "neighbour_swing_alone": 0.5})
 
 
@@ -37,74 +28,98 @@ def impute_history(readings: DataFrame, relation: DataFrame) -> DataFrame:
 
     Fault codes and NaN count as missing; usable values stay as they are.
     """
-    rows = cut_lineage(
-        with_seconds(trimmed(readings))
-        .selectExpr(
-            "reading_id",
-            "nullif(nama_segment, '') AS nama_segment",
-            f"{clock.slot_of('seconds')} AS slot",
-            *(f"{traffic.usable_or_null(speed)} AS {speed}" for speed in ("kec_saat_ini", *WEEK_SPEEDS)),
-        )
-        .distinct()
-        .selectExpr("*", f"{traffic.usable_count()} AS known", f"{traffic.usable_mean()} AS known_mean")
-    )
-    (network_mean,) = rows.selectExpr("round(coalesce(avg(known_mean), avg(kec_saat_ini)), 1)").first()
-    incomplete = rows.where(f"known < {len(WEEK_SPEEDS)}")
-    informed = cut_lineage(
-        join_lookup(incomplete, _evidence(rows, incomplete, relation), ["nama_segment", "slot"], "left")
-    )
-    weeks = _per_week(informed, network_mean)
-    model = fit_linear(weeks.where("speed IS NOT NULL"), FEATURES, "speed - level", TRUST_NEAREST, penalty=0.01)
-    estimate = f"level + {model.rounded().predictor(FEATURES)}"
-    filled = (
-        weeks.selectExpr("*", f"{estimate} AS estimate")
-        .withColumn("speed", expr(f"coalesce(speed, {traffic.clipped('estimate')})"))
-        .groupBy("reading_id", "nama_segment", "known")
-        .agg(*(expr(f"max(if(week = {week}, speed, NULL)) AS {name}") for week, name in enumerate(WEEK_SPEEDS)))
+    rows = cut_lineage(_histories(readings))
+    (network_mean,) = rows.agg(F.round(F.coalesce(F.avg("known_mean"), F.avg("kec_saat_ini")), 1)).first()
+    incomplete = rows.where(F.col("imputed_weeks") > 0)
+    evidence = _evidence(rows, incomplete, relation)
+    informed = cut_lineage(join_salted(incomplete, evidence, ["nama_segment", "slot"], "left"))
+    model = _fit(informed, network_mean)
+
+    def filled(speed: Column, week: Column) -> Column:
+        level = _level(F.col("known_mean"), week, network_mean)
+        return F.coalesce(speed, traffic.clipped(level + model.predictor(_features(level, week))))
+
+    completed = informed.withColumn("weeks", F.transform(F.array(*WEEK_SPEEDS), filled)).withColumns(
+        {name: F.get("weeks", week) for week, name in enumerate(WEEK_SPEEDS)}
     )
+    columns = ("reading_id", "nama_segment", *WEEK_SPEEDS, "imputed_weeks")
     return (
-        rows.where(f"known = {len(WEEK_SPEEDS)}")
-        .select(*filled.columns)
-        .unionByName(filled)
-        .selectExpr(
-            "* EXCEPT (known)", f"{len(WEEK_SPEEDS)} - known AS imputed_weeks", f"{traffic.fixed_mean()} AS avg_kec"
-        )
+        rows.where(F.col("imputed_weeks") == 0)
+        .select(*columns)
+        .unionByName(completed.select(*columns))
+        .withColumn("avg_kec", traffic.fixed_mean())
     )
 
 
-def _evidence(rows: DataFrame, incomplete: DataFrame, relation: DataFrame) -> DataFrame:
-    """Per segment and slot with a gap, an array of twelve mean speeds from each source."""
-    profiles = rows.groupBy(expr("slot AS donor_slot"), expr("nama_segment AS donor")).agg(
-        expr("avg(known_mean) AS donor_mean"), *(expr(f"avg({speed}) AS {speed}") for speed in WEEK_SPEEDS)
-    )
-    gaps = incomplete.select("nama_segment", "slot").dropna().distinct()
-    both_sides = neighbours(relation).selectExpr(
-        "stack(2, nama_segment, downstream_segment, downstream_segment, nama_segment) AS (nama_segment, donor)"
+def _histories(readings: DataFrame) -> DataFrame:
+    """Each reading once with unusable speeds as null. Without a segment and a time it has no ``slot``."""
+    slot = F.when(F.col("nama_segment") != "", clock.slot_of("seconds"))
+    speeds = ("kec_saat_ini", *WEEK_SPEEDS)
+    return each_once(with_seconds(trimmed(readings)), slot.alias("slot"), *speeds).withColumns(
+        {
+            **{speed: traffic.usable_or_null(speed) for speed in speeds},
+            "imputed_weeks": len(WEEK_SPEEDS) - F.size(traffic.usable_speeds()),
+            "known_mean": traffic.usable_mean(),
+        }
     )
-    in_time = gaps.selectExpr("*", "nama_segment AS donor", "explode(array(-2, -1, 1, 2)) AS shift")
-    in_space = gaps.join(both_sides, "nama_segment").selectExpr("*", "0 AS shift")
 
-    def means(source: str) -> str:
-        return ", ".join(f"avg(if({_SOURCES[source]}, {speed}, NULL))" for speed in WEEK_SPEEDS)
 
+def _evidence(rows: DataFrame, incomplete: DataFrame, relation: DataFrame) -> DataFrame:
+    """Per segment and slot with a gap, each source's twelve mean speeds (``weeks``) and their ``mean``."""
+    means = [F.avg(name).alias(name) for name in ("known_mean", *WEEK_SPEEDS)]
+    profiles = rows.groupBy(F.col("slot").alias("donor_slot"), F.col("nama_segment").alias("donor")).agg(*means)
+
+    gaps = incomplete.select("nama_segment", "slot").dropna().distinct()
+    in_time = gaps.select("*", F.col("nama_segment").alias("donor"), F.explode(F.lit([-2, -1, 1, 2])).alias("shift"))
+    both_ways = F.stack(F.lit(2), "nama_segment", "downstream_segment", "downstream_segment", "nama_segment")
+    next_door = neighbours(relation).select(both_ways.alias("nama_segment", "donor"), F.lit(0).alias("shift"))
+
+    profile = F.struct(F.array(*WEEK_SPEEDS).alias("weeks"), F.col("known_mean").alias("mean"))
     return (
-        in_time.unionByName(in_space)
-        .selectExpr("*", "slot + shift AS donor_slot", "abs(shift) AS distance")
+        in_time.unionByName(gaps.join(next_door, "nama_segment"))
+        .withColumn("donor_slot", F.col("slot") + F.col("shift"))
         .join(profiles, ["donor_slot", "donor"])
+        .groupBy("nama_segment", "slot", F.abs("shift").alias("distance"))
+        .agg(*means)
         .groupBy("nama_segment", "slot")
-        .agg(
-            expr(f"avg(if({_SOURCES['neighbour']}, donor_mean, NULL)) AS neighbour_mean"),
-            *(expr(f"array({means(source)}) AS {source}_weeks") for source in _SOURCES),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("distance", profile))).alias("at"))
+        .select("nama_segment", "slot", *(F.col("at")[distance].alias(name) for name, distance in _SOURCES.items()))
     )
 
 
-def _per_week(informed: DataFrame, network_mean: float | None) -> DataFrame:
-    """A row per reading and week, with the evidence and a ``level`` that does not use the week itself."""
-    other_weeks = "if(speed IS NULL, known_mean, try_divide(known_mean * known - speed, known - 1))"
-    last_resort = "NULL" if network_mean is None else f"{network_mean!r}D"
-    return (
-        informed.selectExpr("*", f"posexplode({_WEEKS}) AS (week, speed)")
-        .selectExpr("*", *(f"{source}_weeks[week] AS {source}" for source in _SOURCES))
-        .selectExpr("*", f"coalesce({other_weeks}, {', '.join(_SOURCES)}, kec_saat_ini, {last_resort}) AS level")
+def _fit(informed: DataFrame, network_mean: float | None) -> LinearModel:
+    """Learn the corrections from the known weeks, each against a level that leaves it out."""
+    week, speed, known = F.col("week"), F.col("speed"), len(WEEK_SPEEDS) - F.col("imputed_weeks")
+    other_weeks = F.try_divide(F.col("known_mean") * known - speed, known - 1)
+    examples = (
+        informed.select("*", F.posexplode(F.array(*WEEK_SPEEDS)).alias("week", "speed"))
+        .where(speed.isNotNull())
+        .withColumn("level", _level(other_weeks, week, network_mean))
     )
+    level = F.col("level")
+    return fit_linear(examples, _features(level, week), speed - level, TRUST_NEAREST, penalty=0.01).rounded()
+
+
+def _seen_by(source: str, week: Column) -> Column:
+    return F.get(f"{source}.weeks", week)
+
+
+def _level(other_weeks: Column, week: Column, network_mean: float | None) -> Column:
+    """The first guess for a week, from the best information there is."""
+    seen = (_seen_by(source, week) for source in _SOURCES)
+    return F.coalesce(other_weeks, *seen, "kec_saat_ini", F.lit(network_mean))
+
+
+def _features(level: Column, week: Column) -> Features:
+    """Each source's hint at a correction. A source weighs differently when the better ones are missing."""
+    adjacent, nearby, neighbour = (_seen_by(source, week) for source in _SOURCES)
+    own_segment = F.coalesce(adjacent, nearby)
+    swing = neighbour - F.col("neighbour.mean")
+    hints = {
+        "adjacent_gap": adjacent - level,
+        "nearby_gap": F.when(adjacent.isNotNull(), nearby - level),
+        "nearby_gap_alone": F.when(adjacent.isNull(), nearby - level),
+        "neighbour_swing": F.when(own_segment.isNotNull(), swing),
+        "neighbour_swing_alone": F.when(own_segment.isNull(), swing),
+    }
+    return {name: F.zeroifnull(hint) for name, hint in hints.items()}

@@ -1,4 +1,4 @@
-"""Linear predictors: fitted by MLlib, stored as a small JSON file, scored as a SQL expression.
+"""Linear predictors: fitted by MLlib, stored as a small JSON file, scored as a column expression.
 
 A model knows its features by name and weight only. The expressions behind the names stay in the
 code, and scoring needs neither feature vectors nor a UDF.
@@ -6,15 +6,20 @@ code, and scoring needs neither feature vectors nor a UDF.
 
 import json
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.sinks.filesystem import FileSystem
+from speedspan.workspace import persisted
 
-Features = Mapping[str, str]
+Features = Mapping[str, Column]
+
+_OBSERVED_ENDS_PER_FEATURE = 5
 
 
 @dataclass(frozen=True)
@@ -25,9 +30,8 @@ class LinearModel:
     weights: dict[str, float]
     scale: float = 1.0
 
-    def predictor(self, features: Features) -> str:
-        terms = (f"{weight!r}D * ({features[name]})" for name, weight in self.weights.items())
-        return "(" + " + ".join([f"{self.intercept!r}D", *terms]) + ")"
+    def predictor(self, features: Features) -> Column:
+        return sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
 
     def rounded(self, decimals: int = 7) -> "LinearModel":
         """The model without the last digits, which depend on the order in which tasks finish."""
@@ -37,57 +41,58 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to the folder as its newest version."""
         files = FileSystem(spark, folder)
-        version = max(_versions(files, folder), default=0) + 1
+        version = max(files.numbered(folder, suffix=".json"), default=0) + 1
         files.write_text(f"{folder}/{version}.json", json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         """The newest version in the folder."""
         files = FileSystem(spark, folder)
-        versions = _versions(files, folder)
+        versions = files.numbered(folder, suffix=".json")
         if not versions:
             raise FileNotFoundError(f"no model in {folder}")
-        return cls(**json.loads(files.read_text(f"{folder}/{max(versions)}.json")))
+        return cls(**json.loads(files.read_text(f"{folder}/{versions[-1]}.json")))
 
 
 def fit_linear(
     examples: DataFrame,
     features: Features,
-    label: str,
+    label: Column,
     untrained: LinearModel,
     family: str = "gaussian",
     penalty: float = 0.0,
 ) -> LinearModel:
     """A generalised linear model, or ``untrained`` if there is no example.
 
-    Least squares takes one pass over the examples, the other families a handful.
+    Least squares takes one pass over the examples. The other families take a handful, from a cache.
     """
     if examples.isEmpty():
         return untrained
-    regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4 if penalty else 1e-9)
-    fitted = regression.fit(_assembled(examples, features, label=label))
+    vectors = _assembled(examples, features, label=label)
+    with nullcontext() if family == "gaussian" else persisted(vectors):
+        fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(vectors)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def fit_survival(
-    examples: DataFrame, features: Features, duration: str, observed: str, untrained: LinearModel
+    examples: DataFrame, features: Features, duration: Column, observed: Column, untrained: LinearModel
 ) -> LinearModel:
-    """A Weibull model of log duration, or ``untrained`` with under five observed ends per feature.
+    """A Weibull model of log duration, or ``untrained`` if too few ends were observed.
 
     An example whose end was not ``observed`` counts as having lasted at least its duration.
     """
-    if examples.where(observed).count() < 5 * len(features):
+    if examples.where(observed).count() < _OBSERVED_ENDS_PER_FEATURE * len(features):
         return untrained
     fitted = AFTSurvivalRegression(tol=1e-5).fit(_assembled(examples, features, label=duration, censor=observed))
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return LinearModel(fitted.intercept, weights, fitted.scale)
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.scale)
 
 
-def _assembled(examples: DataFrame, features: Features, **targets: str) -> DataFrame:
-    columns = examples.selectExpr(*(f"double({value}) AS {name}" for name, value in {**features, **targets}.items()))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(columns)
+def beyond(value: Column, knot: float = 0.0) -> Column:
+    """How far a value lies above a knot, for a feature that bends there; 0 below it and for null."""
+    return F.greatest(value - knot, F.lit(0.0))
 
 
-def _versions(files: FileSystem, folder: str) -> list[int]:
-    stems = (name.removesuffix(".json") for name in files.names(folder))
-    return [int(stem) for stem in stems if stem.isdigit()]
+def _assembled(examples: DataFrame, features: Features, **targets: Column) -> DataFrame:
+    columns = examples.select(*(value.cast("double").alias(name) for name, value in {**features, **targets}.items()))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(columns).select("features", *targets)

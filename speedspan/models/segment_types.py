@@ -1,36 +1,39 @@
 """Types of segments by how fast, how steady and how often congested they are."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions.traffic import THRESHOLD, exceeds, usable
-from speedspan.operators.readings import named
+from speedspan.operators.readings import each_once, named
 from speedspan.operators.relation import only_listed
-from speedspan.workspace import cut_lineage
+from speedspan.workspace import cut_lineage, persisted
 
 TRAITS = ("mean_speed", "speed_deviation", "exceeding_share")
 
-_SEGMENTS_PER_TASK = 500_000
-# Digits beyond these depend on the order of summation, not on the segment.
+_MIN_TASKS = 4
+_SEGMENTS_PER_TASK = 1_000_000
+# Digits beyond these depend on the order of summation, not on the segments.
 _DECIMALS = 9
 
 
 def segment_traits(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The :data:`TRAITS` of each listed segment that has a usable speed."""
-    traits = (
-        named(readings.where(usable()))
-        .selectExpr("reading_id", "nama_segment", "kec_saat_ini", f"{exceeds(threshold)} AS exceeds")
-        .distinct()
+    return (
+        each_once(named(readings.where(usable())), "kec_saat_ini", exceeds(threshold).cast("int").alias("exceeds"))
         .groupBy("nama_segment")
         .agg(
-            expr("avg(kec_saat_ini) AS mean_speed"),
-            expr("stddev_pop(kec_saat_ini) AS speed_deviation"),
-            expr("avg(int(exceeds)) AS exceeding_share"),
+            F.avg("kec_saat_ini").alias("mean_speed"),
+            F.stddev_pop("kec_saat_ini").alias("speed_deviation"),
+            F.avg("exceeds").alias("exceeding_share"),
         )
+        .transform(only_listed, relation)
     )
-    return only_listed(traits, relation)
 
 
 def cluster_segments(traits: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
@@ -39,35 +42,44 @@ def cluster_segments(traits: DataFrame, clusters: int = 4, starts: int = 3) -> D
     Cluster 0 is the slowest type.
     """
     traits = cut_lineage(traits)
-    segments, *moments = traits.selectExpr(
-        "count(*)", *(f"array(avg({trait}), stddev_pop({trait}))" for trait in TRAITS)
+    segments, *moments = traits.agg(
+        F.count("*"), *(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)
     ).first()
     if not segments:
-        return traits.selectExpr("*", "0 AS cluster_no")
-    scaled = [_standardised(trait, *moment) for trait, moment in zip(TRAITS, moments)]
+        return traits.withColumn("cluster_no", F.lit(0))
+    point = [_standardised(trait, *moment) for trait, moment in zip(TRAITS, moments)]
 
     # The seeding draws by position, so a fixed layout makes reruns agree on any cluster.
-    ordered = traits.repartition(1 + segments // _SEGMENTS_PER_TASK, "nama_segment").sortWithinPartitions("nama_segment")
-    assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-    points = assembler.transform(ordered.selectExpr(*scaled).toDF(*TRAITS)).select("features").persist()
-    try:
-        runs = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts)]
-        best = min(runs, key=lambda run: round(run.summary.trainingCost / segments, _DECIMALS))
-    finally:
-        points.unpersist()
-
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    choices = ", ".join(
-        f"struct({_squared_distance(scaled, centre)} AS distance, {number} AS number)"
-        for number, centre in enumerate(centres)
+    points = (
+        traits.repartition(max(_MIN_TASKS, segments // _SEGMENTS_PER_TASK), "nama_segment")
+        .sortWithinPartitions("nama_segment")
+        .select(array_to_vector(F.array(*point)).alias("features"))
+    )
+    runs = _k_means_runs(points, clusters, starts)
+    best = min(runs, key=lambda run: round(run.summary.trainingCost / segments, _DECIMALS))
+    choices = (
+        F.struct(_squared_distance(point, centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(sorted(centre.tolist() for centre in best.clusterCenters()))
     )
-    return traits.selectExpr("*", f"array_min(array({choices})).number AS cluster_no")
+    return traits.withColumn("cluster_no", F.array_min(F.array(*choices))["number"])
+
+
+def _k_means_runs(points: DataFrame, clusters: int, starts: int) -> list[KMeansModel]:
+    """The runs go side by side, since each is a long chain of short jobs."""
+
+    def run(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+
+    in_thread = inheritable_thread_target(points.sparkSession)
+    with persisted(points), ThreadPoolExecutor(starts) as pool:
+        running = [pool.submit(in_thread(run), seed) for seed in range(starts)]
+        return [future.result() for future in running]
 
 
-def _standardised(trait: str, mean: float, deviation: float) -> str:
+def _standardised(trait: str, mean: float, deviation: float) -> Column:
     mean, deviation = round(mean, _DECIMALS), round(deviation, _DECIMALS)
-    return f"({trait} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+    return (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _squared_distance(point: list[str], centre: list[float]) -> str:
-    return " + ".join(f"pow({value} - {coordinate!r}D, 2)" for value, coordinate in zip(point, centre))
+def _squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
+    return sum(F.pow(value - coordinate, 2) for value, coordinate in zip(point, centre))

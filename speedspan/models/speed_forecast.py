@@ -7,68 +7,72 @@ slots make their features zero, which leans towards "no change".
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock, traffic
-from speedspan.models.linear import LinearModel, fit_linear
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear
 from speedspan.operators.readings import timed, with_usual_speed
 from speedspan.scaling.blocks import into_blocks
 
 HORIZON_SLOTS = 3
 RECENT_SLOTS = 6
 
-FEATURES = {
-    "shortfall": "shortfall",
-    "deep_shortfall": "greatest(shortfall - 15, 0)",
-    "standstill": "greatest(shortfall - 45, 0)",
-    "surplus": "greatest(-shortfall - 15, 0)",
-    "weekly_jams": "coalesce(usual_speed - weekly_mean, 0)",
-    "slowing": "greatest(speed_before - speed_now, 0)",
-    "recovering": "greatest(speed_now - speed_before, 0)",
-    "below_recent": "coalesce(recent_mean - speed_now, 0)",
-    "lasting_shortfall": "greatest(least(shortfall, coalesce(usual_speed - recent_mean, 0)), 0)",
-}
 NO_CHANGE = LinearModel(0.0, {})
 
 
+def features() -> Features:
+    now, usual, recent = F.col("speed_now"), F.col("usual_speed"), F.col("recent_mean")
+    shortfall, slowing = F.zeroifnull(usual - now), F.col("speed_before") - now
+    return {
+        "shortfall": shortfall,
+        "deep_shortfall": beyond(shortfall, 15),
+        "standstill": beyond(shortfall, 45),
+        "surplus": beyond(-shortfall, 15),
+        "weekly_jams": F.zeroifnull(usual - F.col("weekly_mean")),
+        "slowing": beyond(slowing),
+        "recovering": beyond(-slowing),
+        "below_recent": F.zeroifnull(recent - now),
+        "lasting_shortfall": F.least(beyond(shortfall), beyond(usual - recent)),
+    }
+
+
 def cases(readings: DataFrame) -> DataFrame:
     """Each segment and slot with what is known by its end, and ``speed_later`` where it exists."""
     slots = (
         with_usual_speed(timed(readings.where(traffic.usable())))
+        .withColumnRenamed("kec_saat_ini", "speed_now")
         .groupBy("nama_segment", "slot")
-        .agg(
-            expr("max_by(kec_saat_ini, reading_id) AS speed_now"),
-            expr("max_by(usual_speed, reading_id) AS usual_speed"),
-            expr(f"max_by({traffic.usable_mean()}, reading_id) AS weekly_mean"),
-        )
+        .agg(*(F.max_by(name, "reading_id").alias(name) for name in ("speed_now", "usual_speed", "weekly_mean")))
     )
-    series = "PARTITION BY block, nama_segment ORDER BY slot RANGE BETWEEN"
+    series = Window.partitionBy("block", "nama_segment").orderBy("slot")
+    mean_speed = F.avg("speed_now")
     return (
         into_blocks(slots, "slot", clock.DAY_SLOTS, behind=RECENT_SLOTS, ahead=HORIZON_SLOTS)
-        .selectExpr(
-            "*",
-            "coalesce(usual_speed - speed_now, 0) AS shortfall",
-            f"max(speed_now) OVER ({series} 1 PRECEDING AND 1 PRECEDING) AS speed_before",
-            f"avg(speed_now) OVER ({series} {RECENT_SLOTS} PRECEDING AND 1 PRECEDING) AS recent_mean",
-            f"max(speed_now) OVER ({series} {HORIZON_SLOTS} FOLLOWING AND {HORIZON_SLOTS} FOLLOWING) AS speed_later",
+        .withColumns(
+            {
+                "speed_before": mean_speed.over(series.rangeBetween(-1, -1)),
+                "recent_mean": mean_speed.over(series.rangeBetween(-RECENT_SLOTS, -1)),
+                "speed_later": mean_speed.over(series.rangeBetween(HORIZON_SLOTS, HORIZON_SLOTS)),
+            }
         )
-        .where("own")
+        .where(F.col("own"))
         .drop("block", "own")
     )
 
 
 def fit(examples: DataFrame, before: date) -> LinearModel:
     """Ridge regression over the cases whose outcome was known before the date."""
-    training = examples.where(f"speed_later IS NOT NULL AND slot + {HORIZON_SLOTS} < {clock.first_slot(before)}")
-    return fit_linear(training, FEATURES, "speed_later - speed_now", NO_CHANGE, penalty=0.1).rounded()
+    training = examples.where(F.isnotnull("speed_later") & (F.col("slot") + HORIZON_SLOTS < clock.first_slot(before)))
+    change = F.col("speed_later") - F.col("speed_now")
+    return fit_linear(training, features(), change, NO_CHANGE, penalty=0.1).rounded()
 
 
 def score(examples: DataFrame, model: LinearModel) -> DataFrame:
-    return examples.selectExpr(
+    return examples.withColumn("estimate", F.col("speed_now") + model.predictor(features())).select(
         "nama_segment",
-        f"{clock.slot_start('slot')} AS slot_start",
+        clock.slot_start("slot").alias("slot_start"),
         "speed_now",
         "speed_later",
-        f"least(greatest(speed_now + {model.predictor(FEATURES)}, 0), {traffic.MAX_SPEED}) AS forecast_speed",
+        traffic.clipped(F.col("estimate")).alias("forecast_speed"),
     )

@@ -1,9 +1,10 @@
 """The archive of published reports, held as one row per line of each office's files."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
+from speedspan.functions.clock import YEAR_PATTERN
 from speedspan.functions.text import decimal_number, matches
 from speedspan.scaling.blocks import BLOCK_BITS, with_adjacent
 from speedspan.scaling.joins import join_lookup
@@ -12,20 +13,21 @@ from speedspan.sources.delimited import REPORT_FILE, REPORT_PREFIX, parse_lines
 from speedspan.workspace import cut_lineage
 
 # The run stamps that report names have carried, each as its format and the text that fits it.
-CURRENT_STAMP = "yyyy-MM-dd_HH-mm-ss"
 STAMPS = {
-    CURRENT_STAMP: r"\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d",
-    "yyyy-MM-dd_HH:mm:ss": r"\d{4}-\d\d-\d\d_\d\d:\d\d:\d\d",
-    "dd-MMM-yyyy_HH-mm-ss": r"\d\d-[A-Za-z]{3}-\d{4}_\d\d-\d\d-\d\d",
-    "dd-MM-yyyy": r"\d\d-\d\d-\d{4}",
+    "yyyy-MM-dd_HH-mm-ss": rf"{YEAR_PATTERN}-\d\d-\d\d_\d\d-\d\d-\d\d",
+    "yyyy-MM-dd_HH:mm:ss": rf"{YEAR_PATTERN}-\d\d-\d\d_\d\d:\d\d:\d\d",
+    "dd-MMM-yyyy_HH-mm-ss": rf"\d\d-[A-Za-z]{{3}}-{YEAR_PATTERN}_\d\d-\d\d-\d\d",
+    "dd-MM-yyyy": rf"\d\d-\d\d-{YEAR_PATTERN}",
 }
+# The names that runs get today, which sort by time.
+_RUN_NAME = REPORT_PREFIX + r"\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d\.csv"
 
-_FILE = ("folder", "file_name")
+_FILE = ["folder", "file_name"]
 
 
 def with_duration(fields: DataFrame) -> DataFrame:
     """Turn the duration field of report rows into a number; null if it is none."""
-    return fields.withColumn("durasi_diatas_50", expr(decimal_number("durasi_diatas_50")))
+    return fields.withColumn("durasi_diatas_50", decimal_number("durasi_diatas_50"))
 
 
 def report_rows(lines: DataFrame) -> DataFrame:
@@ -33,28 +35,27 @@ def report_rows(lines: DataFrame) -> DataFrame:
     return with_duration(parse_lines(lines, REPORT_FILE)).select(*_FILE, "line_no", *REPORT_FILE.columns)
 
 
+def run_time(file_name: str = "file_name") -> Column:
+    """The moment that a report's name states in one of the :data:`STAMPS`; otherwise null."""
+    stamp = F.regexp_extract(file_name, rf"^{REPORT_PREFIX}(.*)\.csv\z", 1)
+    return clock.as_timestamp(F.coalesce(*(clock.parsed_seconds(stamp, *form) for form in STAMPS.items())))
+
+
 def catalog(lines: DataFrame) -> DataFrame:
     """Each file with its run time, its size and the earliest file of its folder that it equals.
 
-    Files are compared by a 180-bit fingerprint, the XOR of the SHA-256 of each line with its
-    position. That combines in any order, so no file is ever assembled in one place.
+    Files are compared by fingerprint, so none is ever assembled in one place. Lines are shuffled
+    only for files with gaps in their line numbers, which must be numbered afresh.
     """
-    words = ", ".join(
-        f"bit_xor(bigint(conv(substring(digest, {start}, 15), 16, 10)))" for start in (1, 16, 31)
-    )
-    files = cut_lineage(
-        with_row_number(lines, _FILE, "line_no", bucket=f"shiftright(line_no, {BLOCK_BITS})")
-        .selectExpr("*", "sha2(concat(row_no, ':', line_text), 256) AS digest")
-        .groupBy(*_FILE)
-        .agg(
-            expr("count_if(line_no > 1 AND line_text != '') AS data_lines"),
-            expr(f"array(count(*), {words}) AS fingerprint"),
-        )
-        .withColumn("run_time", expr(_run_time("file_name")))
-    )
+    files = cut_lineage(_summaries(lines, "line_no"))
+    with_gaps = files.where(F.col("has_gaps")).select(*_FILE)
+    if not with_gaps.isEmpty():
+        their_lines = join_lookup(lines, with_gaps, _FILE, "left_semi")
+        renumbered = with_row_number(their_lines, _FILE, "line_no", bucket=F.shiftright("line_no", BLOCK_BITS))
+        files = cut_lineage(files.where(~F.col("has_gaps")).unionByName(_summaries(renumbered, "row_no")))
     originals = files.groupBy("folder", "fingerprint").agg(
-        expr("min(struct(run_time IS NULL AS unstamped, run_time, file_name)).file_name AS original_file"),
-        expr("count(*) AS copies"),
+        F.min(F.struct(F.isnull("run_time"), "run_time", "file_name"))["file_name"].alias("original_file"),
+        F.count("*").alias("copies"),
     )
     return join_lookup(files, originals, ["folder", "fingerprint"]).select(
         *_FILE, "run_time", "data_lines", "original_file", "copies"
@@ -64,59 +65,53 @@ def catalog(lines: DataFrame) -> DataFrame:
 def run_changes(lines: DataFrame) -> DataFrame:
     """The segments that each run added, removed or changed compared with the folder's run before.
 
-    Runs are the files with a current stamp, empty ones too. A segment's first line in a file counts.
+    Runs are the files with a current name, empty ones too. A segment's first line in a file counts.
     """
-    lines = lines.where(_has_stamp("file_name", CURRENT_STAMP))
-    runs = with_adjacent(
-        lines.select(*_FILE).distinct(),
-        ["folder"],
-        order="file_name",
-        block=f"left(file_name, {len(REPORT_PREFIX + 'yyyy-MM-dd')})",
-        before={"run_before": "file_name"},
-        after={"run_after": "file_name"},
-    )
+    lines = lines.where(matches("file_name", _RUN_NAME))
+    run_day = F.substring("file_name", len(REPORT_PREFIX) + 1, len("yyyy-MM-dd"))
+    runs = cut_lineage(with_adjacent(lines.select(*_FILE).distinct(), ["folder"], "file_name", block=run_day))
+    values = F.struct("waktu", F.col("durasi_diatas_50").alias("minutes")).alias("values")
     entries = (
         report_rows(lines)
-        .where("nama_segment IS NOT NULL")
-        .selectExpr(*_FILE, "nama_segment", "struct(line_no, waktu, durasi_diatas_50 AS minutes) AS entry")
+        .where(F.isnotnull("nama_segment"))
+        .select(*_FILE, "nama_segment", F.struct("line_no", values).alias("entry"))
     )
+
     # An entry is the new side of its own run's comparison and the old side of the next run's.
-    sides = join_lookup(entries, runs, _FILE).selectExpr(
-        "folder",
-        "nama_segment",
-        "entry",
-        """stack(2, run_before, file_name, true,
-                    file_name, run_after, false) AS (previous_file, file_name, is_new)""",
+    comparisons = F.stack(F.lit(2), "previous", "file_name", F.lit(True), "file_name", "next", F.lit(False))
+    sides = join_lookup(entries, runs, _FILE).select(
+        "folder", "nama_segment", "entry", comparisons.alias("previous_file", "file_name", "is_new")
     )
+    is_new, entry = F.col("is_new"), F.col("entry")
     return (
-        sides.where("previous_file IS NOT NULL AND file_name IS NOT NULL")
+        sides.dropna(subset=["previous_file", "file_name"])
         .groupBy(*_FILE, "nama_segment", "previous_file")
-        .agg(expr("min(if(is_new, NULL, entry)) AS old"), expr("min(if(is_new, entry, NULL)) AS new"))
-        .selectExpr(
-            "* EXCEPT (old, new)",
-            """CASE WHEN old IS NULL THEN 'added'
-                    WHEN new IS NULL THEN 'removed'
-                    WHEN NOT (old.waktu <=> new.waktu AND old.minutes <=> new.minutes) THEN 'changed'
-               END AS change_kind""",
-            "old.waktu AS old_waktu",
-            "new.waktu AS new_waktu",
-            "old.minutes AS old_minutes",
-            "new.minutes AS new_minutes",
+        .agg(F.min(F.when(~is_new, entry))["values"].alias("old"), F.min(F.when(is_new, entry))["values"].alias("new"))
+        .where(~F.equal_null("old", "new"))
+        .select(
+            *_FILE,
+            "nama_segment",
+            "previous_file",
+            F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed").alias("change_kind"),
+            F.col("old.waktu").alias("old_waktu"),
+            F.col("new.waktu").alias("new_waktu"),
+            F.col("old.minutes").alias("old_minutes"),
+            F.col("new.minutes").alias("new_minutes"),
         )
-        .where("change_kind IS NOT NULL")
     )
 
 
-def _has_stamp(file_name: str, stamp_format: str) -> str:
-    return matches(file_name, rf"{REPORT_PREFIX}{STAMPS[stamp_format]}\.csv")
-
-
-def _run_time(file_name: str) -> str:
-    # Marking the stamp as UTC keeps the session's time zone out of the parse.
-    stamp = f"replace(substring({file_name}, {len(REPORT_PREFIX) + 1}), '.csv', 'Z')"
-    cases = " ".join(
-        f"WHEN {_has_stamp(file_name, stamp_format)} THEN try_to_timestamp({stamp}, '{stamp_format}X')"
-        for stamp_format in STAMPS
+def _summaries(lines: DataFrame, position: str) -> DataFrame:
+    """One row per file. Its fingerprint is 180 bits of the XOR of each numbered line's SHA-256."""
+    digest = F.sha2(F.concat_ws(":", position, "line_text"), 256)
+    words = (F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31))
+    return (
+        lines.withColumn("digest", digest)
+        .groupBy(*_FILE)
+        .agg(
+            F.count_if((F.col("line_no") > 1) & (F.col("line_text") != "")).alias("data_lines"),
+            F.array(F.count("*"), *map(F.bit_xor, words)).alias("fingerprint"),
+            ((F.min(position) != 1) | (F.max(position) != F.count("*"))).alias("has_gaps"),
+        )
+        .withColumn("run_time", run_time())
     )
-    year_zero = f"contains({file_name}, '0000')"
-    return clock.as_timestamp(f"unix_seconds(CASE WHEN {year_zero} THEN NULL {cases} END)")

@@ -6,21 +6,27 @@ once carry a few numbers instead of the whole history.
 
 from statistics import fmean
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock, traffic
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEKS
-from speedspan.operators.readings import named, timed, trimmed
+from speedspan.operators.readings import each_once, named, timed, trimmed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.columns import with_computed
 
-BASELINES = {
-    "mean_12": traffic.fixed_mean(),
-    "median_12": traffic.median_of_sorted(traffic.descending(WEEK_SPEEDS), len(WEEK_SPEEDS)),
-    "mean_4": traffic.fixed_mean(WEEK_SPEEDS[:4]),
-    "last_week": WEEK_SPEEDS[0],
-}
+# A segment whose weeks hardly differ still counts as varying by this much, 1 km/h.
+_LEAST_SPREAD_TENTHS = 10
+
+
+def candidate_baselines() -> dict[str, Column]:
+    """The ways to expect a speed from the earlier weeks that :func:`backtest` compares."""
+    return {
+        "mean_12": traffic.fixed_mean(),
+        "median_12": traffic.median_of_sorted(F.sort_array(F.array(*WEEK_SPEEDS))),
+        "mean_4": traffic.fixed_mean(WEEK_SPEEDS[:4]),
+        "last_week": F.col(WEEK_SPEEDS[0]),
+    }
 
 
 def next_week_baseline(readings: DataFrame) -> DataFrame:
@@ -29,17 +35,21 @@ def next_week_baseline(readings: DataFrame) -> DataFrame:
     The current speed becomes the newest of the twelve weeks and the oldest week drops out.
     """
     rolled = ("kec_saat_ini", *WEEK_SPEEDS[:-1])
-    latest = f"""max(struct(
-        slot, reading_id, {traffic.fixed_mean(rolled)} AS avg_kec,
-        {traffic.usable_count(rolled)} AS usable_weeks, {traffic.usable_mean(rolled)} AS usable_mean
-    )) AS latest"""
+    candidate = F.struct(
+        "slot",
+        "reading_id",
+        traffic.fixed_mean(rolled).alias("avg_kec"),
+        F.size(traffic.usable_speeds(rolled)).alias("usable_weeks"),
+        traffic.usable_mean(rolled).alias("usable_mean"),
+    )
     return (
         timed(readings)
-        .groupBy(expr(f"pmod(slot, {clock.WEEK_SLOTS})"), "nama_segment")
-        .agg(expr(latest))
-        .selectExpr(
+        .select(F.pmod("slot", clock.WEEK_SLOTS).alias("slot_of_week"), "nama_segment", candidate.alias("candidate"))
+        .groupBy("slot_of_week", "nama_segment")
+        .agg(F.max("candidate").alias("latest"))
+        .select(
             "nama_segment",
-            f"{clock.slot_start(f'latest.slot + {clock.WEEK_SLOTS}')} AS target_slot",
+            clock.slot_start(F.col("latest.slot") + clock.WEEK_SLOTS).alias("target_slot"),
             "latest.avg_kec",
             "latest.usable_weeks",
             "latest.usable_mean",
@@ -51,63 +61,57 @@ def anomalies(readings: DataFrame, min_weeks: int = 8, spreads: float = 6) -> Da
     """Readings more than ``spreads`` median absolute deviations from the median of their weeks.
 
     Medians keep past jams from distorting the measure. Speeds are compared in whole tenths, so
-    that no rounding error decides a borderline case, and the spread is at least 1 km/h.
+    that no rounding error decides a borderline case.
     """
-    weeks = [f"if({traffic.usable(speed)}, {traffic.tenths(speed)}, NULL)" for speed in WEEK_SPEEDS]
-    distances = traffic.descending([f"abs(weeks[{week - 1}] - median)" for week in WEEKS])
-    rows = with_computed(
-        trimmed(readings.where(traffic.usable())),
-        now=traffic.tenths("kec_saat_ini"),
-        known=traffic.usable_count(),
-        weeks=traffic.descending(weeks),
+    now, median, spread = F.col("now"), F.col("median"), F.col("spread")
+    distance = F.abs(now - median)
+    rows = trimmed(readings.where(traffic.usable())).select(
+        "reading_id",
+        "nama_segment",
+        traffic.tenths("kec_saat_ini").alias("now"),
+        F.sort_array(traffic.usable_speeds()).alias("weeks"),
     )
-    # As the spread is at least ten tenths, most readings are ruled out before it is computed.
-    rows = with_computed(rows, median=traffic.median_of_sorted("weeks", "known")).where(
-        f"known >= {min_weeks} AND abs(now - median) > {spreads} * 10"
+    lower, upper = map(traffic.tenths, traffic.middle_of_sorted("weeks"))
+    rows = with_computed(rows, median=F.when(F.size("weeks") >= min_weeks, (lower + upper) / 2))
+
+    # The least spread rules out most readings before their own is worked out.
+    suspects = rows.where(distance > spreads * _LEAST_SPREAD_TENTHS).withColumn(
+        "deviations", F.sort_array(F.transform("weeks", lambda week: F.abs(traffic.tenths(week) - median)))
     )
     return (
-        with_computed(rows, distances=distances)
-        .selectExpr("*", f"greatest({traffic.median_of_sorted('distances', 'known')}, 10) AS deviation")
-        .where(f"abs(now - median) > {spreads} * deviation")
-        .selectExpr(
-            "reading_id",
-            "nama_segment",
-            "now / 10 AS speed",
-            "median / 10 AS median_speed",
-            "deviation / 10 AS spread",
-            "(now - median) / deviation AS score",
+        with_computed(suspects, spread=F.greatest(traffic.median_of_sorted("deviations"), F.lit(_LEAST_SPREAD_TENTHS)))
+        .where(distance > spreads * spread)
+        .transform(
+            each_once,
+            (now / 10).alias("speed"),
+            (median / 10).alias("median_speed"),
+            (spread / 10).alias("spread"),
+            ((now - median) / spread).alias("score"),
         )
-        .distinct()
     )
 
 
 def backtest(readings: DataFrame, relation: DataFrame) -> DataFrame:
-    """Per section, how far each of the :data:`BASELINES` lies from the current speed."""
-    per_segment = (
-        named(readings.where(traffic.all_usable(("kec_saat_ini", *WEEK_SPEEDS))))
-        .selectExpr(
-            "reading_id",
-            "nama_segment",
-            *(f"abs({baseline} - kec_saat_ini) AS {name}" for name, baseline in BASELINES.items()),
-        )
-        .distinct()
-        .groupBy("nama_segment")
-        .agg(
-            expr("count(*) AS readings"),
-            *(
-                expr(f"struct(sum({name}) AS absolute, sum({name} * {name}) AS squared) AS {name}")
-                for name in BASELINES
-            ),
-        )
+    """Per section, how far each of the :func:`candidate_baselines` lies from the current speed."""
+    baselines = candidate_baselines()
+    complete = named(readings.where(traffic.all_usable(("kec_saat_ini", *WEEK_SPEEDS))))
+    errors = (F.abs(baseline - F.col("kec_saat_ini")).alias(name) for name, baseline in baselines.items())
+    error_sums = (
+        F.struct(F.sum(name).alias("absolute"), F.sum(F.pow(name, 2)).alias("squared")).alias(name)
+        for name in baselines
     )
+    count = F.sum("readings")
     return (
-        per_segment.join(memberships(relation), "nama_segment")
-        .unpivot(["nama_ruas", "readings"], list(BASELINES), "baseline", "errors")
+        each_once(complete, *errors)
+        .groupBy("nama_segment")
+        .agg(F.count("*").alias("readings"), *error_sums)
+        .join(memberships(relation), "nama_segment")
+        .unpivot(["nama_ruas", "readings"], list(baselines), "baseline", "errors")
         .groupBy("nama_ruas", "baseline")
         .agg(
-            expr("sum(readings) AS readings"),
-            expr("sum(errors.absolute) / sum(readings) AS mean_abs_error"),
-            expr("sqrt(sum(errors.squared) / sum(readings)) AS rms_error"),
+            count.alias("readings"),
+            (F.sum("errors.absolute") / count).alias("mean_abs_error"),
+            F.sqrt(F.sum("errors.squared") / count).alias("rms_error"),
         )
     )
 
@@ -118,16 +122,16 @@ def weekly_trend(readings: DataFrame) -> DataFrame:
     The slope is linear in the speeds, so the slope of the means is the mean of the readings' slopes.
     """
     recency = [fmean(WEEKS) - week for week in WEEKS]
-    moment = " + ".join(f"{weight}D * {speed}" for weight, speed in zip(recency, WEEK_SPEEDS))
-    slope = f"({moment}) / {sum(weight**2 for weight in recency)}D"
+    moment = sum(F.col(speed) * weight for speed, weight in zip(WEEK_SPEEDS, recency))
+    own_slope = moment / sum(weight**2 for weight in recency)
+    complete = named(readings.where(traffic.all_usable(WEEK_SPEEDS)))
+    slope = F.avg("own_slope")
     return (
-        named(readings.where(traffic.all_usable(WEEK_SPEEDS)))
-        .selectExpr("reading_id", "nama_segment", f"{traffic.fixed_mean()} AS level", f"{slope} AS slope")
-        .distinct()
+        each_once(complete, traffic.fixed_mean().alias("level"), own_slope.alias("own_slope"))
         .groupBy("nama_segment")
         .agg(
-            expr("count(*) AS readings"),
-            expr("avg(level) AS mean_speed"),
-            expr("if(abs(avg(slope)) < 1e-9, 0, avg(slope)) AS slope"),
+            F.count("*").alias("readings"),
+            F.avg("level").alias("mean_speed"),
+            F.when(F.abs(slope) < 1e-9, 0.0).otherwise(slope).alias("slope"),
         )
     )

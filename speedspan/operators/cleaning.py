@@ -1,39 +1,30 @@
 """Typing, validating and de-duplicating readings on their way into stored tables."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
-from speedspan.functions.text import is_blank, plain_number
+from speedspan.functions.text import is_blank
 from speedspan.functions.traffic import fixed_mean
-from speedspan.operators.readings import timed, with_numbers, with_seconds
+from speedspan.operators.readings import each_once, timed, trimmed, with_numbers, with_seconds
 from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import MEASUREMENT, NUMERIC_COLUMNS
 
-READING_KEY = ("nama_segment", "reading_time")
+READING_KEY = ["nama_segment", "reading_time"]
 _FIGURES = ("kec_saat_ini", "rata2_prosen_kec")
-_KEY_FAULT = f"CASE WHEN {is_blank('nama_segment')} THEN 'no_segment' WHEN seconds IS NULL THEN 'bad_time' END"
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """One row per segment and time, the latest correction, with the number of its ``versions``."""
-    values = ("reading_id", *_FIGURES, "avg_kec", "received_at")
-    distinct = (
-        timed(readings)
-        .withColumn("avg_kec", expr(fixed_mean()))
-        .select("nama_segment", "seconds", *values)
-        .distinct()
-    )
-    return _latest(distinct, "reading_id", values)
+    versions = each_once(timed(readings), "seconds", *_FIGURES, fixed_mean().alias("avg_kec"), "received_at")
+    return _latest(versions, "reading_id", ("reading_id", *_FIGURES, "avg_kec", "received_at"))
 
 
 def unusable_readings(readings: DataFrame) -> DataFrame:
     """The untouched rows that lack a segment or a readable time, with the ``reason``."""
-    return (
-        with_seconds(readings)
-        .selectExpr("* EXCEPT (seconds)", f"{_KEY_FAULT} AS reason")
-        .where("reason IS NOT NULL")
-    )
+    return with_seconds(readings).withColumn("reason", _key_fault()).where(F.isnotnull("reason")).drop("seconds")
 
 
 def judge_uploads(staged: DataFrame) -> DataFrame:
@@ -41,21 +32,16 @@ def judge_uploads(staged: DataFrame) -> DataFrame:
 
     A blank figure is merely missing. Any other text that is no number is junk and fails the row.
     """
-    numbers = {f"{name}_value": plain_number(name) for name in NUMERIC_COLUMNS}
-    junk = " + ".join(f"int({name}_value IS NULL AND NOT {is_blank(name)})" for name in NUMERIC_COLUMNS)
-    typed = {"nama_segment": "trim(nama_segment)"} | {name: f"{name}_value" for name in NUMERIC_COLUMNS}
-    return (
-        with_computed(with_seconds(staged), **numbers)
-        .selectExpr("*", f"{junk} AS junk_values")
-        .selectExpr(
-            "staged_id",
-            *(f"{typed.get(name, name)} AS {name}" for name in MEASUREMENT),
-            f"{clock.as_timestamp('seconds')} AS reading_time",
-            "junk_values",
-            f"coalesce({_KEY_FAULT}, if(junk_values > 0, 'bad_number', 'ok')) AS verdict",
-            f"struct({', '.join(MEASUREMENT)}) AS raw",
-        )
-        .withColumn("avg_kec", expr(fixed_mean()))
+    typed = trimmed(with_numbers(staged.withColumn("raw", F.struct(*MEASUREMENT))))
+    junk = sum((F.isnull(name) & ~is_blank(f"raw.{name}")).cast("int") for name in NUMERIC_COLUMNS)
+    return with_computed(typed, seconds=clock.clock_seconds("waktu_saat_ini"), junk_values=junk).select(
+        "staged_id",
+        *MEASUREMENT,
+        clock.as_timestamp("seconds").alias("reading_time"),
+        fixed_mean().alias("avg_kec"),
+        "junk_values",
+        _key_fault().when(F.col("junk_values") > 0, "bad_number").otherwise("ok").alias("verdict"),
+        "raw",
     )
 
 
@@ -69,9 +55,13 @@ def current_uploads(staged: DataFrame) -> DataFrame:
     return _latest(timed(with_numbers(staged)), "staged_id", (*_FIGURES, "staged_id")).drop("versions")
 
 
-def _latest(rows: DataFrame, serial: str, values: tuple[str, ...]) -> DataFrame:
+def _key_fault() -> Column:
+    return F.when(is_blank("nama_segment"), "no_segment").when(F.isnull("seconds"), "bad_time")
+
+
+def _latest(rows: DataFrame, serial: str, values: Sequence[str]) -> DataFrame:
     # The serial number determines its row, so the columns can be picked one by one, which unlike
     # picking a struct keeps the aggregate hash-based.
-    return rows.groupBy("nama_segment", expr(f"{clock.as_timestamp('seconds')} AS reading_time")).agg(
-        *(expr(f"max_by({name}, {serial}) AS {name}") for name in values), expr("count(*) AS versions")
+    return rows.groupBy("nama_segment", clock.as_timestamp("seconds").alias("reading_time")).agg(
+        *(F.max_by(name, serial).alias(name) for name in values), F.count("*").alias("versions")
     )

@@ -1,4 +1,4 @@
-"""Congestion in space and time: queues, whole events, their origins and segments that jam together.
+"""Congestion in space and time: queues, whole events and their origins.
 
 A cell is a place (section and segment number) and a five-minute slot in which the segment there
 exceeds. Events and origins follow chains of cells of any length. The grid is cut into tiles of
@@ -9,15 +9,16 @@ iterative join, so neither a long section nor a long jam ends up in one task.
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators import tiles
 from speedspan.operators.readings import exceeding_slots
-from speedspan.operators.relation import memberships, positions
+from speedspan.operators.relation import positions
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.scaling.graphs import advance, connected_components, follow_to_end
 from speedspan.workspace import cut_lineage
@@ -33,70 +34,66 @@ class TileShape(NamedTuple):
     time_bits: int = 12
 
 
-_TILE_COLUMNS = (
-    "nama_ruas string, nomor bigint, slot bigint, own boolean, at_border boolean, "
-    "root_nomor bigint, root_slot bigint"
-)
-_CELL = "struct(nama_ruas, slot, nomor)"
-_ROOT = "struct(nama_ruas, root_slot AS slot, root_nomor AS nomor)"
-
-
 def congested_cells(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The distinct cells: ``nama_ruas``, ``nomor`` and ``slot``."""
-    return (
-        exceeding_slots(readings, threshold)
-        .join(positions(relation), "nama_segment")
-        .select("nama_ruas", "nomor", "slot")
-        .distinct()
-    )
+    return as_cells(exceeding_slots(readings, threshold), relation)
+
+
+def as_cells(slots: DataFrame, relation: DataFrame) -> DataFrame:
+    """Segments' slots as distinct cells. A segment listed in several places gives a cell in each."""
+    return slots.join(positions(relation), "nama_segment").select("nama_ruas", "nomor", "slot").distinct()
+
+
+def queues(cells: DataFrame) -> DataFrame:
+    """Per section and slot, each run of consecutive numbers: ``run_start``, ``run_end``, ``run_length``."""
+    return consecutive_runs(cells, ["slot", "nama_ruas"], "nomor")
 
 
 def queue_extents(cells: DataFrame) -> DataFrame:
     """Per section and slot, each stretch of consecutive segments that exceed together."""
-    return consecutive_runs(cells, ["slot", "nama_ruas"], "nomor").selectExpr(
+    return queues(cells).select(
         "nama_ruas",
-        f"{clock.slot_start('slot')} AS slot_start",
-        "run_start AS tail_nomor",
-        "run_end AS head_nomor",
-        "run_length AS queue_length",
+        clock.slot_start("slot").alias("slot_start"),
+        F.col("run_start").alias("tail_nomor"),
+        F.col("run_end").alias("head_nomor"),
+        F.col("run_length").alias("queue_length"),
     )
 
 
 def congestion_events(cells: DataFrame, shape: TileShape = TileShape()) -> DataFrame:
     """Each largest set of cells that touch in space or time, with its extent and where it began."""
-    labelled = _per_tile(cells, shape, tiles.label_components, _TILE_COLUMNS).selectExpr(
-        "*", f"{_ROOT} AS node"
-    )
+    labelled = _per_tile(cells, shape, tiles.label_components, tiles.LABELLED).withColumn("node", _node("root_"))
     # A border cell is labelled in up to four tiles, and all these labels mean the same event.
     same_event = (
-        labelled.where("at_border")
+        labelled.where(F.col("at_border"))
         .groupBy("nama_ruas", "slot", "nomor")
-        .agg(expr("collect_set(node) AS labels"))
-        .selectExpr("array_min(labels) AS a", "explode(labels) AS b")
+        .agg(F.collect_set("node").alias("labels"))
+        .select(F.array_min("labels").alias("a"), F.explode("labels").alias("b"))
     )
     parts = (
-        labelled.where("own")
+        labelled.where(F.col("own"))
         .groupBy("node")
         .agg(
-            expr("max(struct(-slot AS earliness, nomor)) AS start"),
-            expr("max(slot) AS last_slot"),
-            expr("min(nomor) AS low_nomor"),
-            expr("max(nomor) AS high_nomor"),
-            expr("count(*) AS cells"),
+            F.max(F.struct((-F.col("slot")).alias("earliness"), "nomor")).alias("start"),
+            F.max("slot").alias("last_slot"),
+            F.min("nomor").alias("low_nomor"),
+            F.max("nomor").alias("high_nomor"),
+            F.count("*").alias("cells"),
         )
     )
+    event = F.coalesce("root", "node")
     return (
         parts.join(connected_components(same_event), "node", "left")
-        .groupBy(expr("coalesce(root, node) AS event"))
+        .groupBy(event.alias("event"), F.col("node.nama_ruas").alias("nama_ruas"))
         .agg(
-            expr(f"{clock.slot_start('-max(start).earliness')} AS start_slot"),
-            expr("max(start).nomor AS start_nomor"),
-            expr(f"{clock.slot_start('max(last_slot)')} AS end_slot"),
-            expr("min(low_nomor) AS low_nomor"),
-            expr("max(high_nomor) AS high_nomor"),
-            expr("sum(cells) AS cells"),
+            clock.slot_start(-F.max("start")["earliness"]).alias("start_slot"),
+            F.max("start")["nomor"].alias("start_nomor"),
+            clock.slot_start(F.max("last_slot")).alias("end_slot"),
+            F.min("low_nomor").alias("low_nomor"),
+            F.max("high_nomor").alias("high_nomor"),
+            F.sum("cells").alias("cells"),
         )
-        .selectExpr("event.nama_ruas", "* EXCEPT (event)")
+        .drop("event")
     )
 
 
@@ -106,98 +103,45 @@ def congestion_origins(cells: DataFrame, shape: TileShape = TileShape()) -> Data
     A cell's parent is the first that exists of: the same place a slot earlier, the next place
     downstream a slot earlier, and the next place downstream in the same slot.
     """
-    traced = _per_tile(cells, shape, tiles.trace_parents, f"{_TILE_COLUMNS}, hops bigint, final boolean")
-    pointers = traced.selectExpr(f"{_CELL} AS node", f"{_ROOT} AS target", "hops", "final", "at_border")
+    traced = _per_tile(cells, shape, tiles.trace_parents, tiles.TRACED)
+    pointers = traced.select(_node().alias("node"), _node("root_").alias("target"), "hops", "final", "at_border")
     # A path can enter a tile only at its border, so these cells carry all paths between tiles.
-    crossings = follow_to_end(pointers.where("at_border"))
-    return advance(pointers, crossings).selectExpr(
+    crossings = follow_to_end(pointers.where(F.col("at_border")))
+    return advance(pointers, crossings).select(
         "node.nama_ruas",
         "node.nomor",
-        f"{clock.slot_start('node.slot')} AS slot_start",
-        "target.nomor AS origin_nomor",
-        f"{clock.slot_start('target.slot')} AS origin_slot",
+        clock.slot_start("node.slot").alias("slot_start"),
+        F.col("target.nomor").alias("origin_nomor"),
+        clock.slot_start("target.slot").alias("origin_slot"),
         "hops",
     )
 
 
-def co_exceedance_pairs(
-    readings: DataFrame,
-    relation: DataFrame,
-    threshold: float = THRESHOLD,
-    min_shared: int = 3,
-    segments_per_task: int = 1000,
-) -> DataFrame:
-    """Pairs of a section's segments that exceed in at least ``min_shared`` of the same slots.
+def _node(prefix: str = "") -> Column:
+    """A cell, or its root, as a single value."""
+    return F.struct("nama_ruas", F.col(f"{prefix}slot").alias("slot"), F.col(f"{prefix}nomor").alias("nomor"))
 
-    An exact set-overlap join with prefix filtering. Each segment holds back its ``min_shared - 1``
-    most crowded slots: a qualifying partner must also meet it in another one, so a moment in which a
-    whole section exceeds yields no candidates by itself. The held slots are then looked up for the
-    candidates only. Crowded slots that remain are split among tasks.
-    """
-    cells = exceeding_slots(readings, threshold).join(memberships(relation), "nama_segment")
-    crowds = cells.groupBy("nama_ruas", "slot").agg(expr("count(*) AS crowd"))
-    by_crowd = "PARTITION BY nama_segment, nama_ruas ORDER BY crowd DESC, slot"
-    whole = f"({by_crowd} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ranked = cut_lineage(
-        cells.join(crowds, ["nama_ruas", "slot"])
-        .selectExpr(
-            "*",
-            f"ceil(crowd / {segments_per_task}) AS shares",
-            f"row_number() OVER ({by_crowd}) < {min_shared} AS held",
-            f"count(*) OVER {whole} AS slots",
-        )
-        .where(f"crowd > 1 AND slots >= {min_shared}")
-    )
 
-    seekers = ranked.where("NOT held").selectExpr(
-        "nama_ruas",
-        "slot",
-        "pmod(xxhash64(nama_segment), shares) AS share",
-        "nama_segment AS segment_a",
-        "slots AS slots_a",
+def _per_tile(cells: DataFrame, shape: TileShape, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``solve`` on every tile and its rim, and keep the result for repeated use."""
+    tiled = (
+        cells.withColumns({"own": F.lit(True), "at_border": F.lit(False)})
+        .transform(_cut_along, "nomor", "x", shape.place_bits)
+        .transform(_cut_along, "slot", "y", shape.time_bits)
     )
-    partners = ranked.selectExpr("nama_ruas", "slot", "shares", "nama_segment AS segment_b", "slots AS slots_b")
-    pair = ["nama_ruas", "segment_a", "segment_b", "slots_a", "slots_b"]
-    candidates = (
-        partners.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .join(seekers, ["nama_ruas", "slot", "share"])
-        .where("segment_a < segment_b")
-        .groupBy(*pair)
-        .agg(expr("count(*) AS met"))
+    return cut_lineage(tiled.groupBy("tile_x", "tile_y", "nama_ruas").applyInArrow(solve, schema))
+
+
+def _cut_along(cells: DataFrame, position: str, axis: str, bits: int) -> DataFrame:
+    """Give each cell its tile and coordinate on one axis, and copy border cells to the tile beyond."""
+    size = 1 << bits
+    home, offset, tile = F.shiftright(position, bits), F.col(position).bitwiseAND(size - 1), F.col(f"tile_{axis}")
+    first, last = offset == 0, offset == size - 1
+    touched = F.sequence(home - first.cast("int"), home + last.cast("int"))
+    return cells.withColumn(f"tile_{axis}", F.explode(touched)).withColumns(
+        {
+            axis: (home - tile) * size + offset,
+            "own": F.col("own") & (tile == home),
+            "at_border": F.col("at_border") | first | last,
+        }
     )
-
-    held = ranked.where("held").selectExpr("nama_ruas", "nama_segment AS segment_a", "slot")
-    present = partners.selectExpr("nama_ruas", "segment_b", "slot", "true AS present")
-    return (
-        candidates.join(held, ["nama_ruas", "segment_a"], "left")
-        .join(present, ["nama_ruas", "segment_b", "slot"], "left")
-        .groupBy(*pair)
-        .agg(expr("max(met) + count(present) AS shared_slots"))
-        .where(f"shared_slots >= {min_shared}")
-        .selectExpr(
-            "nama_ruas",
-            "segment_a",
-            "segment_b",
-            "shared_slots",
-            "slots_a",
-            "slots_b",
-            "shared_slots / (slots_a + slots_b - shared_slots) AS overlap",
-        )
-    )
-
-
-def _per_tile(cells: DataFrame, shape: TileShape, solve: Callable, schema: str) -> DataFrame:
-    """Run ``solve`` on every tile and its rim, and keep the result for repeated use."""
-    cells = cells.selectExpr("*", "true AS own", "false AS at_border")
-    for axis, position, bits in (("x", "nomor", shape.place_bits), ("y", "slot", shape.time_bits)):
-        size = 1 << bits
-        home, offset = f"shiftright({position}, {bits})", f"({position} & {size - 1})"
-        touched = f"sequence({home} - int({offset} = 0), {home} + int({offset} = {size - 1}))"
-        cells = cells.selectExpr("*", f"explode({touched}) AS tile_{axis}").withColumns(
-            {
-                axis: expr(f"({home} - tile_{axis}) * {size} + {offset}"),
-                "own": expr(f"own AND tile_{axis} = {home}"),
-                "at_border": expr(f"at_border OR {offset} IN (0, {size - 1})"),
-            }
-        )
-    return cut_lineage(cells.groupBy("tile_x", "tile_y", "nama_ruas").applyInArrow(solve, schema))

@@ -4,37 +4,32 @@ An episode is a longest run of five-minute slots in which the segment exceeds. A
 exceeding reading ends it; midnight does not.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, exceeds
-from speedspan.operators.readings import exceeding_slots, timed
+from speedspan.operators.readings import timed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.blocks import consecutive_runs, into_blocks
 
 
-def episode_slots(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each episode as slot numbers: ``run_start``, ``run_end`` and ``run_length``."""
-    return consecutive_runs(exceeding_slots(readings, threshold), ["nama_segment"], "slot")
-
-
 def exceedance_episodes(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each episode with its length, its exceeding readings and their peak apart from NaN."""
     slots = (
         timed(readings.where(exceeds(threshold)))
         .groupBy("nama_segment", "slot")
         .agg(
-            expr("count(DISTINCT reading_id) AS readings"),
-            expr("max(nanvl(rata2_prosen_kec, NULL)) AS peak_percent"),
+            F.count_distinct("reading_id").alias("readings"),
+            F.max(F.nanvl("rata2_prosen_kec", F.lit(None))).alias("peak_percent"),
         )
     )
-    totals = {"readings": "sum", "peak_percent": "max"}
-    return consecutive_runs(slots, ["nama_segment"], "slot", totals).selectExpr(
+    totals = {"readings": F.sum, "peak_percent": F.max}
+    return consecutive_runs(slots, ["nama_segment"], "slot", totals).select(
         "nama_segment",
-        f"{clock.slot_start('run_start')} AS start_slot",
-        f"{clock.slot_start('run_end')} AS end_slot",
-        f"run_length * {clock.SLOT_MINUTES} AS episode_minutes",
+        clock.slot_start("run_start").alias("start_slot"),
+        clock.slot_start("run_end").alias("end_slot"),
+        (F.col("run_length") * clock.SLOT_MINUTES).alias("episode_minutes"),
         *totals,
     )
 
@@ -43,64 +38,73 @@ def dwell_and_span(readings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Per segment and day, the minutes really spent exceeding beside the first-to-last span.
 
     Corrections replace the reading they correct. A reading holds until the next one, for five
-    minutes at most. ``dips`` counts the readings inside the span that do not exceed.
+    minutes at most. ``dips`` counts the readings inside the span that do not exceed. A window
+    partition holds at most one row for each second of a day.
     """
     states = (
         timed(readings)
         .groupBy("nama_segment", "seconds")
-        .agg(expr(f"max_by({exceeds(threshold)}, reading_id) AS exceeding"))
+        .agg(F.max_by(exceeds(threshold), "reading_id").alias("exceeding"))
     )
-    in_day = "(PARTITION BY block, nama_segment ORDER BY seconds)"
+    in_day = Window.partitionBy("block", "nama_segment").orderBy("seconds")
+    until_next = F.lead("seconds").over(in_day) - F.col("seconds")
     return (
         into_blocks(states, "seconds", clock.DAY_SECONDS, ahead=clock.SLOT_SECONDS)
-        .selectExpr(
-            "*",
-            f"least(lead(seconds) OVER {in_day} - seconds, {clock.SLOT_SECONDS}) AS held",
-            f"row_number() OVER {in_day} AS position",
-        )
-        .where("own AND exceeding")
+        .withColumns({"held": F.least(until_next, F.lit(clock.SLOT_SECONDS)), "position": F.row_number().over(in_day)})
+        .where(F.col("own") & F.col("exceeding"))
         .groupBy("block", "nama_segment")
         .agg(
-            expr("sum(held) / 60 AS dwell_minutes"),
-            expr(f"{clock.minutes_between('min(seconds)', 'max(seconds)')} AS span_minutes"),
-            expr("max(position) - min(position) + 1 - count(*) AS dips"),
-        )
-        .selectExpr(
-            "nama_segment",
-            f"{clock.as_date('block')} AS reading_date",
-            "dwell_minutes",
-            "span_minutes",
-            "dips",
+            clock.date_of(F.min("seconds")).alias("reading_date"),
+            (F.sum("held") / 60).alias("dwell_minutes"),
+            clock.minutes_between(F.min("seconds"), F.max("seconds")).alias("span_minutes"),
+            (F.max("position") - F.min("position") + 1 - F.count("*")).alias("dips"),
         )
+        .drop("block")
+    )
+
+
+def episode_outcomes(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Each episode as ``run_start``, ``run_end`` and ``run_length`` in slots, and whether it ``cleared``.
+
+    An episode is cleared if its segment reported in the following slot. Otherwise polling stopped
+    first, and the episode only tells that it lasted at least that long.
+    """
+    slots = timed(readings).groupBy("nama_segment", "slot").agg(F.bool_or(exceeds(threshold)).alias("exceeding"))
+    next_slot = F.lead("slot").over(Window.partitionBy("block", "nama_segment").orderBy("slot"))
+    exceeding = (
+        into_blocks(slots, "slot", clock.DAY_SLOTS, ahead=1)
+        .withColumn("reported_until", F.when(next_slot == F.col("slot") + 1, next_slot).otherwise(F.col("slot")))
+        .where(F.col("own") & F.col("exceeding"))
+        .select("nama_segment", "slot", "reported_until")
+    )
+    return (
+        consecutive_runs(exceeding, ["nama_segment"], "slot", {"reported_until": F.max})
+        .withColumn("cleared", F.col("reported_until") > F.col("run_end"))
+        .drop("reported_until")
     )
 
 
 def clearance_curve(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per section, the Kaplan-Meier chance that an episode outlasts each duration.
 
-    An episode is cleared if its segment reported in the following slot. Otherwise polling stopped
-    first, and the episode only tells that it lasted at least that long. The windows see one row per
-    distinct episode length.
+    The windows see one row per distinct episode length.
     """
-    followed = timed(readings).selectExpr("nama_segment", "slot - 1 AS run_end").distinct()
-    lengths = (
-        episode_slots(readings, threshold)
-        .join(followed.selectExpr("*", "true AS followed"), ["nama_segment", "run_end"], "left")
+    section = Window.partitionBy("nama_ruas")
+    cleared = F.col("cleared")
+    return (
+        episode_outcomes(readings, threshold)
         .join(memberships(relation), "nama_segment")
-        .groupBy("nama_ruas", expr(f"run_length * {clock.SLOT_MINUTES} AS episode_minutes"))
-        .agg(expr("count(followed) AS cleared"), expr("count_if(followed IS NULL) AS censored"))
-    )
-    by_length = "PARTITION BY nama_ruas ORDER BY episode_minutes"
-    return lengths.selectExpr(
-        "nama_ruas",
-        "episode_minutes",
-        f"sum(cleared + censored) OVER ({by_length} DESC) AS at_risk",
-        "cleared",
-        "censored",
-    ).selectExpr(
-        "*",
-        # A factor of zero has no logarithm, and can only be the section's last.
-        f"if(cleared = at_risk, 0, exp(sum(ln(1 - cleared / at_risk)) OVER ({by_length}))) AS still_running",
+        .groupBy("nama_ruas", (F.col("run_length") * clock.SLOT_MINUTES).alias("episode_minutes"))
+        .agg(F.count("*").alias("episodes"), F.count_if(cleared).alias("cleared"))
+        .withColumn("at_risk", F.sum("episodes").over(section.orderBy(F.desc("episode_minutes"))))
+        .select(
+            "nama_ruas",
+            "episode_minutes",
+            "at_risk",
+            "cleared",
+            (F.col("episodes") - cleared).alias("censored"),
+            F.product(1 - cleared / F.col("at_risk")).over(section.orderBy("episode_minutes")).alias("still_running"),
+        )
     )
 
 
@@ -108,19 +112,16 @@ def recurring_bottlenecks(readings: DataFrame, threshold: float = THRESHOLD, min
     """Segments that exceed at the same weekday and hour in at least ``min_days`` weeks."""
     return (
         timed(readings)
-        .groupBy("nama_segment", expr(f"{clock.hour_no_of('seconds')} AS hour_no"))
-        .agg(expr(f"bool_or({exceeds(threshold)}) AS exceeding"))
-        .selectExpr("*", "floor(hour_no / 24) AS day_no")
         .groupBy(
-            "nama_segment",
-            expr(f"{clock.day_of_week('day_no')} AS day_of_week"),
-            expr(f"{clock.hour_of_day('hour_no')} AS hour_of_day"),
+            "nama_segment", clock.date_of("seconds").alias("day"), clock.hour_of_day("seconds").alias("hour_of_day")
         )
+        .agg(F.bool_or(exceeds(threshold)).alias("exceeding"))
+        .groupBy("nama_segment", clock.day_of_week("day").alias("day_of_week"), "hour_of_day")
         .agg(
-            expr("count(*) AS observed_days"),
-            expr("count_if(exceeding) AS exceeding_days"),
-            expr("count_if(exceeding) / count(*) AS recurrence"),
-            expr(f"{clock.as_date('max(if(exceeding, day_no, NULL))')} AS last_date"),
+            F.count("*").alias("observed_days"),
+            F.count_if("exceeding").alias("exceeding_days"),
+            (F.count_if("exceeding") / F.count("*")).alias("recurrence"),
+            F.max(F.when(F.col("exceeding"), F.col("day"))).alias("last_date"),
         )
-        .where(f"exceeding_days >= {min_days}")
+        .where(F.col("exceeding_days") >= min_days)
     )

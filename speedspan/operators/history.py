@@ -1,26 +1,33 @@
 """The twelve pairs of week columns read as a long history of speeds per segment."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, usable, usable_or_null
-from speedspan.operators.readings import named, timed
+from speedspan.operators.readings import each_once, named, timed
 from speedspan.scaling.columns import with_computed
 
+# Splits whose squared errors differ by no more than this count as equally good.
+_TIE_ERROR = 1e-6
+
 
 def week_entries(readings: DataFrame) -> DataFrame:
-    """Per row and week with a readable time and a usable speed: ``week_no``, ``seconds``, ``speed``."""
-    weeks = ", ".join(
-        f"struct({week} AS week_no, {time} AS clock_text, {speed} AS speed)"
+    """Per reading and week with a readable time and a usable speed: ``week_no``, ``seconds``, ``speed``.
+
+    Redeliveries are dropped before the weeks are unpivoted, which shuffles a twelfth of the rows.
+    """
+    weeks = (
+        F.struct(F.lit(week).alias("week_no"), F.col(time).alias("clock_text"), F.col(speed).alias("speed"))
         for week, time, speed in zip(WEEKS, WEEK_TIMES, WEEK_SPEEDS)
     )
-    entries = readings.selectExpr("reading_id", "nama_segment", f"inline(array({weeks}))")
-    return (
-        with_computed(entries.where(usable("speed")), seconds=clock.clock_seconds("clock_text"))
-        .where("seconds IS NOT NULL")
-        .drop("clock_text")
+    entries = (
+        each_once(readings, *WEEK_TIMES, *WEEK_SPEEDS)
+        .select("reading_id", "nama_segment", F.inline(F.array(*weeks)))
+        .where(usable("speed"))
     )
+    parsed = with_computed(entries, seconds=clock.clock_seconds("clock_text"))
+    return parsed.where(F.isnotnull("seconds")).drop("clock_text")
 
 
 def long_history(readings: DataFrame) -> DataFrame:
@@ -28,22 +35,18 @@ def long_history(readings: DataFrame) -> DataFrame:
 
     The newest reading's value wins, and within one reading that of the nearest week.
     """
-    precedence = f"CAST(reading_id AS DECIMAL(20)) * {len(WEEKS)} - week_no"
+    # One number instead of a struct keeps the aggregate hash-based.
+    precedence = F.col("reading_id").cast("decimal(19)") * len(WEEKS) - F.col("week_no")
     return (
-        week_entries(_distinct_histories(named(readings)))
+        week_entries(named(readings))
+        .withColumn("precedence", precedence)
         .groupBy("nama_segment", "seconds")
         .agg(
-            expr(f"max_by(speed, {precedence}) AS speed"),
-            expr("count(*) AS entries"),
-            expr("min(speed) < max(speed) AS conflicting"),
-        )
-        .selectExpr(
-            "nama_segment",
-            f"{clock.as_timestamp('seconds')} AS history_time",
-            "speed",
-            "entries",
-            "conflicting",
+            F.max_by("speed", "precedence").alias("speed"),
+            F.count("*").alias("entries"),
+            (F.min("speed") < F.max("speed")).alias("conflicting"),
         )
+        .select("nama_segment", clock.as_timestamp("seconds").alias("history_time"), "speed", "entries", "conflicting")
     )
 
 
@@ -52,21 +55,18 @@ def audit(readings: DataFrame) -> DataFrame:
     witnesses = (
         timed(readings)
         .groupBy("seconds", "nama_segment")
-        .agg(expr(f"max_by({usable_or_null('kec_saat_ini')}, reading_id) AS witnessed"))
-    )
-    claims = (
-        week_entries(_distinct_histories(timed(readings)))
-        .groupBy("seconds", "nama_segment", "week_no", "speed")
-        .agg(expr("count(*) AS claims"))
+        .agg(F.max_by(usable_or_null(), "reading_id").alias("witnessed"))
     )
+    claims = week_entries(timed(readings)).groupBy("seconds", "nama_segment", "week_no", "speed").count()
+    gap, count = F.abs(F.col("witnessed") - F.col("speed")), F.col("count")
     return (
         claims.join(witnesses, ["seconds", "nama_segment"], "left")
         .groupBy("nama_segment", "week_no")
         .agg(
-            expr("sum(claims) AS claims"),
-            expr("sum(if(witnessed IS NOT NULL, claims, 0)) AS checked"),
-            expr("sum(if(witnessed != speed, claims, 0)) AS mismatched"),
-            expr("max(abs(witnessed - speed)) AS largest_gap"),
+            F.sum(count).alias("claims"),
+            F.sum(F.when(gap.isNotNull(), count).otherwise(0)).alias("checked"),
+            F.sum(F.when(gap > 0, count).otherwise(0)).alias("mismatched"),
+            F.max(gap).alias("largest_gap"),
         )
     )
 
@@ -81,38 +81,28 @@ def lasting_shifts(readings: DataFrame, min_weeks: int = 3, min_change: float =
         week_entries(named(readings))
         .select("nama_segment", "seconds", "speed")
         .distinct()
-        .groupBy("nama_segment", expr(f"{clock.monday_of(clock.day_no_of('seconds'))} AS monday"))
-        .agg(expr("avg(speed) AS speed"))
+        .groupBy("nama_segment", clock.monday_of(clock.date_of("seconds")).alias("shift_week"))
+        .agg(F.avg("speed").alias("speed"))
+    )
+    segment = Window.partitionBy("nama_segment")
+    earlier = segment.orderBy("shift_week").rowsBetween(Window.unboundedPreceding, -1)
+    from_then_on = segment.orderBy(F.desc("shift_week"))
+    splits = weekly.withColumns(
+        {
+            "weeks_before": F.count("*").over(earlier),
+            "speed_before": F.avg("speed").over(earlier),
+            "weeks_after": F.count("*").over(from_then_on),
+            "speed_after": F.avg("speed").over(from_then_on),
+        }
     )
-    by_week = "PARTITION BY nama_segment ORDER BY monday"
-    earlier = f"({by_week} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    later = f"({by_week} DESC)"
-    splits = weekly.selectExpr(
-        "nama_segment",
-        "monday",
-        f"count(*) OVER {earlier} AS weeks_before",
-        f"avg(speed) OVER {earlier} AS speed_before",
-        f"count(*) OVER {later} AS weeks_after",
-        f"avg(speed) OVER {later} AS speed_after",
-    ).where(f"least(weeks_before, weeks_after) >= {min_weeks}")
+    before, after, step = F.col("weeks_before"), F.col("weeks_after"), F.col("speed_after") - F.col("speed_before")
     # The error left by a split is the segment's total variation less the part that the step explains.
-    explained = "weeks_before * weeks_after / weeks_seen * pow(speed_after - speed_before, 2)"
+    explained = before * after / (before + after) * step * step
     return (
-        splits.selectExpr("*", "weeks_before + weeks_after AS weeks_seen")
-        .selectExpr("*", f"max({explained}) OVER (PARTITION BY nama_segment) - {explained} AS shortfall")
-        .where("shortfall <= 1e-6")
-        .selectExpr("*", f"row_number() OVER ({by_week}) AS choice")
-        .where(f"choice = 1 AND abs(speed_after - speed_before) > {min_change}D * speed_before")
-        .selectExpr(
-            "nama_segment",
-            f"{clock.as_date('monday')} AS shift_week",
-            "speed_before",
-            "speed_after",
-            "weeks_seen",
-        )
+        splits.where(F.least(before, after) >= min_weeks)
+        .withColumn("shortfall", F.max(explained).over(segment) - explained)
+        .where(F.col("shortfall") <= _TIE_ERROR)
+        .withColumn("chosen", F.col("shift_week") == F.min("shift_week").over(segment))
+        .where(F.col("chosen") & (F.abs(step) > min_change * F.col("speed_before")))
+        .select("nama_segment", "shift_week", "speed_before", "speed_after", (before + after).alias("weeks_seen"))
     )
-
-
-def _distinct_histories(readings: DataFrame) -> DataFrame:
-    """Each reading once. Done before the weeks are unpivoted, this shuffles a twelfth of the rows."""
-    return readings.select("reading_id", "nama_segment", *WEEK_TIMES, *WEEK_SPEEDS).distinct()

@@ -1,57 +1,56 @@
 """Checks on the readings: broken expectations, names that match nothing, and late arrivals."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
-from speedspan.functions.text import is_blank, loose_name
-from speedspan.functions.traffic import THRESHOLD, WEEK_SPEEDS, exceeds, usable
+from speedspan.functions.text import is_blank, is_padded, loose_name
+from speedspan.functions.traffic import THRESHOLD, WEEK_SPEEDS, exceeds, is_missing, usable_or_null
 from speedspan.operators.readings import named, with_seconds
 from speedspan.operators.relation import listed_names
 from speedspan.scaling.joins import join_lookup
 from speedspan.scaling.ranks import exact_percentiles
+from speedspan.workspace import cut_lineage
 
 PROMPT_SECONDS = 300
 LATE_SECONDS = 7200
 
-# The expectations that a row can break by itself, each as the condition for failing.
-ROW_CHECKS = {
-    "segment_missing": is_blank("nama_segment"),
-    "segment_padded": "nama_segment != trim(nama_segment)",
-    "time_unreadable": "seconds IS NULL",
-    "time_ahead": f"seconds > {clock.seconds_of('received_at')}",
-    "speed_unusable": f"NOT {usable()}",
-    "percent_missing": "rata2_prosen_kec IS NULL OR isnan(rata2_prosen_kec)",
-    "history_incomplete": " OR ".join(f"{speed} IS NULL OR isnan({speed})" for speed in WEEK_SPEEDS),
-}
+
+def row_checks() -> dict[str, Column]:
+    """The expectations that a row can break by itself, each as the condition for failing."""
+    return {
+        "segment_missing": is_blank("nama_segment"),
+        "segment_padded": is_padded("nama_segment"),
+        "time_unreadable": F.isnull("seconds"),
+        "time_ahead": F.col("seconds") > clock.seconds_of("received_at"),
+        "speed_unusable": F.isnull(usable_or_null()),
+        "percent_missing": is_missing("rata2_prosen_kec"),
+        "history_incomplete": F.greatest(*map(is_missing, WEEK_SPEEDS)),
+    }
 
 
 def quality_checks(readings: DataFrame, relation: DataFrame) -> DataFrame:
     """One row per expectation with the number of rows that break it, also where none does."""
+    checks = row_checks()
     per_segment = (
         with_seconds(readings)
-        .groupBy(expr("trim(nama_segment) AS nama_segment"))
-        .agg(
-            expr("count(*) AS all_rows"),
-            *(expr(f"count_if({failing}) AS {name}") for name, failing in ROW_CHECKS.items()),
-        )
-        .join(listed_names(relation).selectExpr("*", "true AS listed"), "nama_segment", "left")
+        .groupBy(F.trim("nama_segment").alias("nama_segment"))
+        .agg(F.count("*").alias("rows"), *(F.count_if(failing).alias(name) for name, failing in checks.items()))
+        .join(_marked_as_listed(relation), "nama_segment", "left")
     )
     # Ids are given out in sequence, so a bit for each makes this shuffle up to 64 times smaller.
-    distinct_ids = readings.groupBy(expr("shiftright(reading_id, 6) AS word")).agg(
-        expr("bit_count(bit_or(shiftleft(1L, int(reading_id & 63)))) AS ids")
+    distinct_ids = readings.groupBy(F.shiftright("reading_id", 6).alias("word")).agg(
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(reading_id & 63))"))).alias("ids")
     )
     failures = {
-        **{name: f"sum({name})" for name in ROW_CHECKS},
-        "segment_unlisted": "sum(if(listed IS NULL AND nama_segment != '', all_rows, 0))",
-        "row_repeated": "sum(all_rows) - sum(ids)",
+        **{name: F.sum(name) for name in checks},
+        "segment_unlisted": F.sum(F.when(F.isnull("listed") & (F.col("nama_segment") != ""), F.col("rows"))),
+        "row_repeated": F.sum("rows") - F.sum("ids"),
     }
     return (
         per_segment.unionByName(distinct_ids, allowMissingColumns=True)
-        .selectExpr(
-            "coalesce(sum(all_rows), 0) AS total_rows",
-            *(f"coalesce({failed}, 0) AS {name}" for name, failed in failures.items()),
-        )
+        .agg(F.sum("rows").alias("total_rows"), *(failed.alias(name) for name, failed in failures.items()))
+        .fillna(0)
         .unpivot("total_rows", list(failures), "check_name", "failed_rows")
         .select("check_name", "failed_rows", "total_rows")
     )
@@ -62,30 +61,29 @@ def reconcile_names(readings: DataFrame, relation: DataFrame, threshold: float =
 
     An unlisted segment gets as ``suggestion`` a listed name that differs only in spacing and case.
     """
-    listed = listed_names(relation).selectExpr("*", "true AS listed")
-    rows = named(readings).selectExpr("nama_segment", "reading_id", f"{exceeds(threshold)} AS exceeds")
+    listed = _marked_as_listed(relation)
+    unlisted = F.isnull("listed")
+    rows = named(readings).select("nama_segment", "reading_id", exceeds(threshold).alias("exceeds"))
     # Only unlisted segments need their readings counted; the others shrink ahead of the shuffle.
     reporting = (
         join_lookup(rows, listed, ["nama_segment"], "left")
-        .selectExpr("nama_segment", "if(listed, NULL, reading_id) AS reading_id", "exceeds")
+        .select("nama_segment", F.when(unlisted, F.col("reading_id")).alias("reading_id"), "exceeds")
         .distinct()
         .groupBy("nama_segment")
-        .agg(expr("count(*) AS readings"), expr("count_if(exceeds) AS exceeding"))
-    )
-    suggestions = listed.groupBy(expr(f"{loose_name('nama_segment')} AS loose")).agg(
-        expr("min(nama_segment) AS suggestion")
+        .agg(F.count("*").alias("readings"), F.count_if("exceeds").alias("exceeding"))
     )
+    loose = loose_name("nama_segment").alias("loose")
     return (
         reporting.join(listed, "nama_segment", "full")
-        .where("listed IS NULL OR readings IS NULL")
-        .selectExpr("*", f"{loose_name('nama_segment')} AS loose")
-        .join(suggestions, "loose", "left")
-        .selectExpr(
-            "nama_segment AS segment_name",
-            "if(listed, 'silent', 'unlisted') AS finding",
-            "coalesce(readings, 0) AS readings",
-            "coalesce(exceeding, 0) AS exceeding",
-            "if(listed, NULL, suggestion) AS suggestion",
+        .where(unlisted | F.isnull("readings"))
+        .select("*", loose)
+        .join(listed.groupBy(loose).agg(F.min("nama_segment").alias("suggestion")), "loose", "left")
+        .select(
+            F.col("nama_segment").alias("segment_name"),
+            F.when(unlisted, "unlisted").otherwise("silent").alias("finding"),
+            F.zeroifnull("readings").alias("readings"),
+            F.zeroifnull("exceeding").alias("exceeding"),
+            F.when(unlisted, F.col("suggestion")).alias("suggestion"),
         )
     )
 
@@ -94,34 +92,36 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per day of arrival, how many readings came how late, with the exact 95th percentile."""
     frequencies = (
         with_seconds(readings)
-        .selectExpr(
+        .select(
             "reading_id",
-            "date(received_at) AS received_date",
-            f"{clock.seconds_of('received_at')} - seconds AS delay",
+            F.to_date("received_at").alias("received_date"),
+            (clock.seconds_of("received_at") - F.col("seconds")).alias("delay"),
         )
         .distinct()
         .groupBy("received_date", "delay")
         .count()
+        .transform(cut_lineage)
     )
+    delay = F.col("delay")
     classes = {
-        "unreadable": "delay IS NULL",
-        "ahead": "delay < 0",
-        "prompt": f"delay >= 0 AND delay <= {PROMPT_SECONDS}",
-        "late": f"delay > {PROMPT_SECONDS} AND delay <= {LATE_SECONDS}",
-        "very_late": f"delay > {LATE_SECONDS}",
+        "unreadable": delay.isNull(),
+        "ahead": delay < 0,
+        "prompt": delay.between(0, PROMPT_SECONDS),
+        "late": delay.between(PROMPT_SECONDS + 1, LATE_SECONDS),
+        "very_late": delay > LATE_SECONDS,
     }
     days = frequencies.groupBy("received_date").agg(
-        expr("sum(count) AS readings"),
-        *(expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in classes.items()),
-        expr("max(delay) AS max_delay"),
+        F.sum("count").alias("readings"),
+        *(F.sum(F.when(member, F.col("count")).otherwise(0)).alias(name) for name, member in classes.items()),
+        F.max(delay).alias("max_delay"),
     )
     percentiles = exact_percentiles(
-        frequencies.where("delay IS NOT NULL"),
-        ["received_date"],
-        "delay",
-        {"p95_delay": 95},
-        bucket="shiftright(delay, 16)",
+        frequencies.where(delay.isNotNull()), ["received_date"], "delay", {"p95_delay": 95}, F.shiftright(delay, 16)
     )
     return days.join(percentiles, "received_date", "left").select(
         "received_date", "readings", *classes, "p95_delay", "max_delay"
     )
+
+
+def _marked_as_listed(relation: DataFrame) -> DataFrame:
+    return listed_names(relation).withColumn("listed", F.lit(True))

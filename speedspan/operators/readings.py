@@ -1,26 +1,15 @@
 """The views of raw readings that all analyses start from.
 
 A raw reading names its segment with stray spaces and its time as clock text. Rows that share a
-``reading_id`` are redeliveries of one reading, so ``distinct()`` over the id and any other columns
-counts each reading once, with the copies already merged before the shuffle.
+``reading_id`` are redeliveries of one reading.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from speedspan.functions import clock
+from speedspan.functions import ColumnOrName, clock, traffic
 from speedspan.functions.text import plain_number
-from speedspan.functions.traffic import (
-    THRESHOLD,
-    WEEK_SPEEDS,
-    descending,
-    exceeds,
-    fixed_mean,
-    median_of_sorted,
-    usable,
-    usable_count,
-    usable_or_null,
-)
+from speedspan.functions.traffic import THRESHOLD, exceeds, fixed_mean, usable
 from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import MEASUREMENT, NUMERIC_COLUMNS
 
@@ -29,7 +18,7 @@ def with_numbers(readings: DataFrame) -> DataFrame:
     """Make the speed and percent columns doubles, whether the source stores numbers or text."""
     return readings.withColumns(
         {
-            name: expr(plain_number(name) if data_type == "string" else f"double({name})")
+            name: plain_number(name) if data_type == "string" else F.col(name).cast("double")
             for name, data_type in readings.dtypes
             if name in NUMERIC_COLUMNS and data_type != "double"
         }
@@ -38,7 +27,7 @@ def with_numbers(readings: DataFrame) -> DataFrame:
 
 def trimmed(readings: DataFrame) -> DataFrame:
     """Strip edge spaces from the segment name. Tabs, no-break spaces and case stay."""
-    return readings.withColumn("nama_segment", expr("trim(nama_segment)"))
+    return readings.withColumn("nama_segment", F.trim("nama_segment"))
 
 
 def with_seconds(readings: DataFrame, strict: bool = False) -> DataFrame:
@@ -48,32 +37,34 @@ def with_seconds(readings: DataFrame, strict: bool = False) -> DataFrame:
 
 def named(readings: DataFrame) -> DataFrame:
     """The readings that name a segment."""
-    return trimmed(readings).where("nama_segment != ''")
+    return trimmed(readings).where(F.col("nama_segment") != "")
 
 
 def timed(readings: DataFrame) -> DataFrame:
     """The readings with a segment and a readable time, with ``seconds`` and ``slot``."""
-    return (
-        with_seconds(named(readings))
-        .where("seconds IS NOT NULL")
-        .selectExpr("*", f"{clock.slot_of('seconds')} AS slot")
-    )
+    return with_seconds(named(readings)).where(F.isnotnull("seconds")).withColumn("slot", clock.slot_of("seconds"))
+
+
+def each_once(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Each reading once: its id, its segment and the given columns.
+
+    Only these columns are shuffled, and the copies within a partition are merged before that.
+    """
+    return readings.select("reading_id", "nama_segment", *columns).distinct()
 
 
 def with_usual_speed(readings: DataFrame) -> DataFrame:
-    """Add ``usual_speed``, the median of the usable weekly speeds, which past jams do not drag down."""
-    weeks = with_computed(
-        readings, weeks=descending([usable_or_null(speed) for speed in WEEK_SPEEDS]), known=usable_count()
-    )
-    return weeks.selectExpr("* EXCEPT (weeks, known)", f"{median_of_sorted('weeks', 'known')} AS usual_speed")
+    """Add the usable weeks' ``weekly_mean`` and their median, ``usual_speed``, which past jams spare."""
+    weeks = with_computed(readings, weeks=F.sort_array(traffic.usable_speeds()), weekly_mean=traffic.usable_mean())
+    return weeks.withColumn("usual_speed", traffic.median_of_sorted("weeks")).drop("weeks")
 
 
-def slot_speeds(readings: DataFrame, accepted: str = usable()) -> DataFrame:
-    """One ``speed`` per segment and slot: that of the accepted reading received last."""
+def slot_speeds(readings: DataFrame, accepted: Column | None = None) -> DataFrame:
+    """One ``speed`` per segment and slot: that of the last received usable, or ``accepted``, reading."""
     return (
-        timed(readings.where(accepted))
+        timed(readings.where(usable() if accepted is None else accepted))
         .groupBy("nama_segment", "slot")
-        .agg(expr("max_by(kec_saat_ini, reading_id) AS speed"))
+        .agg(F.max_by("kec_saat_ini", "reading_id").alias("speed"))
     )
 
 
@@ -84,19 +75,19 @@ def exceeding_slots(readings: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def parse_clock(readings: DataFrame, strict: bool = False) -> DataFrame:
     """Every row's time as a timestamp, as 24-hour text and as epoch seconds."""
-    return with_seconds(readings, strict).selectExpr(
+    return with_seconds(readings, strict).select(
         "reading_id",
-        f"{clock.as_timestamp('seconds')} AS reading_time",
-        f"{clock.hh_mm_ss('seconds')} AS time_only",
-        f"{clock.hh_mm('seconds')} AS waktu",
-        "seconds AS epoch_seconds",
+        clock.as_timestamp("seconds").alias("reading_time"),
+        clock.hh_mm_ss("seconds").alias("time_only"),
+        clock.hh_mm("seconds").alias("waktu"),
+        F.col("seconds").alias("epoch_seconds"),
     )
 
 
 def with_baseline(readings: DataFrame) -> DataFrame:
     """Every row with a trimmed name and ``avg_kec``, the mean speed of its twelve earlier weeks."""
     columns = [name for name in ("reading_id", *MEASUREMENT) if name in readings.columns]
-    return trimmed(readings).selectExpr(*columns, f"{fixed_mean()} AS avg_kec")
+    return trimmed(readings).select(*columns, fixed_mean().alias("avg_kec"))
 
 
 def register_baseline_view(readings: DataFrame, name: str = "readings_baseline") -> DataFrame:

@@ -4,17 +4,22 @@ The relation grows with the network, so no join here assumes that it is small. I
 matched exactly as listed; only the readings' names are trimmed.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from speedspan.functions.text import serial_number
+from speedspan.functions.text import is_padded, serial_number
 from speedspan.scaling.joins import join_lookup
 from speedspan.sources.delimited import RELATION_FILE, parse_lines
 
 
+def listings(relation: DataFrame) -> DataFrame:
+    """The relation with its name column spelled as in the readings, ``nama_segment``."""
+    return relation.withColumnRenamed("nama_segmen", "nama_segment")
+
+
 def listed_names(relation: DataFrame) -> DataFrame:
-    """Each listed name once, as ``nama_segment``."""
-    return relation.where("nama_segmen IS NOT NULL").selectExpr("nama_segmen AS nama_segment").distinct()
+    """Each listed ``nama_segment`` once."""
+    return _complete(relation, "nama_segment")
 
 
 def only_listed(summaries: DataFrame, relation: DataFrame) -> DataFrame:
@@ -24,29 +29,21 @@ def only_listed(summaries: DataFrame, relation: DataFrame) -> DataFrame:
 
 def memberships(relation: DataFrame) -> DataFrame:
     """Each distinct pair of ``nama_segment`` and section."""
-    return (
-        relation.where("nama_segmen IS NOT NULL AND nama_ruas IS NOT NULL")
-        .selectExpr("nama_segmen AS nama_segment", "nama_ruas")
-        .distinct()
-    )
+    return _complete(relation, "nama_segment", "nama_ruas")
 
 
 def positions(relation: DataFrame) -> DataFrame:
     """Each distinct place of a segment: its section and its number, which rises downstream."""
-    return relation.selectExpr("nama_segmen AS nama_segment", "nama_ruas", "nomor").dropna().distinct()
+    return _complete(relation, "nama_segment", "nama_ruas", "nomor")
 
 
 def neighbours(relation: DataFrame) -> DataFrame:
     """Each distinct pair of ``nama_segment`` and the ``downstream_segment`` one number further."""
     places = positions(relation)
-    downstream = places.selectExpr(
-        "nama_segment AS downstream_segment", "nama_ruas", "try_subtract(nomor, 1) AS nomor"
-    )
-    return (
-        places.join(downstream, ["nama_ruas", "nomor"])
-        .select("nama_segment", "downstream_segment")
-        .distinct()
+    downstream = places.select(
+        F.col("nama_segment").alias("downstream_segment"), "nama_ruas", F.try_subtract("nomor", F.lit(1)).alias("nomor")
     )
+    return places.join(downstream, ["nama_ruas", "nomor"]).select("nama_segment", "downstream_segment").distinct()
 
 
 def file_rows(lines: DataFrame) -> DataFrame:
@@ -58,18 +55,18 @@ def revision_entries(lines: DataFrame) -> DataFrame:
     """The lines of the revision files that name both a segment and a section."""
     return (
         parse_lines(lines, RELATION_FILE)
-        .where("nama_segmen IS NOT NULL AND nama_ruas IS NOT NULL")
-        .withColumn("nomor", expr(serial_number("nomor")))
+        .dropna(subset=["nama_segmen", "nama_ruas"])
+        .withColumn("nomor", serial_number("nomor"))
     )
 
 
 def latest_revisions(lines: DataFrame) -> DataFrame:
     """Per name its entry with the greatest ``revision``: date of issue, then file name, then line."""
+    revision = F.struct("issued_on", "file_name", "line_no").alias("revision")
     return (
         revision_entries(lines)
-        .selectExpr("*", "struct(issued_on, file_name, line_no) AS revision")
         .groupBy("nama_segmen")
-        .agg(expr("max(struct(revision, nomor, nama_ruas)) AS latest"))
+        .agg(F.max(F.struct(revision, "nomor", "nama_ruas")).alias("latest"))
         .select("latest.nomor", "nama_segmen", "latest.nama_ruas", "latest.revision")
     )
 
@@ -79,7 +76,7 @@ def dated_sections(lines: DataFrame) -> DataFrame:
     return (
         revision_entries(lines)
         .groupBy("nama_segmen", "issued_on")
-        .agg(expr("max_by(nama_ruas, struct(file_name, line_no)) AS nama_ruas"))
+        .agg(F.max_by("nama_ruas", F.struct("file_name", "line_no")).alias("nama_ruas"))
     )
 
 
@@ -89,17 +86,17 @@ def history(lines: DataFrame) -> DataFrame:
     An entry that repeats the current section starts nothing, and absence from a file ends nothing.
     The windows see at most one row per name and calendar day.
     """
-    by_date = "(PARTITION BY nama_segmen ORDER BY issued_on)"
+    by_date = Window.partitionBy("nama_segmen").orderBy("issued_on")
     return (
         dated_sections(lines)
-        .selectExpr("*", f"lag(nama_ruas) OVER {by_date} AS earlier_section")
-        .where("nama_ruas IS DISTINCT FROM earlier_section")
-        .selectExpr(
+        .withColumn("unchanged", F.equal_null("nama_ruas", F.lag("nama_ruas").over(by_date)))
+        .where(~F.col("unchanged"))
+        .select(
             "nama_segmen",
-            "issued_on AS valid_from",
-            f"lead(issued_on) OVER {by_date} AS valid_to",
+            F.col("issued_on").alias("valid_from"),
+            F.lead("issued_on").over(by_date).alias("valid_to"),
             "nama_ruas",
-            f"row_number() OVER {by_date} AS version_no",
+            F.row_number().over(by_date).alias("version_no"),
         )
     )
 
@@ -107,19 +104,28 @@ def history(lines: DataFrame) -> DataFrame:
 def conflicts(relation: DataFrame) -> DataFrame:
     """The distinct rows that would make a join lose or double readings, with the reasons."""
 
-    def ambiguous(key: str, value: str, flag: str) -> DataFrame:
-        return relation.groupBy(key).agg(expr(f"min({value}) != max({value}) AS {flag}")).where(flag)
-
-    rows = relation.groupBy("nomor", "nama_segmen", "nama_ruas").agg(expr("count(*) AS copies"))
-    rows = join_lookup(rows, ambiguous("nama_segmen", "nama_ruas", "split"), ["nama_segmen"], "left")
-    rows = join_lookup(rows, ambiguous("nomor", "nama_segmen", "shared"), ["nomor"], "left")
-    return rows.selectExpr(
-        "nomor",
-        "nama_segmen",
-        "nama_ruas",
-        "copies",
-        "nomor IS NULL OR nama_segmen IS NULL OR nama_ruas IS NULL AS missing_field",
-        "(nama_segmen != trim(nama_segmen)) IS TRUE AS padded_name",
-        "split IS TRUE AS several_sections",
-        "shared IS TRUE AS shared_number",
-    ).where("copies > 1 OR missing_field OR padded_name OR several_sections OR shared_number")
+    def mark_ambiguous(rows: DataFrame, key: str, value: str, mark: str) -> DataFrame:
+        ambiguous = relation.groupBy(key).agg((F.min(value) != F.max(value)).alias(mark)).where(F.col(mark))
+        return join_lookup(rows, ambiguous, [key], "left")
+
+    fields = ("nomor", "nama_segmen", "nama_ruas")
+    flags = {
+        "missing_field": F.isnull("nomor") | F.isnull("nama_segmen") | F.isnull("nama_ruas"),
+        "padded_name": is_padded("nama_segmen"),
+        "several_sections": F.isnotnull("split"),
+        "shared_number": F.isnotnull("shared"),
+    }
+    return (
+        relation.groupBy(*fields)
+        .agg(F.count("*").alias("copies"))
+        .transform(mark_ambiguous, "nama_segmen", "nama_ruas", "split")
+        .transform(mark_ambiguous, "nomor", "nama_segmen", "shared")
+        .withColumns(flags)
+        .where((F.col("copies") > 1) | F.greatest(*flags))
+        .select(*fields, "copies", *flags)
+    )
+
+
+def _complete(relation: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of the columns in which none is null."""
+    return listings(relation).select(*columns).dropna().distinct()

@@ -4,32 +4,43 @@ For each listed segment the report gives ``waktu``, the clock time at which its
 first reached the threshold, and ``durasi_diatas_50``, the minutes from then to the last time it
 did. That is a span, not time spent in congestion: dips and whole days in between count.
 
-Readings are reduced to one row per segment before they meet the relation. Minimum and maximum
-combine ahead of the shuffle, so a busy segment costs one row per input partition.
+Readings are reduced to one row per segment before they are shuffled to meet the relation. Minimum
+and maximum combine ahead of the shuffle, so a busy segment costs one row per input partition.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, WEEK_TIMES, exceeds, fixed_mean
-from speedspan.operators.readings import timed, trimmed, with_seconds
-from speedspan.operators.relation import dated_sections, only_listed
+from speedspan.operators.readings import each_once, timed, trimmed, with_seconds
+from speedspan.operators.relation import dated_sections, listings, only_listed
 from speedspan.scaling.joins import join_lookup
 from speedspan.sources.delimited import REPORT_ORDER
 
 SWEEP_THRESHOLDS = (30, 40, 50, 60, 70, 80)
 
-FIRST_CLOCK = f"{clock.hh_mm('first_seconds')} AS waktu"
-DURATION = f"{clock.minutes_between('first_seconds', 'last_seconds')} AS durasi_diatas_50"
-
 
 def span_ends() -> list[Column]:
     """The aggregates ``first_seconds`` and ``last_seconds``, which ignore unreadable times."""
-    return [expr("min(seconds) AS first_seconds"), expr("max(seconds) AS last_seconds")]
+    return [F.min("seconds").alias("first_seconds"), F.max("seconds").alias("last_seconds")]
+
+
+def span_timestamps() -> list[Column]:
+    """The ends of a span as ``min_time`` and ``max_time``."""
+    return [clock.as_timestamp("first_seconds").alias("min_time"), clock.as_timestamp("last_seconds").alias("max_time")]
+
+
+def span_minutes() -> Column:
+    return clock.minutes_between("first_seconds", "last_seconds").alias("durasi_diatas_50")
+
+
+def report_values() -> list[Column]:
+    """A span as the report shows it: ``waktu`` and ``durasi_diatas_50``."""
+    return [clock.hh_mm("first_seconds").alias("waktu"), span_minutes()]
 
 
 def exceeding_readings(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -38,26 +49,22 @@ def exceeding_readings(readings: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 
 def segment_spans(
-    readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD, by: Sequence[str] = ()
+    readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD, by: Sequence[Column] = ()
 ) -> DataFrame:
-    """First and last exceeding time per listed segment and any further grouping expressions."""
-    spans = exceeding_readings(readings, threshold).groupBy("nama_segment", *map(expr, by)).agg(*span_ends())
+    """First and last exceeding time per listed segment and any further grouping columns."""
+    spans = exceeding_readings(readings, threshold).groupBy("nama_segment", *by).agg(*span_ends())
     return only_listed(spans, relation)
 
 
 def exceedance_report(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The report. A segment whose exceeding times are all unreadable keeps a row of nulls."""
-    return segment_spans(readings, relation, threshold).selectExpr("nama_segment", FIRST_CLOCK, DURATION)
+    return segment_spans(readings, relation, threshold).select("nama_segment", *report_values())
 
 
 def timestamped_report(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The report with both ends of the span as full timestamps."""
-    return segment_spans(readings, relation, threshold).selectExpr(
-        "nama_segment",
-        f"{clock.as_timestamp('first_seconds')} AS waktu",
-        f"{clock.as_timestamp('last_seconds')} AS max_time",
-        DURATION,
-    )
+    spans = segment_spans(readings, relation, threshold)
+    return spans.select("nama_segment", *span_timestamps(), span_minutes()).withColumnRenamed("min_time", "waktu")
 
 
 def shortest_spans(report: DataFrame, count: int = 20) -> DataFrame:
@@ -65,9 +72,9 @@ def shortest_spans(report: DataFrame, count: int = 20) -> DataFrame:
     return (
         report.orderBy(*REPORT_ORDER)
         .limit(count)
-        .agg(expr(f"sort_array(collect_list(struct({', '.join(REPORT_ORDER)}, waktu))) AS ranking"))
-        .selectExpr("posexplode(ranking) AS (index, entry)")
-        .selectExpr("index + 1 AS place", "entry.nama_segment", "entry.waktu", "entry.durasi_diatas_50")
+        .agg(F.sort_array(F.collect_list(F.struct(*REPORT_ORDER, "waktu"))).alias("ranking"))
+        .select(F.posexplode("ranking").alias("index", "entry"))
+        .select((F.col("index") + 1).alias("place"), "entry.nama_segment", "entry.waktu", "entry.durasi_diatas_50")
     )
 
 
@@ -76,17 +83,13 @@ def threshold_sweep(
 ) -> DataFrame:
     """The report at several thresholds from one scan, with the number of passing readings."""
     spans = (
-        exceeding_readings(readings, min(thresholds))
-        .select("reading_id", "nama_segment", "seconds", "rata2_prosen_kec")
-        .distinct()
-        .selectExpr("*", f"explode(array({', '.join(map(str, sorted(set(thresholds))))})) AS threshold")
-        .where(exceeds("threshold"))
+        each_once(exceeding_readings(readings, min(thresholds)), "seconds", "rata2_prosen_kec")
+        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .where(exceeds(F.col("threshold")))
         .groupBy("threshold", "nama_segment")
-        .agg(*span_ends(), expr("count(*) AS readings"))
-    )
-    return only_listed(spans, relation).selectExpr(
-        "threshold", "nama_segment", FIRST_CLOCK, DURATION, "readings"
+        .agg(*span_ends(), F.count("*").alias("readings"))
     )
+    return only_listed(spans, relation).select("threshold", "nama_segment", *report_values(), "readings")
 
 
 def nightly_reports(
@@ -97,44 +100,40 @@ def nightly_reports(
     Each day of arrivals widens a segment's span, and that span then stands for every run up to the
     segment's next day of arrivals. The window sees one row per segment and calendar day.
     """
-    runs = "CAST(array(" + ", ".join(f"'{run}'" for run in run_dates) + ") AS ARRAY<DATE>)"
-    so_far = "(PARTITION BY nama_segment ORDER BY received_date)"
+
+    def sees_this_span(run: Column) -> Column:
+        return (run > F.col("received_date")) & (run <= F.coalesce("next_date", run))
+
+    runs = F.array(*map(clock.date_literal, run_dates))
+    so_far = Window.partitionBy("nama_segment").orderBy("received_date")
     return (
-        segment_spans(readings, relation, threshold, by=["date(received_at) AS received_date"])
-        .selectExpr(
-            "nama_segment",
-            "received_date",
-            f"lead(received_date) OVER {so_far} AS next_date",
-            f"min(first_seconds) OVER {so_far} AS first_seconds",
-            f"max(last_seconds) OVER {so_far} AS last_seconds",
-        )
-        .selectExpr("*", FIRST_CLOCK, DURATION)
-        .selectExpr(
-            f"explode(filter({runs}, run -> run > received_date AND (run > next_date) IS NOT TRUE))"
-            " AS run_date",
-            "nama_segment",
-            "waktu",
-            "durasi_diatas_50",
+        segment_spans(readings, relation, threshold, by=[F.to_date("received_at").alias("received_date")])
+        .withColumns(
+            {
+                "next_date": F.lead("received_date").over(so_far),
+                "first_seconds": F.min("first_seconds").over(so_far),
+                "last_seconds": F.max("last_seconds").over(so_far),
+            }
         )
+        .select(F.explode(F.filter(runs, sees_this_span)).alias("run_date"), "nama_segment", *report_values())
     )
 
 
 def first_exceedances(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per listed segment the whole reading that first reached the threshold, unreadable times last."""
-    earliest = f"""min(struct(
-        seconds IS NULL AS unreadable, seconds, reading_id,
-        kec_saat_ini, rata2_prosen_kec, {fixed_mean()} AS avg_kec
-    )) AS earliest"""
-    sections = relation.groupBy(expr("nama_segmen AS nama_segment")).agg(expr("min(nama_ruas) AS nama_ruas"))
+    in_order = F.struct(
+        F.isnull("seconds"), "seconds", "reading_id", "kec_saat_ini", "rata2_prosen_kec", fixed_mean().alias("avg_kec")
+    )
+    sections = listings(relation).groupBy("nama_segment").agg(F.min("nama_ruas").alias("nama_ruas"))
     return (
         exceeding_readings(readings, threshold)
         .groupBy("nama_segment")
-        .agg(expr(earliest))
+        .agg(F.min(in_order).alias("earliest"))
         .join(sections, "nama_segment")
-        .selectExpr(
+        .select(
             "nama_segment",
             "earliest.reading_id",
-            f"{clock.as_timestamp('earliest.seconds')} AS reading_time",
+            clock.as_timestamp("earliest.seconds").alias("reading_time"),
             "earliest.kec_saat_ini",
             "earliest.rata2_prosen_kec",
             "earliest.avg_kec",
@@ -145,16 +144,14 @@ def first_exceedances(readings: DataFrame, relation: DataFrame, threshold: float
 
 def enriched_exceedances(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each exceeding row with its baseline and 24-hour time, once per relation row that lists it."""
-    return with_seconds(_with_sections(readings, relation, threshold, ())).selectExpr(
-        "* EXCEPT (seconds)",
-        f"{clock.as_timestamp('seconds')} AS reading_time",
-        f"{clock.hh_mm_ss('seconds')} AS time_only",
+    return (
+        with_seconds(_with_sections(readings, relation, threshold, ()))
+        .withColumns({"reading_time": clock.as_timestamp("seconds"), "time_only": clock.hh_mm_ss("seconds")})
+        .drop("seconds")
     )
 
 
-def enriched_exceedances_wide(
-    readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD
-) -> DataFrame:
+def enriched_exceedances_wide(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The same pairs of rows with the clock texts of the twelve weeks they were compared with."""
     return _with_sections(readings, relation, threshold, WEEK_TIMES)
 
@@ -167,17 +164,14 @@ def sections_as_of(readings: DataFrame, relation_lines: DataFrame, threshold: fl
     """
     revisions = (
         dated_sections(relation_lines)
-        .groupBy(expr("nama_segmen AS nama_segment"))
-        .agg(expr("collect_list(struct(issued_on, nama_ruas)) AS revisions"))
-    )
-    exceeding = (
-        timed(readings.where(exceeds(threshold)))
-        .selectExpr("reading_id", "nama_segment", f"{clock.as_timestamp('seconds')} AS reading_time")
-        .distinct()
+        .groupBy(F.col("nama_segmen").alias("nama_segment"))
+        .agg(F.collect_list(F.struct("issued_on", "nama_ruas")).alias("revisions"))
     )
+    exceeding = each_once(timed(readings.where(exceeds(threshold))), "seconds")
+    issued_by_then = F.filter("revisions", lambda revision: revision["issued_on"] <= clock.date_of("seconds"))
     return (
         join_lookup(exceeding, revisions, ["nama_segment"], "left")
-        .selectExpr("*", "array_max(filter(revisions, r -> r.issued_on <= date(reading_time))) AS valid")
+        .withColumns({"reading_time": clock.as_timestamp("seconds"), "valid": F.array_max(issued_by_then)})
         .select("reading_id", "nama_segment", "reading_time", "valid.nama_ruas", "valid.issued_on")
     )
 
@@ -185,14 +179,16 @@ def sections_as_of(readings: DataFrame, relation_lines: DataFrame, threshold: fl
 def _with_sections(
     readings: DataFrame, relation: DataFrame, threshold: float, further_columns: Sequence[str]
 ) -> DataFrame:
-    detail = trimmed(readings.where(exceeds(threshold))).selectExpr(
-        "reading_id",
+    # A source database need not number its readings.
+    ids = ["reading_id"] if "reading_id" in readings.columns else []
+    detail = trimmed(readings.where(exceeds(threshold))).select(
+        *ids,
         "nama_segment",
         "kec_saat_ini",
         "waktu_saat_ini",
         *further_columns,
         "rata2_prosen_kec",
-        f"{fixed_mean()} AS avg_kec",
+        fixed_mean().alias("avg_kec"),
     )
-    sections = relation.selectExpr("nama_segmen AS nama_segment", "nama_ruas")
+    sections = listings(relation).select("nama_segment", "nama_ruas")
     return join_lookup(detail, sections, ["nama_segment"]).select(*detail.columns, "nama_ruas")

@@ -4,79 +4,65 @@ Readings are first reduced per segment and period, so the join with the relation
 rows of a busy segment than of a quiet one. A segment listed in two sections counts in both.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, exceeds, usable
-from speedspan.operators.readings import exceeding_slots, slot_speeds, timed
+from speedspan.operators.readings import each_once, exceeding_slots, slot_speeds, timed
 from speedspan.operators.relation import memberships
 
 
 def exceedance_rollup(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Counts and spans per section and day, with totals per section, per day and for the network."""
+    exceeded_at = F.when(exceeds(threshold), F.col("seconds")).alias("exceeded_at")
     segment_days = (
-        timed(readings)
-        .selectExpr("reading_id", "nama_segment", "seconds", f"{exceeds(threshold)} AS exceeds")
-        .distinct()
-        .groupBy("nama_segment", expr(f"{clock.as_date(clock.day_no_of('seconds'))} AS reading_date"))
+        each_once(timed(readings), clock.date_of("seconds").alias("reading_date"), exceeded_at)
+        .groupBy("nama_segment", "reading_date")
         .agg(
-            expr("count(*) AS readings"),
-            expr("count_if(exceeds) AS exceeding"),
-            expr("min(if(exceeds, seconds, NULL)) AS first_seconds"),
-            expr("max(if(exceeds, seconds, NULL)) AS last_seconds"),
+            F.count("*").alias("readings"),
+            F.count("exceeded_at").alias("exceeding"),
+            F.min("exceeded_at").alias("first_seconds"),
+            F.max("exceeded_at").alias("last_seconds"),
         )
     )
     # The network is one more section, named null, to which every segment belongs exactly once.
-    scopes = (
-        memberships(relation)
-        .selectExpr("nama_segment", "explode(array(nama_ruas, NULL)) AS nama_ruas")
-        .distinct()
-    )
-    grain = """CASE WHEN nama_ruas IS NULL THEN if(reading_date IS NULL, 'network', 'day')
-                    ELSE if(reading_date IS NULL, 'section', 'section_day') END"""
+    scopes = memberships(relation).withColumn("nama_ruas", F.explode(F.array("nama_ruas", F.lit(None)))).distinct()
+    by_section, by_day = F.isnotnull("nama_ruas"), F.isnotnull("reading_date")
+    grain = F.when(by_section & by_day, "section_day").when(by_section, "section").when(by_day, "day")
     return (
         segment_days.join(scopes, "nama_segment")
         .groupingSets([["nama_ruas", "reading_date"], ["nama_ruas"]], "nama_ruas", "reading_date")
         .agg(
-            expr("sum(readings) AS readings"),
-            expr("sum(exceeding) AS exceeding"),
-            expr("count(DISTINCT if(exceeding > 0, nama_segment, NULL)) AS exceeding_segments"),
-            expr(f"{clock.minutes_between('min(first_seconds)', 'max(last_seconds)')} AS span_minutes"),
+            F.sum("readings").alias("readings"),
+            F.sum("exceeding").alias("exceeding"),
+            F.count_distinct(F.when(F.col("exceeding") > 0, F.col("nama_segment"))).alias("exceeding_segments"),
+            clock.minutes_between(F.min("first_seconds"), F.max("last_seconds")).alias("span_minutes"),
         )
-        .selectExpr(f"{grain} AS grain", "*")
+        .select(grain.otherwise("network").alias("grain"), "*")
     )
 
 
-def worst_segments(
-    readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD, count: int = 3
-) -> DataFrame:
+def worst_segments(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD, count: int = 3) -> DataFrame:
     """Per section and week, the segments with the most exceeding minutes and their share of all.
 
     The total is an aggregate of its own, which lets Spark cut each partition to its best ``count``
     rows before the ranking's shuffle.
     """
-    week_start = clock.as_date(clock.monday_of(f"floor(slot / {clock.DAY_SLOTS})"))
+    group = ["nama_ruas", "week_start"]
     minutes = (
         exceeding_slots(readings, threshold)
-        .groupBy("nama_segment", expr(f"{week_start} AS week_start"))
-        .agg(expr(f"count(*) * {clock.SLOT_MINUTES} AS exceeding_minutes"))
+        .groupBy("nama_segment", clock.monday_of(clock.date_of(clock.slot_seconds("slot"))).alias("week_start"))
+        .agg((F.count("*") * clock.SLOT_MINUTES).alias("exceeding_minutes"))
         .join(memberships(relation), "nama_segment")
     )
-    totals = minutes.groupBy("nama_ruas", "week_start").agg(expr("sum(exceeding_minutes) AS total"))
-    ranking = "(PARTITION BY nama_ruas, week_start ORDER BY exceeding_minutes DESC, nama_segment)"
+    ranking = Window.partitionBy(*group).orderBy(F.desc("exceeding_minutes"), "nama_segment")
     return (
-        minutes.selectExpr("*", f"row_number() OVER {ranking} AS place")
-        .where(f"place <= {count}")
-        .join(totals, ["nama_ruas", "week_start"])
-        .selectExpr(
-            "nama_ruas",
-            "week_start",
-            "place",
-            "nama_segment",
-            "exceeding_minutes",
-            "exceeding_minutes / total AS section_share",
-        )
+        minutes.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= count)
+        .join(minutes.groupBy(*group).agg(F.sum("exceeding_minutes").alias("total")), group)
+        .withColumn("section_share", F.col("exceeding_minutes") / F.col("total"))
+        .select(*group, "place", "nama_segment", "exceeding_minutes", "section_share")
     )
 
 
@@ -86,55 +72,47 @@ def slot_states(readings: DataFrame, relation: DataFrame) -> DataFrame:
     Travel speed is the harmonic mean, the speed of a vehicle that crosses equally long segments.
     """
     members = memberships(relation)
-    sizes = members.groupBy("nama_ruas").agg(expr("count(*) AS listed_segments"))
+    reporting, slowest_speed = F.col("reporting_segments"), F.col("slowest.speed")
     return (
         slot_speeds(readings)
         .join(members, "nama_segment")
         .groupBy("slot", "nama_ruas")
         .agg(
-            expr("count(*) AS reporting_segments"),
-            expr("sum(try_divide(1, speed)) AS pace"),
-            expr("min(struct(speed, nama_segment)) AS slowest"),
+            F.count("*").alias("reporting_segments"),
+            F.sum(F.try_divide(F.lit(1), "speed")).alias("pace"),
+            F.min(F.struct("speed", "nama_segment")).alias("slowest"),
         )
-        .join(sizes, "nama_ruas")
-        .selectExpr(
+        .join(members.groupBy("nama_ruas").agg(F.count("*").alias("listed_segments")), "nama_ruas")
+        .select(
             "nama_ruas",
-            f"{clock.slot_start('slot')} AS slot_start",
-            "reporting_segments",
-            "reporting_segments / listed_segments AS coverage",
-            "if(slowest.speed = 0, 0, reporting_segments / pace) AS travel_speed",
-            "slowest.nama_segment AS slowest_segment",
-            "slowest.speed AS slowest_speed",
+            clock.slot_start("slot").alias("slot_start"),
+            reporting,
+            (reporting / F.col("listed_segments")).alias("coverage"),
+            F.when(slowest_speed == 0, 0.0).otherwise(reporting / F.col("pace")).alias("travel_speed"),
+            F.col("slowest.nama_segment").alias("slowest_segment"),
+            slowest_speed.alias("slowest_speed"),
         )
     )
 
 
 def weekday_hour_profile(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The typical week of each section. Segments weigh the same, however often they report."""
-    per_segment = (
-        timed(readings.where(usable()))
-        .selectExpr(
-            "reading_id", "nama_segment", "seconds", "kec_saat_ini", f"{exceeds(threshold)} AS exceeds"
-        )
-        .distinct()
-        .groupBy(
-            "nama_segment",
-            expr(f"{clock.day_of_week(clock.day_no_of('seconds'))} AS day_of_week"),
-            expr(f"{clock.hour_of_day(clock.hour_no_of('seconds'))} AS hour_of_day"),
-        )
-        .agg(
-            expr("count(*) AS readings"),
-            expr("avg(kec_saat_ini) AS mean_speed"),
-            expr("avg(int(exceeds)) AS exceeding_share"),
-        )
+    speeds = each_once(
+        timed(readings.where(usable())),
+        clock.day_of_week(clock.date_of("seconds")).alias("day_of_week"),
+        clock.hour_of_day("seconds").alias("hour_of_day"),
+        "kec_saat_ini",
+        exceeds(threshold).cast("int").alias("exceeds"),
     )
     return (
-        per_segment.join(memberships(relation), "nama_segment")
+        speeds.groupBy("nama_segment", "day_of_week", "hour_of_day")
+        .agg(F.count("*").alias("readings"), F.avg("kec_saat_ini").alias("speed"), F.avg("exceeds").alias("share"))
+        .join(memberships(relation), "nama_segment")
         .groupBy("nama_ruas", "day_of_week", "hour_of_day")
         .agg(
-            expr("count(*) AS segment_count"),
-            expr("sum(readings) AS readings"),
-            expr("avg(mean_speed) AS mean_speed"),
-            expr("avg(exceeding_share) AS exceeding_share"),
+            F.count("*").alias("segment_count"),
+            F.sum("readings").alias("readings"),
+            F.avg("speed").alias("mean_speed"),
+            F.avg("share").alias("exceeding_share"),
         )
     )

@@ -2,32 +2,33 @@
 
 import math
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from speedspan.functions import clock
+from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import THRESHOLD, exceeds, usable
 from speedspan.operators.readings import named, timed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.joins import join_lookup
 
+QUANTILES = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
+
 # 2^15 HyperLogLog registers: at most 32 KB a day, with a standard error of 0.6 percent.
 _REGISTER_BITS = 15
+# The partitions' frequent-items sketches are merged in this many groups before the final merge.
+_MERGE_GROUPS = 1024
 
 
 def speed_quantiles(readings: DataFrame, relation: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The 15th, 50th and 85th speed percentile per section and hour of day, over all rows."""
-    speeds = timed(readings.where(usable())).selectExpr(
-        "nama_segment", f"{clock.hour_of_day(clock.hour_no_of('seconds'))} AS hour_of_day", "kec_saat_ini"
+    """The :data:`QUANTILES` of the speed per section and hour of day, over all rows."""
+    speeds = timed(readings.where(usable())).select(
+        "nama_segment", clock.hour_of_day("seconds").alias("hour_of_day"), "kec_saat_ini"
     )
-    quantiles = f"percentile_approx(kec_saat_ini, array(0.15, 0.5, 0.85), {math.ceil(1 / rank_error)})"
+    quantiles = F.percentile_approx("kec_saat_ini", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
         join_lookup(speeds, memberships(relation), ["nama_segment"])
         .groupBy("nama_ruas", "hour_of_day")
-        .agg(expr("count(*) AS row_count"), expr(f"{quantiles} AS quantiles"))
-        .selectExpr(
-            "* EXCEPT (quantiles)", "quantiles[0] AS p15", "quantiles[1] AS p50", "quantiles[2] AS p85"
-        )
+        .agg(F.count("*").alias("row_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 
 
@@ -35,25 +36,23 @@ def daily_segment_sketches(readings: DataFrame, threshold: float = THRESHOLD) ->
     """Per day, the number of exceeding rows and a HyperLogLog ``sketch`` of their segments."""
     return (
         timed(readings.where(exceeds(threshold)))
-        .groupBy(expr(f"{clock.as_date(clock.day_no_of('seconds'))} AS reading_date"))
-        .agg(
-            expr("count(*) AS exceeding_rows"),
-            expr(f"hll_sketch_agg(nama_segment, {_REGISTER_BITS}) AS sketch"),
-        )
+        .groupBy(clock.date_of("seconds").alias("reading_date"))
+        .agg(F.count("*").alias("exceeding_rows"), F.hll_sketch_agg("nama_segment", _REGISTER_BITS).alias("sketch"))
     )
 
 
 def exceeding_segment_counts(sketches: DataFrame, days: int = 7) -> DataFrame:
     """From the daily sketches alone, the distinct segments of each day and of its trailing ``days``."""
+    own_day = F.col("age") == 0
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-        .groupBy(expr("date_add(reading_date, age) AS reading_date"))
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("reading_date", "age").alias("reading_date"))
         .agg(
-            expr("max(if(age = 0, exceeding_rows, NULL)) AS exceeding_rows"),
-            expr("max(if(age = 0, hll_sketch_estimate(sketch), NULL)) AS day_segments"),
-            expr("hll_sketch_estimate(hll_union_agg(sketch)) AS week_segments"),
+            F.max(F.when(own_day, F.col("exceeding_rows"))).alias("exceeding_rows"),
+            F.max(F.when(own_day, _estimate("sketch"))).alias("day_segments"),
+            _estimate(F.hll_union_agg("sketch")).alias("week_segments"),
         )
-        .where("exceeding_rows IS NOT NULL")
+        .where(F.isnotnull("exceeding_rows"))
     )
 
 
@@ -64,11 +63,24 @@ def heavy_segments(readings: DataFrame, share: float = 0.01) -> DataFrame:
     segments are reported from nine tenths of it. So none that reaches the share is missed, and none
     below four fifths of it appears.
     """
-    reported_share = 0.9 * share
-    sketch = f"approx_top_k(nama_segment, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    tracked, wanted = F.lit(math.ceil(100 / share)), F.lit(math.ceil(2 / share))
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     return (
         named(readings)
-        .selectExpr(f"{sketch} AS heaviest", "count(*) AS total_rows")
-        .selectExpr("inline(heaviest) AS (nama_segment, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {reported_share}D * total_rows")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.call_function("approx_top_k_accumulate", "nama_segment", tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        # With a key, no input gives no group; Spark cannot merge an empty set of these sketches.
+        .groupBy(F.lit("network"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", wanted)), "total_rows")
+        .toDF("nama_segment", "estimated_rows", "total_rows")
+        .where(F.col("estimated_rows") >= 0.9 * share * F.col("total_rows"))
     )
+
+
+def _estimate(sketch: ColumnOrName) -> Column:
+    # A merged sketch estimates from its registers alone, so the order of the rows plays no part.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -4,87 +4,64 @@ A series is first reduced to one row per slot or second and then processed in bl
 small overlap, so a window partition has a fixed greatest size however busy the segment is.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
-from speedspan.functions.traffic import usable
-from speedspan.operators.readings import named, slot_speeds, timed
-from speedspan.operators.relation import neighbours
+from speedspan.functions.traffic import is_missing, usable
+from speedspan.operators.readings import each_once, named, slot_speeds, timed
 from speedspan.scaling.blocks import consecutive_runs, into_blocks
 from speedspan.scaling.ranks import exact_percentiles
 
-_BY_SLOT = "PARTITION BY block, nama_segment ORDER BY slot"
+PERCENTILES = {"p05": 5, "p50": 50, "p85": 85}
 
 
 def speed_percentiles(readings: DataFrame) -> DataFrame:
     """Exact percentiles per segment. ``planning_index`` is free-flow speed (p85) over p05."""
-    frequencies = (
-        named(readings.where(usable()))
-        .selectExpr("reading_id", "nama_segment", "kec_saat_ini AS speed")
-        .distinct()
-        .groupBy("nama_segment", "speed")
-        .count()
-    )
-    percents = {"p05": 5, "p50": 50, "p85": 85}
-    return exact_percentiles(frequencies, ["nama_segment"], "speed", percents, "floor(speed)").selectExpr(
-        "nama_segment", "total AS readings", *percents, "try_divide(p85, p05) AS planning_index"
+    speeds = each_once(named(readings.where(usable())), F.col("kec_saat_ini").alias("speed"))
+    frequencies = speeds.groupBy("nama_segment", "speed").count()
+    return (
+        exact_percentiles(frequencies, ["nama_segment"], "speed", PERCENTILES, bucket=F.floor("speed"))
+        .withColumnRenamed("total", "readings")
+        .withColumn("planning_index", F.try_divide("p85", "p05"))
     )
 
 
 def rolling_speed(readings: DataFrame, minutes: int = 30) -> DataFrame:
-    """At every reading, the count, mean and minimum of its segment's trailing ``minutes``."""
-    speeds = (
-        timed(readings.where(usable()))
-        .select("reading_id", "nama_segment", "seconds", "kec_saat_ini")
-        .distinct()
-    )
+    """At every reading, the count, mean and minimum of its segment's trailing ``minutes``.
+
+    The figures are worked out once per segment and second and then handed to the readings by a
+    plain shuffle join, which adaptive execution splits if many readings share a second.
+    """
+    speeds = each_once(timed(readings.where(usable())), "seconds", "kec_saat_ini")
     moments = speeds.groupBy("nama_segment", "seconds").agg(
-        expr("count(*) AS readings"), expr("sum(kec_saat_ini) AS total"), expr("min(kec_saat_ini) AS lowest")
-    )
-    reach = minutes * 60 - 1
-    trailing = f"(PARTITION BY block, nama_segment ORDER BY seconds RANGE {reach} PRECEDING)"
-    smoothed = (
-        into_blocks(moments, "seconds", 6 * clock.HOUR_SECONDS, behind=reach)
-        .selectExpr(
-            "nama_segment",
-            "seconds",
-            "own",
-            f"sum(readings) OVER {trailing} AS window_readings",
-            f"sum(total) OVER {trailing} AS window_total",
-            f"min(lowest) OVER {trailing} AS min_speed",
-        )
-        .where("own")
+        F.count("*").alias("readings"), F.sum("kec_saat_ini").alias("total"), F.min("kec_saat_ini").alias("lowest")
     )
-    return speeds.join(smoothed, ["seconds", "nama_segment"]).selectExpr(
+    return speeds.join(_trailing_totals(moments, 60 * minutes), ["seconds", "nama_segment"]).select(
         "reading_id",
         "nama_segment",
-        f"{clock.as_timestamp('seconds')} AS reading_time",
-        "window_readings",
-        "window_total / window_readings AS mean_speed",
-        "min_speed",
+        clock.as_timestamp("seconds").alias("reading_time"),
+        F.col("readings").alias("window_readings"),
+        (F.col("total") / F.col("readings")).alias("mean_speed"),
+        F.col("lowest").alias("min_speed"),
     )
 
 
 def fill_grid(readings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """Speeds on the five-minute grid, with gaps of limited length bridged by a straight line."""
     reach = max_gap_minutes // clock.SLOT_MINUTES
+    series = Window.partitionBy("block", "nama_segment").orderBy("slot")
+    slot, speed, distance, step = F.col("slot"), F.col("speed"), F.col("distance"), F.col("step")
     return (
         into_blocks(slot_speeds(readings), "slot", clock.DAY_SLOTS, ahead=reach)
-        .selectExpr(
-            "*",
-            f"lead(slot) OVER ({_BY_SLOT}) - slot AS distance",
-            f"lead(speed) OVER ({_BY_SLOT}) - speed AS change",
-        )
-        .where("own")
-        .selectExpr("*", f"explode(sequence(0, if(distance <= {reach}, distance - 1, 0))) AS step")
-        .selectExpr(
+        .withColumns({"distance": F.lead(slot).over(series) - slot, "change": F.lead(speed).over(series) - speed})
+        .where(F.col("own"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(distance <= reach, distance - 1).otherwise(0))))
+        .select(
             "nama_segment",
-            f"{clock.slot_start('slot + step')} AS slot_start",
-            "if(step = 0, speed, speed + change * step / distance) AS speed",
-            "step > 0 AS interpolated",
+            clock.slot_start(slot + step).alias("slot_start"),
+            F.when(step > 0, speed + F.col("change") * step / distance).otherwise(speed).alias("speed"),
+            (step > 0).alias("interpolated"),
         )
     )
 
@@ -92,61 +69,61 @@ def fill_grid(readings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
 def sudden_drops(readings: DataFrame, recovery_minutes: int = 120) -> DataFrame:
     """Likely incidents: slots in which the speed halves, and when it rose above that half again."""
     reach = recovery_minutes // clock.SLOT_MINUTES
-    ahead = f"({_BY_SLOT} RANGE BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
-    recovered = "array_min(filter(later, next -> next.speed * 2 > speed_before)).slot"
+    series = Window.partitionBy("block", "nama_segment").orderBy("slot")
+    slot, speed, before = F.col("slot"), F.col("speed"), F.col("speed_before")
+    recovery = F.array_min(F.filter("later", lambda later: later["speed"] * 2 > before))
     return (
         into_blocks(slot_speeds(readings), "slot", clock.DAY_SLOTS, behind=1, ahead=reach)
-        .selectExpr(
-            "*",
-            f"if(lag(slot) OVER ({_BY_SLOT}) = slot - 1, lag(speed) OVER ({_BY_SLOT}), NULL) AS speed_before",
-        )
-        .selectExpr("*", "own AND speed_before > 0 AND speed * 2 <= speed_before AS dropped")
+        .withColumn("speed_before", F.when(F.lag(slot).over(series) == slot - 1, F.lag(speed).over(series)))
+        .withColumn("dropped", F.col("own") & (before > 0) & (speed * 2 <= before))
         # Only the few slots in the wake of a drop pay for the look ahead.
-        .selectExpr("*", f"max(if(dropped, slot, NULL)) OVER ({_BY_SLOT}) AS last_drop")
-        .where(f"slot - last_drop <= {reach}")
-        .selectExpr("*", f"collect_list(struct(slot, speed)) OVER {ahead} AS later")
-        .where("dropped")
-        .selectExpr(
+        .withColumn("last_drop", F.max(F.when(F.col("dropped"), slot)).over(series))
+        .where(slot - F.col("last_drop") <= reach)
+        .withColumn("later", F.collect_list(F.struct(slot, speed)).over(series.rangeBetween(1, reach)))
+        .where(F.col("dropped"))
+        .select(
             "nama_segment",
-            f"{clock.slot_start('slot')} AS slot_start",
-            "speed_before",
-            "speed AS speed_after",
-            f"{clock.slot_start(recovered)} AS recovered_slot",
+            clock.slot_start(slot).alias("slot_start"),
+            before,
+            speed.alias("speed_after"),
+            clock.slot_start(recovery["slot"]).alias("recovered_slot"),
         )
     )
 
 
 def stuck_detectors(readings: DataFrame, min_slots: int = 6) -> DataFrame:
     """Unbroken runs of slots with exactly the same speed. Fault codes count as speeds here."""
-    speeds = slot_speeds(readings, accepted="kec_saat_ini IS NOT NULL AND NOT isnan(kec_saat_ini)")
-    return consecutive_runs(speeds, ["speed", "nama_segment"], "slot", min_length=min_slots).selectExpr(
+    speeds = slot_speeds(readings, accepted=~is_missing("kec_saat_ini"))
+    return consecutive_runs(speeds, ["speed", "nama_segment"], "slot", min_length=min_slots).select(
         "nama_segment",
-        f"{clock.slot_start('run_start')} AS start_slot",
-        f"{clock.slot_start('run_end')} AS end_slot",
-        "run_length AS slots",
+        clock.slot_start("run_start").alias("start_slot"),
+        clock.slot_start("run_end").alias("end_slot"),
+        F.col("run_length").alias("slots"),
         "speed",
     )
 
 
-def neighbour_lag_correlation(
-    readings: DataFrame,
-    relation: DataFrame,
-    lag_slots: Sequence[int] = (0, 1, 2, 3),
-    min_matches: int = 12,
-) -> DataFrame:
-    """Pearson correlation of a segment's speed with its downstream neighbour's earlier speed."""
-    speeds = slot_speeds(readings)
-    downstream = speeds.selectExpr(
-        "nama_segment AS downstream_segment", "slot AS earlier_slot", "speed AS earlier_speed"
-    )
-    varies = "min(speed) < max(speed) AND min(earlier_speed) < max(earlier_speed)"
-    pearson = "try_divide(covar_pop(speed, earlier_speed), stddev_pop(speed) * stddev_pop(earlier_speed))"
+def _trailing_totals(moments: DataFrame, length: int) -> DataFrame:
+    """Each second's ``readings``, ``total`` and ``lowest`` over the ``length`` seconds ending with it.
+
+    Spark recomputes a sliding frame for every row. With time cut into blocks of the window's own
+    length, a window is the head of one block plus the tail of the block before: two running
+    aggregates, at a constant cost per row.
+    """
+    block = Window.partitionBy("block", "nama_segment")
+    head = block.orderBy("offset")
+    tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    own = F.col("own")
+
+    def total(name: str) -> Column:
+        in_head, in_tail = F.sum(F.when(own, F.col(name))).over(head), F.sum(F.when(~own, F.col(name))).over(tail)
+        return (in_head + F.coalesce(in_tail, F.lit(0))).alias(name)
+
+    speed = F.col("lowest")
+    lowest = F.least(F.min(F.when(own, speed)).over(head), F.min(F.when(~own, speed)).over(tail))
     return (
-        speeds.join(neighbours(relation), "nama_segment")
-        .selectExpr("*", f"explode(array({', '.join(map(str, lag_slots))})) AS lag")
-        .selectExpr("* EXCEPT (slot)", "slot - lag AS earlier_slot")
-        .join(downstream, ["downstream_segment", "earlier_slot"])
-        .groupBy("nama_segment", "downstream_segment", expr(f"lag * {clock.SLOT_MINUTES} AS lag_minutes"))
-        .agg(expr("count(*) AS matched_slots"), expr(f"if({varies}, {pearson}, NULL) AS correlation"))
-        .where(f"matched_slots >= {min_matches}")
+        into_blocks(moments, "seconds", length, behind=length - 1)
+        .withColumn("offset", F.pmod("seconds", length))
+        .select("nama_segment", "seconds", own, total("readings"), total("total"), lowest.alias("lowest"))
+        .where(own)
     )

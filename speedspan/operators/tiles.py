@@ -7,6 +7,12 @@ tile. It includes a rim, one cell wide, of the surrounding tiles' cells; these h
 import numpy as np
 import pyarrow as pa
 
+# The schemas of the tables that the two public functions return.
+LABELLED = (
+    "nama_ruas string, nomor bigint, slot bigint, own boolean, at_border boolean, root_nomor bigint, root_slot bigint"
+)
+TRACED = f"{LABELLED}, hops bigint, final boolean"
+
 # Steps in (place, time). With their opposites, the first four lead to all eight touching cells.
 _TOUCHING = ((0, -1), (1, -1), (1, 0), (1, 1))
 # Where a cell's congestion came from, in order of preference.

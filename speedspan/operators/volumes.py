@@ -3,13 +3,13 @@
 Both sides are reduced to one row per segment and hour or slot before they are joined.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.text import count_number
 from speedspan.functions.traffic import THRESHOLD, usable
-from speedspan.operators.readings import exceeding_slots, timed
+from speedspan.operators.readings import each_once, exceeding_slots, timed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.scaling.columns import with_computed
@@ -20,32 +20,29 @@ HEAVY_CLASSES = ("bus", "truck")
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every data line of the volume files with typed fields, its text and its first ``problem``."""
-    typed = with_computed(
-        parse_lines(lines, VOLUME_FILE),
-        hour=clock.iso_timestamp("hour_start"),
-        counted=count_number("vehicles"),
+    fields = parse_lines(lines, VOLUME_FILE)
+    problem = (
+        F.when(F.col("ragged"), "field_count")
+        .when(F.isnull("nama_segmen"), "segment")
+        .when(F.isnull("hour"), "hour")
+        .when(F.isnull("vehicle_class"), "class")
+        .when(F.isnull("counted"), "vehicles")
     )
-    return typed.selectExpr(
+    return with_computed(fields, hour=clock.iso_timestamp("hour_start"), counted=count_number("vehicles")).select(
         "file_name",
         "line_no",
         "nama_segmen",
-        "hour AS hour_start",
+        F.col("hour").alias("hour_start"),
         "vehicle_class",
-        "counted AS vehicles",
-        """CASE WHEN ragged THEN 'field_count'
-                WHEN nama_segmen IS NULL THEN 'segment'
-                WHEN hour IS NULL THEN 'hour'
-                WHEN vehicle_class IS NULL THEN 'class'
-                WHEN counted IS NULL THEN 'vehicles' END AS problem""",
+        F.col("counted").alias("vehicles"),
+        problem.alias("problem"),
         "line_text",
     )
 
 
 def valid_counts(counts: DataFrame) -> DataFrame:
     """The counts without a null or a negative number."""
-    return counts.where(
-        "nama_segmen IS NOT NULL AND hour_start IS NOT NULL AND vehicle_class IS NOT NULL AND vehicles >= 0"
-    )
+    return counts.select(*VOLUME_FILE.columns).dropna().where(F.col("vehicles") >= 0)
 
 
 def hourly_flows(counts: DataFrame) -> DataFrame:
@@ -53,48 +50,39 @@ def hourly_flows(counts: DataFrame) -> DataFrame:
 
     Of several counts of one class the greatest stands, so recounts and repeats never add up.
     """
+    hour_no = clock.hour_no_of(clock.seconds_of("hour_start"))
+    heavy = F.when(F.col("vehicle_class").isin(*HEAVY_CLASSES), F.col("vehicles")).otherwise(0)
     return (
         valid_counts(counts)
-        .groupBy(
-            expr("nama_segmen AS nama_segment"),
-            expr(f"{clock.hour_no_of(clock.seconds_of('hour_start'))} AS hour_no"),
-            "vehicle_class",
-        )
-        .agg(expr("max(vehicles) AS vehicles"))
+        .groupBy(hour_no.alias("hour_no"), F.col("nama_segmen").alias("nama_segment"), "vehicle_class")
+        .agg(F.max("vehicles").alias("vehicles"))
         .groupBy("hour_no", "nama_segment")
-        .agg(
-            expr("sum(vehicles) AS flow"),
-            expr(f"sum(if(vehicle_class IN {HEAVY_CLASSES}, vehicles, 0)) AS heavy"),
-        )
+        .agg(F.sum("vehicles").alias("flow"), F.sum(heavy).alias("heavy"))
     )
 
 
 def speed_flow_points(readings: DataFrame, counts: DataFrame) -> DataFrame:
     """Each segment and hour that has both a mean ``speed`` and a ``flow``."""
-    speeds = (
-        timed(readings.where(usable()))
-        .selectExpr("reading_id", "nama_segment", f"{clock.hour_no_of('seconds')} AS hour_no", "kec_saat_ini")
-        .distinct()
+    return (
+        each_once(timed(readings.where(usable())), clock.hour_no_of("seconds").alias("hour_no"), "kec_saat_ini")
         .groupBy("hour_no", "nama_segment")
-        .agg(expr("avg(kec_saat_ini) AS speed"))
+        .agg(F.avg("kec_saat_ini").alias("speed"))
+        .join(hourly_flows(counts), ["hour_no", "nama_segment"])
     )
-    return speeds.join(hourly_flows(counts), ["hour_no", "nama_segment"])
 
 
 def peak_hours(counts: DataFrame) -> DataFrame:
     """Daily traffic per segment: its total, its earliest busiest hour and its heavy share."""
-    peak = "min(struct(-flow AS rank, hour_no))"
+    busiest_then_earliest = F.col("flow") * 24 - F.pmod("hour_no", 24)
     return (
         hourly_flows(counts)
-        .groupBy(
-            expr("nama_segment AS nama_segmen"), expr(f"{clock.as_date('floor(hour_no / 24)')} AS count_date")
-        )
+        .groupBy(F.col("nama_segment").alias("nama_segmen"), clock.date_of(_hour_seconds()).alias("count_date"))
         .agg(
-            expr("count(*) AS counted_hours"),
-            expr("sum(flow) AS total_vehicles"),
-            expr(f"{clock.as_timestamp(f'{peak}.hour_no * {clock.HOUR_SECONDS}')} AS peak_hour"),
-            expr("max(flow) AS peak_vehicles"),
-            expr("try_divide(sum(heavy), sum(flow)) AS heavy_share"),
+            F.count("*").alias("counted_hours"),
+            F.sum("flow").alias("total_vehicles"),
+            clock.as_timestamp(F.max_by(_hour_seconds(), busiest_then_earliest)).alias("peak_hour"),
+            F.max("flow").alias("peak_vehicles"),
+            F.try_divide(F.sum("heavy"), F.sum("flow")).alias("heavy_share"),
         )
     )
 
@@ -104,12 +92,12 @@ def volume_weighted_speed(readings: DataFrame, counts: DataFrame, relation: Data
     return (
         speed_flow_points(readings, counts)
         .join(memberships(relation), "nama_segment")
-        .groupBy("nama_ruas", expr(f"{clock.as_date('floor(hour_no / 24)')} AS reading_date"))
+        .groupBy("nama_ruas", clock.date_of(_hour_seconds()).alias("reading_date"))
         .agg(
-            expr("count(*) AS segment_hours"),
-            expr("sum(flow) AS total_vehicles"),
-            expr("try_divide(sum(speed * flow), sum(flow)) AS weighted_speed"),
-            expr("avg(speed) AS plain_speed"),
+            F.count("*").alias("segment_hours"),
+            F.sum("flow").alias("total_vehicles"),
+            F.try_divide(F.sum(F.col("speed") * F.col("flow")), F.sum("flow")).alias("weighted_speed"),
+            F.avg("speed").alias("plain_speed"),
         )
     )
 
@@ -118,17 +106,16 @@ def vehicles_affected(readings: DataFrame, counts: DataFrame, threshold: float =
     """Per episode, the vehicles that passed: a twelfth of the hour's flow for each counted slot."""
     slots = (
         exceeding_slots(readings, threshold)
-        .selectExpr("*", f"floor(slot / {clock.HOUR_SLOTS}) AS hour_no")
+        .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")))
         .join(hourly_flows(counts), ["hour_no", "nama_segment"], "left")
-        .selectExpr("nama_segment", "slot", "flow", "int(flow IS NOT NULL) AS counted_slots")
+        .select("nama_segment", "slot", "flow", F.isnotnull("flow").cast("int").alias("counted_slots"))
     )
-    totals = {"counted_slots": "sum", "flow": "sum"}
-    return consecutive_runs(slots, ["nama_segment"], "slot", totals).selectExpr(
+    return consecutive_runs(slots, ["nama_segment"], "slot", {"counted_slots": F.sum, "flow": F.sum}).select(
         "nama_segment",
-        f"{clock.slot_start('run_start')} AS start_slot",
-        "run_length AS slots",
+        clock.slot_start("run_start").alias("start_slot"),
+        F.col("run_length").alias("slots"),
         "counted_slots",
-        f"flow / {clock.HOUR_SLOTS} AS affected_vehicles",
+        (F.col("flow") / clock.HOUR_SLOTS).alias("affected_vehicles"),
     )
 
 
@@ -139,15 +126,19 @@ def speed_flow_curves(readings: DataFrame, counts: DataFrame, min_points: int =
     """
     return (
         speed_flow_points(readings, counts)
-        .selectExpr("*", "pow(flow / 1000, 2) AS load")
+        .withColumn("load", F.pow(F.col("flow") / 1000, 2))
         .groupBy("nama_segment")
         .agg(
-            expr("count(*) AS point_count"),
-            expr("regr_intercept(speed, load) AS free_speed"),
-            expr("0 - regr_slope(speed, load) AS slowdown"),
-            expr("max(flow) AS max_flow"),
-            expr("min(flow) AS min_flow"),
+            F.count("*").alias("point_count"),
+            F.regr_intercept("speed", "load").alias("free_speed"),
+            (0 - F.regr_slope("speed", "load")).alias("slowdown"),
+            F.max("flow").alias("max_flow"),
+            F.min("flow").alias("min_flow"),
         )
-        .where(f"point_count >= {min_points} AND min_flow < max_flow")
+        .where((F.col("point_count") >= min_points) & (F.col("min_flow") < F.col("max_flow")))
         .drop("min_flow")
     )
+
+
+def _hour_seconds() -> Column:
+    return F.col("hour_no") * clock.HOUR_SECONDS

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speedspan.operators import congestion, episodes, sections
+from speedspan.operators import congestion, episodes, pairs, sections
 from speedspan.sources.tables import Tables
 
 
@@ -42,7 +42,7 @@ def worst_segments_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_exceedance_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of segments in a section that tend to exceed at the same time."""
     tables = Tables(spark, data_dir)
-    return congestion.co_exceedance_pairs(tables.readings, tables.relation)
+    return pairs.co_exceedance_pairs(tables.readings, tables.relation)
 
 
 def queue_extents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from speedspan.operators import sketches
 from speedspan.sinks.folders import write_table
 from speedspan.sources.tables import Tables
-from speedspan.workspace import new_folder
+from speedspan.workspace import job_folder
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_exceeding_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate from those the exceeding segments per day and week."""
     daily = sketches.daily_segment_sketches(Tables(spark, data_dir).readings)
-    stored = write_table(daily, f"{work_dir or new_folder(spark)}/daily_sketches")
+    stored = write_table(daily, job_folder(spark, work_dir, "daily_sketches"))
     return sketches.exceeding_segment_counts(stored)
 
 

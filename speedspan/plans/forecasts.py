@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.functions.clock import first_slot
 from speedspan.models import episode_forecast, expected_speed, imputation, segment_types
 from speedspan.models import exceedance_forecast as exceedance_model
 from speedspan.models import speed_forecast as speed_model
 from speedspan.sources.tables import Tables
-from speedspan.workspace import cut_lineage, new_folder
+from speedspan.workspace import cut_lineage, job_folder
 
 HOLDOUT_FROM = date(2024, 3, 11)
 
@@ -20,7 +21,7 @@ def baseline_weights_model(
     """The expected speed from a learned weight per week, beside the flat twelve-week mean."""
     cases = cut_lineage(expected_speed.cases(Tables(spark, data_dir).readings))
     model = expected_speed.fit(cases, holdout_from)
-    model.save(spark, f"{work_dir or new_folder(spark)}/expected_speed_model")
+    model.save(spark, job_folder(spark, work_dir, "expected_speed_model"))
     return expected_speed.score(_held_out(cases, holdout_from), model)
 
 
@@ -28,9 +29,9 @@ def exceedance_forecast(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """The chance that a segment exceeds in the next five minutes, beside what happened."""
-    cases = cut_lineage(exceedance_model.cases(Tables(spark, data_dir).readings).where("exceeds_next IS NOT NULL"))
+    cases = cut_lineage(exceedance_model.cases(Tables(spark, data_dir).readings).where(F.isnotnull("exceeds_next")))
     model = exceedance_model.fit(cases, holdout_from)
-    model.save(spark, f"{work_dir or new_folder(spark)}/exceedance_model")
+    model.save(spark, job_folder(spark, work_dir, "exceedance_model"))
     return exceedance_model.score(_held_out(cases, holdout_from), model)
 
 
@@ -38,9 +39,9 @@ def speed_forecast(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Each segment's speed fifteen minutes ahead, beside the speed that came."""
-    cases = cut_lineage(speed_model.cases(Tables(spark, data_dir).readings).where("speed_later IS NOT NULL"))
+    cases = cut_lineage(speed_model.cases(Tables(spark, data_dir).readings).where(F.isnotnull("speed_later")))
     model = speed_model.fit(cases, holdout_from)
-    model.save(spark, f"{work_dir or new_folder(spark)}/speed_model")
+    model.save(spark, job_folder(spark, work_dir, "speed_model"))
     return speed_model.score(_held_out(cases, holdout_from), model)
 
 
@@ -51,7 +52,7 @@ def episode_duration_forecast(
     tables = Tables(spark, data_dir)
     cases = cut_lineage(episode_forecast.cases(tables.readings, tables.relation, tables.volume_counts))
     model = episode_forecast.fit(cases, holdout_from)
-    model.save(spark, f"{work_dir or new_folder(spark)}/episode_model")
+    model.save(spark, job_folder(spark, work_dir, "episode_model"))
     return episode_forecast.score(_held_out(cases, holdout_from), model)
 
 
@@ -68,4 +69,4 @@ def history_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(cases: DataFrame, first_day: date) -> DataFrame:
-    return cases.where(f"slot >= {first_slot(first_day)}")
+    return cases.where(F.col("slot") >= first_slot(first_day))

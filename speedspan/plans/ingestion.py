@@ -5,25 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from speedspan.jobs import loads
 from speedspan.jobs.merges import StoredReadings, StoredRelation
 from speedspan.operators import quality, relation
-from speedspan.sinks.folders import write_table
+from speedspan.sinks.folders import preview, write_table
 from speedspan.sources.schemas import SPEED_READINGS, require_schema
 from speedspan.sources.tables import Tables
-from speedspan.workspace import new_folder
+from speedspan.workspace import job_folder
 
 
 def readings_clean_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one corrected reading per segment and time, split by date; quarantine unusable rows."""
-    folder = work_dir or new_folder(spark)
     source = Tables(spark, data_dir).as_stored("speed_readings")
-    load = loads.load_readings(source, f"{folder}/clean_readings", f"{folder}/quarantined_readings")
-    return load.loaded.drop("reading_date")
+    return loads.load_readings(source, job_folder(spark, work_dir, "clean_readings")).loaded.drop("reading_date")
 
 
 def staged_readings_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Type the uploaded readings, load the good ones, quarantine the rest, and return every verdict."""
-    folder = work_dir or new_folder(spark)
     source = Tables(spark, data_dir).as_stored("staged_readings")
-    load = loads.load_uploads(source, f"{folder}/uploads", f"{folder}/quarantined_uploads")
+    load = loads.load_uploads(source, job_folder(spark, work_dir, "uploads"))
     return load.all_rows().select(
         "staged_id",
         "nama_segment",
@@ -38,21 +35,22 @@ def staged_readings_load(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def volume_file_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the volume files into a typed table, quarantine bad lines, and return both kinds."""
-    folder = work_dir or new_folder(spark)
-    lines = Tables(spark, data_dir).volume_lines
-    load = loads.load_volume_lines(lines, f"{folder}/volumes", f"{folder}/quarantined_volumes")
+    load = loads.load_volume_lines(Tables(spark, data_dir).volume_lines, job_folder(spark, work_dir, "volumes"))
     return load.all_rows().drop("line_text")
 
 
-def relation_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the relation files, all fields as text."""
-    return relation.file_rows(Tables(spark, data_dir).relation_lines)
+def relation_file_load(spark: SparkSession, data_dir: str, previews: bool = False) -> DataFrame:
+    """The rows of the semicolon files that relate segments to sections, all fields as text."""
+    rows = relation.file_rows(Tables(spark, data_dir).relation_lines)
+    if previews:
+        preview("Relation", rows)
+    return rows
 
 
 def readings_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the uploads into the stored readings by segment and time."""
     tables = Tables(spark, data_dir)
-    stored = StoredReadings(spark, f"{work_dir or new_folder(spark)}/stored_readings")
+    stored = StoredReadings(spark, job_folder(spark, work_dir, "stored_readings"))
     if not stored.table.steps:
         stored.store(tables.readings)
     stored.merge(tables.staged_readings)
@@ -62,7 +60,7 @@ def readings_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def relation_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the revision files to a stored copy of the relation."""
     tables = Tables(spark, data_dir)
-    stored = StoredRelation(spark, f"{work_dir or new_folder(spark)}/stored_relation")
+    stored = StoredRelation(spark, job_folder(spark, work_dir, "stored_relation"))
     if not stored.table.steps:
         stored.store(tables.relation)
     stored.merge(tables.relation_lines)
@@ -72,7 +70,7 @@ def relation_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def relation_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the dated history of the section that each segment belonged to."""
     periods = relation.history(Tables(spark, data_dir).relation_lines)
-    return write_table(periods, f"{work_dir or new_folder(spark)}/relation_history")
+    return write_table(periods, job_folder(spark, work_dir, "relation_history"))
 
 
 def readings_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,7 +78,7 @@ def readings_quality_checks(spark: SparkSession, data_dir: str, work_dir: str |
     tables = Tables(spark, data_dir)
     source = require_schema(tables.as_stored("speed_readings"), SPEED_READINGS)
     results = quality.quality_checks(source, tables.relation)
-    return write_table(results, f"{work_dir or new_folder(spark)}/quality_checks")
+    return write_table(results, job_folder(spark, work_dir, "quality_checks"))
 
 
 def relation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

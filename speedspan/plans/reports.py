@@ -1,13 +1,14 @@
 """The exceedance report in all its forms, the detail behind it, and its archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.jobs import publishing
 from speedspan.jobs.incremental import DailyReport, RunningReport, received_between
 from speedspan.operators import archive, readings, report
 from speedspan.sources.delimited import REPORT_FILE, REPORT_ORDER
 from speedspan.sources.tables import Tables
-from speedspan.workspace import new_folder
+from speedspan.workspace import job_folder
 
 
 def exceedance_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +39,13 @@ def exceedance_report_json(spark: SparkSession, data_dir: str, work_dir: str | N
     """Write the report with full timestamps as JSON lines, and return what the files hold."""
     tables = Tables(spark, data_dir)
     rows = report.timestamped_report(tables.readings, tables.relation)
-    return publishing.export_json(rows, f"{work_dir or new_folder(spark)}/report_json")
+    return publishing.export_json(rows, job_folder(spark, work_dir, "report_json"))
 
 
 def report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish every nightly report that is still missing, and return the rows of all files."""
     tables = Tables(spark, data_dir)
-    folder = f"{work_dir or new_folder(spark)}/archive"
+    folder = job_folder(spark, work_dir, "archive")
     publishing.backfill_reports(tables.readings, tables.relation, folder)
     return publishing.read_reports(spark, folder, full_quoting=True)
 
@@ -52,7 +53,7 @@ def report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def exceedance_report_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge each week of arrivals that is not yet loaded into the stored report."""
     tables = Tables(spark, data_dir)
-    running = RunningReport(spark, f"{work_dir or new_folder(spark)}/running_report")
+    running = RunningReport(spark, job_folder(spark, work_dir, "running_report"))
     running.catch_up(tables.readings, tables.relation)
     return running.read()
 
@@ -60,8 +61,8 @@ def exceedance_report_incremental(spark: SparkSession, data_dir: str, work_dir:
 def exceedance_daily_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the report per day from earlier arrivals, then refresh it with the newest day's."""
     tables = Tables(spark, data_dir)
-    daily = DailyReport(spark, f"{work_dir or new_folder(spark)}/daily_report")
-    (newest_day,) = tables.readings.selectExpr("date(max(received_at))").first()
+    daily = DailyReport(spark, job_folder(spark, work_dir, "daily_report"))
+    (newest_day,) = tables.readings.agg(F.to_date(F.max("received_at"))).first()
     daily.refresh(received_between(tables.readings, None, newest_day), tables.relation)
     daily.refresh(received_between(tables.readings, newest_day, None), tables.relation)
     return daily.read()
@@ -101,10 +102,12 @@ def section_exceedance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.sections_as_of(tables.readings, tables.relation_lines)
 
 
-def report_csv_to_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def report_csv_to_json(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, previews: bool = False
+) -> DataFrame:
     """Convert the archived reports to JSON lines, and return their rows with the file of each."""
     rows = archive.report_rows(Tables(spark, data_dir).report_lines).drop("line_no")
-    publishing.export_json(rows.select(*REPORT_FILE.columns), f"{work_dir or new_folder(spark)}/archive_json")
+    publishing.export_json(rows.select(*REPORT_FILE.columns), job_folder(spark, work_dir, "archive_json"), previews)
     return rows
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speedspan.operators import baselines, history, sections, speeds
+from speedspan.operators import baselines, history, pairs, sections, speeds
 from speedspan.sinks.folders import write_table
 from speedspan.sources.tables import Tables
-from speedspan.workspace import new_folder
+from speedspan.workspace import job_folder
 
 
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stuck_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely, and how much later, a segment's speed follows its downstream neighbour's."""
     tables = Tables(spark, data_dir)
-    return speeds.neighbour_lag_correlation(tables.readings, tables.relation)
+    return pairs.neighbour_lag_correlation(tables.readings, tables.relation)
 
 
 def section_slot_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_history_long(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the twelve week columns as one long speed history per segment."""
     entries = history.long_history(Tables(spark, data_dir).readings)
-    return write_table(entries, f"{work_dir or new_folder(spark)}/speed_history")
+    return write_table(entries, job_folder(spark, work_dir, "speed_history"))
 
 
 def weekly_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

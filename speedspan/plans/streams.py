@@ -6,16 +6,17 @@ get the table replayed, and are stopped and resumed between deliveries.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speedspan.sinks.filesystem import FileSystem
 from speedspan.sources.schemas import SPEED_READINGS, VOLUME_COUNTS
 from speedspan.sources.tables import Tables
 from speedspan.streaming.aggregates import ExceedanceSessions, LatestStatus, LiveReport, SectionWindows
 from speedspan.streaming.feeds import ExceedanceFeed, SpeedVolumeMatches
+from speedspan.streaming.inbox import file_stream, replay
 from speedspan.streaming.monitors import Alerts, Silences
-from speedspan.streaming.runtime import StreamJob, drain, file_stream, replay, streaming_session
-from speedspan.workspace import new_folder
+from speedspan.streaming.runtime import StreamJob, drain, streaming_session
+from speedspan.workspace import job_folder
 
 BATCH_BYTES = 256 << 30
-DELIVERY_DAYS = 7
 
 _REPLAYED_COLUMNS = ("reading_id", "nama_segment", "kec_saat_ini", "waktu_saat_ini", "rata2_prosen_kec", "received_at")
 
@@ -23,7 +24,7 @@ _REPLAYED_COLUMNS = ("reading_id", "nama_segment", "kec_saat_ini", "waktu_saat_i
 def stream_exceedance_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the stored exceedance report up to date while readings stream in."""
     tables = Tables(streaming_session(spark), data_dir)
-    job = LiveReport(spark, f"{work_dir or new_folder(spark)}/live_report")
+    job = LiveReport(spark, job_folder(spark, work_dir, "live_report"))
     drain(job.writer(_readings_in_place(tables), tables.relation))
     return job.read()
 
@@ -31,7 +32,7 @@ def stream_exceedance_report(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_latest_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain a table of each segment's newest reading."""
     tables = Tables(streaming_session(spark), data_dir)
-    job = LatestStatus(spark, f"{work_dir or new_folder(spark)}/latest_status")
+    job = LatestStatus(spark, job_folder(spark, work_dir, "latest_status"))
     drain(job.writer(_readings_in_place(tables)))
     return job.read()
 
@@ -39,7 +40,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_enriched_exceedances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each exceeding reading once per section to a JSON lines feed."""
     tables = Tables(streaming_session(spark), data_dir)
-    job = ExceedanceFeed(spark, f"{work_dir or new_folder(spark)}/exceedance_feed")
+    job = ExceedanceFeed(spark, job_folder(spark, work_dir, "exceedance_feed"))
     drain(job.writer(_readings_in_place(tables), tables.relation))
     return job.read()
 
@@ -48,7 +49,7 @@ def stream_speed_volume_join(spark: SparkSession, data_dir: str, work_dir: str |
     """Match the stream of exceeding readings with the stream of vehicle counts."""
     tables = Tables(streaming_session(spark), data_dir)
     counts = file_stream(tables.spark, tables.path("volume_counts"), VOLUME_COUNTS, BATCH_BYTES)
-    job = SpeedVolumeMatches(spark, f"{work_dir or new_folder(spark)}/speed_volume_matches")
+    job = SpeedVolumeMatches(spark, job_folder(spark, work_dir, "speed_volume_matches"))
     drain(job.writer(_readings_in_place(tables), counts))
     return job.read()
 
@@ -56,25 +57,25 @@ def stream_speed_volume_join(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_section_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Speed and exceedance counts per section over sliding fifteen-minute windows."""
     tables = Tables(streaming_session(spark), data_dir)
-    job = SectionWindows(spark, f"{work_dir or new_folder(spark)}/section_windows")
+    job = SectionWindows(spark, job_folder(spark, work_dir, "section_windows"))
     return _replayed(job, tables, tables.relation)
 
 
 def stream_exceedance_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each segment's streaming exceedances into sessions with a span each."""
-    job = ExceedanceSessions(spark, f"{work_dir or new_folder(spark)}/sessions")
+    job = ExceedanceSessions(spark, job_folder(spark, work_dir, "sessions"))
     return _replayed(job, Tables(streaming_session(spark), data_dir))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise one alert when a segment reaches 50 percent, and clear it below 40."""
-    job = Alerts(spark, f"{work_dir or new_folder(spark)}/alerts")
+    job = Alerts(spark, job_folder(spark, work_dir, "alerts"))
     return _replayed(job, Tables(streaming_session(spark), data_dir))
 
 
 def stream_silent_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Notice when a segment has sent nothing for over thirty minutes, and when it resumes."""
-    job = Silences(spark, f"{work_dir or new_folder(spark)}/silences")
+    job = Silences(spark, job_folder(spark, work_dir, "silences"))
     return _replayed(job, Tables(streaming_session(spark), data_dir))
 
 
@@ -84,7 +85,13 @@ def _readings_in_place(tables: Tables) -> DataFrame:
 
 def _replayed(job: StreamJob, tables: Tables, *further_inputs: DataFrame) -> DataFrame:
     inbox = f"{job.folder}/inbox"
+    files = FileSystem(tables.spark, inbox)
+    resuming = files.exists(inbox)
+    files.make_folder(inbox)
     schema = {name: SPEED_READINGS[name] for name in _REPLAYED_COLUMNS}
-    for _ in replay(tables.readings.select(*schema), inbox, DELIVERY_DAYS):
-        drain(job.writer(file_stream(tables.spark, inbox, schema), *further_inputs))
+    writer = job.writer(file_stream(tables.spark, inbox, schema), *further_inputs)
+    if resuming:
+        drain(writer)
+    for _ in replay(tables.readings.select(*schema), inbox):
+        drain(writer)
     return job.read()

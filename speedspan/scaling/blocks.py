@@ -1,9 +1,9 @@
 """Ordered computations in bounded blocks instead of one window partition per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 BLOCK_BITS = 12
 
@@ -14,47 +14,28 @@ def into_blocks(rows: DataFrame, position: str, size: int, behind: int = 0, ahea
     Rows near a border are copied into the neighbouring block with ``own`` false. Every own row then
     finds in its block all rows up to ``behind`` positions before it and ``ahead`` after it.
     """
-    first = f"floor(({position} - {ahead}) / {size})"
-    last = f"floor(({position} + {behind}) / {size})"
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
-        "*", f"block = floor({position} / {size}) AS own"
-    )
+    place = F.col(position)
+    needed_in = F.sequence(F.floor((place - ahead) / size), F.floor((place + behind) / size))
+    return rows.withColumn("block", F.explode(needed_in)).withColumn("own", F.col("block") == F.floor(place / size))
 
 
-def with_adjacent(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    block: str,
-    before: Mapping[str, str] | None = None,
-    after: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``lag`` and ``lead`` by one row, however far away that row is.
+def with_adjacent(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+    """Add the ``previous`` and the ``next`` of a key's distinct values, however far away they are.
 
-    ``before`` and ``after`` map new columns to expressions on the adjacent row. ``block`` must not
-    fall as ``order`` rises. Inner rows find their neighbours within the block; only each block's
-    first and last row meet those of the key's other blocks.
+    ``block`` must not fall as the value rises. Inner rows find their neighbours within the block;
+    only each block's first and last row meet those of the key's other blocks.
     """
-    wanted = {name: ("lag", value, "opens_block") for name, value in (before or {}).items()}
-    wanted |= {name: ("lead", value, "closes_block") for name, value in (after or {}).items()}
-    inside = f"(PARTITION BY block, {', '.join(keys)} ORDER BY {order})"
-    across = f"(PARTITION BY inner_block, {', '.join(keys)} ORDER BY {order})"
+    inside = Window.partitionBy("block", *keys).orderBy(value)
+    across = Window.partitionBy("inner_block", *keys).orderBy(value)
     return (
-        rows.selectExpr("*", f"{block} AS block")
-        .selectExpr(
-            "*",
-            f"lag(false, 1, true) OVER {inside} AS opens_block",
-            f"lead(false, 1, true) OVER {inside} AS closes_block",
-            *(f"{shift}({value}) OVER {inside} AS {name}" for name, (shift, value, _) in wanted.items()),
+        rows.withColumn("block", block)
+        .withColumns({"previous": F.lag(value).over(inside), "next": F.lead(value).over(inside)})
+        .withColumn("inner_block", F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("block")))
+        .select(
+            *rows.columns,
+            F.coalesce("previous", F.lag(value).over(across)).alias("previous"),
+            F.coalesce("next", F.lead(value).over(across)).alias("next"),
         )
-        .selectExpr("*", "if(opens_block OR closes_block, NULL, block) AS inner_block")
-        .withColumns(
-            {
-                name: expr(f"if({at_border}, {shift}({value}) OVER {across}, {name})")
-                for name, (shift, value, at_border) in wanted.items()
-            }
-        )
-        .drop("block", "inner_block", "opens_block", "closes_block")
     )
 
 
@@ -62,41 +43,37 @@ def consecutive_runs(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    totals: Mapping[str, str] | None = None,
+    totals: Mapping[str, Callable[[str], Column]] | None = None,
     min_length: int = 1,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Longest runs of consecutive whole positions: keys, ``run_start``, ``run_end``, ``run_length``.
 
-    Positions must be distinct within a key. ``totals`` maps columns to ``sum``, ``min`` or ``max``
-    over the run. Runs are first found within blocks; only the at most two pieces that touch a
-    block's borders meet the pieces of the key's other blocks.
+    Positions must be distinct within a key. ``totals`` maps columns to ``F.sum``, ``F.min`` or
+    ``F.max`` over the run. Runs are first found within blocks; only the at most two pieces that
+    touch a block's borders meet the pieces of the key's other blocks.
     """
-    folds = [expr(f"{fold}({name}) AS {name}") for name, fold in (totals or {}).items()]
-    key_list = ", ".join(keys)
-    mask = (1 << block_bits) - 1
-    at_border = f"(run_start & {mask}) = 0 OR (run_end & {mask}) = {mask}"
+    folds = [fold(name).alias(name) for name, fold in (totals or {}).items()]
+    last_offset = (1 << block_bits) - 1
+    start, end = F.col("run_start"), F.col("run_end")
+    length = end - start + 1
+    at_border = (start.bitwiseAND(last_offset) == 0) | (end.bitwiseAND(last_offset) == last_offset)
+
+    inside = Window.partitionBy("block", *keys).orderBy(position)
     pieces = (
-        rows.selectExpr("*", f"shiftright({position}, {block_bits}) AS block")
-        .selectExpr(
-            "*",
-            f"""({position} & {mask})
-                - row_number() OVER (PARTITION BY block, {key_list} ORDER BY {position}) AS piece""",
-        )
+        rows.withColumn("block", F.shiftright(position, block_bits))
+        .withColumn("piece", F.col(position).bitwiseAND(last_offset) - F.row_number().over(inside))
         .groupBy("block", *keys, "piece")
-        .agg(expr(f"min({position}) AS run_start"), expr(f"max({position}) AS run_end"), *folds)
-        .where(f"{at_border} OR run_end - run_start + 1 >= {min_length}")
-        .selectExpr("*", f"if({at_border}, NULL, block) AS inner_block")
+        .agg(F.min(position).alias("run_start"), F.max(position).alias("run_end"), *folds)
+        .where(at_border | (length >= min_length))
+        .withColumn("inner_block", F.when(~at_border, F.col("block")))
     )
     # The end of a piece less the positions covered so far stays the same while pieces adjoin.
+    covered = F.sum(length).over(Window.partitionBy("inner_block", *keys).orderBy("run_start"))
     return (
-        pieces.selectExpr(
-            "*",
-            f"""CAST(run_end AS DECIMAL(20)) - sum(run_end - run_start + 1)
-                OVER (PARTITION BY inner_block, {key_list} ORDER BY run_start) AS run""",
-        )
+        pieces.withColumn("run", end.cast("decimal(20)") - covered)
         .groupBy("inner_block", *keys, "run")
-        .agg(expr("min(run_start) AS run_start"), expr("max(run_end) AS run_end"), *folds)
-        .selectExpr("* EXCEPT (inner_block, run)", "run_end - run_start + 1 AS run_length")
-        .where(f"run_length >= {min_length}")
+        .agg(F.min(start).alias("run_start"), F.max(end).alias("run_end"), F.sum(length).alias("run_length"), *folds)
+        .where(F.col("run_length") >= min_length)
+        .drop("inner_block", "run")
     )

@@ -1,7 +1,7 @@
 """Connected components and path ends on edge tables, in a logarithmic number of passes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from speedspan.workspace import cut_lineage
 
@@ -12,7 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots have no row. Alternates the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), until every component is a star.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    )
     while True:
         links = cut_lineage(links.distinct())
         if _all_stars(links):
@@ -26,48 +28,49 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     The target of every pointer that is not final must itself be a node. In the result all pointers
     are final, and ``hops`` is the length of the whole path.
     """
-    while not pointers.where("NOT final").isEmpty():
+    while not pointers.where(~F.col("final")).isEmpty():
         pointers = cut_lineage(advance(pointers, pointers))
     return pointers
 
 
 def advance(pointers: DataFrame, through: DataFrame) -> DataFrame:
     """Move each unfinished pointer on to where its target points in ``through``."""
-    onward = through.selectExpr("node AS via", "struct(target, hops, final) AS onward")
+    onward = through.select(F.col("node").alias("target"), F.struct("target", "hops", "final").alias("onward"))
     moved = (
-        pointers.where("NOT final")
-        .join(onward, expr("target = via"))
-        .selectExpr("node", "onward.target", "hops + onward.hops AS hops", "onward.final")
+        pointers.where(~F.col("final"))
+        .join(onward, "target")
+        .select("node", "onward.target", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.final")
     )
-    return pointers.where("final").select(*moved.columns).unionByName(moved)
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
+    return pointers.where(F.col("final")).select(*moved.columns).unionByName(moved)
 
 
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     return (
-        _both_ways(links)
+        links.select("root", F.explode(F.array("node", "root")).alias("centre"))
         .groupBy("centre")
-        .agg(expr("count(*) > 1 AND bool_or(other < centre) AS tangled"))
-        .where("tangled")
+        .agg(F.count("*").alias("degree"), F.min("root").alias("smallest"))
+        .where((F.col("degree") > 1) & (F.col("smallest") < F.col("centre")))
         .isEmpty()
     )
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
-    smallest = links.groupBy("node").agg(expr("min(root) AS smallest")).withColumnRenamed("node", "root")
     return (
-        links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+        links.join(_smallest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+        .select("node", F.coalesce("smallest", "root").alias("root"))
+        .distinct()
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(expr("min(root) AS smallest"))
-    return links.join(smallest, "node").selectExpr(
-        "if(root = smallest, node, root) AS node", "smallest AS root"
+    relinked = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return links.join(_smallest_neighbours(links), "node").select(
+        relinked.alias("node"), F.col("smallest").alias("root")
     )

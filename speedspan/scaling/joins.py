@@ -1,70 +1,80 @@
 """Joining unaggregated rows, where one key can be very frequent, with a lookup table."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, desc, expr
+from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 2_000_000
+from speedspan.session import shuffle_partitions
+
+BROADCAST_BYTES = 32 << 20
 STREAM_SALTS = 16
 
-# Bounds the list of salted keys. A key beyond it holds under a ten-thousandth of the rows and is
-# joined unsalted, with the same result.
-_MAX_HOT_KEYS = 10_000
+# A key is hot, and gets split, if it would fill more than this part of an average shuffle partition.
+_HOT_SHARE = 0.25
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which it takes from file sizes without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that never sends a hot key's facts to one task.
 
+    The lookup table is measured first, which runs a job. If it is small it is broadcast, and the
+    facts are not shuffled at all; otherwise the join is salted.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(facts, lookup, keys, how)
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the session allows broadcasts and the rows, written as JSON, take at most ``max_bytes``.
+
+    File sizes would not do, since a small compressed file can hold any number of long names.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    (size,) = rows.select(F.to_json(F.struct("*")).alias("text")).agg(F.sum(F.octet_length("text"))).first()
+    return (size or 0) <= max_bytes
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """An inner, left, semi or anti join that never sends a hot key's facts to one task.
 
-    A lookup table that passes the size check is broadcast. Beyond that, keys with more than
-    ``rows_per_task`` facts are salted, and only their lookup rows are replicated. A stream cannot
-    be counted in advance, so there every key is split a fixed number of ways.
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each hot key's facts over as many tasks as its size calls for.
+
+    Only the lookup rows of hot keys are replicated. A stream cannot be counted in advance, so there
+    every key is split :data:`STREAM_SALTS` ways.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return facts.join(broadcast(lookup), keys, how)
     if facts.isStreaming:
-        sides = [side.selectExpr("*", f"{STREAM_SALTS} AS salts") for side in (facts, lookup)]
-        return _join_salted(*sides, keys, how)
-
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
-    hot_keys = (
-        facts.groupBy(expr(key_hash))
-        .agg(expr(f"ceil(count(*) / {rows_per_task}) AS salts"))
-        .where("salts > 1")
-        .orderBy(desc("salts"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not hot_keys:
-        return facts.join(lookup, keys, how)
-    salts = broadcast(facts.sparkSession.createDataFrame(hot_keys, "key_hash bigint, salts bigint"))
-    sides = [
-        side.selectExpr("*", key_hash).join(salts, "key_hash", "left").drop("key_hash").fillna({"salts": 1})
-        for side in (facts, lookup)
-    ]
-    return _join_salted(*sides, keys, how)
-
+        facts, lookup = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in (facts, lookup))
+    elif hot := hot_keys(facts, keys):
+        facts, lookup = (_with_salts(side, keys, hot) for side in (facts, lookup))
+    else:
+        return facts.join(lookup, list(keys), how)
 
-def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     # No random salt: a retried task must route each row as before. The input partition takes part
     # so that identical copies of one row spread out as well.
-    salted = facts.selectExpr("*", "pmod(xxhash64(spark_partition_id(), *), salts) AS salt")
-    replicas = lookup.selectExpr("* EXCEPT (salts)", "explode(sequence(0L, salts - 1)) AS salt")
-    return salted.join(replicas, [*keys, "salt"], how).drop("salt", "salts")
+    salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "salts"))
+    replicas = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.drop("salts").join(replicas.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The ``xxhash64`` of each hot key, with the number of pieces to split it into.
+
+    However large the table is, only four keys per shuffle partition can be hot.
+    """
+    pieces = math.ceil(shuffle_partitions(rows.sparkSession) / _HOT_SHARE)
+    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
+    piece_rows = math.ceil(largest.pop(None, 0) / pieces)
+    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in largest.items() if count > piece_rows}
+
+
+def _with_salts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    salts = rows.sparkSession.createDataFrame(pa.table({"key_hash": list(hot), "salts": list(hot.values())}))
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(salts), "key_hash", "left")
+        .fillna({"salts": 1})
+        .drop("key_hash")
+    )

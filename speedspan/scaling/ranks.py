@@ -1,22 +1,24 @@
 """Exact ranks and percentiles without sorting a whole group in one task."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, bucket: str) -> DataFrame:
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column) -> DataFrame:
     """Add ``row_no``, counted from 1 per key. ``bucket`` must not fall as ``order`` rises."""
-    bucketed = rows.selectExpr("*", f"{bucket} AS bucket")
-    within = f"row_number() OVER (PARTITION BY {', '.join(keys)}, bucket ORDER BY {order})"
-    return bucketed.join(_bucket_ranges(bucketed, keys, "count(*)"), [*keys, "bucket"]).selectExpr(
-        *rows.columns, f"below + {within} AS row_no"
+    bucketed = rows.withColumn("bucket", bucket)
+    within = F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy(order))
+    return bucketed.join(_bucket_ranges(bucketed, keys, F.count("*")), [*keys, "bucket"]).select(
+        *rows.columns, (F.col("below") + within).alias("row_no")
     )
 
 
 def exact_percentiles(
-    frequencies: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket: str
+    frequencies: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket: Column
 ) -> DataFrame:
     """Per key, ``total`` and the named nearest-rank percentiles; nothing is interpolated.
 
@@ -24,32 +26,28 @@ def exact_percentiles(
     over ``bucket``, which must not fall as the value rises, tells which buckets hold the wanted
     ranks, and only those are sorted.
     """
-    ranks = {name: f"(total * {percent} + 99) DIV 100" for name, percent in percents.items()}
-    bucketed = frequencies.selectExpr("*", f"{bucket} AS bucket")
-    wanted = _bucket_ranges(bucketed, keys, "sum(count)").where(
-        " OR ".join(f"({rank} > below AND {rank} <= below + size)" for rank in ranks.values())
-    )
-    within = f"sum(count) OVER (PARTITION BY {', '.join(keys)}, bucket ORDER BY {value})"
+    below, total = F.col("below"), F.col("total")
+    ranks = {name: F.ceil(total * percent / 100) for name, percent in percents.items()}
+    holds_a_rank = reduce(operator.or_, (rank.between(below + 1, below + F.col("size")) for rank in ranks.values()))
+    bucketed = frequencies.withColumn("bucket", bucket)
+    within = F.sum("count").over(Window.partitionBy(*keys, "bucket").orderBy(value))
     return (
-        bucketed.join(wanted, [*keys, "bucket"])
-        .selectExpr("*", f"below + {within} AS reached")
+        bucketed.join(_bucket_ranges(bucketed, keys, F.sum("count")).where(holds_a_rank), [*keys, "bucket"])
+        .withColumn("reached", below + within)
         .groupBy(*keys)
         .agg(
-            expr("max(total) AS total"),
-            *(expr(f"min(if(reached >= {rank}, {value}, NULL)) AS {name}") for name, rank in ranks.items()),
+            F.max(total).alias("total"),
+            *(F.min(F.when(F.col("reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()),
         )
     )
 
 
-def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     """Per bucket its ``size``, the rows in the buckets ``below`` it and the key's ``total``."""
-    by_key = f"PARTITION BY {', '.join(keys)}"
+    by_key = Window.partitionBy(*keys).orderBy("bucket")
+    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         bucketed.groupBy(*keys, "bucket")
-        .agg(expr(f"{size} AS size"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER ({by_key} ORDER BY bucket) - size AS below",
-            f"sum(size) OVER ({by_key}) AS total",
-        )
+        .agg(size.alias("size"))
+        .withColumns({"below": F.sum("size").over(by_key) - F.col("size"), "total": F.sum("size").over(whole_key)})
     )

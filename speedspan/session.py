@@ -17,3 +17,7 @@ DEFAULTS = {
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with :data:`DEFAULTS` and the given options on top."""
     return SparkSession.builder.appName("speedspan").config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

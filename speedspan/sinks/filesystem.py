@@ -1,5 +1,6 @@
 """The few file operations that DataFrame writers lack, through Hadoop's ``FileSystem``."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -26,6 +27,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def numbered(self, folder: str, prefix: str = "", suffix: str = "") -> list[int]:
+        """The numbers, ascending, of the folder's entries that are named prefix, number, suffix."""
+        pattern = re.compile(rf"{re.escape(prefix)}(-?\d+){re.escape(suffix)}")
+        return sorted(int(found[1]) for found in map(pattern.fullmatch, self.names(folder)) if found)
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

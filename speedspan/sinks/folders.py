@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 20
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -25,7 +26,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, keep_other_partit
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one object per row with every column as a key, in order, also where it is null."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    rows.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 

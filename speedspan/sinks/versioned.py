@@ -1,17 +1,22 @@
 """Parquet tables that change in numbered steps, such as loads or micro-batches.
 
-A step writes its rows to a folder of its own and then a small commit file. Readers see committed
-steps only, so a job that stops half way leaves the table as it was, and a step that is offered
-again after a restart is recognised by its number. A table has one writer at a time.
+A step writes its rows to a new folder and then a small commit file that names it. Readers see
+committed steps only, so a job that stops half way leaves the table as it was, and a step that is
+offered again after a restart is recognised by its number. Nothing is ever overwritten or removed.
+A table has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from speedspan.sinks.filesystem import FileSystem
+from speedspan.workspace import persisted
 
 
 class SteppedTable:
@@ -22,10 +27,8 @@ class SteppedTable:
         self.path = path
         self.schema = schema
         self._files = FileSystem(spark, path)
-        self.steps = sorted(int(name) for name in self._files.names(f"{path}/_commits") if name.isdigit())
-        self.note: dict[str, Any] = {}
-        if self.steps:
-            self.note = json.loads(self._files.read_text(f"{path}/_commits/{self.steps[-1]}"))
+        self.steps = self._files.numbered(f"{path}/_commits")
+        self._latest = self._commit_of(self.steps[-1]) if self.steps else {}
 
     @property
     def next_step(self) -> int:
@@ -34,20 +37,23 @@ class SteppedTable:
     def is_done(self, step: int) -> bool:
         return step < self.next_step
 
-    def _folder(self, step: int) -> str:
-        return f"{self.path}/step={step}"
-
-    def _commit(self, step: int, rows: DataFrame, note: dict[str, Any], split_by: str | None = None) -> None:
+    def _write(self, rows: DataFrame, step: int, split_by: str | None = None) -> str:
         if self.is_done(step):
             raise ValueError(f"step {step} does not follow step {self.steps[-1]} of {self.path}")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(step), mode="overwrite", partitionBy=split_by)
-        self._files.write_text(f"{self.path}/_commits/{step}", json.dumps(note))
+        folder = f"step-{step}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=split_by)
+        return folder
+
+    def _commit(self, step: int, **content: Any) -> None:
+        self._files.write_text(f"{self.path}/_commits/{step}", json.dumps(content))
         self.steps.append(step)
-        self.note = note
+        self._latest = content
+
+    def _commit_of(self, step: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(f"{self.path}/_commits/{step}"))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 class KeyedTable(SteppedTable):
@@ -63,43 +69,41 @@ class KeyedTable(SteppedTable):
         self.max_changes = max_changes
 
     def read(self) -> DataFrame:
-        rows = self._read([self._folder(self.note["snapshot"])] if self.steps else [])
-        changes = [self._folder(step) for step in self._change_steps()]
-        if len(changes) < 2:
-            return self._overlay(rows, self._read(changes)) if changes else rows
-        newest = (
-            self.spark.read.schema(f"{self.schema}, step bigint")
-            .option("basePath", self.path)
-            .parquet(*changes)
-            .selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY step DESC) AS age")
-            .where("age = 1")
-            .drop("step", "age")
-        )
-        return self._overlay(rows, newest)
+        snapshot, changes = self._read(self._folders[:1]), self._folders[1:]
+        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
 
     def replace(self, rows: DataFrame, step: int) -> None:
-        self._commit(step, rows, {"snapshot": step})
+        self._commit(step, folders=[self._write(rows, step)])
 
     def upsert(self, changes: DataFrame, step: int) -> None:
-        """Let the changes take the place of all stored rows with the same key."""
-        if not self.steps:
-            self.replace(changes, step)
-        elif len(self._change_steps()) >= self.max_changes:
-            # The overlay reads the changes twice, and a micro-batch must be computed only once.
-            changes.persist()
-            try:
-                self.replace(self._overlay(self.read(), changes), step)
-            finally:
-                changes.unpersist()
-        else:
-            self._commit(step, changes, self.note)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders before the current snapshot, which a retention policy may remove."""
-        return [self._folder(step) for step in self.steps if step < self.note["snapshot"]]
-
-    def _change_steps(self) -> list[int]:
-        return [step for step in self.steps if step > self.note["snapshot"]]
+        """Let the changes, one row per key, take the place of all stored rows with the same key."""
+        if len(self._folders) <= self.max_changes:
+            self._commit(step, folders=[*self._folders, self._write(changes, step)])
+            return
+        # The overlay reads the changes twice, and a micro-batch must be computed only once.
+        with persisted(changes):
+            self.replace(self._overlay(self.read(), changes), step)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned steps, which a retention policy may remove while no job writes."""
+        folders = (name for name in self._files.names(self.path) if name.startswith("step-"))
+        return [f"{self.path}/{folder}" for folder in folders if folder not in self._folders]
+
+    @property
+    def _folders(self) -> list[str]:
+        """The snapshot, then the changes from oldest to newest."""
+        return self._latest.get("folders", [])
+
+    def _newest(self, changes: Sequence[str]) -> DataFrame:
+        if len(changes) == 1:
+            return self._read(changes)
+        numbered = (self._read([folder]).withColumn("change_no", F.lit(no)) for no, folder in enumerate(changes))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("newest_no", F.max("change_no").over(Window.partitionBy(*self.keys)))
+            .where(F.col("change_no") == F.col("newest_no"))
+            .drop("change_no", "newest_no")
+        )
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(*rows.columns)
@@ -108,15 +112,25 @@ class KeyedTable(SteppedTable):
 class Ledger(SteppedTable):
     """Settled rows accumulate; rows that can still change are carried from one step to the next."""
 
+    @property
+    def note(self) -> str | None:
+        """What the last step left for the next one."""
+        return self._latest.get("note")
+
     def carried(self) -> DataFrame:
-        return self._read(self._existing(self.steps[-1:], "false"))
+        return self._read(self._latest.get("carried", []))
 
     def read(self) -> DataFrame:
-        return self._read(self._existing(self.steps, "true") + self._existing(self.steps[-1:], "false"))
+        settled = [folder for step in self.steps for folder in self._commit_of(step)["settled"]]
+        return self._read(settled + self._latest.get("carried", []))
 
-    def advance(self, rows: DataFrame, step: int, note: dict[str, Any]) -> None:
+    def advance(self, rows: DataFrame, step: int, note: str | None) -> None:
         """Commit rows with a boolean ``settled``, and a note for the next step, in a single write."""
-        self._commit(step, rows, note, split_by="settled")
-
-    def _existing(self, steps: Sequence[int], settled: str) -> list[str]:
-        return list(filter(self._files.exists, (f"{self._folder(step)}/settled={settled}" for step in steps)))
+        folder = self._write(rows, step, split_by="settled")
+        written = self._files.names(f"{self.path}/{folder}")
+        self._commit(
+            step,
+            settled=[f"{folder}/{part}" for part in written if part == "settled=true"],
+            carried=[f"{folder}/{part}" for part in written if part == "settled=false"],
+            note=note,
+        )

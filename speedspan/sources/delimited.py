@@ -6,9 +6,10 @@ nothing is trimmed, and a field in double quotes may hold the separator.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr, from_csv
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import ddl
 
 # The CSV parser stops a job at its column limit even in permissive mode, so keep it out of reach.
@@ -75,19 +76,14 @@ def read_files(spark: SparkSession, path: str, layout: Layout, full_quoting: boo
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines of a line table with their fields and ``ragged``, true for a wrong field count."""
-    fields = from_csv(
-        expr("line_text"),
-        f"{layout.schema}, unparsed string",
-        {**layout.options, "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "unparsed"},
-    )
-    without_return = "substring(line_text, 1, length(line_text) - int(endswith(line_text, char(13))))"
-    return (
-        lines.where("line_no > 1 AND line_text NOT IN ('', char(13))")
-        .withColumn("line_text", expr(without_return))
-        .withColumn("fields", fields)
-        # Through a generator, so that later filters on a field do not parse the line again.
-        .selectExpr("* EXCEPT (fields)", "inline(array(fields))")
-        .selectExpr("* EXCEPT (unparsed)", "unparsed IS NOT NULL AS ragged")
+    text = F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    options = {**layout.options, "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "unparsed"}
+    data_lines = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", without_return)
+    return with_computed(data_lines, fields=F.from_csv(text, f"{layout.schema}, unparsed string", options)).select(
+        *lines.columns,
+        *(f"fields.{name}" for name in layout.columns),
+        F.isnotnull("fields.unparsed").alias("ragged"),
     )
 
 
@@ -97,25 +93,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file stays split among tasks. Each split numbers its own lines and then adds the number
     of lines in the splits before it.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row_id"), "value"
     )
+    location = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     splits = (
-        lines.groupBy("file_path", "file_block_start")
-        .agg(expr("count(*) AS lines"), expr("max(row_id) AS last_id"))
-        .selectExpr(
-            "file_path",
-            "file_block_start",
-            "sum(lines) OVER (PARTITION BY file_path ORDER BY file_block_start) - last_id AS shift",
-            "url_decode(replace(file_path, '+', '%2B')) AS location",
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .select(
+            *split,
+            F.regexp_extract(location, "(.*)/", 1).alias("folder"),
+            F.substring_index(location, "/", -1).alias("file_name"),
+            (lines_so_far - F.col("last_id")).alias("shift"),
         )
     )
-    return lines.join(splits, ["file_path", "file_block_start"]).selectExpr(
-        "left(location, length(location) - length(substring_index(location, '/', -1)) - 1) AS folder",
-        "substring_index(location, '/', -1) AS file_name",
-        "row_id + shift AS line_no",
-        "line_text",
+    return lines.join(splits, split).select(
+        "folder", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )

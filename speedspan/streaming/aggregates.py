@@ -4,17 +4,21 @@ All of them combine rows ahead of the shuffle, so a busy segment or section is n
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, session_window, window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import exceeds, fixed_mean, usable_or_null
 from speedspan.operators.readings import timed
 from speedspan.operators.relation import memberships
-from speedspan.operators.report import DURATION, exceedance_report, span_ends
+from speedspan.operators.report import exceedance_report, span_ends, span_minutes, span_timestamps
 from speedspan.scaling.joins import join_lookup
 from speedspan.sinks.filesystem import FileSystem
-from speedspan.streaming.runtime import StreamJob, UpsertJob, once_by_event_time
+from speedspan.streaming.runtime import AppendJob, UpsertJob, once_by_event_time
+
+WINDOW_LENGTH = "15 minutes"
+WINDOW_SLIDE = "5 minutes"
+SESSION_GAP = "15 minutes"
 
 
 class LiveReport(UpsertJob):
@@ -37,20 +41,14 @@ class LatestStatus(UpsertJob):
     keys = ("nama_segment",)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
-        newest = f"max(struct(seconds, reading_id, kec_saat_ini, rata2_prosen_kec, {fixed_mean()} AS avg_kec))"
+        in_order = F.struct("seconds", "reading_id", "kec_saat_ini", "rata2_prosen_kec", fixed_mean().alias("avg_kec"))
         return self._upserts(
             timed(readings)
             .groupBy("nama_segment")
-            .agg(expr(f"{newest} AS newest"))
-            .selectExpr(
-                "nama_segment",
-                "newest.reading_id",
-                f"{clock.as_timestamp('newest.seconds')} AS reading_time",
-                "newest.kec_saat_ini",
-                "newest.rata2_prosen_kec",
-                "newest.avg_kec",
-                f"{exceeds(self.threshold, 'newest.rata2_prosen_kec')} AS is_exceeding",
-            )
+            .agg(F.max(in_order).alias("newest"))
+            .select("nama_segment", "newest.*")
+            .withColumns({"reading_time": clock.as_timestamp("seconds"), "is_exceeding": exceeds(self.threshold)})
+            .drop("seconds")
         )
 
 
@@ -64,22 +62,21 @@ class SectionWindows(UpsertJob):
     keys = ("window_start", "nama_ruas")
 
     def writer(self, readings: DataFrame, relation: DataFrame) -> DataStreamWriter:
-        events = once_by_event_time(
-            readings, f"{exceeds(self.threshold)} AS exceeds", f"{usable_or_null('kec_saat_ini')} AS speed"
-        )
+        events = once_by_event_time(readings, exceeds(self.threshold).alias("exceeds"), usable_or_null().alias("speed"))
         return self._upserts(
             join_lookup(events, memberships(relation), ["nama_segment"])
-            .groupBy(window("event_time", "15 minutes", f"{clock.SLOT_MINUTES} minutes"), "nama_ruas")
+            .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "nama_ruas")
             .agg(
-                expr("count(*) AS readings"),
-                expr("count_if(exceeds) AS exceeding"),
-                expr("avg(speed) AS mean_speed"),
+                F.count("*").alias("readings"),
+                F.count_if("exceeds").alias("exceeding"),
+                F.avg("speed").alias("mean_speed"),
             )
-            .selectExpr(f"{clock.as_timestamp('unix_seconds(window.start)')} AS window_start", "* EXCEPT (window)")
+            .withColumn("window_start", clock.as_timestamp(F.unix_seconds("window.start")))
+            .drop("window")
         )
 
 
-class ExceedanceSessions(StreamJob):
+class ExceedanceSessions(AppendJob):
     """Sessions of a segment's exceeding readings; a gap of more than 15 minutes starts a new one.
 
     A session is appended to the output once no late reading can extend it or join it to another.
@@ -87,35 +84,30 @@ class ExceedanceSessions(StreamJob):
     """
 
     schema = (
-        "nama_segment string, min_time timestamp_ntz, max_time timestamp_ntz, "
-        "durasi_diatas_50 double, readings bigint"
+        "nama_segment string, min_time timestamp_ntz, max_time timestamp_ntz, durasi_diatas_50 double, readings bigint"
     )
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         sessions = (
             once_by_event_time(readings.where(exceeds(self.threshold)), "seconds")
-            .groupBy("nama_segment", session_window("event_time", "15 minutes"))
-            .agg(*span_ends(), expr("count(*) AS readings"))
+            .groupBy("nama_segment", F.session_window("event_time", SESSION_GAP))
+            .agg(*span_ends(), F.count("*").alias("readings"))
         )
-        return self._appends(self._described(sessions), "parquet")
+        return self._appends(self._described(sessions))
 
     def read(self) -> DataFrame:
         """Closed and open sessions; consistent with each other while the query is stopped."""
-        closed = self._appended("parquet")
-        if not any(map(str.isdigit, FileSystem(self.spark, self.checkpoint).names(f"{self.checkpoint}/commits"))):
+        closed = super().read()
+        if not FileSystem(self.spark, self.checkpoint).numbered(f"{self.checkpoint}/commits"):
             return closed
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        still_open = state.selectExpr(
-            "key.nama_segment", "value.min AS first_seconds", "value.max AS last_seconds", "value.count AS readings"
+        still_open = (
+            self.spark.read.format("statestore")
+            .load(self.checkpoint)
+            .select("key.nama_segment", "value.min", "value.max", "value.count")
+            .toDF("nama_segment", "first_seconds", "last_seconds", "readings")
         )
         return closed.unionByName(self._described(still_open))
 
     @staticmethod
     def _described(sessions: DataFrame) -> DataFrame:
-        return sessions.selectExpr(
-            "nama_segment",
-            f"{clock.as_timestamp('first_seconds')} AS min_time",
-            f"{clock.as_timestamp('last_seconds')} AS max_time",
-            DURATION,
-            "readings",
-        )
+        return sessions.select("nama_segment", *span_timestamps(), span_minutes(), "readings")

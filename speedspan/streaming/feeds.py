@@ -1,10 +1,11 @@
-"""Append-only feeds of exceeding readings, written exactly once by Spark's file sink.
+"""Append-only feeds of exceeding readings.
 
 Neither feed has a watermark, since a redelivery or a count may come any time later. Their state
 therefore grows with the exceeding readings and counts; see ``runtime.streaming_session``.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speedspan.functions import clock
@@ -14,12 +15,14 @@ from speedspan.operators.relation import memberships
 from speedspan.operators.report import exceeding_readings
 from speedspan.operators.volumes import valid_counts
 from speedspan.scaling.joins import join_lookup
-from speedspan.streaming.runtime import StreamJob
+from speedspan.sinks.folders import JSON_OPTIONS
+from speedspan.streaming.runtime import AppendJob
 
 
-class ExceedanceFeed(StreamJob):
+class ExceedanceFeed(AppendJob):
     """JSON lines with each exceeding reading and its twelve-week mean, once per section."""
 
+    file_format = "json"
     schema = (
         "reading_id bigint, nama_ruas string, nama_segment string, reading_time timestamp_ntz, "
         "kec_saat_ini double, rata2_prosen_kec double, avg_kec double"
@@ -28,24 +31,21 @@ class ExceedanceFeed(StreamJob):
     def writer(self, readings: DataFrame, relation: DataFrame) -> DataStreamWriter:
         first_deliveries = (
             exceeding_readings(readings, self.threshold)
-            .selectExpr(
+            .select(
                 "reading_id",
                 "nama_segment",
-                f"{clock.as_timestamp('seconds')} AS reading_time",
+                clock.as_timestamp("seconds").alias("reading_time"),
                 "kec_saat_ini",
                 "rata2_prosen_kec",
-                f"{fixed_mean()} AS avg_kec",
+                fixed_mean().alias("avg_kec"),
             )
             .dropDuplicates(["reading_id"])
         )
         feed = join_lookup(first_deliveries, memberships(relation), ["nama_segment"])
-        return self._appends(feed, "json").option("ignoreNullFields", False)
+        return self._appends(feed).options(**JSON_OPTIONS)
 
-    def read(self) -> DataFrame:
-        return self._appended("json")
 
-
-class SpeedVolumeMatches(StreamJob):
+class SpeedVolumeMatches(AppendJob):
     """Each exceeding reading with every distinct count whose hour holds its time.
 
     The clock hour is part of the join key, so a busy segment is spread over many tasks and a
@@ -60,32 +60,26 @@ class SpeedVolumeMatches(StreamJob):
     def writer(self, readings: DataFrame, counts: DataFrame) -> DataStreamWriter:
         exceeding = (
             timed(readings.where(exceeds(self.threshold)))
-            .selectExpr(
+            .select(
                 "reading_id",
                 "nama_segment",
-                f"{clock.as_timestamp('seconds')} AS reading_time",
-                f"{clock.hour_no_of('seconds')} AS hour_no",
+                clock.as_timestamp("seconds").alias("reading_time"),
+                clock.hour_no_of("seconds").alias("hour_no"),
             )
             .dropDuplicates(["reading_id"])
         )
         # A count that starts after the full hour reaches into the next clock hour.
-        first = clock.hour_no_of(clock.seconds_of("hour_start"))
-        off_the_hour = f"hour_start > {clock.as_timestamp(f'{first} * {clock.HOUR_SECONDS}')}"
+        start, time = F.col("hour_start"), F.col("reading_time")
+        first_hour = clock.hour_no_of(clock.seconds_of(start))
+        off_the_hour = start > clock.as_timestamp(first_hour * clock.HOUR_SECONDS)
         hours = (
             valid_counts(counts)
             .distinct()
-            .selectExpr(
-                "nama_segmen AS nama_segment",
-                "* EXCEPT (nama_segmen)",
-                f"explode(sequence({first}, {first} + int({off_the_hour}))) AS hour_no",
-            )
+            .withColumnRenamed("nama_segmen", "nama_segment")
+            .withColumn("hour_no", F.explode(F.sequence(first_hour, first_hour + off_the_hour.cast("int"))))
         )
-        matches = (
+        return self._appends(
             exceeding.join(hours, ["nama_segment", "hour_no"])
-            .where("reading_time >= hour_start AND reading_time < hour_start + INTERVAL 1 HOUR")
+            .where((time >= start) & (time < F.timestamp_add("HOUR", F.lit(1), start)))
             .drop("hour_no")
         )
-        return self._appends(matches, "parquet")
-
-    def read(self) -> DataFrame:
-        return self._appended("parquet")

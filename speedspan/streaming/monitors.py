@@ -1,20 +1,22 @@
 """Monitors whose answer depends on the order of a segment's readings: alerts and silences.
 
 A per-key state function would pull all of a busy segment's rows through one Python task. Here each
-batch is an ordinary DataFrame step instead, over the new rows and the few rows that the previous
-batch left unsettled in a ledger. Both monitors expect the stream in order of arrival.
+batch is an ordinary DataFrame step instead, over the new rows and the rows that the previous batch
+left unsettled in a ledger. Both monitors expect the stream in order of arrival.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, exceeds
 from speedspan.operators.readings import named
-from speedspan.scaling.blocks import with_adjacent
 from speedspan.streaming.runtime import TOLERANCE_SECONDS, LedgerJob, punctual
 
+_SIGNAL = ("nama_segment", "reading_id", "seconds", "high")
+_SIGNAL_BLOCK_SECONDS = 1800
+
 
 class Alerts(LedgerJob):
     """One alert from a segment's reaching the threshold until it falls below ``clear_below``.
@@ -27,7 +29,6 @@ class Alerts(LedgerJob):
         "nama_segment string, reading_id bigint, seconds bigint, high boolean, "
         "is_alert boolean, closing_id bigint, closing_seconds bigint"
     )
-    _SIGNAL = ("nama_segment", "reading_id", "seconds", "high")
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = THRESHOLD, clear_below: float = 40):
         super().__init__(spark, folder, threshold)
@@ -35,41 +36,31 @@ class Alerts(LedgerJob):
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         high = exceeds(self.threshold)
-        decisive = readings.where(f"{high} OR rata2_prosen_kec < {self.clear_below}")
-        return self._steps(punctual(decisive).withColumn("high", expr(high)).select(*self._SIGNAL, "received_at"))
+        decisive = readings.where(high | (F.col("rata2_prosen_kec") < self.clear_below))
+        return self._steps(punctual(decisive).withColumn("high", high).select(*_SIGNAL, "received_at"))
 
     def read(self) -> DataFrame:
-        return (
-            self._ledger(self.spark)
-            .read()
-            .where("is_alert")
-            .selectExpr(
-                "reading_id AS opening_id",
-                "nama_segment",
-                f"{clock.as_timestamp('seconds')} AS opened_at",
-                "closing_id",
-                f"{clock.as_timestamp('closing_seconds')} AS closed_at",
-            )
+        alerts = self._ledger(self.spark).read().where(F.col("is_alert"))
+        return alerts.select(
+            F.col("reading_id").alias("opening_id"),
+            "nama_segment",
+            clock.as_timestamp("seconds").alias("opened_at"),
+            "closing_id",
+            clock.as_timestamp("closing_seconds").alias("closed_at"),
         )
 
-    def _step(self, batch: DataFrame, carried: DataFrame, before: str, now: str) -> DataFrame:
-        def settled_at(arrival: str, seconds: str) -> str:
-            return f"(({seconds} < {clock.seconds_of(arrival)} - {TOLERANCE_SECONDS}) IS TRUE)"
+    def _step(self, batch: DataFrame, carried: DataFrame, before: Column, now: Column) -> DataFrame:
+        def is_settled(seconds: str, newest_arrival: Column) -> Column:
+            return F.isnotnull(seconds) & (F.col(seconds) < clock.seconds_of(newest_arrival) - TOLERANCE_SECONDS)
 
         # In order of arrival, a signal from the settled past can only be a redelivery.
-        fresh = batch.where(f"NOT {settled_at(before, 'seconds')}")
-        signals = fresh.select(*self._SIGNAL).unionByName(carried.select(*self._SIGNAL)).distinct()
-        series = {"keys": ["nama_segment"], "order": "seconds, reading_id", "block": clock.hour_no_of("seconds")}
-        turns = with_adjacent(signals, before={"was_high": "high"}, **series).where("high != (was_high IS TRUE)")
-        alerts = (
-            with_adjacent(turns, after={"closing_id": "reading_id", "closing_seconds": "seconds"}, **series)
-            .where("high")
-            .selectExpr("* EXCEPT (was_high)", "true AS is_alert", f"{settled_at(now, 'closing_seconds')} AS settled")
-        )
-        recent = signals.where(f"NOT {settled_at(now, 'seconds')}")
-        return alerts.unionByName(
-            recent.selectExpr("*", "false AS is_alert", "false AS settled"), allowMissingColumns=True
+        fresh = batch.where(before.isNull() | ~is_settled("seconds", before))
+        signals = fresh.select(*_SIGNAL).unionByName(carried.select(*_SIGNAL)).distinct()
+        alerts = alerts_of(signals).withColumns(
+            {"is_alert": F.lit(True), "settled": is_settled("closing_seconds", now)}
         )
+        recent = signals.where(~is_settled("seconds", now)).withColumn("settled", F.lit(False))
+        return alerts.unionByName(recent, allowMissingColumns=True)
 
 
 class Silences(LedgerJob):
@@ -89,32 +80,52 @@ class Silences(LedgerJob):
         return self._steps(named(readings).select("nama_segment", "received_at"))
 
     def read(self) -> DataFrame:
-        return self._ledger(self.spark).read().where("silent").drop("silent")
+        return self._ledger(self.spark).read().where(F.col("silent")).drop("silent")
 
-    def _step(self, batch: DataFrame, carried: DataFrame, before: str, now: str) -> DataFrame:
-        known = carried.selectExpr("nama_segment", "last_heard AS received_at", "last_heard AS known_until")
+    def _step(self, batch: DataFrame, carried: DataFrame, before: Column, now: Column) -> DataFrame:
+        last_heard = F.col("last_heard")
+        known = carried.select("nama_segment", last_heard.alias("received_at"))
+        # In order of arrival, an earlier arrival than the newest so far can only be a redelivery.
+        fresh = batch.where(before.isNull() | (F.col("received_at") >= before))
         # No silence fits inside a period of its own least length, so a period's ends are all it takes.
-        period = f"floor({clock.seconds_of('received_at')} / {self.minutes * 60}) AS period"
-        newest_first = "(PARTITION BY nama_segment ORDER BY period DESC)"
+        period = F.floor(clock.seconds_of("received_at") / (self.minutes * 60))
+        pause = F.coalesce("resumed_at", now) - last_heard
         return (
-            batch.unionByName(known, allowMissingColumns=True)
-            .groupBy("nama_segment", expr(period))
-            .agg(
-                expr("min(received_at) AS first_heard"),
-                expr("max(received_at) AS last_heard"),
-                expr("max(known_until) AS known_until"),
-            )
-            .selectExpr(
-                "nama_segment",
-                "last_heard",
-                f"lag(first_heard) OVER {newest_first} AS resumed_at",
-                f"last_heard < max(known_until) OVER {newest_first} AS redelivered",
-            )
-            .where("redelivered IS NOT TRUE")
-            .selectExpr(
-                "* EXCEPT (redelivered)",
-                f"coalesce(resumed_at, {now}) - last_heard > INTERVAL {self.minutes} MINUTES AS silent",
-                "resumed_at IS NOT NULL AS settled",
-            )
-            .where("silent OR NOT settled")
+            fresh.unionByName(known)
+            .groupBy("nama_segment", period.alias("period"))
+            .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
+            .withColumn("resumed_at", F.lead("first_heard").over(Window.partitionBy("nama_segment").orderBy("period")))
+            .withColumn("silent", pause > F.make_dt_interval(mins=F.lit(self.minutes)))
+            .withColumn("settled", F.isnotnull("resumed_at"))
+            .where(F.col("silent") | ~F.col("settled"))
+            .drop("period", "first_heard")
+        )
+
+
+def alerts_of(signals: DataFrame, block_seconds: int = _SIGNAL_BLOCK_SECONDS) -> DataFrame:
+    """Each ``high`` signal that opens an alert, with the id and time of the low one that closes it.
+
+    Signals are put in order within blocks of time. An alert that opens and closes inside a block
+    stays there, and at most three signals of each block meet those of the segment's other blocks.
+    """
+    high = F.col("high")
+    inside = Window.partitionBy("block", "nama_segment").orderBy("seconds", "reading_id")
+    turn_no = F.row_number().over(inside)
+    of_inner_alert = F.when(high, (turn_no > 1) & F.lead(high).over(inside).isNotNull()).otherwise(turn_no > 2)
+    turns = (
+        signals.withColumn("block", F.floor(F.col("seconds") / block_seconds))
+        .withColumn("repeats", F.equal_null(high, F.lag(high).over(inside)))
+        .where(~F.col("repeats"))
+        .withColumn("inner_block", F.when(of_inner_alert, F.col("block")))
+    )
+    across = Window.partitionBy("inner_block", "nama_segment").orderBy("seconds", "reading_id")
+    return (
+        turns.withColumn("repeats", high == F.lag(high, default=False).over(across))
+        .where(~F.col("repeats"))
+        .select(
+            *_SIGNAL,
+            F.lead("reading_id").over(across).alias("closing_id"),
+            F.lead("seconds").over(across).alias("closing_seconds"),
         )
+        .where(high)
+    )

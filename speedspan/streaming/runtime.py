@@ -1,17 +1,17 @@
-"""What the streaming jobs share: sources, event time, restartable sinks and replay of an archive."""
+"""What the streaming jobs share: their session, event time and restartable sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from speedspan.functions import clock
+from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.readings import timed
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable, Ledger
-from speedspan.sources import schemas
+from speedspan.workspace import persisted
 
 # Jobs on event time set aside readings whose time is further than this from their arrival.
 TOLERANCE_SECONDS = 2 * clock.HOUR_SECONDS
@@ -52,12 +52,18 @@ class StreamJob(ABC):
     def _checkpointed(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", self.checkpoint)
 
-    def _appends(self, rows: DataFrame, file_format: str) -> DataStreamWriter:
-        return self._checkpointed(rows).format(file_format).option("path", self.output)
 
-    def _appended(self, file_format: str) -> DataFrame:
+class AppendJob(StreamJob):
+    """A job whose rows never change once written; Spark's file sink stores each exactly once."""
+
+    file_format = "parquet"
+
+    def read(self) -> DataFrame:
         started = FileSystem(self.spark, self.output).exists(self.output)
-        return self.spark.read.load([self.output] if started else [], file_format, self.schema)
+        return self.spark.read.load([self.output] if started else [], self.file_format, self.schema)
+
+    def _appends(self, rows: DataFrame) -> DataStreamWriter:
+        return self._checkpointed(rows).format(self.file_format).option("path", self.output)
 
 
 class UpsertJob(StreamJob):
@@ -84,11 +90,8 @@ class LedgerJob(StreamJob):
     """A job that keeps its state as the unsettled rows of a ledger, written with its results."""
 
     @abstractmethod
-    def _step(self, batch: DataFrame, carried: DataFrame, before: str, now: str) -> DataFrame:
-        """The ledger's next rows.
-
-        ``before`` and ``now`` are expressions for the newest arrival without and with this batch.
-        """
+    def _step(self, batch: DataFrame, carried: DataFrame, before: Column, now: Column) -> DataFrame:
+        """The ledger's next rows. ``before`` and ``now`` are the newest arrival without and with the batch."""
 
     def _ledger(self, spark: SparkSession) -> Ledger:
         return Ledger(spark, self.output, self.schema)
@@ -100,14 +103,11 @@ class LedgerJob(StreamJob):
         ledger = self._ledger(batch.sparkSession)
         if ledger.is_done(batch_id):
             return
-        batch.persist()
-        try:
-            before = _timestamp(ledger.note.get("newest_arrival"))
-            (newest,) = batch.selectExpr(f"string(greatest(max(received_at), {before}))").first()
-            rows = self._step(batch, ledger.carried(), before, _timestamp(newest))
-            ledger.advance(rows, batch_id, {"newest_arrival": newest})
-        finally:
-            batch.unpersist()
+        with persisted(batch):
+            before = clock.timestamp_literal(ledger.note)
+            (newest,) = batch.agg(F.greatest(F.max("received_at"), before).cast("string")).first()
+            rows = self._step(batch, ledger.carried(), before, clock.timestamp_literal(newest))
+            ledger.advance(rows, batch_id, note=newest)
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
@@ -120,16 +120,6 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
-def file_stream(
-    spark: SparkSession, path: str, schema: schemas.Schema, batch_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear at ``path``, oldest first, up to ``batch_bytes`` per batch."""
-    reader = spark.readStream.schema(schemas.ddl(schema)).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Resume the query, process everything that has arrived, and stop."""
     query = writer.trigger(availableNow=True).start()
@@ -139,33 +129,13 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(readings: DataFrame, inbox: str, days: int) -> Iterator[str]:
-    """Deliver archived readings to ``inbox`` in order of arrival, ``days`` of arrivals at a time.
-
-    The archive is split in one pass without a shuffle. Each step of the iterator makes the next
-    delivery visible at once and yields its name. Deliveries that are already there are skipped.
-    """
-    files = FileSystem(readings.sparkSession, inbox)
-    # Day 4 was a Monday, so deliveries of whole weeks follow the calendar.
-    delivery = f"floor((unix_date(date(received_at)) - 4) / {days}) AS delivery"
-    with files.staging(inbox) as staging:
-        split = f"{staging}/split"
-        readings.selectExpr("*", delivery).write.parquet(split, partitionBy="delivery")
-        numbers = (int(name.partition("=")[2]) for name in files.names(split) if "=" in name)
-        for number in sorted(numbers):
-            target = f"{inbox}/delivery-{number}"
-            if not files.exists(target):
-                files.rename(f"{split}/delivery={number}", target)
-            yield target
-
-
 def punctual(readings: DataFrame) -> DataFrame:
     """The timed readings within :data:`TOLERANCE_SECONDS` of their arrival, either way."""
-    offset = f"abs({clock.as_timestamp('seconds')} - received_at)"
-    return timed(readings).where(f"{offset} <= INTERVAL {TOLERANCE_SECONDS} SECONDS")
+    offset = F.abs(clock.as_timestamp("seconds") - F.col("received_at"))
+    return timed(readings).where(offset <= F.make_dt_interval(secs=F.lit(TOLERANCE_SECONDS)))
 
 
-def once_by_event_time(readings: DataFrame, *columns: str) -> DataFrame:
+def once_by_event_time(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Each punctual reading once, with a watermarked ``event_time`` and the given columns.
 
     A reading that is early by the whole tolerance can be followed by one that is as late. The
@@ -173,11 +143,7 @@ def once_by_event_time(readings: DataFrame, *columns: str) -> DataFrame:
     """
     return (
         punctual(readings)
-        .selectExpr("reading_id", "nama_segment", "timestamp_seconds(seconds) AS event_time", *columns)
+        .select("reading_id", "nama_segment", F.timestamp_seconds("seconds").alias("event_time"), *columns)
         .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")
         .dropDuplicates(["reading_id", "event_time"])
     )
-
-
-def _timestamp(text: str | None) -> str:
-    return f"TIMESTAMP_NTZ '{text}'" if text else "CAST(NULL AS TIMESTAMP_NTZ)"

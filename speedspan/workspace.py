@@ -1,8 +1,10 @@
-"""The shared folder for intermediate results, which outlive any single executor."""
+"""Where intermediate results are kept, in ways that survive the loss of an executor."""
 
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/speedspan-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """Where a job keeps ``name``: in ``work_dir`` if one is given, otherwise in a new folder."""
+    return f"{work_dir or new_folder(spark)}/{name}"
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint and continue from there."""
     spark = rows.sparkSession
@@ -33,6 +40,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Their lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """Made on first use and removed when the process ends."""
