@@ -1,8 +1,12 @@
-"""Loading raw input into typed tables. What cannot be loaded is quarantined, never dropped."""
+"""Loading raw input into typed tables. What cannot be loaded is quarantined, never dropped.
+
+A load writes two tables into its folder, ``status=loaded`` and ``status=quarantined``. A rerun
+replaces both.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedspan.operators import cleaning
@@ -10,13 +14,9 @@ from speedspan.operators.volumes import typed_lines
 from speedspan.sinks.folders import write_partitioned, write_table
 from speedspan.sources import schemas
 
-# The two tables that a load writes into its folder.
-LOADED = "loaded"
-QUARANTINED = "quarantined"
-
 
 class Load(NamedTuple):
-    """The two stored tables of a load. A rerun replaces both."""
+    """The two stored tables of a load."""
 
     loaded: DataFrame
     quarantined: DataFrame
@@ -30,24 +30,28 @@ def load_readings(readings: DataFrame, folder: str) -> Load:
     schemas.require_schema(readings, schemas.SPEED_READINGS)
     clean = cleaning.clean_readings(readings).withColumn("reading_date", F.to_date("reading_time"))
     return Load(
-        write_partitioned(clean, f"{folder}/{LOADED}", "reading_date"),
-        write_table(cleaning.unusable_readings(readings), f"{folder}/{QUARANTINED}"),
+        write_partitioned(clean, f"{folder}/status=loaded", "reading_date"),
+        write_table(cleaning.unusable_readings(readings), f"{folder}/status=quarantined"),
     )
 
 
 def load_uploads(staged: DataFrame, folder: str) -> Load:
     """Store the uploads that pass with all columns typed; the others also keep their raw text."""
     judged = cleaning.judge_uploads(schemas.require_schema(staged, schemas.STAGED_READINGS))
-    return Load(
-        write_table(judged.where(F.col("verdict") == "ok").drop("raw"), f"{folder}/{LOADED}"),
-        write_table(judged.where(F.col("verdict") != "ok"), f"{folder}/{QUARANTINED}"),
-    )
+    return _sort_out(judged, folder, failed=F.col("verdict") != "ok", evidence="raw")
 
 
 def load_volume_lines(lines: DataFrame, folder: str) -> Load:
     """Store the good lines of volume files as counts; the others keep their text and problem."""
-    typed = typed_lines(lines)
+    return _sort_out(typed_lines(lines), folder, failed=F.isnotnull("problem"), evidence="line_text")
+
+
+def _sort_out(rows: DataFrame, folder: str, failed: Column, evidence: str) -> Load:
+    """Write both tables in one pass, so that they add up to the input whatever happens."""
+    status = F.when(failed, "quarantined").otherwise("loaded")
+    marked = rows.withColumns({"status": status, evidence: F.when(failed, F.col(evidence))})
+    stored = write_table(marked, folder, split_by="status")
     return Load(
-        write_table(typed.where(F.isnull("problem")).drop("problem", "line_text"), f"{folder}/{LOADED}"),
-        write_table(typed.where(F.isnotnull("problem")), f"{folder}/{QUARANTINED}"),
+        stored.where(F.col("status") == "loaded").drop("status", evidence),
+        stored.where(F.col("status") == "quarantined").drop("status"),
     )

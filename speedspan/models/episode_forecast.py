@@ -21,6 +21,7 @@ from speedspan.operators.congestion import as_cells, queues
 from speedspan.operators.relation import neighbours, positions
 from speedspan.operators.volumes import hourly_flows
 from speedspan.scaling.blocks import consecutive_runs
+from speedspan.scaling.joins import join_large, join_lookup
 from speedspan.workspace import cut_lineage
 
 _ONSET = ("slot", "margin", "margin_before", "slowdown", "weekly_jams", "behind", "ahead")
@@ -79,16 +80,16 @@ def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold
     )
     episodes = consecutive_runs(slots, ["nama_segment"], "slot", {"onset": F.min, "reach": F.max, "cleared": F.max})
     upstream = (
-        states.join(neighbours(relation), "nama_segment")
+        join_lookup(states.select("nama_segment", "slot", "margin"), neighbours(relation), ["nama_segment"])
         .groupBy(F.col("downstream_segment").alias("nama_segment"), "slot")
         .agg(F.max("margin").alias("upstream_margin"))
     )
     # The count of the running hour is not in yet, so the hour before stands for the traffic.
     return (
         episodes.select("nama_segment", "onset.*", F.col("run_length").alias("slots"), "cleared", "reach")
-        .join(upstream, ["nama_segment", "slot"], "left")
+        .transform(join_large, upstream, ["nama_segment", "slot"], "left")
         .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")) - 1)
-        .join(hourly_flows(counts), ["hour_no", "nama_segment"], "left")
+        .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"], "left")
     )
 
 

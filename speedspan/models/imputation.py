@@ -14,7 +14,7 @@ from speedspan.functions.traffic import WEEK_SPEEDS
 from speedspan.models.linear import Features, LinearModel, fit_linear
 from speedspan.operators.readings import each_once, trimmed, with_seconds
 from speedspan.operators.relation import neighbours
-from speedspan.scaling.joins import join_salted
+from speedspan.scaling.joins import join_large, join_salted
 from speedspan.workspace import cut_lineage
 
 # The sources of evidence by their distance in slots; at none, the donors are the segments next door.
@@ -30,7 +30,7 @@ def impute_history(readings: DataFrame, relation: DataFrame) -> DataFrame:
     """
     rows = cut_lineage(_histories(readings))
     (network_mean,) = rows.agg(F.round(F.coalesce(F.avg("known_mean"), F.avg("kec_saat_ini")), 1)).first()
-    incomplete = rows.where(F.col("imputed_weeks") > 0)
+    incomplete = cut_lineage(rows.where(F.col("imputed_weeks") > 0))
     evidence = _evidence(rows, incomplete, relation)
     informed = cut_lineage(join_salted(incomplete, evidence, ["nama_segment", "slot"], "left"))
     model = _fit(informed, network_mean)
@@ -76,9 +76,10 @@ def _evidence(rows: DataFrame, incomplete: DataFrame, relation: DataFrame) -> Da
 
     profile = F.struct(F.array(*WEEK_SPEEDS).alias("weeks"), F.col("known_mean").alias("mean"))
     return (
-        in_time.unionByName(gaps.join(next_door, "nama_segment"))
+        in_time.unionByName(join_large(gaps, next_door, ["nama_segment"]))
         .withColumn("donor_slot", F.col("slot") + F.col("shift"))
-        .join(profiles, ["donor_slot", "donor"])
+        .transform(join_large, profiles, ["donor_slot", "donor"])
+        .repartition("nama_segment", "slot")
         .groupBy("nama_segment", "slot", F.abs("shift").alias("distance"))
         .agg(*means)
         .groupBy("nama_segment", "slot")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,6 @@ def beyond(value: Column, knot: float = 0.0) -> Column:
 
 
 def _assembled(examples: DataFrame, features: Features, **targets: Column) -> DataFrame:
-    columns = examples.select(*(value.cast("double").alias(name) for name, value in {**features, **targets}.items()))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(columns).select("features", *targets)
+    values = F.array(*(value.cast("double") for value in features.values()))
+    named_targets = (value.cast("double").alias(name) for name, value in targets.items())
+    return examples.select(array_to_vector(values).alias("features"), *named_targets)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedspan.functions import clock
@@ -21,11 +21,15 @@ from speedspan.operators.readings import exceeding_slots
 from speedspan.operators.relation import positions
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.scaling.graphs import advance, connected_components, follow_to_end
+from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
 
 # The tile code travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(tiles)
 
+_CELLS_PER_CALL = 100_000
+_BUCKETS_PER_PARTITION = 8
+
 
 class TileShape(NamedTuple):
     """Tile edges as powers of two; by default 256 segments by two weeks."""
@@ -123,13 +127,23 @@ def _node(prefix: str = "") -> Column:
 
 
 def _per_tile(cells: DataFrame, shape: TileShape, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``solve`` on every tile and its rim, and keep the result for repeated use."""
+    """Run ``solve`` on every tile and its rim, and keep the result for repeated use.
+
+    Most tiles hold few cells. They are laid end to end in time, with a gap, so that one call solves many.
+    """
+    tile = ("tile_x", "tile_y", "nama_ruas")
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(cells.sparkSession)
+    length_with_rims_and_gap = (1 << shape.time_bits) + 3
     tiled = (
         cells.withColumns({"own": F.lit(True), "at_border": F.lit(False)})
         .transform(_cut_along, "nomor", "x", shape.place_bits)
         .transform(_cut_along, "slot", "y", shape.time_bits)
+        .withColumn("bucket", F.pmod(F.xxhash64(*tile), buckets))
+        .withColumn("first_cell", F.rank().over(Window.partitionBy("bucket").orderBy(*tile)).cast("bigint"))
+        .withColumn("call", F.floor(F.col("first_cell") / _CELLS_PER_CALL))
+        .withColumn("y", F.col("y") + F.col("first_cell") * length_with_rims_and_gap)
     )
-    return cut_lineage(tiled.groupBy("tile_x", "tile_y", "nama_ruas").applyInArrow(solve, schema))
+    return cut_lineage(tiled.groupBy("bucket", "call").applyInArrow(solve, schema))
 
 
 def _cut_along(cells: DataFrame, position: str, axis: str, bits: int) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, usable, usable_or_null
-from speedspan.operators.readings import each_once, named, timed
-from speedspan.scaling.columns import with_computed
+from speedspan.operators.readings import named, timed
+from speedspan.scaling.joins import join_large
 
+# A bundle holds readings from one range of 1024 ids, which bounds its size.
+_BUNDLE_BITS = 10
 # Splits whose squared errors differ by no more than this count as equally good.
 _TIE_ERROR = 1e-6
 
@@ -15,19 +17,27 @@ _TIE_ERROR = 1e-6
 def week_entries(readings: DataFrame) -> DataFrame:
     """Per reading and week with a readable time and a usable speed: ``week_no``, ``seconds``, ``speed``.
 
-    Redeliveries are dropped before the weeks are unpivoted, which shuffles a twelfth of the rows.
+    Readings that arrive together carry the same twelve clock texts. Bundling them by these texts
+    drops redeliveries, and has the texts shuffled and parsed once per bundle instead of per reading.
     """
-    weeks = (
-        F.struct(F.lit(week).alias("week_no"), F.col(time).alias("clock_text"), F.col(speed).alias("speed"))
-        for week, time, speed in zip(WEEKS, WEEK_TIMES, WEEK_SPEEDS)
-    )
-    entries = (
-        each_once(readings, *WEEK_TIMES, *WEEK_SPEEDS)
-        .select("reading_id", "nama_segment", F.inline(F.array(*weeks)))
-        .where(usable("speed"))
+    reading = F.struct("reading_id", "nama_segment", F.array(*WEEK_SPEEDS).alias("speeds"))
+    return (
+        readings.select(F.shiftright("reading_id", _BUNDLE_BITS).alias("ids"), *WEEK_TIMES, reading.alias("reading"))
+        # The hash adds nothing to the key, but spares a sort most of its comparisons of text.
+        .groupBy(F.xxhash64("ids", *WEEK_TIMES), "ids", *WEEK_TIMES)
+        .agg(F.collect_set("reading").alias("bundle"))
+        .select(F.transform(F.array(*WEEK_TIMES), lambda text: clock.clock_seconds(text)).alias("times"), "bundle")
+        .select("times", F.inline("bundle"))
+        .select("reading_id", "nama_segment", F.posexplode(F.arrays_zip("times", "speeds")).alias("index", "week"))
+        .select(
+            "reading_id",
+            "nama_segment",
+            (F.col("index") + 1).alias("week_no"),
+            F.col("week.times").alias("seconds"),
+            F.col("week.speeds").alias("speed"),
+        )
+        .where(F.isnotnull("seconds") & usable("speed"))
     )
-    parsed = with_computed(entries, seconds=clock.clock_seconds("clock_text"))
-    return parsed.where(F.isnotnull("seconds")).drop("clock_text")
 
 
 def long_history(readings: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def audit(readings: DataFrame) -> DataFrame:
     claims = week_entries(timed(readings)).groupBy("seconds", "nama_segment", "week_no", "speed").count()
     gap, count = F.abs(F.col("witnessed") - F.col("speed")), F.col("count")
     return (
-        claims.join(witnesses, ["seconds", "nama_segment"], "left")
+        join_large(claims, witnesses, ["seconds", "nama_segment"], "left")
         .groupBy("nama_segment", "week_no")
         .agg(
             F.sum(count).alias("claims"),

@@ -9,7 +9,7 @@ from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.readings import exceeding_slots, slot_speeds
 from speedspan.operators.relation import memberships, neighbours
-from speedspan.scaling.joins import join_lookup
+from speedspan.scaling.joins import join_large, join_lookup
 from speedspan.workspace import cut_lineage
 
 _PAIR = ("nama_ruas", "segment_a", "segment_b", "slots_a", "slots_b")
@@ -38,7 +38,7 @@ def co_exceedance_pairs(
     seekers = firsts.where(~F.col("held")).withColumn("share", F.pmod(F.xxhash64("segment_a"), shares))
     candidates = (
         seconds.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .join(seekers, ["nama_ruas", "slot", "share"])
+        .transform(join_large, seekers, ["nama_ruas", "slot", "share"])
         .where(F.col("segment_a") < F.col("segment_b"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("met"))
@@ -66,7 +66,7 @@ def neighbour_lag_correlation(
     The two series meet by the hour, not by the slot: a speed is then shuffled once instead of once
     per lag, and is compared with no more than an hour's slots.
     """
-    speeds = slot_speeds(readings)
+    speeds = cut_lineage(slot_speeds(readings))
     slot = F.col("slot")
     hours_reached = F.sequence(*(F.floor((slot + lag) / clock.HOUR_SLOTS) for lag in (min(lag_slots), max(lag_slots))))
     downstream = speeds.select(
@@ -79,9 +79,9 @@ def neighbour_lag_correlation(
     varies = (F.min("speed") < F.max("speed")) & (F.min("earlier_speed") < F.max("earlier_speed"))
     pearson = F.try_divide(F.covar_pop("speed", "earlier_speed"), F.stddev_pop("speed") * F.stddev_pop("earlier_speed"))
     return (
-        speeds.join(neighbours(relation), "nama_segment")
+        join_lookup(speeds, neighbours(relation), ["nama_segment"])
         .withColumn("hour_no", F.floor(slot / clock.HOUR_SLOTS))
-        .join(downstream, ["hour_no", "downstream_segment"])
+        .transform(join_large, downstream, ["hour_no", "downstream_segment"])
         .where(lag.isin(*lag_slots))
         .groupBy("nama_segment", "downstream_segment", (lag * clock.SLOT_MINUTES).cast("int").alias("lag_minutes"))
         .agg(F.count("*").alias("matched_slots"), F.when(varies, pearson).alias("correlation"))

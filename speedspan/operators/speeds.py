@@ -11,6 +11,7 @@ from speedspan.functions import clock
 from speedspan.functions.traffic import is_missing, usable
 from speedspan.operators.readings import each_once, named, slot_speeds, timed
 from speedspan.scaling.blocks import consecutive_runs, into_blocks
+from speedspan.scaling.joins import join_large
 from speedspan.scaling.ranks import exact_percentiles
 
 PERCENTILES = {"p05": 5, "p50": 50, "p85": 85}
@@ -37,7 +38,7 @@ def rolling_speed(readings: DataFrame, minutes: int = 30) -> DataFrame:
     moments = speeds.groupBy("nama_segment", "seconds").agg(
         F.count("*").alias("readings"), F.sum("kec_saat_ini").alias("total"), F.min("kec_saat_ini").alias("lowest")
     )
-    return speeds.join(_trailing_totals(moments, 60 * minutes), ["seconds", "nama_segment"]).select(
+    return join_large(speeds, _trailing_totals(moments, 60 * minutes), ["seconds", "nama_segment"]).select(
         "reading_id",
         "nama_segment",
         clock.as_timestamp("seconds").alias("reading_time"),

@@ -1,7 +1,7 @@
-"""The part of congestion tracing that runs inside a task, on one bounded tile of the grid.
+"""The part of congestion tracing that runs inside a task, on bounded tiles of the grid.
 
-A tile's table has a row per congested cell, with its place ``x`` and time ``y`` relative to the
-tile. It includes a rim, one cell wide, of the surrounding tiles' cells; these have ``own`` false.
+A table has a row per congested cell, with its place ``x`` and time ``y``, for one tile or several
+that do not touch. Each includes a rim, one cell wide, of the cells around it, with ``own`` false.
 """
 
 import numpy as np

@@ -13,6 +13,7 @@ from speedspan.operators.readings import each_once, exceeding_slots, timed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.scaling.columns import with_computed
+from speedspan.scaling.joins import join_large
 from speedspan.sources.delimited import VOLUME_FILE, parse_lines
 
 HEAVY_CLASSES = ("bus", "truck")
@@ -67,7 +68,7 @@ def speed_flow_points(readings: DataFrame, counts: DataFrame) -> DataFrame:
         each_once(timed(readings.where(usable())), clock.hour_no_of("seconds").alias("hour_no"), "kec_saat_ini")
         .groupBy("hour_no", "nama_segment")
         .agg(F.avg("kec_saat_ini").alias("speed"))
-        .join(hourly_flows(counts), ["hour_no", "nama_segment"])
+        .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"])
     )
 
 
@@ -107,7 +108,7 @@ def vehicles_affected(readings: DataFrame, counts: DataFrame, threshold: float =
     slots = (
         exceeding_slots(readings, threshold)
         .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")))
-        .join(hourly_flows(counts), ["hour_no", "nama_segment"], "left")
+        .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"], "left")
         .select("nama_segment", "slot", "flow", F.isnotnull("flow").cast("int").alias("counted_slots"))
     )
     return consecutive_runs(slots, ["nama_segment"], "slot", {"counted_slots": F.sum, "flow": F.sum}).select(

@@ -1,4 +1,4 @@
-"""Joining unaggregated rows, where one key can be very frequent, with a lookup table."""
+"""Joins whose strategy must not be left to size estimates: those with a hot key or two large sides."""
 
 import math
 from collections.abc import Sequence
@@ -27,6 +27,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_salted(facts, lookup, keys, how)
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join of two sides that both grow with the readings.
+
+    Spark estimates sizes from compressed files, and could take such a side for one to broadcast.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether the session allows broadcasts and the rows, written as JSON, take at most ``max_bytes``.
 
@@ -49,13 +57,13 @@ def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     elif hot := hot_keys(facts, keys):
         facts, lookup = (_with_salts(side, keys, hot) for side in (facts, lookup))
     else:
-        return facts.join(lookup, list(keys), how)
+        return join_large(facts, lookup, keys, how)
 
     # No random salt: a retried task must route each row as before. The input partition takes part
     # so that identical copies of one row spread out as well.
     salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "salts"))
     replicas = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return salted.drop("salts").join(replicas.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return join_large(salted.drop("salts"), replicas.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speedspan.scaling.joins import join_large
+
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column) -> DataFrame:
     """Add ``row_no``, counted from 1 per key. ``bucket`` must not fall as ``order`` rises."""
     bucketed = rows.withColumn("bucket", bucket)
     within = F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy(order))
-    return bucketed.join(_bucket_ranges(bucketed, keys, F.count("*")), [*keys, "bucket"]).select(
+    return join_large(bucketed, _bucket_ranges(bucketed, keys, F.count("*")), [*keys, "bucket"]).select(
         *rows.columns, (F.col("below") + within).alias("row_no")
     )
 
@@ -32,7 +34,7 @@ def exact_percentiles(
     bucketed = frequencies.withColumn("bucket", bucket)
     within = F.sum("count").over(Window.partitionBy(*keys, "bucket").orderBy(value))
     return (
-        bucketed.join(_bucket_ranges(bucketed, keys, F.sum("count")).where(holds_a_rank), [*keys, "bucket"])
+        join_large(bucketed, _bucket_ranges(bucketed, keys, F.sum("count")).where(holds_a_rank), [*keys, "bucket"])
         .withColumn("reached", below + within)
         .groupBy(*keys)
         .agg(

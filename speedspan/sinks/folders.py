@@ -6,22 +6,21 @@ PREVIEW_ROWS = 20
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
+def write_table(
+    rows: DataFrame, path: str, split_by: str | None = None, keep_other_partitions: bool = False
+) -> DataFrame:
+    """Write a Parquet table as the rows lie, without a shuffle."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, keep_other_partitions: bool = False) -> DataFrame:
-    """Write a table split by ``column``.
+def write_partitioned(rows: DataFrame, path: str, split_by: str, keep_other_partitions: bool = False) -> DataFrame:
+    """Write a table with many partitions, such as one per date.
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", column)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .parquet(path, mode="overwrite", partitionBy=column)
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows.hint("rebalance", split_by), path, split_by, keep_other_partitions)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
