@@ -1,7 +1,7 @@
-"""Merging corrections into the stored readings and revisions into the stored relation.
+"""Merging corrections, revisions and recounts into the stored readings, relation and volumes.
 
-A stored row remembers the change that made it, and only a newer change replaces it. Merging the
-same changes again, or older ones after newer ones, therefore leaves the table as it is.
+A stored row remembers the change that made it, and only a change of higher rank replaces it.
+Merging the same changes again, or in another order, therefore gives the same table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from speedspan.operators.cleaning import READING_KEY, current_readings, current_uploads
 from speedspan.operators.relation import latest_revisions
+from speedspan.operators.volumes import standing_counts
 from speedspan.sinks.versioned import KeyedTable
 
 
@@ -31,7 +32,7 @@ class StoredReadings:
     def merge(self, staged: DataFrame) -> None:
         """Let uploads replace the figures of their segment and time, even by null, or add rows."""
         stored = self.table.read().select(*READING_KEY, "reading_id", F.col("staged_id").alias("applied"))
-        changes = current_uploads(staged).join(stored, READING_KEY, "left").where(_is_newer("staged_id"))
+        changes = current_uploads(staged).join(stored, READING_KEY, "left").where(_outranks_stored("staged_id"))
         self.table.upsert(changes.drop("applied"), self.table.next_step)
 
     def read(self) -> DataFrame:
@@ -65,7 +66,7 @@ class StoredRelation:
         changes = (
             latest_revisions(relation_lines)
             .join(stored, "nama_segmen", "left")
-            .where(_is_newer("revision"))
+            .where(_outranks_stored("revision"))
             .withColumn("outcome", F.when(F.col("original"), "replaced").otherwise("inserted"))
         )
         self.table.upsert(changes.drop("original", "applied"), self.table.next_step)
@@ -74,5 +75,31 @@ class StoredRelation:
         return self.table.read().drop("revision")
 
 
-def _is_newer(change: str) -> Column:
+class StoredVolumes:
+    """One vehicle count per segment, clock hour and class. A recount stands if it is higher."""
+
+    _KEY = ("nama_segmen", "hour_start", "vehicle_class")
+    _SCHEMA = "nama_segmen string, hour_start timestamp_ntz, vehicle_class string, vehicles int, original_vehicles int"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, self._SCHEMA, self._KEY)
+
+    def store(self, counts: DataFrame) -> None:
+        """Start over from the valid counts."""
+        rows = standing_counts(counts).select(*self._KEY, "vehicles", F.col("vehicles").alias("original_vehicles"))
+        self.table.replace(rows, self.table.next_step)
+
+    def merge(self, counts: DataFrame) -> None:
+        """Add the counts of new hours and classes, and raise those that were too low."""
+        stored = self.table.read().withColumnRenamed("vehicles", "applied")
+        changes = standing_counts(counts).join(stored, list(self._KEY), "left").where(_outranks_stored("vehicles"))
+        self.table.upsert(changes.drop("hour_no", "applied"), self.table.next_step)
+
+    def read(self) -> DataFrame:
+        original = F.col("original_vehicles")
+        outcome = F.when(original.isNull(), "inserted").when(F.col("vehicles") > original, "raised").otherwise("kept")
+        return self.table.read().withColumn("outcome", outcome)
+
+
+def _outranks_stored(change: str) -> Column:
     return F.isnull("applied") | (F.col(change) > F.col("applied"))

@@ -1,11 +1,12 @@
 """Publishing the exceedance report: tonight's run, missed runs, and JSON for other systems."""
 
+import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType
+from pyspark.sql.types import DecimalType, FractionalType, IntegralType
 
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.archive import with_duration
@@ -54,11 +55,15 @@ def filtered_by_database(readings: DataFrame, threshold: float) -> DataFrame:
 
     Spark hands a comparison to the database only if the column needs no cast for it.
     """
-    percent = readings.schema["rata2_prosen_kec"]
-    if not isinstance(percent.dataType, NumericType):
-        return readings
-    limit = Decimal(str(threshold)) if isinstance(percent.dataType, DecimalType) else threshold
-    return readings.where(F.col(percent.name) >= limit)
+    percent = F.col("rata2_prosen_kec")
+    match readings.schema["rata2_prosen_kec"].dataType:
+        case IntegralType():
+            return readings.where(percent >= math.ceil(threshold))
+        case DecimalType():
+            return readings.where(percent >= Decimal(str(threshold)))
+        case FractionalType():
+            return readings.where(percent >= threshold)
+    return readings
 
 
 def backfill_reports(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.clock import YEAR_PATTERN
 from speedspan.functions.text import decimal_number, matches
-from speedspan.scaling.blocks import BLOCK_BITS, with_adjacent
+from speedspan.scaling.blocks import BLOCK_BITS, consecutive_runs, with_adjacent
 from speedspan.scaling.joins import join_lookup
 from speedspan.scaling.ranks import with_row_number
 from speedspan.sources.delimited import REPORT_FILE, REPORT_PREFIX, parse_lines
@@ -101,6 +101,20 @@ def run_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def streaks(lines: DataFrame, min_days: int = 3) -> DataFrame:
+    """The segments that an office's stamped reports named on ``min_days`` or more days in a row."""
+    run_days = lines.select("file_name").distinct().withColumn("day_no", F.unix_date(F.to_date(run_time())))
+    mentions = report_rows(lines).select(*_FILE, "nama_segment")
+    days = join_lookup(mentions, run_days, ["file_name"]).drop("file_name").dropna().distinct()
+    return consecutive_runs(days, ["folder", "nama_segment"], "day_no", min_length=min_days).select(
+        "folder",
+        "nama_segment",
+        F.date_from_unix_date("run_start").alias("first_date"),
+        F.date_from_unix_date("run_end").alias("last_date"),
+        F.col("run_length").alias("days"),
+    )
+
+
 def _summaries(lines: DataFrame, position: str) -> DataFrame:
     """One row per file. Its fingerprint is 180 bits of the XOR of each numbered line's SHA-256."""
     digest = F.sha2(F.concat_ws(":", position, "line_text"), 256)

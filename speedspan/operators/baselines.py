@@ -4,6 +4,7 @@ The twelve columns are reduced within the row, so the shuffles that count a rede
 once carry a few numbers instead of the whole history.
 """
 
+import math
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -116,6 +117,27 @@ def backtest(readings: DataFrame, relation: DataFrame) -> DataFrame:
     )
 
 
+def audit_percent_figure(readings: DataFrame, threshold: float = traffic.THRESHOLD) -> DataFrame:
+    """Per segment, how far the source's percent figure lies from the slowdown against ``avg_kec``.
+
+    The source does not say how it works its figure out. ``disputed`` counts the readings for which
+    the two disagree on whether the threshold is reached.
+    """
+    percent, slowdown, mean = F.col("rata2_prosen_kec"), F.col("slowdown"), traffic.fixed_mean()
+    comparable = traffic.all_usable(("kec_saat_ini", *WEEK_SPEEDS)) & (mean > 0) & (F.abs(percent) < math.inf)
+    own_slowdown = 100 * (1 - F.try_divide("kec_saat_ini", mean))
+    return (
+        each_once(named(readings.where(comparable)), percent, own_slowdown.alias("slowdown"))
+        .groupBy("nama_segment")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(percent - slowdown).alias("mean_gap"),
+            F.max(F.abs(percent - slowdown)).alias("largest_gap"),
+            F.count_if((percent >= threshold) != (slowdown >= threshold)).alias("disputed"),
+        )
+    )
+
+
 def weekly_trend(readings: DataFrame) -> DataFrame:
     """Per segment the least-squares slope of its twelve weekly means, in km/h per week.
 

@@ -121,6 +121,23 @@ def congestion_origins(cells: DataFrame, shape: TileShape = TileShape()) -> Data
     )
 
 
+def queue_growth(origins: DataFrame) -> DataFrame:
+    """From :func:`congestion_origins`: how far, and how fast, each queue that spread moved upstream.
+
+    ``segments_per_hour`` is null for a queue that had its whole length from its first slot.
+    """
+    reach = F.col("origin_nomor") - F.col("tail.nomor")
+    minutes = clock.minutes_between(clock.seconds_of("origin_slot"), clock.seconds_of("tail.slot_start"))
+    return (
+        origins.groupBy("nama_ruas", "origin_nomor", "origin_slot")
+        .agg(F.count("*").alias("cells"), F.min(F.struct("nomor", "slot_start")).alias("tail"))
+        .where(reach > 0)
+        .withColumns({"reach": reach, "minutes_to_reach": minutes})
+        .withColumn("segments_per_hour", F.try_divide(F.col("reach") * 60, "minutes_to_reach"))
+        .drop("tail")
+    )
+
+
 def _node(prefix: str = "") -> Column:
     """A cell, or its root, as a single value."""
     return F.struct("nama_ruas", F.col(f"{prefix}slot").alias("slot"), F.col(f"{prefix}nomor").alias("nomor"))

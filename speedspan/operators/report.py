@@ -92,6 +92,32 @@ def threshold_sweep(
     return only_listed(spans, relation).select("threshold", "nama_segment", *report_values(), "readings")
 
 
+def correction_impact(readings: DataFrame, relation: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The report rows that rest on exceedances which a later correction took back.
+
+    Beside the published values stand those without the ``withdrawn_times``; they are null if the
+    segment would leave the report. Only readings with a readable time can be matched with corrections.
+    """
+    stands, seconds = F.col("stands"), F.col("seconds")
+    first, last = F.min(F.when(stands, seconds)), F.max(F.when(stands, seconds))
+    return (
+        timed(readings)
+        .groupBy("nama_segment", "seconds")
+        .agg(F.bool_or(exceeds(threshold)).alias("counted"), F.max_by(exceeds(threshold), "reading_id").alias("stands"))
+        .where(F.col("counted"))
+        .groupBy("nama_segment")
+        .agg(
+            *span_ends(),
+            clock.hh_mm(first).alias("corrected_waktu"),
+            clock.minutes_between(first, last).alias("corrected_minutes"),
+            F.count_if(~stands).alias("withdrawn_times"),
+        )
+        .where(F.col("withdrawn_times") > 0)
+        .transform(only_listed, relation)
+        .select("nama_segment", *report_values(), "corrected_waktu", "corrected_minutes", "withdrawn_times")
+    )
+
+
 def nightly_reports(
     readings: DataFrame, relation: DataFrame, run_dates: Sequence[date], threshold: float = THRESHOLD
 ) -> DataFrame:

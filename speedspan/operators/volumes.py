@@ -11,12 +11,15 @@ from speedspan.functions.text import count_number
 from speedspan.functions.traffic import THRESHOLD, usable
 from speedspan.operators.readings import each_once, exceeding_slots, timed
 from speedspan.operators.relation import memberships
+from speedspan.operators.speeds import speed_percentiles
 from speedspan.scaling.blocks import consecutive_runs
 from speedspan.scaling.columns import with_computed
 from speedspan.scaling.joins import join_large
 from speedspan.sources.delimited import VOLUME_FILE, parse_lines
 
 HEAVY_CLASSES = ("bus", "truck")
+# Even a standing queue moves up at about this many km/h, which keeps its travel time finite.
+CRAWL_SPEED = 5.0
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -46,18 +49,22 @@ def valid_counts(counts: DataFrame) -> DataFrame:
     return counts.select(*VOLUME_FILE.columns).dropna().where(F.col("vehicles") >= 0)
 
 
-def hourly_flows(counts: DataFrame) -> DataFrame:
-    """Per ``nama_segment`` and ``hour_no``, the ``flow`` and its ``heavy`` part.
-
-    Of several counts of one class the greatest stands, so recounts and repeats never add up.
-    """
-    hour_no = clock.hour_no_of(clock.seconds_of("hour_start"))
-    heavy = F.when(F.col("vehicle_class").isin(*HEAVY_CLASSES), F.col("vehicles")).otherwise(0)
+def standing_counts(counts: DataFrame) -> DataFrame:
+    """One count per segment, clock hour and class: the greatest, so recounts and repeats never add up."""
     return (
         valid_counts(counts)
-        .groupBy(hour_no.alias("hour_no"), F.col("nama_segmen").alias("nama_segment"), "vehicle_class")
+        .groupBy(clock.hour_no_of(clock.seconds_of("hour_start")).alias("hour_no"), "nama_segmen", "vehicle_class")
         .agg(F.max("vehicles").alias("vehicles"))
-        .groupBy("hour_no", "nama_segment")
+        .withColumn("hour_start", clock.as_timestamp(_hour_seconds()))
+    )
+
+
+def hourly_flows(counts: DataFrame) -> DataFrame:
+    """Per ``nama_segment`` and ``hour_no``, the ``flow`` of all classes and its ``heavy`` part."""
+    heavy = F.when(F.col("vehicle_class").isin(*HEAVY_CLASSES), F.col("vehicles")).otherwise(0)
+    return (
+        standing_counts(counts)
+        .groupBy("hour_no", F.col("nama_segmen").alias("nama_segment"))
         .agg(F.sum("vehicles").alias("flow"), F.sum(heavy).alias("heavy"))
     )
 
@@ -103,6 +110,30 @@ def volume_weighted_speed(readings: DataFrame, counts: DataFrame, relation: Data
     )
 
 
+def delay_cost(readings: DataFrame, counts: DataFrame, relation: DataFrame) -> DataFrame:
+    """Per section and day, the vehicle hours lost against free flow, taking a segment as 1 km long.
+
+    A segment's free-flow speed is its 85th percentile. The figure ranks congestion by how many
+    people it holds up, where the report treats an empty lane like a full motorway.
+    """
+
+    def hours_per_km(speed: str) -> Column:
+        return 1 / F.greatest(speed, F.lit(CRAWL_SPEED))
+
+    lost_hours = F.sum(F.col("flow") * F.greatest(hours_per_km("speed") - hours_per_km("p85"), F.lit(0.0)))
+    return (
+        speed_flow_points(readings, counts)
+        .transform(join_large, speed_percentiles(readings).select("nama_segment", "p85"), ["nama_segment"])
+        .join(memberships(relation), "nama_segment")
+        .groupBy("nama_ruas", clock.date_of(_hour_seconds()).alias("reading_date"))
+        .agg(
+            F.sum("flow").alias("total_vehicles"),
+            lost_hours.alias("lost_vehicle_hours"),
+            F.try_divide(lost_hours * clock.HOUR_SECONDS, F.sum("flow")).alias("lost_seconds_per_km"),
+        )
+    )
+
+
 def vehicles_affected(readings: DataFrame, counts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per episode, the vehicles that passed: a twelfth of the hour's flow for each counted slot."""
     slots = (

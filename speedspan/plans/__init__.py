@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name: the public functions of this package's modules."""
-    modules = (
-        importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg
-    )
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg)
+    modules = map(importlib.import_module, names)
     return {
         name: plan
         for module in modules

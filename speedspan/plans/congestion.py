@@ -60,6 +60,11 @@ def congestion_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.congestion_origins(_cells(spark, data_dir))
 
 
+def queue_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each queue spread upstream from where it began."""
+    return congestion.queue_growth(congestion_origins(spark, data_dir))
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return congestion.congested_cells(tables.readings, tables.relation)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speedspan.jobs import loads
-from speedspan.jobs.merges import StoredReadings, StoredRelation
+from speedspan.jobs.merges import StoredReadings, StoredRelation, StoredVolumes
 from speedspan.operators import quality, relation
 from speedspan.sinks.folders import preview, write_table
 from speedspan.sources.schemas import SPEED_READINGS, require_schema
@@ -67,6 +67,16 @@ def relation_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return stored.read()
 
 
+def volume_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the volume files and merge their good lines into the stored vehicle counts."""
+    tables = Tables(spark, data_dir)
+    stored = StoredVolumes(spark, job_folder(spark, work_dir, "stored_volumes"))
+    if not stored.table.steps:
+        stored.store(tables.volume_counts)
+    stored.merge(loads.load_volume_lines(tables.volume_lines, job_folder(spark, work_dir, "volumes")).loaded)
+    return stored.read()
+
+
 def relation_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the dated history of the section that each segment belonged to."""
     periods = relation.history(Tables(spark, data_dir).relation_lines)
@@ -92,6 +102,12 @@ def segment_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_names(tables.readings, tables.relation)
 
 
+def detector_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the share of its section's polls that each listed segment answered."""
+    tables = Tables(spark, data_dir)
+    return quality.detector_uptime(tables.readings, tables.relation)
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the readings of each day arrived, to decide how long a report should wait."""
     return quality.arrival_delays(Tables(spark, data_dir).readings)

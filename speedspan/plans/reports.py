@@ -35,6 +35,12 @@ def exceedance_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.threshold_sweep(tables.readings, tables.relation)
 
 
+def report_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that rest on readings which were later corrected, and what they would become."""
+    tables = Tables(spark, data_dir)
+    return report.correction_impact(tables.readings, tables.relation)
+
+
 def exceedance_report_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the report with full timestamps as JSON lines, and return what the files hold."""
     tables = Tables(spark, data_dir)
@@ -119,3 +125,8 @@ def report_archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that appeared, vanished or changed from one published run to the next."""
     return archive.run_changes(Tables(spark, data_dir).report_lines)
+
+
+def report_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that stayed in an office's published reports for three or more days in a row."""
+    return archive.streaks(Tables(spark, data_dir).report_lines)

@@ -86,3 +86,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per section, how well the twelve-week mean and three other baselines match the speed."""
     tables = Tables(spark, data_dir)
     return baselines.backtest(tables.readings, tables.relation)
+
+
+def percent_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the source's percent figure checked against the slowdown from the twelve-week mean."""
+    return baselines.audit_percent_figure(Tables(spark, data_dir).readings)

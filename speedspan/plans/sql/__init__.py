@@ -10,10 +10,14 @@ _FOLDER = Path(__file__).parent
 _SHARED = _FOLDER / "shared_views.sql"
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for every plan whose result SQL can state, by the plan's name."""
-    files = sorted(set(_FOLDER.glob("*.sql")) - {_SHARED})
-    return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}
+def stated_plans() -> list[str]:
+    """The names of the plans whose result SQL can state."""
+    return sorted(file.stem for file in _FOLDER.glob("*.sql") if file != _SHARED)
+
+
+def statement(plan: str) -> str:
+    """The plan's statement, complete with the views that it builds on."""
+    return with_shared_views((_FOLDER / f"{plan}.sql").read_text(encoding="utf-8"))
 
 
 def with_shared_views(query: str) -> str:

@@ -1,14 +1 @@
-WITH RECURSIVE parents AS MATERIALIZED (
-    SELECT child.nama_ruas, child.nomor, child.slot, parent.nomor AS parent_nomor, parent.slot AS parent_slot
-    FROM (SELECT *, unnest([1, 2, 3]) AS choice, unnest([0, 1, 1]) AS onward, unnest([5, 5, 0]) AS back FROM cells) child
-    JOIN cells parent ON parent.nama_ruas = child.nama_ruas AND parent.nomor = child.nomor::HUGEINT + onward
-                     AND parent.slot = child.slot - to_minutes(back)
-    QUALIFY row_number() OVER (PARTITION BY child.nama_ruas, child.nomor, child.slot ORDER BY choice) = 1
-), traced(nama_ruas, nomor, slot_start, origin_nomor, origin_slot, hops) AS (
-    SELECT nama_ruas, nomor, slot, nomor, slot, 0::BIGINT FROM cells ANTI JOIN parents USING (nama_ruas, nomor, slot)
-    UNION ALL
-    SELECT parents.nama_ruas, parents.nomor, parents.slot, origin_nomor, origin_slot, hops + 1
-    FROM traced JOIN parents
-      ON parents.nama_ruas = traced.nama_ruas AND parent_nomor = traced.nomor AND parent_slot = slot_start
-)
-SELECT * FROM traced
+SELECT * FROM traced_cells

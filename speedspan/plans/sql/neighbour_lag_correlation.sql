@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT DISTINCT up.segment AS nama_segment, down.segment AS downstream_segment, unnest([0, 5, 10, 15]) AS lag_minutes
+    SELECT DISTINCT up.segment AS nama_segment, down.segment AS downstream_segment,
+           unnest([0, 5, 10, 15]) AS lag_minutes
     FROM places up JOIN places down ON up.nama_ruas = down.nama_ruas AND down.nomor = up.nomor::HUGEINT + 1
 )
 SELECT nama_segment, downstream_segment, lag_minutes, count(*) AS matched_slots,

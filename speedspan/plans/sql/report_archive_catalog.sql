@@ -1,16 +1,10 @@
 WITH files AS (
     SELECT folder, file_name, list(line_text ORDER BY line_no) AS content,
-           count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines,
-           regexp_extract(file_name, '^50_percent_speed_(.*)\.csv$', 1) AS stamp
+           count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines
     FROM report_lines GROUP BY folder, file_name
-), stamped AS (
-    SELECT *, CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d_\d\d.\d\d.\d\d|\d\d-\D{3}-\d{4}_\d\d-\d\d-\d\d')
-                     OR regexp_full_match(stamp, '\d\d-\d\d-\d{4}')
-                   THEN try_strptime(stamp, ['%Y-%m-%d_%H-%M-%S', '%Y-%m-%d_%H:%M:%S', '%d-%b-%Y_%H-%M-%S', '%d-%m-%Y'])
-              END AS run_time
-    FROM files
 )
 SELECT folder, file_name, run_time, data_lines,
-       first_value(file_name) OVER (PARTITION BY folder, content ORDER BY run_time NULLS LAST, file_name) AS original_file,
-       count(*) OVER (PARTITION BY folder, content) AS copies
-FROM stamped
+       first_value(file_name) OVER (same_content ORDER BY run_time NULLS LAST, file_name) AS original_file,
+       count(*) OVER same_content AS copies
+FROM files JOIN run_times USING (file_name)
+WINDOW same_content AS (PARTITION BY folder, content)

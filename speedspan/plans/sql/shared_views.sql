@@ -1,4 +1,4 @@
-WITH
+WITH RECURSIVE
 -- Every row with its trimmed segment, its time (null if unreadable) and its twelve-week mean.
 parsed AS NOT MATERIALIZED (
     SELECT *,
@@ -53,6 +53,21 @@ places AS (
     WHERE nama_segmen IS NOT NULL AND nama_ruas IS NOT NULL AND nomor IS NOT NULL
 ),
 cells AS (SELECT DISTINCT nama_ruas, nomor, slot FROM exceeding_slots JOIN places USING (segment)),
+parents AS MATERIALIZED (
+    SELECT child.nama_ruas, child.nomor, child.slot, parent.nomor AS parent_nomor, parent.slot AS parent_slot
+    FROM (SELECT *, unnest([1, 2, 3]) AS choice, unnest([0, 1, 1]) AS onward, unnest([5, 5, 0]) AS back
+          FROM cells) child
+    JOIN cells parent ON parent.nama_ruas = child.nama_ruas AND parent.nomor = child.nomor::HUGEINT + onward
+                     AND parent.slot = child.slot - to_minutes(back)
+    QUALIFY row_number() OVER (PARTITION BY child.nama_ruas, child.nomor, child.slot ORDER BY choice) = 1
+),
+traced_cells(nama_ruas, nomor, slot_start, origin_nomor, origin_slot, hops) AS (
+    SELECT nama_ruas, nomor, slot, nomor, slot, 0::BIGINT FROM cells ANTI JOIN parents USING (nama_ruas, nomor, slot)
+    UNION ALL
+    SELECT parents.nama_ruas, parents.nomor, parents.slot, origin_nomor, origin_slot, hops + 1
+    FROM traced_cells JOIN parents
+      ON parents.nama_ruas = traced_cells.nama_ruas AND parent_nomor = traced_cells.nomor AND parent_slot = slot_start
+),
 counts AS (
     SELECT DISTINCT * FROM volume_counts
     WHERE nama_segmen IS NOT NULL AND hour_start IS NOT NULL AND vehicle_class IS NOT NULL AND vehicles >= 0
@@ -100,6 +115,25 @@ revisions AS (
            CASE WHEN regexp_full_match(fields[1], '\d{1,18}') THEN fields[1]::BIGINT END AS nomor
     FROM data_lines WHERE kind = 'relation' AND fields[2] IS NOT NULL AND fields[3] IS NOT NULL
 ),
+volume_entries AS (
+    SELECT file_name, line_no, fields[1] AS nama_segmen,
+           CASE WHEN regexp_full_match(fields[2], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                THEN try_strptime(fields[2], '%Y-%m-%d %H:%M:%S') END AS hour_start,
+           fields[3] AS vehicle_class,
+           CASE WHEN regexp_full_match(fields[4], '\d{1,9}') THEN fields[4]::INT END AS vehicles,
+           CASE WHEN len(fields) <> 4 THEN 'field_count' WHEN nama_segmen IS NULL THEN 'segment'
+                WHEN hour_start IS NULL THEN 'hour' WHEN vehicle_class IS NULL THEN 'class'
+                WHEN vehicles IS NULL THEN 'vehicles' END AS problem
+    FROM data_lines WHERE kind = 'volume'
+),
+run_times AS (
+    SELECT file_name,
+           CASE WHEN regexp_full_match(stamp, '(\d{4}-\d\d-\d\d|\d\d-\D{3}-\d{4})_\d\d.\d\d.\d\d|\d\d-\d\d-\d{4}')
+                THEN try_strptime(stamp, ['%Y-%m-%d_%H-%M-%S', '%Y-%m-%d_%H:%M:%S', '%d-%b-%Y_%H-%M-%S', '%d-%m-%Y'])
+           END AS run_time
+    FROM (SELECT DISTINCT file_name, regexp_extract(file_name, '^50_percent_speed_(.*)\.csv$', 1) AS stamp
+          FROM report_lines)
+),
 archived_rows AS (
     SELECT folder, file_name, line_no, fields[1] AS nama_segment, fields[2] AS waktu,
            CASE WHEN regexp_full_match(fields[3], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

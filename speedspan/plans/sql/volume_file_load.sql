@@ -1,14 +1 @@
-WITH typed AS (
-    SELECT file_name, line_no, fields[1] AS nama_segmen,
-           CASE WHEN regexp_full_match(fields[2], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
-                THEN try_strptime(fields[2], '%Y-%m-%d %H:%M:%S') END AS hour_start,
-           fields[3] AS vehicle_class,
-           CASE WHEN regexp_full_match(fields[4], '\d{1,9}') THEN fields[4]::INT END AS vehicles,
-           len(fields) AS field_count
-    FROM data_lines WHERE kind = 'volume'
-)
-SELECT * EXCLUDE (field_count),
-       CASE WHEN field_count <> 4 THEN 'field_count' WHEN nama_segmen IS NULL THEN 'segment'
-            WHEN hour_start IS NULL THEN 'hour' WHEN vehicle_class IS NULL THEN 'class'
-            WHEN vehicles IS NULL THEN 'vehicles' END AS problem
-FROM typed
+SELECT * FROM volume_entries

@@ -27,3 +27,9 @@ def speed_flow_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """One curve per segment for how its speed falls as its traffic rises."""
     tables = Tables(spark, data_dir)
     return volumes.speed_flow_curves(tables.readings, tables.volume_counts)
+
+
+def section_delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle hours that congestion cost on each section and day."""
+    tables = Tables(spark, data_dir)
+    return volumes.delay_cost(tables.readings, tables.volume_counts, tables.relation)

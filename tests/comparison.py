@@ -1,22 +1,16 @@
 """Comparing a DataFrame with what DuckDB computes from the same Parquet tables."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "speed_readings",
-    "staged_readings",
-    "segment_sections",
-    "volume_counts",
-    "relation_lines",
-    "volume_lines",
-    "report_lines",
-)
+from tests.builders import TABLES
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -27,12 +21,17 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> None:
+    actual, expected = _as_arrow(result), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, rows_of(expected))
@@ -46,6 +45,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(found) and math.isnan(wanted)
