@@ -1,13 +1,15 @@
 """At the first slot of an episode, how long it will last and how far upstream its queue will reach.
 
-Duration is a Weibull survival model, because polling often stops before an episode does and such
-episodes would otherwise look short. Reach, the number of consecutive upstream segments that exceed
-together with the segment at the worst moment, is a Poisson model of the growth beyond the present
-queue. Both use only what is known by the end of that first slot.
+Duration is a log-normal model of the episode as the detectors will record it; where polling stops
+first (``cleared`` is false), the jam itself may go on. Reach, the number of consecutive upstream
+segments that exceed together with the segment at the worst moment, is a Poisson model of the growth
+beyond the present queue. Both use only what is known by the end of that first slot.
 """
 
 import math
+from dataclasses import replace
 from datetime import date
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.models import exceedance_forecast
-from speedspan.models.linear import Features, LinearModel, beyond, fit_linear, fit_survival
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear, fit_median
 from speedspan.operators.congestion import as_cells, queues
-from speedspan.operators.relation import neighbours, positions
+from speedspan.operators.relation import next_door, positions
 from speedspan.operators.volumes import hourly_flows
 from speedspan.scaling.blocks import consecutive_runs
-from speedspan.scaling.joins import join_large, join_lookup
+from speedspan.scaling.joins import join_large
 from speedspan.workspace import cut_lineage
 
 _ONSET = ("slot", "margin", "margin_before", "slowdown", "weekly_jams", "behind", "ahead")
@@ -47,17 +49,26 @@ TYPICAL = EpisodeModel(LinearModel(math.log(4), {}), LinearModel(math.log(0.5),
 
 
 def features() -> Features:
-    margin = F.col("margin")
+    margin, alone = F.col("margin"), (F.col("behind") + F.col("ahead") == 0).cast("int")
+    suddenness = beyond(margin - F.col("margin_before"))
     return {
         "glitch": (margin.isNull() | (margin < 0)).cast("int"),
         "margin_depth": F.sqrt(beyond(margin)),
         "slowdown_depth": beyond(F.col("slowdown")),
-        "suddenness": beyond(margin - F.col("margin_before")),
+        "suddenness": suddenness,
+        "alone": alone,
+        "lone_spike": alone * suddenness,
+        "lone_build_up": alone * beyond(F.col("margin_before"), -0.4),
+        "lone_after_silence": alone * F.isnull("margin_before").cast("int"),
         "recurrence": beyond(F.col("weekly_jams")),
         "queue_behind": F.log1p("behind"),
         "queue_ahead": F.log1p("ahead"),
         "upstream_silent": F.isnull("upstream_margin").cast("int"),
         "upstream_pressure": beyond(F.col("upstream_margin"), -0.5),
+        "downstream_pressure": beyond(F.col("downstream_margin"), -0.3),
+        "downstream_standstill": beyond(F.col("downstream_margin"), 0.1),
+        "downstream_worsening": beyond(F.col("downstream_change")),
+        "downstream_easing": beyond(-F.col("downstream_change")),
         "flow_unknown": F.isnull("flow").cast("int"),
         "traffic": F.log1p(F.zeroifnull("flow") / 1000),
     }
@@ -79,15 +90,10 @@ def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold
         )
     )
     episodes = consecutive_runs(slots, ["nama_segment"], "slot", {"onset": F.min, "reach": F.max, "cleared": F.max})
-    upstream = (
-        join_lookup(states.select("nama_segment", "slot", "margin"), neighbours(relation), ["nama_segment"])
-        .groupBy(F.col("downstream_segment").alias("nama_segment"), "slot")
-        .agg(F.max("margin").alias("upstream_margin"))
-    )
     # The count of the running hour is not in yet, so the hour before stands for the traffic.
     return (
         episodes.select("nama_segment", "onset.*", F.col("run_length").alias("slots"), "cleared", "reach")
-        .transform(join_large, upstream, ["nama_segment", "slot"], "left")
+        .transform(join_large, _margins_next_door(states, relation), ["nama_segment", "slot"], "left")
         .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")) - 1)
         .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"], "left")
     )
@@ -96,18 +102,18 @@ def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold
 def fit(examples: DataFrame, before: date) -> EpisodeModel:
     """Fit on the episodes that were over before the date."""
     training = examples.where(F.col("slot") + F.col("slots") < clock.first_slot(before))
-    known, growth = features(), F.col("reach") - F.col("behind")
-    return EpisodeModel(
-        fit_survival(training, known, F.col("slots"), F.col("cleared"), TYPICAL.duration).rounded(4),
-        fit_linear(training, known, growth, TYPICAL.growth, family="poisson", penalty=1e-3).rounded(4),
-    )
+    known, log_slots, further = features(), F.log("slots"), F.col("reach") - F.col("behind")
+    duration = fit_median(training, known, log_slots, TYPICAL.duration, penalty=0.01)
+    (spread,) = training.agg(F.stddev_pop(log_slots - duration.predictor(known))).first()
+    growth = fit_linear(training, known, further, TYPICAL.growth, family="poisson", penalty=0.01)
+    return EpisodeModel(replace(duration, scale=spread or TYPICAL.duration.scale).rounded(4), growth.rounded(4))
 
 
 def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
     """The median and the 90th percentile of the duration and the expected reach, beside the outcome."""
 
     def minutes(quantile: float) -> Column:
-        stretch = (-math.log(1 - quantile)) ** model.duration.scale
+        stretch = math.exp(NormalDist().inv_cdf(quantile) * model.duration.scale)
         return F.greatest(F.col("typical_slots") * stretch, F.lit(1)) * clock.SLOT_MINUTES
 
     known = features()
@@ -125,6 +131,23 @@ def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
     )
 
 
+def _margins_next_door(states: DataFrame, relation: DataFrame) -> DataFrame:
+    """At the first slot of each episode, how things stand one segment upstream and downstream."""
+    onsets = states.where(F.col("exceeds_now") & ~F.col("exceeded_before").eqNullSafe(True))
+    margins = states.select(F.col("nama_segment").alias("neighbour"), "slot", "margin", "margin_before")
+    margin, is_downstream = F.col("margin"), F.col("is_downstream")
+    return (
+        join_large(onsets.select("nama_segment", "slot"), next_door(relation), ["nama_segment"])
+        .transform(join_large, margins, ["slot", "neighbour"])
+        .groupBy("nama_segment", "slot")
+        .agg(
+            F.max(F.when(~is_downstream, margin)).alias("upstream_margin"),
+            F.max(F.when(is_downstream, margin)).alias("downstream_margin"),
+            F.max(F.when(is_downstream, margin - F.col("margin_before"))).alias("downstream_change"),
+        )
+    )
+
+
 def _queue_places(exceeding: DataFrame, relation: DataFrame) -> DataFrame:
     """Per exceeding segment and slot, the length of its queue ``behind`` and ``ahead`` of it."""
     nomor, start, end = F.col("nomor"), F.col("run_start"), F.col("run_end")

@@ -13,7 +13,7 @@ from speedspan.functions import clock, traffic
 from speedspan.functions.traffic import WEEK_SPEEDS
 from speedspan.models.linear import Features, LinearModel, fit_linear
 from speedspan.operators.readings import each_once, trimmed, with_seconds
-from speedspan.operators.relation import neighbours
+from speedspan.operators.relation import next_door
 from speedspan.scaling.joins import join_large, join_salted
 from speedspan.workspace import cut_lineage
 
@@ -71,12 +71,11 @@ def _evidence(rows: DataFrame, incomplete: DataFrame, relation: DataFrame) -> Da
 
     gaps = incomplete.select("nama_segment", "slot").dropna().distinct()
     in_time = gaps.select("*", F.col("nama_segment").alias("donor"), F.explode(F.lit([-2, -1, 1, 2])).alias("shift"))
-    both_ways = F.stack(F.lit(2), "nama_segment", "downstream_segment", "downstream_segment", "nama_segment")
-    next_door = neighbours(relation).select(both_ways.alias("nama_segment", "donor"), F.lit(0).alias("shift"))
+    beside = next_door(relation).select("nama_segment", F.col("neighbour").alias("donor"), F.lit(0).alias("shift"))
 
     profile = F.struct(F.array(*WEEK_SPEEDS).alias("weeks"), F.col("known_mean").alias("mean"))
     return (
-        in_time.unionByName(join_large(gaps, next_door, ["nama_segment"]))
+        in_time.unionByName(join_large(gaps, beside, ["nama_segment"]))
         .withColumn("donor_slot", F.col("slot") + F.col("shift"))
         .transform(join_large, profiles, ["donor_slot", "donor"])
         .repartition("nama_segment", "slot")

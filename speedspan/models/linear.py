@@ -10,7 +10,7 @@ from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +19,10 @@ from speedspan.workspace import persisted
 
 Features = Mapping[str, Column]
 
-_OBSERVED_ENDS_PER_FEATURE = 5
-
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``intercept`` plus weighted features; ``scale`` is the spread of a survival model."""
+    """``intercept`` plus weighted features; ``scale`` is the spread of the errors, where it is needed."""
 
     intercept: float
     weights: dict[str, float]
@@ -68,23 +66,21 @@ def fit_linear(
     """
     if examples.isEmpty():
         return untrained
-    vectors = _assembled(examples, features, label=label)
+    vectors = _vectors(examples, features, label)
     with nullcontext() if family == "gaussian" else persisted(vectors):
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(vectors)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def fit_survival(
-    examples: DataFrame, features: Features, duration: Column, observed: Column, untrained: LinearModel
+def fit_median(
+    examples: DataFrame, features: Features, label: Column, untrained: LinearModel, penalty: float = 0.0
 ) -> LinearModel:
-    """A Weibull model of log duration, or ``untrained`` if too few ends were observed.
-
-    An example whose end was not ``observed`` counts as having lasted at least its duration.
-    """
-    if examples.where(observed).count() < _OBSERVED_ENDS_PER_FEATURE * len(features):
+    """A model of the label's median instead of its mean: a Huber loss that is close to the absolute error."""
+    if examples.isEmpty():
         return untrained
-    fitted = AFTSurvivalRegression(tol=1e-5).fit(_assembled(examples, features, label=duration, censor=observed))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.scale)
+    regression = LinearRegression(loss="huber", epsilon=1.05, regParam=penalty, tol=1e-5)
+    fitted = regression.fit(_vectors(examples, features, label))
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def beyond(value: Column, knot: float = 0.0) -> Column:
@@ -92,7 +88,6 @@ def beyond(value: Column, knot: float = 0.0) -> Column:
     return F.greatest(value - knot, F.lit(0.0))
 
 
-def _assembled(examples: DataFrame, features: Features, **targets: Column) -> DataFrame:
+def _vectors(examples: DataFrame, features: Features, label: Column) -> DataFrame:
     values = F.array(*(value.cast("double") for value in features.values()))
-    named_targets = (value.cast("double").alias(name) for name, value in targets.items())
-    return examples.select(array_to_vector(values).alias("features"), *named_targets)
+    return examples.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, usable, usable_or_null
 from speedspan.operators.readings import named, timed
-from speedspan.scaling.joins import join_large
+from speedspan.scaling.joins import join_large, join_lookup
+from speedspan.workspace import cut_lineage
 
 # A bundle holds readings from one range of 1024 ids, which bounds its size.
 _BUNDLE_BITS = 10
@@ -66,8 +67,19 @@ def audit(readings: DataFrame) -> DataFrame:
         timed(readings)
         .groupBy("seconds", "nama_segment")
         .agg(F.max_by(usable_or_null(), "reading_id").alias("witnessed"))
+        .transform(cut_lineage)
+    )
+    # Claims about a day without any reading need only be counted, and shrink ahead of the shuffle.
+    day = clock.date_of("seconds").alias("day")
+    covered_days = witnesses.select(day).distinct().withColumn("covered", F.lit(True))
+    claims = (
+        week_entries(timed(readings))
+        .select("*", day)
+        .transform(join_lookup, covered_days, ["day"], "left")
+        .withColumns({name: F.when(F.col("covered"), F.col(name)) for name in ("seconds", "speed")})
+        .groupBy("seconds", "nama_segment", "week_no", "speed")
+        .count()
     )
-    claims = week_entries(timed(readings)).groupBy("seconds", "nama_segment", "week_no", "speed").count()
     gap, count = F.abs(F.col("witnessed") - F.col("speed")), F.col("count")
     return (
         join_large(claims, witnesses, ["seconds", "nama_segment"], "left")

@@ -46,6 +46,13 @@ def neighbours(relation: DataFrame) -> DataFrame:
     return places.join(downstream, ["nama_ruas", "nomor"]).select("nama_segment", "downstream_segment").distinct()
 
 
+def next_door(relation: DataFrame) -> DataFrame:
+    """Each ``nama_segment`` with each ``neighbour`` on either side, and whether that ``is_downstream``."""
+    up, down = F.col("nama_segment"), F.col("downstream_segment")
+    both_ways = F.stack(F.lit(2), up, down, F.lit(True), down, up, F.lit(False))
+    return neighbours(relation).select(both_ways.alias("nama_segment", "neighbour", "is_downstream"))
+
+
 def file_rows(lines: DataFrame) -> DataFrame:
     """Every data line of the relation files with its three fields as untouched text."""
     return parse_lines(lines, RELATION_FILE).select("file_name", *RELATION_FILE.columns)

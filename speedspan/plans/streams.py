@@ -13,7 +13,7 @@ from speedspan.streaming.aggregates import ExceedanceSessions, LatestStatus, Liv
 from speedspan.streaming.feeds import ExceedanceFeed, SpeedVolumeMatches
 from speedspan.streaming.inbox import file_stream, replay
 from speedspan.streaming.monitors import Alerts, Silences
-from speedspan.streaming.runtime import StreamJob, drain, streaming_session
+from speedspan.streaming.runtime import StreamJob
 from speedspan.workspace import job_folder
 
 BATCH_BYTES = 256 << 30
@@ -23,40 +23,40 @@ _REPLAYED_COLUMNS = ("reading_id", "nama_segment", "kec_saat_ini", "waktu_saat_i
 
 def stream_exceedance_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the stored exceedance report up to date while readings stream in."""
-    tables = Tables(streaming_session(spark), data_dir)
+    tables = Tables(spark, data_dir)
     job = LiveReport(spark, job_folder(spark, work_dir, "live_report"))
-    drain(job.writer(_readings_in_place(tables), tables.relation))
+    job.catch_up(_readings_in_place(tables), tables.relation)
     return job.read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain a table of each segment's newest reading."""
-    tables = Tables(streaming_session(spark), data_dir)
+    tables = Tables(spark, data_dir)
     job = LatestStatus(spark, job_folder(spark, work_dir, "latest_status"))
-    drain(job.writer(_readings_in_place(tables)))
+    job.catch_up(_readings_in_place(tables))
     return job.read()
 
 
 def stream_enriched_exceedances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each exceeding reading once per section to a JSON lines feed."""
-    tables = Tables(streaming_session(spark), data_dir)
+    tables = Tables(spark, data_dir)
     job = ExceedanceFeed(spark, job_folder(spark, work_dir, "exceedance_feed"))
-    drain(job.writer(_readings_in_place(tables), tables.relation))
+    job.catch_up(_readings_in_place(tables), tables.relation)
     return job.read()
 
 
 def stream_speed_volume_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Match the stream of exceeding readings with the stream of vehicle counts."""
-    tables = Tables(streaming_session(spark), data_dir)
-    counts = file_stream(tables.spark, tables.path("volume_counts"), VOLUME_COUNTS, BATCH_BYTES)
+    tables = Tables(spark, data_dir)
+    counts = file_stream(spark, tables.path("volume_counts"), VOLUME_COUNTS, BATCH_BYTES)
     job = SpeedVolumeMatches(spark, job_folder(spark, work_dir, "speed_volume_matches"))
-    drain(job.writer(_readings_in_place(tables), counts))
+    job.catch_up(_readings_in_place(tables), counts)
     return job.read()
 
 
 def stream_section_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Speed and exceedance counts per section over sliding fifteen-minute windows."""
-    tables = Tables(streaming_session(spark), data_dir)
+    tables = Tables(spark, data_dir)
     job = SectionWindows(spark, job_folder(spark, work_dir, "section_windows"))
     return _replayed(job, tables, tables.relation)
 
@@ -64,19 +64,19 @@ def stream_section_windows(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_exceedance_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each segment's streaming exceedances into sessions with a span each."""
     job = ExceedanceSessions(spark, job_folder(spark, work_dir, "sessions"))
-    return _replayed(job, Tables(streaming_session(spark), data_dir))
+    return _replayed(job, Tables(spark, data_dir))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise one alert when a segment reaches 50 percent, and clear it below 40."""
     job = Alerts(spark, job_folder(spark, work_dir, "alerts"))
-    return _replayed(job, Tables(streaming_session(spark), data_dir))
+    return _replayed(job, Tables(spark, data_dir))
 
 
 def stream_silent_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Notice when a segment has sent nothing for over thirty minutes, and when it resumes."""
     job = Silences(spark, job_folder(spark, work_dir, "silences"))
-    return _replayed(job, Tables(streaming_session(spark), data_dir))
+    return _replayed(job, Tables(spark, data_dir))
 
 
 def _readings_in_place(tables: Tables) -> DataFrame:
@@ -85,13 +85,10 @@ def _readings_in_place(tables: Tables) -> DataFrame:
 
 def _replayed(job: StreamJob, tables: Tables, *further_inputs: DataFrame) -> DataFrame:
     inbox = f"{job.folder}/inbox"
-    files = FileSystem(tables.spark, inbox)
-    resuming = files.exists(inbox)
-    files.make_folder(inbox)
     schema = {name: SPEED_READINGS[name] for name in _REPLAYED_COLUMNS}
-    writer = job.writer(file_stream(tables.spark, inbox, schema), *further_inputs)
-    if resuming:
-        drain(writer)
+    # A delivery that a stopped run left unprocessed goes first.
+    if FileSystem(job.spark, inbox).exists(inbox):
+        job.catch_up(file_stream(job.spark, inbox, schema), *further_inputs)
     for _ in replay(tables.readings.select(*schema), inbox):
-        drain(writer)
+        job.catch_up(file_stream(job.spark, inbox, schema), *further_inputs)
     return job.read()

@@ -72,10 +72,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     However large the table is, only four keys per shuffle partition can be hot.
     """
     pieces = math.ceil(shuffle_partitions(rows.sparkSession) / _HOT_SHARE)
-    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
-    piece_rows = math.ceil(largest.pop(None, 0) / pieces)
-    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in largest.items() if count > piece_rows}
+    piece_rows = math.ceil(rows.count() / pieces)
+    hot = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > piece_rows)
+    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in hot.collect()}
 
 
 def _with_salts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:

@@ -1,6 +1,8 @@
 """A Spark session for running the jobs on their own. The library also works in any other session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +15,27 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_DEFAULTS_IN_FORCE = threading.Lock()
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with :data:`DEFAULTS` and the given options on top."""
     return SparkSession.builder.appName("speedspan").config(map={**DEFAULTS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those settings that the session does not set itself."""
+    with _DEFAULTS_IN_FORCE:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-A job is bound to a folder that holds its checkpoint and its output. ``writer`` prepares the query
-and leaves the trigger to the caller; ``read`` gives the result so far as a batch DataFrame.
+A job is bound to a folder that holds its checkpoint and its output. ``start`` keeps it running,
+``catch_up`` processes what has arrived and stops, and ``read`` gives the result so far as a batch
+DataFrame.
 """

@@ -1,7 +1,7 @@
 """Append-only feeds of exceeding readings.
 
 Neither feed has a watermark, since a redelivery or a count may come any time later. Their state
-therefore grows with the exceeding readings and counts; see ``runtime.streaming_session``.
+therefore grows with the exceeding readings and counts, and is kept on disk by RocksDB.
 """
 
 from pyspark.sql import DataFrame

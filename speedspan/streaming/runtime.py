@@ -1,14 +1,15 @@
-"""What the streaming jobs share: their session, event time and restartable sinks."""
+"""What the streaming jobs share: their settings, event time and restartable sinks."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.readings import timed
+from speedspan.session import with_defaults
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable, Ledger
 from speedspan.workspace import persisted
@@ -16,7 +17,8 @@ from speedspan.workspace import persisted
 # Jobs on event time set aside readings whose time is further than this from their arrival.
 TOLERANCE_SECONDS = 2 * clock.HOUR_SECONDS
 
-_STREAM_DEFAULTS = {
+# A query starts with these settings, unless the session has its own.
+STREAM_DEFAULTS = {
     # State on disk instead of the heap, checkpointed as a log of changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +45,23 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
         self.threshold = threshold
 
+    def start(self, *inputs: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the query on the inputs of :meth:`writer`, with any of Spark's triggers."""
+        writer = self.writer(*inputs)
+        with with_defaults(self.spark, STREAM_DEFAULTS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, *inputs: DataFrame) -> None:
+        """Resume the query, process everything that has arrived, and stop."""
+        query = self.start(*inputs, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     @abstractmethod
     def writer(self, readings: DataFrame, *further_inputs: DataFrame) -> DataStreamWriter:
-        """The query, ready to start or resume with any trigger."""
+        """The query over a stream of readings and whatever else the job needs."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -112,25 +128,6 @@ class LedgerJob(StreamJob):
             ledger.advance(rows, batch_id, note=newest)
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A sibling session with defaults for large state. Whatever the caller has set still holds."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**_STREAM_DEFAULTS, **spark.conf.getAll}.items():
-        if inherited.get(key) != value and (key in _STREAM_DEFAULTS or sibling.conf.isModifiable(key)):
-            sibling.conf.set(key, value)
-    return sibling
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Resume the query, process everything that has arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def punctual(readings: DataFrame) -> DataFrame:
     """The timed readings within :data:`TOLERANCE_SECONDS` of their arrival, either way."""
     offset = F.abs(clock.as_timestamp("seconds") - F.col("received_at"))

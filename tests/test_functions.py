@@ -94,7 +94,7 @@ def test_weeks_run_from_monday_to_sunday(spark):
         (text.plain_number, {" 50.7 ": 50.7, "-3": -3.0}, ["61,5", "+1", "1.", ".5", "1e2", "NaN", "\t1", "", None]),
         (text.decimal_number, {" +1. ": 1.0, ".5": 0.5, "1.5E1": 15.0}, ["5d", "Infinity", "0x1p3", ".", "1e"]),
         (text.count_number, {"007": 7, "999999999": 999_999_999}, ["-1", " 1", "1.0", "1000000000"]),
-        (text.serial_number, {"9" * 18: 10**18 - 1}, ["9" * 19, "٧"]),
+        (text.serial_number, {"9" * 18: 10**18 - 1}, ["9" * 19, "\u0667"]),
         (
             clock.iso_timestamp,
             {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},
@@ -107,7 +107,7 @@ def test_text_must_have_exactly_the_expected_form(spark, rule, accepted, refused
 
 
 def test_name_rules(spark):
-    assert_maps(spark, text.loose_name, "string", {" SEG\tmen 1": "segmen1", "É": "É"})
+    assert_maps(spark, text.loose_name, "string", {" SEG\tmen\u00a01": "segmen1", "É": "É"})
     assert_maps(spark, text.is_padded, "string", {"a ": True, " ": True, "\ta": False, "": False, None: False})
     assert_maps(spark, text.is_blank, "string", {"  ": True, None: True, "\t": False})
 

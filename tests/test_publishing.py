@@ -43,7 +43,7 @@ def json_objects(folder: Path) -> list[list[tuple]]:
 
 
 def test_one_sorted_file_holds_the_rows_of_all_parts(spark, tmp_path):
-    minutes = {f"Segmen {no}": no * 7 % 11 for no in range(60)} | {'Jalan "A", km 1': 3, "\tB ": 4}
+    minutes = {f"Segmen {no}": no * 7 % 11 for no in range(60)} | {'Jalan "A", km 1': 3, "\tB\u00a0": 4}
     readings = [*spans_of(minutes), reading("Z", at("06:00"), waktu_saat_ini=None)]
     with configured(spark, MANY_PARTS):
         published = publishing.run_report(spark, settings_for(tmp_path, readings, [*minutes, "Z"]), RUN_TIME)
