@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.models import exceedance_forecast
-from speedspan.models.linear import Features, LinearModel, beyond, fit_linear, fit_median
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear
 from speedspan.operators.congestion import as_cells, queues
 from speedspan.operators.relation import next_door, positions
 from speedspan.operators.volumes import hourly_flows
@@ -69,6 +69,8 @@ def features() -> Features:
         "downstream_standstill": beyond(F.col("downstream_margin"), 0.1),
         "downstream_worsening": beyond(F.col("downstream_change")),
         "downstream_easing": beyond(-F.col("downstream_change")),
+        "polls_to_come": F.log1p(F.zeroifnull("polls_to_come")),
+        "schedule_unknown": F.isnull("polls_to_come").cast("int"),
         "flow_unknown": F.isnull("flow").cast("int"),
         "traffic": F.log1p(F.zeroifnull("flow") / 1000),
     }
@@ -90,10 +92,12 @@ def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold
         )
     )
     episodes = consecutive_runs(slots, ["nama_segment"], "slot", {"onset": F.min, "reach": F.max, "cleared": F.max})
+    onsets = exceeding.where(~F.col("exceeded_before").eqNullSafe(True)).select("nama_segment", "slot")
     # The count of the running hour is not in yet, so the hour before stands for the traffic.
     return (
         episodes.select("nama_segment", "onset.*", F.col("run_length").alias("slots"), "cleared", "reach")
-        .transform(join_large, _margins_next_door(states, relation), ["nama_segment", "slot"], "left")
+        .transform(join_large, _margins_next_door(onsets, states, relation), ["nama_segment", "slot"], "left")
+        .transform(join_large, _polls_to_come(onsets, states), ["nama_segment", "slot"], "left")
         .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")) - 1)
         .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"], "left")
     )
@@ -103,7 +107,7 @@ def fit(examples: DataFrame, before: date) -> EpisodeModel:
     """Fit on the episodes that were over before the date."""
     training = examples.where(F.col("slot") + F.col("slots") < clock.first_slot(before))
     known, log_slots, further = features(), F.log("slots"), F.col("reach") - F.col("behind")
-    duration = fit_median(training, known, log_slots, TYPICAL.duration, penalty=0.01)
+    duration = fit_linear(training, known, log_slots, TYPICAL.duration, penalty=0.01)
     (spread,) = training.agg(F.stddev_pop(log_slots - duration.predictor(known))).first()
     growth = fit_linear(training, known, further, TYPICAL.growth, family="poisson", penalty=0.01)
     return EpisodeModel(replace(duration, scale=spread or TYPICAL.duration.scale).rounded(4), growth.rounded(4))
@@ -131,13 +135,12 @@ def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
     )
 
 
-def _margins_next_door(states: DataFrame, relation: DataFrame) -> DataFrame:
+def _margins_next_door(onsets: DataFrame, states: DataFrame, relation: DataFrame) -> DataFrame:
     """At the first slot of each episode, how things stand one segment upstream and downstream."""
-    onsets = states.where(F.col("exceeds_now") & ~F.col("exceeded_before").eqNullSafe(True))
     margins = states.select(F.col("nama_segment").alias("neighbour"), "slot", "margin", "margin_before")
     margin, is_downstream = F.col("margin"), F.col("is_downstream")
     return (
-        join_large(onsets.select("nama_segment", "slot"), next_door(relation), ["nama_segment"])
+        join_large(onsets, next_door(relation), ["nama_segment"])
         .transform(join_large, margins, ["slot", "neighbour"])
         .groupBy("nama_segment", "slot")
         .agg(
@@ -148,6 +151,18 @@ def _margins_next_door(states: DataFrame, relation: DataFrame) -> DataFrame:
     )
 
 
+def _polls_to_come(onsets: DataFrame, states: DataFrame) -> DataFrame:
+    """How many slots of the hour after each onset were polled a week earlier; the schedule is weekly."""
+    steps = onsets.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(clock.HOUR_SLOTS))))
+    polled = states.select("nama_segment", (F.col("slot") + clock.WEEK_SLOTS).alias("due_slot"))
+    return (
+        steps.withColumn("due_slot", F.col("slot") + F.col("step"))
+        .transform(join_large, polled, ["due_slot", "nama_segment"])
+        .groupBy("nama_segment", "slot")
+        .agg(F.count_if(F.col("step") > 0).alias("polls_to_come"))
+    )
+
+
 def _queue_places(exceeding: DataFrame, relation: DataFrame) -> DataFrame:
     """Per exceeding segment and slot, the length of its queue ``behind`` and ``ahead`` of it."""
     nomor, start, end = F.col("nomor"), F.col("run_start"), F.col("run_end")

@@ -10,7 +10,7 @@ from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,28 +66,13 @@ def fit_linear(
     """
     if examples.isEmpty():
         return untrained
-    vectors = _vectors(examples, features, label)
+    values = F.array(*(value.cast("double") for value in features.values()))
+    vectors = examples.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
     with nullcontext() if family == "gaussian" else persisted(vectors):
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(vectors)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def fit_median(
-    examples: DataFrame, features: Features, label: Column, untrained: LinearModel, penalty: float = 0.0
-) -> LinearModel:
-    """A model of the label's median instead of its mean: a Huber loss that is close to the absolute error."""
-    if examples.isEmpty():
-        return untrained
-    regression = LinearRegression(loss="huber", epsilon=1.05, regParam=penalty, tol=1e-5)
-    fitted = regression.fit(_vectors(examples, features, label))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
-
-
 def beyond(value: Column, knot: float = 0.0) -> Column:
     """How far a value lies above a knot, for a feature that bends there; 0 below it and for null."""
     return F.greatest(value - knot, F.lit(0.0))
-
-
-def _vectors(examples: DataFrame, features: Features, label: Column) -> DataFrame:
-    values = F.array(*(value.cast("double") for value in features.values()))
-    return examples.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))

@@ -89,7 +89,7 @@ class ExceedanceSessions(AppendJob):
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         sessions = (
-            once_by_event_time(readings.where(exceeds(self.threshold)), "seconds")
+            once_by_event_time(readings.where(exceeds(self.threshold)))
             .groupBy("nama_segment", F.session_window("event_time", SESSION_GAP))
             .agg(*span_ends(), F.count("*").alias("readings"))
         )

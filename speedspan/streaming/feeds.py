@@ -14,8 +14,10 @@ from speedspan.operators.readings import timed
 from speedspan.operators.relation import memberships
 from speedspan.operators.report import exceeding_readings
 from speedspan.operators.volumes import valid_counts
+from speedspan.scaling.copies import thin_out_copies
 from speedspan.scaling.joins import join_lookup
 from speedspan.sinks.folders import JSON_OPTIONS
+from speedspan.sources.schemas import VOLUME_COUNTS
 from speedspan.streaming.runtime import AppendJob
 
 
@@ -39,6 +41,7 @@ class ExceedanceFeed(AppendJob):
                 "rata2_prosen_kec",
                 fixed_mean().alias("avg_kec"),
             )
+            .transform(thin_out_copies, ["reading_id"])
             .dropDuplicates(["reading_id"])
         )
         feed = join_lookup(first_deliveries, memberships(relation), ["nama_segment"])
@@ -66,6 +69,7 @@ class SpeedVolumeMatches(AppendJob):
                 clock.as_timestamp("seconds").alias("reading_time"),
                 clock.hour_no_of("seconds").alias("hour_no"),
             )
+            .transform(thin_out_copies, ["reading_id"])
             .dropDuplicates(["reading_id"])
         )
         # A count that starts after the full hour reaches into the next clock hour.
@@ -74,6 +78,7 @@ class SpeedVolumeMatches(AppendJob):
         off_the_hour = start > clock.as_timestamp(first_hour * clock.HOUR_SECONDS)
         hours = (
             valid_counts(counts)
+            .transform(thin_out_copies, list(VOLUME_COUNTS))
             .distinct()
             .withColumnRenamed("nama_segmen", "nama_segment")
             .withColumn("hour_no", F.explode(F.sequence(first_hour, first_hour + off_the_hour.cast("int"))))

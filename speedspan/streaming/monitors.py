@@ -15,7 +15,6 @@ from speedspan.operators.readings import named
 from speedspan.streaming.runtime import TOLERANCE_SECONDS, LedgerJob, punctual
 
 _SIGNAL = ("nama_segment", "reading_id", "seconds", "high")
-_SIGNAL_BLOCK_SECONDS = 1800
 
 
 class Alerts(LedgerJob):
@@ -102,18 +101,20 @@ class Silences(LedgerJob):
         )
 
 
-def alerts_of(signals: DataFrame, block_seconds: int = _SIGNAL_BLOCK_SECONDS) -> DataFrame:
+def alerts_of(signals: DataFrame) -> DataFrame:
     """Each ``high`` signal that opens an alert, with the id and time of the low one that closes it.
 
-    Signals are put in order within blocks of time. An alert that opens and closes inside a block
-    stays there, and at most three signals of each block meet those of the segment's other blocks.
+    The signals are cut into ordered blocks of equal size, wherever they pile up. An alert that opens
+    and closes inside a block stays there, and at most three of a segment's signals in each block
+    meet those of its other blocks.
     """
     high = F.col("high")
     inside = Window.partitionBy("block", "nama_segment").orderBy("seconds", "reading_id")
     turn_no = F.row_number().over(inside)
     of_inner_alert = F.when(high, (turn_no > 1) & F.lead(high).over(inside).isNotNull()).otherwise(turn_no > 2)
     turns = (
-        signals.withColumn("block", F.floor(F.col("seconds") / block_seconds))
+        signals.repartitionByRange("nama_segment", "seconds", "reading_id")
+        .withColumn("block", F.spark_partition_id())
         .withColumn("repeats", F.equal_null(high, F.lag(high).over(inside)))
         .where(~F.col("repeats"))
         .withColumn("inner_block", F.when(of_inner_alert, F.col("block")))

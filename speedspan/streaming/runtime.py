@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.readings import timed
+from speedspan.scaling.copies import thin_out_copies
 from speedspan.session import with_defaults
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable, Ledger
@@ -135,14 +136,16 @@ def punctual(readings: DataFrame) -> DataFrame:
 
 
 def once_by_event_time(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """Each punctual reading once, with a watermarked ``event_time`` and the given columns.
+    """Each punctual reading once, with ``seconds``, a watermarked ``event_time`` and the given columns.
 
     A reading that is early by the whole tolerance can be followed by one that is as late. The
     watermark trails by both, so it drops no punctual reading of a stream in order of arrival.
     """
     return (
         punctual(readings)
-        .select("reading_id", "nama_segment", F.timestamp_seconds("seconds").alias("event_time"), *columns)
+        .select("reading_id", "nama_segment", "seconds", *columns)
+        .transform(thin_out_copies, ["reading_id"])
+        .withColumn("event_time", F.timestamp_seconds("seconds"))
         .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")
         .dropDuplicates(["reading_id", "event_time"])
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speedspan.scaling.blocks import consecutive_runs, into_blocks, with_adjacent
+from speedspan.scaling.copies import thin_out_copies
 from speedspan.scaling.graphs import connected_components, follow_to_end
 from speedspan.scaling.joins import fits_broadcast, hot_keys, join_lookup, join_salted
 from speedspan.scaling.ranks import exact_percentiles, with_row_number
@@ -53,6 +54,12 @@ def test_a_small_file_of_long_names_is_too_large_to_broadcast(spark, tmp_path):
     assert not fits_broadcast(spark.read.parquet(str(tmp_path / "names")))
 
 
+def test_copies_are_thinned_out_to_one_per_batch(facts):
+    keys = Counter(rows_of(thin_out_copies(facts.select("key"), ["key"])))
+    assert keys.keys() == set(rows_of(facts.select("key")))
+    assert max(keys.values()) == 4
+
+
 def test_a_block_holds_everything_within_reach_of_its_own_rows(spark):
     rows = rows_of(into_blocks(spark.range(-25, 25), "id", size=10, behind=3, ahead=12))
     assert sorted(place for place, _, own in rows if own) == list(range(-25, 25))

@@ -2,9 +2,11 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from speedspan.operators import baselines, episodes, history, speeds
-from tests.builders import NAN, at, clock_text, numbered, reading, readings_frame, relation_frame
-from tests.comparison import assert_rows
+from tests.builders import NAN, at, clock_text, configured, numbered, reading, readings_frame, relation_frame
+from tests.comparison import assert_rows, physical_plan
 
 
 def every_slot(first: str, figure: str, values: list) -> list[dict]:
@@ -47,6 +49,24 @@ def test_the_rolling_window_leaves_out_the_reading_exactly_thirty_minutes_back(s
     assert_rows(rolling, [(reading_id, *figures) for reading_id, figures in enumerate(expected, 1)])
 
 
+def test_many_readings_in_one_second_are_split_among_tasks(spark):
+    readings = spark.range(20_000, numPartitions=4).select(
+        F.col("id").alias("reading_id"),
+        F.lit("A").alias("nama_segment"),
+        F.when(F.col("id") > 0, "1/1/2000 120000 AM").alias("waktu_saat_ini"),
+        F.lit(50.0).alias("kec_saat_ini"),
+    )
+    as_if_large = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with configured(spark, as_if_large):
+        rolling = speeds.rolling_speed(readings)
+        assert {row.window_readings for row in rolling.collect()} == {19_999}
+    assert "skew=true" in physical_plan(rolling)
+
+
 def test_gaps_of_thirty_minutes_are_bridged_and_longer_ones_are_not(spark):
     rows = every_slot("23:45", "speed", [0.0, *[...] * 5, 60.0, *[...] * 6, 99.0])
     grid = speeds.fill_grid(readings_frame(spark, rows)).select("speed", "interpolated")
