@@ -19,9 +19,15 @@ def if_matching(text: ColumnOrName, pattern: str) -> Column:
     return F.when(matches(text, pattern), text)
 
 
-def plain_number(text: ColumnOrName) -> Column:
-    """An uploaded figure: optional minus, digits, optional decimals; edge spaces are allowed."""
-    return if_matching(text, r" *-?\d+(?:\.\d+)? *").try_cast("double")
+def plain_number(text: ColumnOrName, max_decimals: int | None = None) -> Column:
+    """An uploaded figure: optional minus, digits, optional decimals; edge spaces are allowed.
+
+    Decimals beyond ``max_decimals`` are cut off instead of rounded.
+    """
+    figure = if_matching(text, r" *-?\d+(?:\.\d+)? *")
+    if max_decimals is not None:
+        figure = F.left(figure, F.length(F.substring_index(text, ".", 1)) + 1 + max_decimals)
+    return figure.try_cast("double")
 
 
 def decimal_number(text: ColumnOrName) -> Column:

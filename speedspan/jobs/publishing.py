@@ -29,10 +29,10 @@ def run_report(
     """
     if isinstance(settings.readings, Database):
         readings = extract_readings(spark, settings.readings)
-        candidates = with_numbers(filtered_by_database(readings, settings.threshold))
+        candidates = filtered_by_database(readings, settings.threshold)
     else:
-        readings = spark.read.parquet(settings.readings)
-        candidates = with_numbers(readings)
+        readings = candidates = spark.read.parquet(settings.readings)
+    candidates = with_numbers(candidates, for_comparing=True)
     relation = read_files(spark, settings.relation_path, RELATION_FILE, settings.relation_full_quoting)
     if settings.trim_relation_names:
         relation = relation.withColumn("nama_segmen", F.trim("nama_segmen"))

@@ -13,12 +13,19 @@ from speedspan.functions.traffic import THRESHOLD, exceeds, fixed_mean, usable
 from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import MEASUREMENT, NUMERIC_COLUMNS
 
+# A double tells apart all figures below a thousand that have this many decimals.
+_EXACT_DECIMALS = 12
 
-def with_numbers(readings: DataFrame) -> DataFrame:
-    """Make the speed and percent columns doubles, whether the source stores numbers or text."""
+
+def with_numbers(readings: DataFrame, for_comparing: bool = False) -> DataFrame:
+    """Make the speed and percent columns doubles, whether the source stores numbers or text.
+
+    ``for_comparing`` keeps a text like 49.99999999999999999 from being rounded up to a threshold.
+    """
+    max_decimals = _EXACT_DECIMALS if for_comparing else None
     return readings.withColumns(
         {
-            name: plain_number(name) if data_type == "string" else F.col(name).cast("double")
+            name: plain_number(name, max_decimals) if data_type == "string" else F.col(name).cast("double")
             for name, data_type in readings.dtypes
             if name in NUMERIC_COLUMNS and data_type != "double"
         }

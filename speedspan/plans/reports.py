@@ -26,7 +26,7 @@ def shortest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exceedance_report_text_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over uploaded readings, whose figures are text and may be junk."""
     tables = Tables(spark, data_dir)
-    return report.exceedance_report(readings.with_numbers(tables.staged_readings), tables.relation)
+    return report.exceedance_report(readings.with_numbers(tables.staged_readings, for_comparing=True), tables.relation)
 
 
 def exceedance_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ Jobs that accept any order read the table's files in place. Jobs that rely on th
 get the table replayed, and are stopped and resumed between deliveries.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
+from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES
 from speedspan.sinks.filesystem import FileSystem
-from speedspan.sources.schemas import SPEED_READINGS, VOLUME_COUNTS
+from speedspan.sources.schemas import SPEED_READINGS, VOLUME_COUNTS, ddl
 from speedspan.sources.tables import Tables
 from speedspan.streaming.aggregates import ExceedanceSessions, LatestStatus, LiveReport, SectionWindows
 from speedspan.streaming.feeds import ExceedanceFeed, SpeedVolumeMatches
@@ -18,7 +22,7 @@ from speedspan.workspace import job_folder
 
 BATCH_BYTES = 256 << 30
 
-_REPLAYED_COLUMNS = ("reading_id", "nama_segment", "kec_saat_ini", "waktu_saat_ini", "rata2_prosen_kec", "received_at")
+_REPLAYED = {name: kind for name, kind in SPEED_READINGS.items() if name not in WEEK_TIMES + WEEK_SPEEDS}
 
 
 def stream_exceedance_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,7 +45,7 @@ def stream_enriched_exceedances(spark: SparkSession, data_dir: str, work_dir: st
     """Publish each exceeding reading once per section to a JSON lines feed."""
     tables = Tables(spark, data_dir)
     job = ExceedanceFeed(spark, job_folder(spark, work_dir, "exceedance_feed"))
-    job.catch_up(_readings_in_place(tables), tables.relation)
+    job.catch_up(_readings_in_place(tables), tables.relation, tables.readings)
     return job.read()
 
 
@@ -58,37 +62,44 @@ def stream_section_windows(spark: SparkSession, data_dir: str, work_dir: str | N
     """Speed and exceedance counts per section over sliding fifteen-minute windows."""
     tables = Tables(spark, data_dir)
     job = SectionWindows(spark, job_folder(spark, work_dir, "section_windows"))
-    return _replayed(job, tables, tables.relation)
+    for stream, delivered in _replayed(tables, job):
+        job.catch_up(stream, tables.relation, delivered)
+    return job.read()
 
 
 def stream_exceedance_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each segment's streaming exceedances into sessions with a span each."""
     job = ExceedanceSessions(spark, job_folder(spark, work_dir, "sessions"))
-    return _replayed(job, Tables(spark, data_dir))
+    for stream, _ in _replayed(Tables(spark, data_dir), job):
+        job.catch_up(stream)
+    return job.read()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise one alert when a segment reaches 50 percent, and clear it below 40."""
     job = Alerts(spark, job_folder(spark, work_dir, "alerts"))
-    return _replayed(job, Tables(spark, data_dir))
+    for stream, _ in _replayed(Tables(spark, data_dir), job):
+        job.catch_up(stream)
+    return job.read()
 
 
 def stream_silent_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Notice when a segment has sent nothing for over thirty minutes, and when it resumes."""
     job = Silences(spark, job_folder(spark, work_dir, "silences"))
-    return _replayed(job, Tables(spark, data_dir))
+    for stream, _ in _replayed(Tables(spark, data_dir), job):
+        job.catch_up(stream)
+    return job.read()
 
 
 def _readings_in_place(tables: Tables) -> DataFrame:
     return file_stream(tables.spark, tables.path("speed_readings"), SPEED_READINGS, BATCH_BYTES)
 
 
-def _replayed(job: StreamJob, tables: Tables, *further_inputs: DataFrame) -> DataFrame:
-    inbox = f"{job.folder}/inbox"
-    schema = {name: SPEED_READINGS[name] for name in _REPLAYED_COLUMNS}
+def _replayed(tables: Tables, job: StreamJob) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Whenever the job has catching up to do: the stream of its inbox, and the new rows as a table."""
+    spark, inbox = tables.spark, f"{job.folder}/inbox"
     # A delivery that a stopped run left unprocessed goes first.
-    if FileSystem(job.spark, inbox).exists(inbox):
-        job.catch_up(file_stream(job.spark, inbox, schema), *further_inputs)
-    for _ in replay(tables.readings.select(*schema), inbox):
-        job.catch_up(file_stream(job.spark, inbox, schema), *further_inputs)
-    return job.read()
+    left_over = [inbox] if FileSystem(spark, inbox).exists(inbox) else []
+    for delivery in chain(left_over, replay(tables.readings.select(*_REPLAYED), inbox)):
+        rows = spark.read.schema(ddl(_REPLAYED)).parquet(delivery, recursiveFileLookup=True)
+        yield file_stream(spark, inbox, _REPLAYED), rows

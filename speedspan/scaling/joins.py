@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from speedspan.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
-STREAM_SALTS = 16
+BLIND_SALTS = 16
 
 # A key is hot, and gets split, if it would fill more than this part of an average shuffle partition.
 _HOT_SHARE = 0.25
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that never sends a hot key's facts to one task.
 
     The lookup table is measured first, which runs a job. If it is small it is broadcast, and the
-    facts are not shuffled at all; otherwise the join is salted.
+    facts are not shuffled at all; otherwise see :func:`join_salted`.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(facts, lookup, keys, how)
+    return join_salted(facts, lookup, keys, how, typical)
 
 
 def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,15 +48,19 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (size or 0) <= max_bytes
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key's facts over as many tasks as its size calls for.
 
-    Only the lookup rows of hot keys are replicated. A stream cannot be counted in advance, so there
-    every key is split :data:`STREAM_SALTS` ways.
+    Only the lookup rows of hot keys are replicated. A stream cannot be counted in advance, so its
+    hot keys are those of a table of ``typical`` facts; without one, every key is split
+    :data:`BLIND_SALTS` ways. The result is the same either way.
     """
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in (facts, lookup))
-    elif hot := hot_keys(facts, keys):
+    counted = facts if typical is None else typical
+    if counted.isStreaming:
+        facts, lookup = (side.withColumn("salts", F.lit(BLIND_SALTS)) for side in (facts, lookup))
+    elif hot := hot_keys(counted, keys):
         facts, lookup = (_with_salts(side, keys, hot) for side in (facts, lookup))
     else:
         return join_large(facts, lookup, keys, how)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark drop a checkpoint once the DataFrame that it holds is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even where that costs a later aggregate a shuffle of its own.

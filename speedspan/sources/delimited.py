@@ -80,22 +80,31 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     options = {**layout.options, "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "unparsed"}
     data_lines = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", without_return)
-    return with_computed(data_lines, fields=F.from_csv(text, f"{layout.schema}, unparsed string", options)).select(
+
+    # from_csv drops a leading byte order mark, and takes U+FFFF for a line end, which spills the rest
+    # into the next row. So an empty field goes first, and a line feed, which no line holds, stands in.
+    line_end, stand_in = F.lit("\uffff"), F.lit("\n")
+    guarded = F.concat(F.lit(layout.separator), F.replace(text, line_end, stand_in))
+    fields = F.from_csv(guarded, f"guard string, {layout.schema}, unparsed string", options)
+    return with_computed(data_lines, fields=fields).select(
         *lines.columns,
-        *(f"fields.{name}" for name in layout.columns),
+        *(F.replace(f"fields.{name}", stand_in, line_end).alias(name) for name in layout.columns),
         F.isnotnull("fields.unparsed").alias("ragged"),
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Land text files as a line table: ``folder``, ``file_name``, ``line_no`` and ``line_text``.
+    """Land text files as a line table: ``folder``, ``file_name``, ``issued_on``, ``line_no``, ``line_text``.
 
-    A large file stays split among tasks. Each split numbers its own lines and then adds the number
-    of lines in the splits before it.
+    A file counts as issued on the day it was last changed. A large file stays split among tasks:
+    each split numbers its own lines and then adds the number of lines in the splits before it.
     """
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row_id"), "value"
+        *(f"_metadata.{name}" for name in split),
+        F.to_date("_metadata.file_modification_time").alias("issued_on"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
     )
     location = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
@@ -110,5 +119,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     return lines.join(splits, split).select(
-        "folder", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+        "folder", "file_name", "issued_on", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )

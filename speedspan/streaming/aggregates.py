@@ -10,11 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from speedspan.functions import clock
 from speedspan.functions.traffic import exceeds, fixed_mean, usable_or_null
 from speedspan.operators.readings import timed
-from speedspan.operators.relation import memberships
 from speedspan.operators.report import exceedance_report, span_ends, span_minutes, span_timestamps
-from speedspan.scaling.joins import join_lookup
 from speedspan.sinks.filesystem import FileSystem
-from speedspan.streaming.runtime import AppendJob, UpsertJob, once_by_event_time
+from speedspan.streaming.runtime import AppendJob, UpsertJob, once_by_event_time, with_sections
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -61,10 +59,10 @@ class SectionWindows(UpsertJob):
     schema = "nama_ruas string, window_start timestamp_ntz, readings bigint, exceeding bigint, mean_speed double"
     keys = ("window_start", "nama_ruas")
 
-    def writer(self, readings: DataFrame, relation: DataFrame) -> DataStreamWriter:
+    def writer(self, readings: DataFrame, relation: DataFrame, typical: DataFrame | None = None) -> DataStreamWriter:
         events = once_by_event_time(readings, exceeds(self.threshold).alias("exceeds"), usable_or_null().alias("speed"))
         return self._upserts(
-            join_lookup(events, memberships(relation), ["nama_segment"])
+            with_sections(events, relation, typical)
             .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "nama_ruas")
             .agg(
                 F.count("*").alias("readings"),

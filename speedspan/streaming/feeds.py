@@ -11,14 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from speedspan.functions import clock
 from speedspan.functions.traffic import exceeds, fixed_mean
 from speedspan.operators.readings import timed
-from speedspan.operators.relation import memberships
 from speedspan.operators.report import exceeding_readings
 from speedspan.operators.volumes import valid_counts
 from speedspan.scaling.copies import thin_out_copies
-from speedspan.scaling.joins import join_lookup
 from speedspan.sinks.folders import JSON_OPTIONS
 from speedspan.sources.schemas import VOLUME_COUNTS
-from speedspan.streaming.runtime import AppendJob
+from speedspan.streaming.runtime import AppendJob, with_sections
 
 
 class ExceedanceFeed(AppendJob):
@@ -30,7 +28,7 @@ class ExceedanceFeed(AppendJob):
         "kec_saat_ini double, rata2_prosen_kec double, avg_kec double"
     )
 
-    def writer(self, readings: DataFrame, relation: DataFrame) -> DataStreamWriter:
+    def writer(self, readings: DataFrame, relation: DataFrame, typical: DataFrame | None = None) -> DataStreamWriter:
         first_deliveries = (
             exceeding_readings(readings, self.threshold)
             .select(
@@ -44,8 +42,7 @@ class ExceedanceFeed(AppendJob):
             .transform(thin_out_copies, ["reading_id"])
             .dropDuplicates(["reading_id"])
         )
-        feed = join_lookup(first_deliveries, memberships(relation), ["nama_segment"])
-        return self._appends(feed).options(**JSON_OPTIONS)
+        return self._appends(with_sections(first_deliveries, relation, typical)).options(**JSON_OPTIONS)
 
 
 class SpeedVolumeMatches(AppendJob):

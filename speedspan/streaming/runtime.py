@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import THRESHOLD
-from speedspan.operators.readings import timed
+from speedspan.operators.readings import timed, trimmed
+from speedspan.operators.relation import memberships
 from speedspan.scaling.copies import thin_out_copies
+from speedspan.scaling.joins import join_lookup
 from speedspan.session import with_defaults
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable, Ledger
@@ -129,6 +131,15 @@ class LedgerJob(StreamJob):
             ledger.advance(rows, batch_id, note=newest)
 
 
+def with_sections(events: DataFrame, relation: DataFrame, typical_readings: DataFrame | None) -> DataFrame:
+    """Each event once per section of its segment.
+
+    Stored ``typical_readings`` tell which segments to split if the relation is too large to broadcast.
+    """
+    typical = None if typical_readings is None else trimmed(typical_readings)
+    return join_lookup(events, memberships(relation), ["nama_segment"], typical=typical)
+
+
 def punctual(readings: DataFrame) -> DataFrame:
     """The timed readings within :data:`TOLERANCE_SECONDS` of their arrival, either way."""
     offset = F.abs(clock.as_timestamp("seconds") - F.col("received_at"))

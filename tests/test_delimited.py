@@ -1,7 +1,7 @@
 """Reading delimited files, from disk and from a table of lines."""
 
 from speedspan.sources.delimited import RELATION_FILE, parse_lines, read_files, read_lines
-from tests.builders import configured
+from tests.builders import configured, file_lines, frame
 from tests.comparison import assert_rows
 
 # Each line, made up for the test, with its fields and whether their number is wrong.
@@ -26,6 +26,15 @@ def test_files_and_their_landed_lines_give_the_same_fields(spark, tmp_path):
     assert_rows(landed.select("file_name", *RELATION_FILE.columns, "ragged"), expected)
 
 
+def test_no_character_is_lost_or_spills_into_the_next_line(spark):
+    # Made up for the test.
+    oddities = ["\uffff", "a\uffffb", "\ufeffa", "a\rb", "\0", "\t", "\u2028"]
+    texts = [RELATION_FILE.header, *(f"{odd};{odd};x" for odd in oddities)]
+    lines = frame(spark, file_lines(texts), "line_no bigint, line_text string")
+    fields = parse_lines(lines, RELATION_FILE).select(*RELATION_FILE.columns)
+    assert_rows(fields, [(odd, odd, "x") for odd in oddities])
+
+
 def test_full_quoting_keeps_line_breaks_and_empty_text(spark, tmp_path):
     (tmp_path / "relation.csv").write_text(f'{RELATION_FILE.header}\n;"";"two\nlines"\n')
     rows = read_files(spark, str(tmp_path), RELATION_FILE, full_quoting=True)
@@ -40,5 +49,5 @@ def test_lines_are_numbered_through_a_file_that_is_split_among_tasks(spark, tmp_
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}):
         lines = read_lines(spark, str(tmp_path))
         expected = [(name, no, f"line {no}") for name in ("a+b%.csv", "c.csv") for no in range(1, 301)]
-        assert_rows(lines.drop("folder"), expected)
+        assert_rows(lines.drop("folder", "issued_on"), expected)
         assert lines.first().folder.endswith("/office 1")

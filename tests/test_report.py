@@ -77,10 +77,10 @@ def test_only_spaces_are_trimmed_and_only_from_the_readings(spark):
 
 
 def test_figures_stored_as_text_compare_by_value(spark):
-    figures = {"A": "50.7", "B": "100", "C": "6", "D": "61,5", "E": None}
+    figures = {"A": "50.7", "B": "100", "C": "6", "D": "61,5", "E": None, "F": "49." + "9" * 20}
     rows = [(name, clock_text(at("08:00")), figure) for name, figure in figures.items()]
     source = frame(spark, rows, "nama_segment string, waktu_saat_ini string, rata2_prosen_kec string")
-    result = report.exceedance_report(with_numbers(source), relation_frame(spark, *figures))
+    result = report.exceedance_report(with_numbers(source, for_comparing=True), relation_frame(spark, *figures))
     assert_rows(result.select("nama_segment"), [("A",), ("B",)])
 
 
