@@ -14,6 +14,13 @@ from speedspan.sources.schemas import ddl
 
 # The CSV parser stops a job at its column limit even in permissive mode, so keep it out of reach.
 _MAX_FIELDS = 1_000_000
+_PARSER_LINE_END = "\uffff"
+_LINE_OPTIONS = {
+    "maxColumns": str(_MAX_FIELDS),
+    "columnNameOfCorruptRecord": "unparsed",
+    # A character that the parser never gets to see. Its default, NUL, would vanish from quoted fields.
+    "charToEscapeQuoteEscaping": _PARSER_LINE_END,
+}
 
 
 @dataclass(frozen=True)
@@ -78,14 +85,13 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines of a line table with their fields and ``ragged``, true for a wrong field count."""
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    options = {**layout.options, "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "unparsed"}
     data_lines = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", without_return)
 
     # from_csv drops a leading byte order mark, and takes U+FFFF for a line end, which spills the rest
     # into the next row. So an empty field goes first, and a line feed, which no line holds, stands in.
-    line_end, stand_in = F.lit("\uffff"), F.lit("\n")
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
     guarded = F.concat(F.lit(layout.separator), F.replace(text, line_end, stand_in))
-    fields = F.from_csv(guarded, f"guard string, {layout.schema}, unparsed string", options)
+    fields = F.from_csv(guarded, f"guard string, {layout.schema}, unparsed string", layout.options | _LINE_OPTIONS)
     return with_computed(data_lines, fields=fields).select(
         *lines.columns,
         *(F.replace(f"fields.{name}", stand_in, line_end).alias(name) for name in layout.columns),

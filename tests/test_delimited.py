@@ -29,7 +29,7 @@ def test_files_and_their_landed_lines_give_the_same_fields(spark, tmp_path):
 def test_no_character_is_lost_or_spills_into_the_next_line(spark):
     # Made up for the test.
     oddities = ["\uffff", "a\uffffb", "\ufeffa", "a\rb", "\0", "\t", "\u2028"]
-    texts = [RELATION_FILE.header, *(f"{odd};{odd};x" for odd in oddities)]
+    texts = [RELATION_FILE.header, *(f'{odd};"{odd}";x' for odd in oddities)]
     lines = frame(spark, file_lines(texts), "line_no bigint, line_text string")
     fields = parse_lines(lines, RELATION_FILE).select(*RELATION_FILE.columns)
     assert_rows(fields, [(odd, odd, "x") for odd in oddities])
