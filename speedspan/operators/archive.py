@@ -79,7 +79,7 @@ def run_changes(lines: DataFrame) -> DataFrame:
 
     # An entry is the new side of its own run's comparison and the old side of the next run's.
     comparisons = F.stack(F.lit(2), "previous", "file_name", F.lit(True), "file_name", "next", F.lit(False))
-    sides = join_lookup(entries, runs, _FILE).select(
+    sides = join_lookup(entries, runs, _FILE, typical=lines).select(
         "folder", "nama_segment", "entry", comparisons.alias("previous_file", "file_name", "is_new")
     )
     is_new, entry = F.col("is_new"), F.col("entry")
@@ -105,7 +105,7 @@ def streaks(lines: DataFrame, min_days: int = 3) -> DataFrame:
     """The segments that an office's stamped reports named on ``min_days`` or more days in a row."""
     run_days = lines.select("file_name").distinct().withColumn("day_no", F.unix_date(F.to_date(run_time())))
     mentions = report_rows(lines).select(*_FILE, "nama_segment")
-    days = join_lookup(mentions, run_days, ["file_name"]).drop("file_name").dropna().distinct()
+    days = join_lookup(mentions, run_days, ["file_name"], typical=lines).drop("file_name").dropna().distinct()
     return consecutive_runs(days, ["folder", "nama_segment"], "day_no", min_length=min_days).select(
         "folder",
         "nama_segment",

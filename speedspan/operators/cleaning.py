@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.text import is_blank
 from speedspan.functions.traffic import fixed_mean
-from speedspan.operators.readings import each_once, timed, trimmed, with_numbers, with_seconds
+from speedspan.operators.readings import each_once, timed, trimmed, with_numbers
 from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import MEASUREMENT, NUMERIC_COLUMNS
 
@@ -24,7 +24,8 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 
 def unusable_readings(readings: DataFrame) -> DataFrame:
     """The untouched rows that lack a segment or a readable time, with the ``reason``."""
-    return with_seconds(readings).withColumn("reason", _key_fault()).where(F.isnotnull("reason")).drop("seconds")
+    reason = _key_fault(clock.clock_seconds("waktu_saat_ini"))
+    return readings.where(reason.isNotNull()).withColumn("reason", reason)
 
 
 def judge_uploads(staged: DataFrame) -> DataFrame:
@@ -34,13 +35,14 @@ def judge_uploads(staged: DataFrame) -> DataFrame:
     """
     typed = trimmed(with_numbers(staged.withColumn("raw", F.struct(*MEASUREMENT))))
     junk = sum((F.isnull(name) & ~is_blank(f"raw.{name}")).cast("int") for name in NUMERIC_COLUMNS)
+    verdict = _key_fault(F.col("seconds")).when(F.col("junk_values") > 0, "bad_number").otherwise("ok")
     return with_computed(typed, seconds=clock.clock_seconds("waktu_saat_ini"), junk_values=junk).select(
         "staged_id",
         *MEASUREMENT,
         clock.as_timestamp("seconds").alias("reading_time"),
         fixed_mean().alias("avg_kec"),
         "junk_values",
-        _key_fault().when(F.col("junk_values") > 0, "bad_number").otherwise("ok").alias("verdict"),
+        verdict.alias("verdict"),
         "raw",
     )
 
@@ -55,8 +57,8 @@ def current_uploads(staged: DataFrame) -> DataFrame:
     return _latest(timed(with_numbers(staged)), "staged_id", (*_FIGURES, "staged_id")).drop("versions")
 
 
-def _key_fault() -> Column:
-    return F.when(is_blank("nama_segment"), "no_segment").when(F.isnull("seconds"), "bad_time")
+def _key_fault(seconds: Column) -> Column:
+    return F.when(is_blank("nama_segment"), "no_segment").when(seconds.isNull(), "bad_time")
 
 
 def _latest(rows: DataFrame, serial: str, values: Sequence[str]) -> DataFrame:

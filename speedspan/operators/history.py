@@ -22,12 +22,14 @@ def week_entries(readings: DataFrame) -> DataFrame:
     drops redeliveries, and has the texts shuffled and parsed once per bundle instead of per reading.
     """
     reading = F.struct("reading_id", "nama_segment", F.array(*WEEK_SPEEDS).alias("speeds"))
+    # Readable text holds no semicolon, and unreadable text stays unreadable with a comma instead.
+    texts = F.concat_ws(";", *(F.replace(F.coalesce(time, F.lit("")), F.lit(";"), F.lit(",")) for time in WEEK_TIMES))
     return (
-        readings.select(F.shiftright("reading_id", _BUNDLE_BITS).alias("ids"), *WEEK_TIMES, reading.alias("reading"))
+        readings.withColumns({"ids": F.shiftright("reading_id", _BUNDLE_BITS), "texts": texts, "reading": reading})
         # The hash adds nothing to the key, but spares a sort most of its comparisons of text.
-        .groupBy(F.xxhash64("ids", *WEEK_TIMES), "ids", *WEEK_TIMES)
+        .groupBy(F.xxhash64("ids", "texts"), "ids", "texts")
         .agg(F.collect_set("reading").alias("bundle"))
-        .select(F.transform(F.array(*WEEK_TIMES), lambda text: clock.clock_seconds(text)).alias("times"), "bundle")
+        .select(F.transform(F.split("texts", ";"), lambda text: clock.clock_seconds(text)).alias("times"), "bundle")
         .select("times", F.inline("bundle"))
         .select("reading_id", "nama_segment", F.posexplode(F.arrays_zip("times", "speeds")).alias("index", "week"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.text import is_blank, is_padded, loose_name
 from speedspan.functions.traffic import THRESHOLD, WEEK_SPEEDS, exceeds, is_missing, usable_or_null
-from speedspan.operators.readings import named, slot_speeds, with_seconds
+from speedspan.operators.readings import each_once, named, slot_speeds, with_seconds
 from speedspan.operators.relation import listed_names, memberships
 from speedspan.scaling.joins import join_lookup
 from speedspan.scaling.ranks import exact_percentiles
@@ -60,22 +60,21 @@ def reconcile_names(readings: DataFrame, relation: DataFrame, threshold: float =
     """What a join with the relation drops: ``unlisted`` segments and ``silent`` listed names.
 
     An unlisted segment gets as ``suggestion`` a listed name that differs only in spacing and case.
+    The names are compared first, so that only the readings of unlisted segments need counting.
     """
-    listed = _marked_as_listed(relation)
-    unlisted = F.isnull("listed")
-    rows = named(readings).select("nama_segment", "reading_id", exceeds(threshold).alias("exceeds"))
-    # Only unlisted segments need their readings counted; the others shrink ahead of the shuffle.
-    reporting = (
-        join_lookup(rows, listed, ["nama_segment"], "left")
-        .select("nama_segment", F.when(unlisted, F.col("reading_id")).alias("reading_id"), "exceeds")
-        .distinct()
+    listed, unlisted = _marked_as_listed(relation), F.isnull("listed")
+    rows = named(readings).select("reading_id", "nama_segment", exceeds(threshold).alias("exceeds"))
+    reporting = rows.select("nama_segment").distinct().withColumn("reporting", F.lit(True))
+    strays = cut_lineage(reporting.join(listed, "nama_segment", "full").where(unlisted | F.isnull("reporting")))
+    counts = (
+        join_lookup(rows, strays.where(unlisted).select("nama_segment"), ["nama_segment"], "left_semi")
+        .transform(each_once, "exceeds")
         .groupBy("nama_segment")
         .agg(F.count("*").alias("readings"), F.count_if("exceeds").alias("exceeding"))
     )
     loose = loose_name("nama_segment").alias("loose")
     return (
-        reporting.join(listed, "nama_segment", "full")
-        .where(unlisted | F.isnull("readings"))
+        strays.join(counts, "nama_segment", "left")
         .select("*", loose)
         .join(listed.groupBy(loose).agg(F.min("nama_segment").alias("suggestion")), "loose", "left")
         .select(

@@ -193,10 +193,11 @@ def sections_as_of(readings: DataFrame, relation_lines: DataFrame, threshold: fl
         .groupBy(F.col("nama_segmen").alias("nama_segment"))
         .agg(F.collect_list(F.struct("issued_on", "nama_ruas")).alias("revisions"))
     )
-    exceeding = each_once(timed(readings.where(exceeds(threshold))), "seconds")
+    exceeding = readings.where(exceeds(threshold))
     issued_by_then = F.filter("revisions", lambda revision: revision["issued_on"] <= clock.date_of("seconds"))
     return (
-        join_lookup(exceeding, revisions, ["nama_segment"], "left")
+        each_once(timed(exceeding), "seconds")
+        .transform(join_lookup, revisions, ["nama_segment"], "left", typical=trimmed(exceeding))
         .withColumns({"reading_time": clock.as_timestamp("seconds"), "valid": F.array_max(issued_by_then)})
         .select("reading_id", "nama_segment", "reading_time", "valid.nama_ruas", "valid.issued_on")
     )

@@ -26,7 +26,7 @@ def speed_quantiles(readings: DataFrame, relation: DataFrame, rank_error: float
     )
     quantiles = F.percentile_approx("kec_saat_ini", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        join_lookup(speeds, memberships(relation), ["nama_segment"])
+        join_lookup(speeds, memberships(relation), ["nama_segment"], typical=named(readings))
         .groupBy("nama_ruas", "hour_of_day")
         .agg(F.count("*").alias("row_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )

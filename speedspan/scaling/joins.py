@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedspan.session import shuffle_partitions
+from speedspan.workspace import persisted
 
 BROADCAST_BYTES = 32 << 20
 BLIND_SALTS = 16
@@ -53,9 +54,9 @@ def join_salted(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key's facts over as many tasks as its size calls for.
 
-    Only the lookup rows of hot keys are replicated. A stream cannot be counted in advance, so its
-    hot keys are those of a table of ``typical`` facts; without one, every key is split
-    :data:`BLIND_SALTS` ways. The result is the same either way.
+    Only the lookup rows of hot keys are replicated. The keys are counted in the facts, or in
+    ``typical`` rows where those are cheaper to read or the facts are a stream. Of a stream without
+    them, every key is split :data:`BLIND_SALTS` ways. The result is the same in all three cases.
     """
     counted = facts if typical is None else typical
     if counted.isStreaming:
@@ -78,9 +79,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     However large the table is, only four keys per shuffle partition can be hot.
     """
     pieces = math.ceil(shuffle_partitions(rows.sparkSession) / _HOT_SHARE)
-    piece_rows = math.ceil(rows.count() / pieces)
-    hot = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > piece_rows)
-    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in hot.collect()}
+    with persisted(rows.groupBy(F.xxhash64(*keys)).count()) as counts:
+        (total,) = counts.agg(F.sum("count")).first()
+        piece_rows = math.ceil((total or 0) / pieces)
+        hot = counts.where(F.col("count") > piece_rows).collect()
+    return {key_hash: math.ceil(count / piece_rows) for key_hash, count in hot}
 
 
 def _with_salts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:

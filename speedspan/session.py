@@ -39,5 +39,10 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
                 spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from speedspan.operators.readings import timed, trimmed
 from speedspan.operators.relation import memberships
 from speedspan.scaling.copies import thin_out_copies
 from speedspan.scaling.joins import join_lookup
-from speedspan.session import with_defaults
+from speedspan.session import is_local, with_defaults
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable, Ledger
 from speedspan.workspace import persisted
@@ -51,7 +51,11 @@ class StreamJob(ABC):
     def start(self, *inputs: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query on the inputs of :meth:`writer`, with any of Spark's triggers."""
         writer = self.writer(*inputs)
-        with with_defaults(self.spark, STREAM_DEFAULTS):
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # Each shuffle partition gets state stores of its own; Spark's 200 would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with with_defaults(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *inputs: DataFrame) -> None:

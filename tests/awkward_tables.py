@@ -12,7 +12,7 @@ from tests.builders import NAN, clock_text, file_lines, numbered, reading
 # The last two sort differently by code point than by UTF-16 unit.
 SEGMENTS = ["Segmen 99", "Segmen 100", "segmen 100", 'Jalan "A", km 1;2', "#7", "L" * 2000, "\uff21", "\U0001f697"]
 ODD_NAMES = [None, "", "   ", "Segmen\u00a099", "\tSEGMEN 100", "Unlisted"]
-ODD_CLOCKS = [None, "", "2/30/2024 10000 PM", "3/4/2024 1:00:00 PM", "3/4/2024 130000 PM", "1/1/2000 120000 am"]
+ODD_CLOCKS = [None, "", "a;b", "2/30/2024 10000 PM", "3/4/2024 1:00:00 PM", "3/4/2024 130000 PM", "1/1/2000 120000 am"]
 ODD_SPEEDS = [None, NAN, -1.0, 255.0, 0.0, 200.0, math.inf, 33.35]
 ODD_PERCENTS = [None, NAN, 50.0, 49.999, 40.0, 39.9, -20.0, math.inf]
 ODD_FIGURES = [None, "", "  ", " 61 ", "61,5", "n/a", "1e2", "+70", "70.", "-0", "NaN", "70\n", "\u0667\u0660"]

@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
