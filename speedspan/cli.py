@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from speedspan.jobs.loads import load_volume_files
 from speedspan.jobs.publishing import convert_reports, run_report
 from speedspan.operators.readings import register_baseline_view
 from speedspan.plans import catalog
@@ -40,6 +41,12 @@ def csv_to_json(arguments: argparse.Namespace) -> None:
     convert_reports(build_session(), arguments.source, arguments.target, arguments.preview)
 
 
+def load_volumes(arguments: argparse.Namespace) -> None:
+    """Load semicolon files of vehicle counts into a typed table and quarantine their bad lines."""
+    load = load_volume_files(build_session(), arguments.source, arguments.target)
+    print(f"{load.loaded.count()} lines loaded, {load.quarantined.count()} quarantined")
+
+
 def show(arguments: argparse.Namespace) -> None:
     """Show the first rows of relation, volume or report files."""
     preview(arguments.source, read_files(build_session(), arguments.source, LAYOUTS[arguments.layout]))
@@ -112,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     add(report, "settings", "--preview")
     add(check_database, "settings")
     add(csv_to_json, "source", "target", "--preview")
+    add(load_volumes, "source", "target")
     add(show, "layout", "source")
     add(land, "source", "target")
     add(plans)

@@ -6,13 +6,14 @@ replaces both.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedspan.operators import cleaning
 from speedspan.operators.volumes import typed_lines
 from speedspan.sinks.folders import write_partitioned, write_table
 from speedspan.sources import schemas
+from speedspan.sources.delimited import read_lines
 
 
 class Load(NamedTuple):
@@ -41,6 +42,11 @@ def load_uploads(staged: DataFrame, folder: str) -> Load:
     return _sort_out(judged, folder, failed=F.col("verdict") != "ok", evidence="raw")
 
 
+def load_volume_files(spark: SparkSession, source: str, folder: str) -> Load:
+    """Load semicolon files of vehicle counts straight from where they were delivered."""
+    return load_volume_lines(read_lines(spark, source), folder)
+
+
 def load_volume_lines(lines: DataFrame, folder: str) -> Load:
     """Store the good lines of volume files as counts; the others keep their text and problem."""
     return _sort_out(typed_lines(lines), folder, failed=F.isnotnull("problem"), evidence="line_text")

@@ -46,8 +46,13 @@ def run_report(
         preview("Exceeding readings", enriched_exceedances(candidates, relation, settings.threshold))
         preview("Report", report.orderBy(*REPORT_ORDER))
 
-    write_report_folder(report, settings.report_folder)
-    return publish_folder(spark, settings.report_folder, settings.archive_folder, run_time or datetime.now())
+    return publish_report(report, settings.report_folder, settings.archive_folder, run_time)
+
+
+def publish_report(report: DataFrame, folder: str, archive: str, run_time: datetime | None = None) -> str:
+    """Replace the CSV folder with the report, add it to the archive as one file, and return that path."""
+    write_report_folder(report, folder)
+    return publish_folder(report.sparkSession, folder, archive, run_time or datetime.now())
 
 
 def filtered_by_database(readings: DataFrame, threshold: float) -> DataFrame:
@@ -90,9 +95,11 @@ def read_reports(spark: SparkSession, path: str, full_quoting: bool = False) ->
     return with_duration(read_files(spark, path, REPORT_FILE, full_quoting))
 
 
-def convert_reports(spark: SparkSession, source: str, target: str, previews: bool = False) -> DataFrame:
+def convert_reports(
+    spark: SparkSession, source: str, target: str, previews: bool = False, full_quoting: bool = False
+) -> DataFrame:
     """The second job: replace ``target`` with the CSV reports at ``source`` as JSON lines."""
-    return export_json(read_reports(spark, source).drop("file_name"), target, previews)
+    return export_json(read_reports(spark, source, full_quoting).drop("file_name"), target, previews)
 
 
 def export_json(report: DataFrame, folder: str, previews: bool = False) -> DataFrame:

@@ -93,9 +93,16 @@ def sudden_drops(readings: DataFrame, recovery_minutes: int = 120) -> DataFrame:
 
 
 def stuck_detectors(readings: DataFrame, min_slots: int = 6) -> DataFrame:
-    """Unbroken runs of slots with exactly the same speed. Fault codes count as speeds here."""
+    """Unbroken runs of ``min_slots``, two or more, with the same speed. Fault codes count as speeds here."""
     speeds = slot_speeds(readings, accepted=~is_missing("kec_saat_ini"))
-    return consecutive_runs(speeds, ["speed", "nama_segment"], "slot", min_length=min_slots).select(
+    series = Window.partitionBy("block", "nama_segment").orderBy("slot")
+    # Few speeds equal the one before or after them, and only those can be part of a run.
+    repeated = (
+        into_blocks(speeds, "slot", clock.DAY_SLOTS, behind=1, ahead=1)
+        .withColumn("repeated", F.col("speed").isin(F.lag("speed").over(series), F.lead("speed").over(series)))
+        .where(F.col("own") & F.col("repeated"))
+    )
+    return consecutive_runs(repeated, ["speed", "nama_segment"], "slot", min_length=min_slots).select(
         "nama_segment",
         clock.slot_start("run_start").alias("start_slot"),
         clock.slot_start("run_end").alias("end_slot"),

@@ -48,6 +48,14 @@ def exceedance_report_json(spark: SparkSession, data_dir: str, work_dir: str | N
     return publishing.export_json(rows, job_folder(spark, work_dir, "report_json"))
 
 
+def published_report_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Both daily jobs in a row: publish the report as a CSV file, then convert that file to JSON lines."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, work_dir, "published")
+    rows = report.exceedance_report(tables.readings, tables.relation)
+    file = publishing.publish_report(rows, f"{folder}/report", f"{folder}/archive")
+    return publishing.convert_reports(spark, file, f"{folder}/json", full_quoting=True)
+
+
 def report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish every nightly report that is still missing, and return the rows of all files."""
     tables = Tables(spark, data_dir)

@@ -31,7 +31,8 @@ def exact_percentiles(
     below, total = F.col("below"), F.col("total")
     ranks = {name: F.ceil(total * percent / 100) for name, percent in percents.items()}
     holds_a_rank = reduce(operator.or_, (rank.between(below + 1, below + F.col("size")) for rank in ranks.values()))
-    bucketed = frequencies.withColumn("bucket", bucket)
+    # For a nullable key Spark would add a filter to one side of the join, and then compute the input twice.
+    bucketed = frequencies.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
     within = F.sum("count").over(Window.partitionBy(*keys, "bucket").orderBy(value))
     return (
         join_large(bucketed, _bucket_ranges(bucketed, keys, F.sum("count")).where(holds_a_rank), [*keys, "bucket"])

@@ -24,9 +24,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

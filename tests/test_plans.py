@@ -1,5 +1,6 @@
 """Every plan on sample, awkward and empty tables, against its SQL statement where it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -50,6 +51,14 @@ def test_plan(runs, plan):
         assert result.num_rows == 0
 
 
+@pytest.mark.parametrize("plan", ["rolling_speed", "speed_percentiles", "worst_segments_per_section"])
+def test_a_plan_that_uses_its_readings_twice_scans_them_once(spark, sample_dir, plan):
+    result = PLANS[plan](spark, sample_dir)
+    result.collect()
+    executed = physical_plan(result, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*nama_segment#", executed)) == 1
+
+
 def test_every_statement_belongs_to_a_documented_plan():
     assert set(stated_plans()) <= set(PLANS)
     assert all(plan.__doc__ for plan in PLANS.values())
