@@ -84,6 +84,8 @@ class ExceedanceSessions(AppendJob):
     schema = (
         "nama_segment string, min_time timestamp_ntz, max_time timestamp_ntz, durasi_diatas_50 double, readings bigint"
     )
+    # Merge a busy segment's readings into sessions ahead of the shuffle.
+    defaults = AppendJob.defaults | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         sessions = (

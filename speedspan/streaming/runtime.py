@@ -20,7 +20,6 @@ from speedspan.workspace import persisted
 # Jobs on event time set aside readings whose time is further than this from their arrival.
 TOLERANCE_SECONDS = 2 * clock.HOUR_SECONDS
 
-# A query starts with these settings, unless the session has its own.
 STREAM_DEFAULTS = {
     # State on disk instead of the heap, checkpointed as a log of changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,10 +28,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup with every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Merge a busy segment's readings into sessions ahead of the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # No job waits for the watermark to show a result, so a batch without input has nothing to add.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -40,6 +35,8 @@ class StreamJob(ABC):
     """A streaming job with its checkpoint and its output, of the given ``schema``, under ``folder``."""
 
     schema: str
+    # The query starts with these settings, unless the session has its own.
+    defaults = STREAM_DEFAULTS
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = THRESHOLD):
         self.spark = spark
@@ -51,7 +48,7 @@ class StreamJob(ABC):
     def start(self, *inputs: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query on the inputs of :meth:`writer`, with any of Spark's triggers."""
         writer = self.writer(*inputs)
-        defaults = dict(STREAM_DEFAULTS)
+        defaults = dict(self.defaults)
         if is_local(self.spark):
             # Each shuffle partition gets state stores of its own; Spark's 200 would swamp one machine.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -95,6 +92,8 @@ class UpsertJob(StreamJob):
     """A streaming aggregate whose changed rows go to a keyed table, each batch exactly once."""
 
     keys: tuple[str, ...]
+    # No row waits for the watermark to be stored, so a batch without input has nothing to add.
+    defaults = STREAM_DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def read(self) -> DataFrame:
         return KeyedTable(self.spark, self.output, self.schema, self.keys).read()
