@@ -35,10 +35,6 @@ class Layout:
     def header(self) -> str:
         return self.separator.join(self.headings)
 
-    @property
-    def schema(self) -> str:
-        return ddl(dict.fromkeys(self.columns, "string"))
-
     @property
     def options(self) -> dict[str, str]:
         return {
@@ -75,10 +71,12 @@ def read_files(spark: SparkSession, path: str, layout: Layout, full_quoting: boo
     With ``full_quoting`` a quoted field may also span lines or be empty text, so that any value
     survives a trip through a file. The price is that one file is no longer split among tasks.
     """
-    reader = spark.read.schema(layout.schema).options(header=True, **layout.options)
+    # Declared under the headings, so that Spark warns of a file whose header differs.
+    reader = spark.read.schema(_text_schema(*layout.headings)).options(header=True, **layout.options)
     if full_quoting:
         reader = reader.options(multiLine=True, nullValue="\0")
-    return reader.csv(path, maxColumns=_MAX_FIELDS).select("_metadata.file_name", *layout.columns)
+    rows = reader.csv(path, maxColumns=_MAX_FIELDS)
+    return rows.select("_metadata.file_name", "*").toDF("file_name", *layout.columns)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -91,7 +89,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     # into the next row. So an empty field goes first, and a line feed, which no line holds, stands in.
     line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
     guarded = F.concat(F.lit(layout.separator), F.replace(text, line_end, stand_in))
-    fields = F.from_csv(guarded, f"guard string, {layout.schema}, unparsed string", layout.options | _LINE_OPTIONS)
+    fields = F.from_csv(guarded, _text_schema("guard", *layout.columns, "unparsed"), layout.options | _LINE_OPTIONS)
     return with_computed(data_lines, fields=fields).select(
         *lines.columns,
         *(F.replace(f"fields.{name}", stand_in, line_end).alias(name) for name in layout.columns),
@@ -127,3 +125,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(splits, split).select(
         "folder", "file_name", "issued_on", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _text_schema(*names: str) -> str:
+    return ddl(dict.fromkeys(names, "string"))
