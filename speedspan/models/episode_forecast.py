@@ -153,6 +153,7 @@ def _margins_next_door(onsets: DataFrame, states: DataFrame, relation: DataFrame
 
 def _polls_to_come(onsets: DataFrame, states: DataFrame) -> DataFrame:
     """How many slots of the hour after each onset were polled a week earlier; the schedule is weekly."""
+    # The steps up to the onset tell a poll that is about to end from one that was never seen.
     steps = onsets.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(clock.HOUR_SLOTS))))
     polled = states.select("nama_segment", (F.col("slot") + clock.WEEK_SLOTS).alias("due_slot"))
     return (

@@ -10,9 +10,10 @@ from speedspan.functions.traffic import THRESHOLD
 from speedspan.operators.readings import exceeding_slots, slot_speeds
 from speedspan.operators.relation import memberships, neighbours
 from speedspan.scaling.joins import join_large, join_lookup
+from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
 
-_PAIR = ("nama_ruas", "segment_a", "segment_b", "slots_a", "slots_b")
+_SLOT = ("nama_ruas", "slot")
 
 
 def co_exceedance_pairs(
@@ -25,33 +26,32 @@ def co_exceedance_pairs(
     """Pairs of a section's segments that exceed in at least ``min_shared`` of the same slots.
 
     An exact set-overlap join with prefix filtering. Each segment holds back its ``min_shared - 1``
-    most crowded slots: a qualifying partner must also meet it in another one, so a moment in which a
-    whole section exceeds yields no candidates by itself. The held slots are then looked up for the
-    candidates only. Crowded slots that remain are split among tasks.
+    most crowded slots and seeks partners only in its others, so a moment in which a whole section
+    exceeds yields no pairs by itself. Crowded slots that remain are split among tasks.
+
+    Of two segments, the one whose held slots are the more crowded does the seeking. Any of those that
+    the partner shares, the partner then holds back too, so they are counted without a further join.
     """
     cells = exceeding_slots(readings, threshold).join(memberships(relation), "nama_segment")
-    cells = cut_lineage(_ranked_by_crowd(cut_lineage(cells), min_shared))
-    shares = F.ceil(F.col("crowd") / segments_per_task)
-    firsts = cells.withColumnsRenamed({"nama_segment": "segment_a", "slots": "slots_a"})
-    seconds = cells.withColumnsRenamed({"nama_segment": "segment_b", "slots": "slots_b"})
-
-    seekers = firsts.where(~F.col("held")).withColumn("share", F.pmod(F.xxhash64("segment_a"), shares))
-    candidates = (
-        seconds.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .transform(join_large, seekers, ["nama_ruas", "slot", "share"])
-        .where(F.col("segment_a") < F.col("segment_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("met"))
+    cells = cut_lineage(_with_held_slots(cut_lineage(cells), min_shared - 1))
+    side, shares = F.col("side"), F.ceil(F.col("crowd") / segments_per_task)
+    seekers = cells.where(~F.col("is_held")).select(
+        *_SLOT, side.alias("seeker"), F.pmod(F.xxhash64("side.segment"), shares).alias("share")
     )
+    partners = cells.select(*_SLOT, side.alias("partner"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
 
-    held = firsts.where(F.col("held")).select("nama_ruas", "segment_a", "slot")
-    present = seconds.select("nama_ruas", "segment_b", "slot", F.lit(True).alias("present"))
+    held_by_both = (F.array_contains("partner.held", F.col("seeker.held")[no]) for no in range(min_shared - 1))
+    a, b = F.least("seeker.segment", "partner.segment"), F.greatest("seeker.segment", "partner.segment")
+    pair = {"segment_a": a["name"], "segment_b": b["name"], "slots_a": a["slots"], "slots_b": b["slots"]}
     shared = F.col("shared_slots")
+    # The join yields far more than it reads, so its partitions must not be merged for being small.
+    keys = [*_SLOT, "share"]
     return (
-        candidates.join(held, ["nama_ruas", "segment_a"], "left")
-        .join(present, ["nama_ruas", "segment_b", "slot"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("met") + F.count("present")).alias("shared_slots"))
+        join_large(partners.repartition(shuffle_partitions(readings.sparkSession), *keys), seekers, keys)
+        .where(F.col("seeker") < F.col("partner"))
+        .withColumns({**pair, "held_by_both": sum((held.cast("int") for held in held_by_both), F.lit(0))})
+        .groupBy("nama_ruas", *pair)
+        .agg((F.count("*") + F.max("held_by_both")).alias("shared_slots"))
         .where(shared >= min_shared)
         .withColumn("overlap", shared / (F.col("slots_a") + F.col("slots_b") - shared))
         .select("nama_ruas", "segment_a", "segment_b", "shared_slots", "slots_a", "slots_b", "overlap")
@@ -89,13 +89,24 @@ def neighbour_lag_correlation(
     )
 
 
-def _ranked_by_crowd(cells: DataFrame, min_shared: int) -> DataFrame:
-    """The cells that can count for a pair, with their ``crowd``, the segment's ``slots`` and ``held``."""
-    crowds = cells.groupBy("nama_ruas", "slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+def _with_held_slots(cells: DataFrame, count: int) -> DataFrame:
+    """The cells that can count for a pair, with their ``crowd``, ``is_held`` and the segment's ``side``.
+
+    Sides sort by the least crowded of their ``count`` held slots, the most crowded of these first.
+    """
+    crowds = cells.groupBy(*_SLOT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     by_crowd = Window.partitionBy("nama_segment", "nama_ruas").orderBy(F.desc("crowd"), "slot")
     all_slots = by_crowd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_held = F.col("is_held")
+    side = F.struct(
+        F.max(F.when(is_held, F.struct(-F.col("crowd"), "slot"))).over(all_slots).alias("last_held"),
+        F.struct(F.col("nama_segment").alias("name"), F.count("*").over(all_slots).alias("slots")).alias("segment"),
+        F.collect_list(F.when(is_held, F.col("slot"))).over(all_slots).alias("held"),
+    )
     return (
-        join_lookup(cells, crowds, ["nama_ruas", "slot"], "left")
-        .withColumns({"held": F.row_number().over(by_crowd) < min_shared, "slots": F.count("*").over(all_slots)})
-        .where(F.isnotnull("crowd") & (F.col("slots") >= min_shared))
+        join_lookup(cells, crowds, _SLOT, "left")
+        .fillna({"crowd": 1})
+        .withColumn("is_held", F.row_number().over(by_crowd) <= count)
+        .select(*_SLOT, "crowd", "is_held", side.alias("side"))
+        .where((F.col("crowd") > 1) & (F.col("side.segment.slots") > count))
     )
