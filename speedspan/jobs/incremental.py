@@ -82,6 +82,9 @@ class DailyReport:
 
     Each row remembers how many of its readings came on which day. A refresh can therefore merge new
     arrivals into the stored rows, and offering a day's arrivals again counts nothing twice.
+
+    Spark replaces a date by deleting it and renaming the new files into place. So that a stop in
+    between loses nothing, merged rows first go to ``<path>_journal``, from which a refresh resumes.
     """
 
     _SCHEMA = (
@@ -95,6 +98,8 @@ class DailyReport:
         self.spark = spark
         self.path = path
         self.threshold = threshold
+        self._journal = f"{path.rstrip('/')}_journal"
+        self._files = FileSystem(spark, path)
 
     def refresh(self, readings: DataFrame, relation: DataFrame) -> None:
         """Merge in readings and replace only the dates they touch.
@@ -108,22 +113,28 @@ class DailyReport:
             .agg(*span_ends(), F.count_distinct("reading_id").alias("readings"))
             .transform(only_listed, relation)
         )
-        if FileSystem(self.spark, self.path).exists(self.path):
-            arrivals = self._with_stored(cut_lineage(arrivals))
-        late = F.when(F.col("received_date") > F.col("reading_date"), F.col("readings")).otherwise(0)
-        days = arrivals.groupBy("reading_date", "nama_segment").agg(
-            *_widest_span(),
-            F.sum("readings").alias("readings"),
-            F.sum(late).alias("late_readings"),
-            F.sort_array(F.collect_list(F.struct("received_date", "readings"))).alias("arrivals"),
-        )
-        write_partitioned(days.select("*", *report_values()), self.path, "reading_date", keep_other_partitions=True)
+        if not self._files.exists(self.path):
+            write_partitioned(_per_day(arrivals), self.path, "reading_date")
+            return
+        self._apply_journal()
+        entry = max(self._files.numbered(self._journal), default=0) + 1
+        _per_day(self._with_stored(cut_lineage(arrivals))).write.parquet(f"{self._journal}/{entry}")
+        self._files.write_text(f"{self._journal}/{entry}.written", "")
+        self._apply_journal()
 
     def read(self) -> DataFrame:
         return self._stored().select(
             "nama_segment", "reading_date", "waktu", "durasi_diatas_50", "readings", "late_readings"
         )
 
+    def _apply_journal(self) -> None:
+        """Put the dates of the last complete entry in place, unless that is already done."""
+        for entry in self._files.numbered(self._journal, suffix=".written")[-1:]:
+            if not self._files.exists(f"{self._journal}/{entry}.applied"):
+                days = self.spark.read.schema(self._SCHEMA).parquet(f"{self._journal}/{entry}")
+                write_partitioned(days, self.path, "reading_date", keep_other_partitions=True)
+                self._files.write_text(f"{self._journal}/{entry}.applied", "")
+
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(self.path)
 
@@ -140,5 +151,17 @@ class DailyReport:
         )
 
 
+def _per_day(arrivals: DataFrame) -> DataFrame:
+    """The daily report's rows from one row per segment, date and day of arrival."""
+    late = F.when(F.col("received_date") > F.col("reading_date"), F.col("readings")).otherwise(0)
+    days = arrivals.groupBy("reading_date", "nama_segment").agg(
+        *_widest_span(),
+        F.sum("readings").alias("readings"),
+        F.sum(late).alias("late_readings"),
+        F.sort_array(F.collect_list(F.struct("received_date", "readings"))).alias("arrivals"),
+    )
+    return days.select("*", *report_values())
+
+
 def _widest_span() -> list[Column]:
     return [F.min("first_seconds").alias("first_seconds"), F.max("last_seconds").alias("last_seconds")]

@@ -38,8 +38,8 @@ def load_readings(readings: DataFrame, folder: str) -> Load:
 
 def load_uploads(staged: DataFrame, folder: str) -> Load:
     """Store the uploads that pass with all columns typed; the others also keep their raw text."""
-    judged = cleaning.judge_uploads(schemas.require_schema(staged, schemas.STAGED_READINGS))
-    return _sort_out(judged, folder, failed=F.col("verdict") != "ok", evidence="raw")
+    validated = cleaning.validate_uploads(schemas.require_schema(staged, schemas.STAGED_READINGS))
+    return _sort_out(validated, folder, failed=F.col("verdict") != "ok", evidence="raw")
 
 
 def load_volume_files(spark: SparkSession, source: str, folder: str) -> Load:

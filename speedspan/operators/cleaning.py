@@ -28,7 +28,7 @@ def unusable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(reason.isNotNull()).withColumn("reason", reason)
 
 
-def judge_uploads(staged: DataFrame) -> DataFrame:
+def validate_uploads(staged: DataFrame) -> DataFrame:
     """Each upload with typed columns, its ``raw`` text as a struct, and a ``verdict``.
 
     A blank figure is merely missing. Any other text that is no number is junk and fails the row.

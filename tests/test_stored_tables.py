@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from speedspan.jobs import loads
+from speedspan.jobs import incremental, loads
 from speedspan.jobs.incremental import DailyReport, RunningReport, received_between
 from speedspan.jobs.merges import StoredReadings, StoredRelation
 from speedspan.plans import catalog
 from speedspan.plans.sql import statement
+from speedspan.sinks.folders import write_partitioned
 from speedspan.sinks.versioned import KeyedTable, Ledger
 from speedspan.sources.schemas import SchemaError
 from speedspan.sources.tables import Tables
@@ -100,13 +101,13 @@ def test_a_refresh_rewrites_only_the_dates_that_late_readings_touch(spark, tmp_p
     daily = DailyReport(spark, str(tmp_path / "daily"))
     first = [reading("A", at("08:00")), reading("B", at("09:00")), reading("A", at("08:00", day=1))]
     daily.refresh(readings_frame(spark, first), relation)
-    before = data_files(tmp_path)
+    before = data_files(tmp_path / "daily")
 
     late = numbered([reading("A", at("07:30"), received_at=at("12:00", day=2))], first_id=10)
     daily.refresh(readings_frame(spark, late * 2), relation)
     daily.refresh(readings_frame(spark, []), relation)
 
-    assert {file.parent.name for file in before ^ data_files(tmp_path)} == {"reading_date=2024-03-04"}
+    assert {file.parent.name for file in before ^ data_files(tmp_path / "daily")} == {"reading_date=2024-03-04"}
     expected = [
         ("A", date(2024, 3, 4), "07:30", 30.0, 2, 1),
         ("B", date(2024, 3, 4), "09:00", 0.0, 1, 0),
@@ -115,6 +116,23 @@ def test_a_refresh_rewrites_only_the_dates_that_late_readings_touch(spark, tmp_p
     assert_rows(daily.read(), expected)
 
 
+def test_a_refresh_that_stops_with_a_date_half_replaced_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def stop_half_way(days, *arguments, **options):
+        write_partitioned(days.where(F.col("nama_segment") == "B"), *arguments, **options)
+        raise InterruptedError
+
+    relation = relation_frame(spark, "A", "B")
+    daily = DailyReport(spark, str(tmp_path / "daily"))
+    daily.refresh(readings_frame(spark, [reading("A", at("08:00"))]), relation)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "write_partitioned", stop_half_way)
+        daily.refresh(readings_frame(spark, [reading("B", at("09:00"), received_at=at("09:00", day=1))]), relation)
+    assert daily.read().count() == 1
+
+    daily.refresh(readings_frame(spark, []), relation)
+    assert_rows(daily.read().select("nama_segment", "waktu"), [("A", "08:00"), ("B", "09:00")])
+
+
 def test_older_uploads_do_not_undo_newer_ones(spark, tables, tmp_path):
     stored = StoredReadings(spark, str(tmp_path))
     stored.store(tables.readings)
