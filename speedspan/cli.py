@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (SettingsError, SchemaError, DatabaseUnavailable) as error:
+    except (SettingsError, SchemaError, DatabaseUnavailable, FileExistsError) as error:
         print(f"speedspan: {error}", file=sys.stderr)
         return 1
     return 0

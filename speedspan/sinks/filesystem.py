@@ -16,7 +16,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -38,7 +39,7 @@ class FileSystem:
     def rename(self, source: str, target: str) -> None:
         target_path = self._path(target)
         if self._fs.exists(target_path):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         if not self._fs.rename(self._path(source), target_path):
             raise OSError(f"could not rename {source} to {target}")
 
@@ -56,11 +57,11 @@ class FileSystem:
         self.rename(draft, path)
 
     def concatenate(self, parts: Sequence[str], target: str, header_bytes: int) -> None:
-        """Stream the parts into one file, keeping only the first one's header."""
+        """Stream the parts, from any file system, into one file, keeping only the first one's header."""
         copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         with closing(self._fs.create(self._path(target), False)) as output:
-            for index, part in enumerate(parts):
-                with closing(self._fs.open(self._path(part))) as source:
+            for index, part in enumerate(map(self._path, parts)):
+                with closing(part.getFileSystem(self._conf).open(part)) as source:
                     source.seek(header_bytes if index else 0)
                     copy(source, output, _COPY_BUFFER_BYTES, False)
 

@@ -1,15 +1,30 @@
 """Results as folders of part files. Each writer replaces earlier output and returns what it wrote."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from speedspan.sinks.filesystem import FileSystem
 
 PREVIEW_ROWS = 20
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# What Spark leaves in an output folder: parts, partitions, markers, checksums and unfinished work.
+_OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|[_.].*")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but earlier output, as a mistyped one is likely to."""
+    for name in FileSystem(spark, path).names(path):
+        if not _OUTPUT_ENTRY.fullmatch(name):
+            raise FileExistsError(f"will not replace {path}: {name} is not earlier output")
+
 
 def write_table(
     rows: DataFrame, path: str, split_by: str | None = None, keep_other_partitions: bool = False
 ) -> DataFrame:
     """Write a Parquet table as the rows lie, without a shuffle."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     writer.parquet(path, mode="overwrite", partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -25,6 +40,7 @@ def write_partitioned(rows: DataFrame, path: str, split_by: str, keep_other_part
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one object per row with every column as a key, in order, also where it is null."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).json(path)
 

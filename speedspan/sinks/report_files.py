@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from speedspan.sinks.filesystem import FileSystem
+from speedspan.sinks.folders import require_replaceable
 from speedspan.sources.delimited import REPORT_FILE, REPORT_ORDER, REPORT_PREFIX
 
 _HEADER = REPORT_FILE.header + "\n"
@@ -25,13 +26,14 @@ def report_name(run_time: datetime | date) -> str:
 
 def write_report_folder(report: DataFrame, folder: str) -> None:
     """Replace the folder with the report as CSV parts, sorted within and across them."""
+    require_replaceable(report.sparkSession, folder)
     _sorted_writer(report).csv(folder, mode="overwrite")
 
 
 def publish_folder(spark: SparkSession, folder: str, archive: str, run_time: datetime) -> str:
     """Add the rows of a report folder to the archive as one file, and return its path."""
     files = FileSystem(spark, archive)
-    parts = _parts(files, folder)
+    parts = _parts(FileSystem(spark, folder), folder)
     if not parts:
         raise FileNotFoundError(f"no report to publish in {folder}")
     target = f"{archive}/{report_name(run_time)}"

@@ -12,6 +12,7 @@ from speedspan.jobs import publishing
 from speedspan.plans.reports import exceedance_report_json
 from speedspan.settings import Settings
 from speedspan.sinks.filesystem import FileSystem
+from speedspan.sinks.folders import write_table
 from speedspan.sinks.report_files import publish_folder
 from tests.builders import at, configured, numbered, reading, readings_frame, relation_frame, write_tables
 
@@ -68,6 +69,25 @@ def test_a_run_replaces_the_folder_and_keeps_earlier_files(spark, tmp_path):
     assert len(visible(tmp_path / "archive")) == 2
 
 
+def test_a_folder_that_holds_other_files_is_never_replaced(spark, tmp_path):
+    settings = settings_for(tmp_path, spans_of({"A": 5}), ["A"])
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="relation.csv is not earlier output"):
+        publishing.run_report(spark, replace(settings, report_folder=str(tmp_path)))
+    with pytest.raises(FileExistsError):
+        publishing.convert_reports(spark, settings.relation_path, settings.relation_path)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / "tables"))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_the_archive_may_lie_on_another_file_system(spark, tmp_path):
+    settings = settings_for(tmp_path, spans_of({"A": 5}), ["A"])
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.office.link./share", tmp_path.as_uri())
+    publishing.run_report(spark, replace(settings, archive_folder="viewfs://office/share/archive"))
+    assert list(visible(tmp_path / "archive").values()) == [HEADER + "A,06:00,5.0\n"]
+
+
 def test_listed_names_can_be_trimmed_too(spark, tmp_path):
     settings = replace(settings_for(tmp_path, spans_of({"A": 5}), ["A "]), trim_relation_names=True)
     assert Path(publishing.run_report(spark, settings)).read_text() == HEADER + "A,06:00,5.0\n"
