@@ -43,7 +43,7 @@ def convert_archives(
     precedence: Column | None = None,
     level: int = 6,
 ) -> DataFrame:
-    """Convert the ARC files at ``source`` to WARC files in the new folder ``target``; return what could not be converted.
+    """Convert the ARC files at ``source`` to WARC files in the new folder ``target``; return what was rejected.
 
     HTTP responses and DNS answers become ``response`` records, other captures ``resource`` records,
     and a file's own header a ``metadata`` record. Of the complete HTTP responses with one payload of

@@ -50,7 +50,9 @@ def read_records(spark: SparkSession, path: str, parse: Parser, fields: str) ->
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse_files, schema)
 
 
-def write_records(rows: DataFrame, record: Column, path: str, suffix: str, level: int, records_per_file: int = 0) -> None:
+def write_records(
+    rows: DataFrame, record: Column, path: str, suffix: str, level: int, records_per_file: int = 0
+) -> None:
     """Write a new folder of files ``part-*<suffix>`` in which each binary ``record`` is one gzip member.
 
     Spark's text writer copies a value's bytes as they are and adds a line separator. With a zero

@@ -25,7 +25,9 @@ def slices(values: pa.Array | pa.ChunkedArray, max_size: int = SLICE_BYTES) -> l
     return [slice(*pair) for pair in itertools.pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist())]
 
 
-def map_slices(values: Column, result_type: str, make_kernel: Callable[[], Kernel], max_size: int = SLICE_BYTES) -> Column:
+def map_slices(
+    values: Column, result_type: str, make_kernel: Callable[[], Kernel], max_size: int = SLICE_BYTES
+) -> Column:
     """A column computed slice by slice. The kernel is made once per task, so it can hold a model."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

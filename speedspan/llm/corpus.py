@@ -29,7 +29,7 @@ def row_key() -> Column:
 
 def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose :func:`row_key` is not in ``unwanted``."""
-    return join_lookup(_wrapped(docs), unwanted.select("row_key"), ["row_key"], "left_anti").select("doc.*")
+    return join_lookup(wrapped(docs), unwanted.select("row_key"), ["row_key"], "left_anti").select("doc.*")
 
 
 def rewrite_texts(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
@@ -37,7 +37,7 @@ def rewrite_texts(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column,
 
     ``edits`` has ``spans`` for each :func:`row_key` at most once. Other rows are returned as they are.
     """
-    joined = join_lookup(_wrapped(docs), edits.select("row_key", "spans"), ["row_key"], "left")
+    joined = join_lookup(wrapped(docs), edits.select("row_key", "spans"), ["row_key"], "left")
     rewritten = F.when(F.col("spans").isNotNull(), rewrite(valid_text("doc.text"), F.col("spans")))
     changed = F.col("doc").withField("text", F.col("rewritten"))
     if "n_chars" in docs.columns:
@@ -62,11 +62,22 @@ def merge_spans(spans: Column) -> Column:
     return once(edges, between_gaps)
 
 
+def between_spans(units: Column, spans: Column) -> Column:
+    """The texts before, between and after sorted, disjoint spans of an array of characters or words."""
+    starts = F.array_prepend(spans["end"], 0)
+
+    def stretches(array: Column) -> Column:
+        ends = F.array_append(spans["start"], F.size(array))
+        return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(array, start + 1, end - start), ""))
+
+    return once(units, stretches)
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
+def wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its key, so that none of its columns can clash with those of a join."""
     return docs.select(F.struct("*").alias("doc"), row_key())

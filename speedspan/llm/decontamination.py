@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speedspan.llm.corpus import doc_id, drop_rows, merge_spans, once, rewrite_texts, row_key, valid_text
+from speedspan.llm.corpus import between_spans, doc_id, drop_rows, merge_spans, rewrite_texts, row_key, valid_text
 from speedspan.workspace import cut_lineage
 
 WINDOW_WORDS = 10
@@ -55,12 +55,8 @@ def remove_contaminated_spans(
     """Every row of the corpus, without its hit words and the separators that follow them."""
 
     def without_spans(text: Column, spans: Column) -> Column:
-        def between(words: Column) -> Column:
-            starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
-            return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
-
         words = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-        return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(once(words, between), ""))
+        return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(between_spans(words, spans), ""))
 
     found = _scan(docs, benchmark, window, max_broadcast_bytes).select("row_key", "spans")
     return rewrite_texts(docs, cut_lineage(found), without_spans)
@@ -69,7 +65,8 @@ def remove_contaminated_spans(
 def normalised_words(text: Column) -> Column:
     """The words of a text with A to Z, and no other letters, in lower case."""
     is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
     return F.regexp_extract_all(valid_text(lowered), F.lit(_WORD), 0)
 
 
@@ -111,7 +108,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each start and each width that benchmark windows have. Every document has exactly one ``opening`` row."""
+    """A row for each start and each width that benchmark windows have. Each document has one ``opening`` row."""
     count, start, width = F.size("words"), F.col("start"), F.col("width")
     return (
         docs.select(row_key(), doc_id(), F.explode(F.array(normalised_words(F.col("text")))).alias("words"))
@@ -134,5 +131,9 @@ def _verified_hits(probes: DataFrame, windows: DataFrame, with_clean: bool) -> D
     verified = F.col("candidate") == F.col("window")
     span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
     return joined.where(verified | F.col("opening") & F.lit(with_clean)).select(
-        "row_key", "doc_id", "n_words", F.when(verified, span).alias("span"), F.when(verified, F.col("items")).alias("items")
+        "row_key",
+        "doc_id",
+        "n_words",
+        F.when(verified, span).alias("span"),
+        F.when(verified, F.col("items")).alias("items"),
     )

@@ -66,7 +66,7 @@ class ChosenPath:
 
     @property
     def levels(self) -> int:
-        """Fewer than :data:`LEVELS` where the threshold is so low that similar pairs would rarely pass them together."""
+        """Fewer than :data:`LEVELS` where the threshold is so low that similar pairs would rarely stay together."""
         return max([1, *(levels for levels in range(1, LEVELS + 1) if PATHS * self.threshold**levels >= 2)])
 
     @property
@@ -123,12 +123,13 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
         .count()
         .where(~F.col("kept") | (F.col("count") > 1))
     )
-    wrapped = docs.select(doc_id(), F.struct("*").alias("doc"))
-    survivors = join_lookup(wrapped, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    keyed = docs.select(doc_id(), F.struct("*").alias("doc"))
+    survivors = join_lookup(keyed, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
         first = F.min_by("doc", F.struct(valid_text("doc.text"), F.to_json("doc"))).alias("doc")
-        survivors = survivors.unionByName(join_lookup(wrapped, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(first))
+        one_of_each = join_lookup(keyed, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(first)
+        survivors = survivors.unionByName(one_of_each)
     return survivors.select("doc.*")
 
 
@@ -209,9 +210,11 @@ def _pivot_tiles(pivots: DataFrame, join: ChosenPath) -> DataFrame:
 
 def _placed(sketches: DataFrame, pivots: DataFrame, labels: DataFrame, join: ChosenPath) -> DataFrame:
     """Each sketch with the ``label`` of its component so far and the ``block`` in which its text would be compared."""
-    points = join_large(join_large(sketches, pivots.select("doc_id", "home"), ["doc_id"], "left"), labels, ["doc_id"], "left")
-    points = points.withColumns(
-        {"linked": F.col("label").isNotNull(), "label": F.coalesce("label", "doc_id"), "home": F.coalesce("home", "doc_id")}
+    points = (
+        join_large(sketches, pivots.select("doc_id", "home"), ["doc_id"], "left")
+        .transform(join_large, labels, ["doc_id"], "left")
+        .withColumn("linked", F.col("label").isNotNull())
+        .withColumns({name: F.coalesce(name, "doc_id") for name in ("label", "home")})
     )
     return _with_blocks(points, ["home", "linked"], join.block_size).select("doc_id", "sketch", "label", "block")
 
@@ -243,7 +246,8 @@ def _leaf_tiles(members: DataFrame, points: DataFrame, join: ChosenPath) -> Data
             break
         large = members.where(~is_leaf).select("node", "doc_id", F.col("size").cast("double").alias("parent_size"))
         members = _descend(join_large(large, points, ["doc_id"]), PATHS, join.levels).drop("sketch", "block")
-    return _cut_into_tiles(join_large(functools.reduce(DataFrame.unionByName, leaves), points, ["doc_id"]), join.leaf_size)
+    in_leaves = functools.reduce(DataFrame.unionByName, leaves)
+    return _cut_into_tiles(join_large(in_leaves, points, ["doc_id"]), join.leaf_size)
 
 
 def _unsettled_nodes(members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speedspan.llm.corpus import doc_id, merge_spans, once, rewrite_texts, row_key, valid_text
+from speedspan.llm.corpus import between_spans, doc_id, merge_spans, once, rewrite_texts, row_key, valid_text
 from speedspan.scaling.joins import join_lookup
 from speedspan.workspace import cut_lineage
 
@@ -27,7 +27,7 @@ LIVE = "live"  # looks live, and one owner holds it
 
 @dataclass(frozen=True)
 class Detector:
-    """Takes the leftmost, non-overlapping matches of a Java ``pattern``, whose ``group`` is the value and ends the match.
+    """Takes the leftmost, non-overlapping matches of a Java ``pattern`` that ends with the value, its ``group``.
 
     Values under ``min_length`` characters are dropped. Those of a ``certain`` detector are always
     reported; others only if they are judged live and overlap no certain one.
@@ -41,7 +41,13 @@ class Detector:
 
 
 DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8, True),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+        certain=True,
+    ),
     Detector("access", r"AKIA[A-Z0-9]{12,}", certain=True),
     Detector("hex", r"[0-9a-f]{32,}", certain=True),
     Detector("url", r"://[^\s/:@]*+:([^\s/@]++)(?=@)", group=1, min_length=8),
@@ -54,7 +60,7 @@ _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|redacted|yo
 
 @dataclass(frozen=True)
 class OwnershipRule:
-    """A value is an example if ``example_owners`` owners hold it, or two or more in ``example_repositories`` repositories.
+    """A value is an example if it has ``example_owners`` owners, or several and ``example_repositories`` repositories.
 
     It looks live if it has letters, digits, at least ``min_entropy`` bits a character, and no placeholder word.
     """
@@ -71,7 +77,7 @@ def find_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     rule: OwnershipRule = OwnershipRule(),
 ) -> DataFrame:
-    """A row per finding: ``doc_id``, ``kind``, ``start``, ``end``, ``secret_hash``, how widely it is held, and a ``verdict``.
+    """A row per finding: ``doc_id``, ``kind``, ``start``, ``end``, ``secret_hash``, its spread and a ``verdict``.
 
     Positions are code points from 0, the end excluded. ``owner`` and ``repository`` are expressions
     over the documents' columns; all rows where one is null count as one owner or repository. Rows with
@@ -91,11 +97,7 @@ def redact_secrets(
     """Every row of the corpus, with :data:`MASK` in place of each finding whose verdict is not in ``spare``."""
 
     def masked(text: Column, spans: Column) -> Column:
-        def between(characters: Column) -> Column:
-            starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(characters))
-            return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""))
-
-        return F.array_join(once(F.split(text, ""), between), MASK)
+        return F.array_join(between_spans(F.split(text, ""), spans), MASK)
 
     edits = (
         _findings(docs, owner, repository, detectors, rule)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from speedspan.llm.corpus import doc_id, row_key
+from speedspan.llm.corpus import doc_id, row_key, wrapped
 from speedspan.scaling.joins import join_lookup
 from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
@@ -63,7 +63,7 @@ class _Split:
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[Column], shards: int | None = None, target_bytes: int = TARGET_BYTES
 ) -> DataFrame:
-    """A manifest with a row per row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` from 0, and a gapless ``slot`` in it.
+    """A manifest of all rows: ``doc_id``, ``size``, ``text_crc32``, ``shard`` from 0, and a gapless ``slot`` in it.
 
     There are ``shards`` shards, or as many as bring each down to ``target_bytes``. The size of a row is
     its text's UTF-8 bytes plus :data:`ROW_OVERHEAD`. Numeric ``dimensions`` are scaled to their range
@@ -76,14 +76,19 @@ def assign_shards(
 
 
 def write_shards(
-    docs: DataFrame, path: str, dimensions: Sequence[Column], shards: int | None = None, target_bytes: int = TARGET_BYTES
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[Column],
+    shards: int | None = None,
+    target_bytes: int = TARGET_BYTES,
 ) -> None:
     """Write the corpus to a new folder, as one Parquet file ``shard=<number>/`` per shard.
 
     A column of the corpus that is itself named ``shard`` is replaced.
     """
-    places = _manifest(docs, dimensions, shards, target_bytes).groupBy("row_key", "shard").agg(F.min("slot").alias("slot"))
-    placed = join_lookup(docs.drop("shard").select(row_key(), F.struct("*").alias("doc")), cut_lineage(places), ["row_key"])
+    manifest = _manifest(docs, dimensions, shards, target_bytes)
+    places = cut_lineage(manifest.groupBy("row_key", "shard").agg(F.min("slot").alias("slot")))
+    placed = join_lookup(wrapped(docs.drop("shard")), places, ["row_key"])
     in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
     in_order.select("doc.*", "shard").write.partitionBy("shard").parquet(path)
 
@@ -104,7 +109,8 @@ def _manifest(docs: DataFrame, dimensions: Sequence[Column], shards: int | None,
         )
     )
     ranges = [F.array(F.min(axis), F.max(axis)).alias(axis) for axis in axes]
-    whole = rows.agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.max("size").alias("largest"), *ranges).first()
+    sizes = [F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.max("size").alias("largest")]
+    whole = rows.agg(*sizes, *ranges).first()
     total = whole.bytes or 0
     shards = max(1, math.ceil(total / target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:

@@ -43,7 +43,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def sketch_documents(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """From ``doc_id`` and ``text`` to :data:`SKETCHED`: the size, a 128-bit digest and the minwise tokens of each set."""
+    """From ``doc_id`` and ``text`` to :data:`SKETCHED`: each set's size, 128-bit digest and minwise tokens."""
     for batch in batches:
         sizes, digests = [], []
         minima = np.full((batch.num_rows, SKETCH_TOKENS), np.iinfo(np.uint32).max, np.uint32)
@@ -64,7 +64,7 @@ def agreeing_tokens(ours: pa.Array, theirs: pa.Array) -> pa.Array:
 
 
 def compare_sketches(batches: Iterable[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
-    """Compare tiles of sketches; yield :data:`SUSPECTED`: each document with the blocks in which it has a likely partner.
+    """Compare tiles of sketches; yield :data:`SUSPECTED`: each document with the blocks of its likely partners.
 
     Naming blocks instead of partners keeps the result small where thousands of documents resemble
     each other. Documents with the same ``label`` are known to be connected and are not paired.
@@ -90,7 +90,7 @@ def compare_sketches(batches: Iterable[pa.RecordBatch], min_agreement: int) -> I
 
 
 def compare_texts(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Compare tiles of texts by their full sets; yield :data:`LINKED`: at most one edge per row, connecting what links do."""
+    """Compare tiles of texts by their full sets; yield :data:`LINKED`: a spanning forest of each tile's links."""
     pieces = (batch[rows] for batch in batches for rows in slices(batch["text"]))
     for batch, tiles in whole_groups(pieces, "tile"):
         sets = list(shingle_sets(batch["text"], width))

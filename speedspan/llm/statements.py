@@ -7,7 +7,8 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -34,12 +35,16 @@ WITH split AS (
     SELECT item_id, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
     FROM split WHERE item_id IS NOT NULL AND len(words) > 0
 ), passages AS (
-    SELECT doc_id, unnest([{'first': i, 'passage': words[i:i + width - 1]} FOR i IN range(1, len(words) - width + 2)], max_depth := 2)
+    SELECT doc_id, unnest(
+        [{'first': i, 'passage': words[i:i + width - 1]} FOR i IN range(1, len(words) - width + 2)], max_depth := 2
+    )
     FROM split, (SELECT DISTINCT len(passage) AS width FROM windows) WHERE doc_id IS NOT NULL
 ), hit_words AS (
-    SELECT doc_id, item_id, unnest(range(first, first + len(passage))) AS place FROM passages JOIN windows USING (passage)
+    SELECT doc_id, item_id, unnest(range(first, first + len(passage))) AS place
+    FROM passages JOIN windows USING (passage)
 ), hits AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items FROM hit_words GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
+    FROM hit_words GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated

@@ -48,7 +48,8 @@ def write_warc(records: DataFrame, path: str, level: int = 6, records_per_file:
     """
     empty = F.lit(b"")
     given = [name for name in HEADERS if name in records.columns]
-    blocks = records.select(*given, F.concat(F.coalesce("http_head", empty), F.coalesce("payload", empty)).alias("block"))
+    block = F.concat(F.coalesce("http_head", empty), F.coalesce("payload", empty))
+    blocks = records.select(*given, block.alias("block"))
     values = {HEADERS[name]: F.regexp_replace(name, r"[\r\n]", " ") for name in given}
     values |= {_BLOCK_DIGEST: labelled_digest(F.col("block")), _LENGTH: F.octet_length("block").cast("string")}
     lines = [F.concat(F.lit(f"{field}: "), value) for field, value in values.items()]

@@ -79,8 +79,9 @@ class WordMemo:
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        parts = (unseen[i : i + self._at_once].to_numpy(zero_copy_only=False) for i in range(0, len(unseen), self._at_once))
-        self._results = pa.concat_arrays([self._results, *(self._compute(part.tolist()) for part in parts)])
+        parts = (unseen[start : start + self._at_once] for start in range(0, len(unseen), self._at_once))
+        results = (self._compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
+        self._results = pa.concat_arrays([self._results, *results])
         self._words = pa.concat_arrays([self._words, unseen])
         return self._results.take(places)
 

@@ -31,7 +31,8 @@ def model_file(
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256) if byte_fallback]
     pieces += [(text, score, kind if number else Kind.NORMAL) for number, (text, score) in enumerate(scores.items())]
-    listed = (_field(1, _field(1, text.encode()) + _field(2, float(score)) + _field(3, kind)) for text, score, kind in pieces)
+    messages = (_field(1, text.encode()) + _field(2, float(score)) + _field(3, kind) for text, score, kind in pieces)
+    listed = (_field(1, message) for message in messages)
     trainer = _field(3, algorithm) + _field(35, byte_fallback)
     normalizer = _field(2, character_map) + _field(3, dummy_prefix) + _field(4, squeeze_spaces)
     return b"".join(listed) + _field(2, trainer) + _field(3, normalizer)

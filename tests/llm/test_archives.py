@@ -23,7 +23,7 @@ def capture(fields: str, block: bytes) -> bytes:
 
 
 VERSION_1 = [
-    capture("filedesc://old.arc 0.0.0.0 19960923142103 text/plain", b"1 0 Test\nURL IP-address Archive-date ...\n"),
+    capture("filedesc://old.arc 0.0.0.0 19960923142103 text/plain", b"1 0 Test\nURL ...\n"),
     capture("http://a.example/two words 192.0.2.1 19961104142103 text/html; charset=x", HEAD + PAGE),
     capture("dns:a.example 192.0.2.53 199611041421 text/dns", b"a.example. IN A 192.0.2.1"),
     capture("ftp://a.example/empty 192.0.2.1 19961104142105 no-type", b""),
@@ -33,7 +33,7 @@ VERSION_2 = [
     capture("filedesc://new.arc 0.0.0.0 19970101000000 text/plain 200 - - 0 new.arc", b"2 0 Test\nURL ...\n"),
     capture("http://b.example/ 192.0.2.2 19970102030405 text/html 200 fac0 - 209 new.arc", HEAD + PAGE),
     capture("http://b.example/ 192.0.2.2 19970102030405 text/html 200 fac0 - 209 new.arc", HEAD + PAGE),
-    capture("http://b.example/small 192.0.2.2 19970102030406 text/html 302 - http://c.example/ - new.arc", HEAD + b"s" * 99),
+    capture("http://b.example/small 192.0.2.2 19970102030406 text/html 302 - /moved - new.arc", HEAD + b"s" * 99),
 ]
 
 
@@ -59,7 +59,7 @@ def members(content: bytes) -> list[bytes]:
 def test_each_version_has_its_own_header_line_also_within_one_file():
     records = list(parse_arc(io.BytesIO(b"".join(VERSION_2 + VERSION_1))))
     assert [record["version"] for record in records] == [2] * 4 + [1] * 5
-    assert {"status": "302", "location": "http://c.example/", "arc_name": "new.arc"}.items() < records[3].items()
+    assert {"status": "302", "location": "/moved", "arc_name": "new.arc"}.items() < records[3].items()
     assert {"url": "http://a.example/two words", "mime_type": "text/html; charset=x"}.items() < records[5].items()
     assert (records[5]["http_head"], records[5]["payload"]) == (HEAD, PAGE)
 
@@ -71,7 +71,7 @@ def test_captures_become_typed_dated_and_identified_records(spark, source, tmp_p
     assert_rows(
         records.select(["target_uri", "record_type", "date", "ip_address", "payload", "error"]),
         [
-            ("filedesc://old.arc", "metadata", "1996-09-23T14:21:03Z", None, b"1 0 Test\nURL IP-address Archive-date ...\n", None),
+            ("filedesc://old.arc", "metadata", "1996-09-23T14:21:03Z", None, b"1 0 Test\nURL ...\n", None),
             ("http://a.example/two%20words", "response", "1996-11-04T14:21:03Z", "192.0.2.1", PAGE, None),
             ("dns:a.example", "response", "1996-11-04T14:21:00Z", "192.0.2.53", b"a.example. IN A 192.0.2.1", None),
             ("ftp://a.example/empty", "resource", "1996-11-04T14:21:05Z", "192.0.2.1", b"", None),
@@ -116,7 +116,8 @@ def test_damage_is_reported_and_the_rest_converted(spark, tmp_path):
     (tmp_path / "arc/torn.arc").write_bytes(b"junk\nmore junk\n" + no_date + VERSION_1[2] + VERSION_1[1][:-11])
     (tmp_path / "arc/torn.arc.gz").write_bytes(gzip.compress(VERSION_1[3]) + gzip.compress(VERSION_1[4])[:20])
     rejected = convert_archives(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
-    assert sorted(row.error[:14] for row in rejected.collect()) == ["damaged gzip: ", "impossible dat", "no header line"]
+    errors = sorted(row.error.partition(":")[0] for row in rejected.collect())
+    assert errors == ["damaged gzip", "impossible date", "no header line of version 1"]
     assert_rows(
         read_warc(spark, f"{tmp_path}/warc").select("target_uri", "truncated"),
         [("dns:a.example", None), ("http://a.example/two%20words", "unspecified"), ("ftp://a.example/empty", None)],
@@ -141,7 +142,8 @@ def test_very_long_and_null_values_and_clashing_columns_are_written(spark, tmp_p
 
 def test_the_reader_checks_lengths_and_digests_and_finds_its_way_back():
     digest = base64.b32encode(hashlib.sha1(b"good").digest())
-    record = b"WARC/1.0\r\nwarc-type: re\r\n source\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 4\r\n\r\ngood\r\n\r\n" % digest
+    record = b"WARC/1.0\r\nwarc-type: re\r\n source\r\nWARC-Block-Digest: sha1:%s\r\n" % digest
+    record += b"Content-Length: 4\r\n\r\ngood\r\n\r\n"
     content = record + record.replace(b"good", b"evil") + b"junk\njunk\n" + record.replace(b": 4", b": x") + record[:-6]
     found = list(parse_warc(io.BytesIO(content)))
     assert found[0]["record_type"] == "re source"

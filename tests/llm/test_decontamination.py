@@ -43,7 +43,8 @@ def brute_force(rows, items, window: int) -> list[tuple]:
 def test_hits_equal_a_plain_search_with_the_benchmark_whole_or_in_parts(spark, max_broadcast_bytes):
     rows = [*ODD_ROWS, (9, "ÉLAN"), *((number, prose(number, number, vocabulary=4)) for number in range(10, 60))]
     items = [(number, prose(-number - 1000, number, vocabulary=4)) for number in range(2, 13)]
-    items += [(20, "one"), (21, "Élan"), (21, "Élan"), (22, "élan"), (None, "an id"), (23, None), (24, "?!"), (25, "one more")]
+    items += [(20, "one"), (21, "Élan"), (21, "Élan"), (22, "élan"), (None, "an id")]
+    items += [(23, None), (24, "?!"), (25, "one more")]
     found = find_contamination(corpus(spark, rows), benchmark(spark, items), 4, max_broadcast_bytes)
     assert_rows(found.drop("spans"), brute_force(rows, items, 4))
 

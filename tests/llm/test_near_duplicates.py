@@ -44,7 +44,8 @@ def test_odd_rows_short_texts_and_the_threshold_itself(spark):
         (32, counting(700, 801)),
     ]
     expected = brute_force(rows)
-    assert {(10, 1, 4, False), (12, 1, 12, True), (21, 80, 20, False), (22, 75, 22, True), (32, 98, 30, False)} < set(expected)
+    by_hand = {(10, 1, 4, False), (12, 1, 12, True), (21, 80, 20, False), (22, 75, 22, True), (32, 98, 30, False)}
+    assert by_hand < set(expected)
     assert_rows(near_duplicate_groups(corpus(spark, rows)), expected)
 
 
@@ -68,7 +69,7 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
 
 
 def test_pairs_exactly_at_the_threshold_reach_the_recall(spark):
-    rows = [(2 * pair + side, counting(100 * pair, 100 * pair + 43 + 10 * side)) for pair in range(2000) for side in (0, 1)]
+    rows = enumerate(counting(100 * pair, 100 * pair + last) for pair in range(2000) for last in (43, 53))
     found = near_duplicate_groups(corpus(spark, rows)).where("NOT kept").count()
     assert ChosenPath().recall * 2000 <= found <= 2000
 

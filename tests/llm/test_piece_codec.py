@@ -28,7 +28,8 @@ def encoder() -> BatchEncoder:
 
 def test_the_parsed_model_is_the_one_sentencepiece_reads(original):
     model = PieceModel.parse(public_model())
-    assert [piece[:2] for piece in model.pieces] == [(original.id_to_piece(i), original.get_score(i)) for i in range(len(original))]
+    expected = [(original.id_to_piece(number), original.get_score(number)) for number in range(len(original))]
+    assert [piece[:2] for piece in model.pieces] == expected
     assert (model.algorithm, model.byte_fallback, model.unknown_id) == (Algorithm.BPE, True, original.unk_id())
 
 
@@ -75,15 +76,17 @@ def test_any_ids_are_decoded_as_by_sentencepiece(data, options):
     model = model_file(dict.fromkeys(["▁", "▁▁", "▁a", "é", "a▁"], -1), **options)
     processor = SentencePieceProcessor(model_proto=model)
     names = ["<unk>", "<s>", "▁", "▁▁", "▁a", "é", "a▁", "<0xC3>", "<0xA9>", "<0xE2>", "<0x20>"]
-    lists = data.draw(st.lists(st.lists(st.sampled_from(list(map(processor.piece_to_id, names))), max_size=6), max_size=4))
+    lists = data.draw(st.lists(st.lists(st.sampled_from(processor.piece_to_id(names)), max_size=6), max_size=4))
     decoded = BatchDecoder(PieceModel.parse(model))(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [processor.decode(ids) for ids in lists]
 
 
 def test_a_precompiled_normaliser_is_applied():
-    rules = SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True)
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
     model = with_normalizer(public_model(), rules.serialized_normalizer_spec())
-    texts = ["  Ｆｕｌｌ\twidth  ①ﬁ ㍿ ", "é and​ zero width", "\n"]
+    texts = ["  Ｆｕｌｌ\twidth  ①ﬁ ㍿ ", "e\u0301 and\u200b zero width", "\n"]
     found = BatchEncoder(model, threads=1)(pa.array(texts))
     assert found.field("ids").to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
     assert found.field("round_trip").to_pylist() == [False] * 3

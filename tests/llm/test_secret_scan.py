@@ -39,9 +39,11 @@ def holders() -> dict:
 
 def test_certain_findings_are_those_of_the_plain_patterns(spark):
     choose = random.Random(5)
-    parts = ["token", "API_KEY", "Secret", "toKen", "=", " : ", '"', "'", " ", "😀", "\n", "abc", "AKIA", "A1B2C3", HEX[:16], HEX]
+    parts = ["token", "API_KEY", "Secret", "toKen", "=", " : ", '"', "'", " ", "😀", "\n"]
+    parts += ["abc", "AKIA", "A1B2C3", HEX[:16], HEX]
     rows = [(number, "".join(choose.choices(parts, k=40))) for number in range(10, 400)]
-    rows += [*ODD_ROWS, (None, HEX), (7, f"token=secret = {HEX[:9]}"), (8, f"é {HEX}" * 3000), (9, ACCESS), (9, ACCESS)]
+    rows += [*ODD_ROWS, (None, HEX), (7, f"token=secret = {HEX[:9]}"), (8, f"é {HEX}" * 3000)]
+    rows += [(9, ACCESS)] * 2
     found = find_secrets(corpus(spark, rows), **holders()).where("kind IN ('assign', 'access', 'hex')")
     expected = [(doc_id, *span) for doc_id, text in set(rows) for span in base_spans(text or "")]
     assert_rows(found.select("doc_id", "kind", "start", "end"), expected)

@@ -53,7 +53,8 @@ def test_odd_rows_and_odd_coordinates_all_get_a_place(spark):
 
 
 def test_written_shards_hold_every_row(spark, tmp_path):
-    write_shards(corpus(spark, ODD_ROWS).withColumn("shard", F.lit(9)), f"{tmp_path}/shards", [F.length("text")], shards=2)
+    docs = corpus(spark, ODD_ROWS).withColumn("shard", F.lit(9))
+    write_shards(docs, f"{tmp_path}/shards", [F.length("text")], shards=2)
     assert sorted(path.parent.name for path in tmp_path.glob("shards/*/*.parquet")) == ["shard=0", "shard=1"]
     assert_corpus(spark.read.parquet(f"{tmp_path}/shards").drop("shard"), ODD_ROWS)
 

@@ -86,7 +86,7 @@ def test_the_plan_is_accurate_on_held_out_labels_and_never_learns_from_them(spar
     labels = read_table(spark, data_dir, "labels")
     scores = toxicity_scores(spark, data_dir).drop("offending").cache()
     held_out = scores.where("held_out").join(labels, "doc_id")
-    caught, flagged, toxic = held_out.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    caught, flagged, toxic = held_out.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert caught / flagged > 0.9 and caught / toxic > 0.8
 
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
