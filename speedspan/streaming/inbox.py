@@ -1,6 +1,7 @@
 """The folder of Parquet files that a stream reads, and replaying stored readings into it."""
 
 import math
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from speedspan.sources import schemas
 ROWS_PER_PARTITION = 5_000_000
 
 _DELIVERY_PREFIX = "until_"
+# Left to itself, Spark silently skips a new file that was last changed a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, path: str, schema: schemas.Schema, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that appear at ``path``, oldest first, up to ``batch_bytes`` per batch."""
-    reader = spark.readStream.schema(schemas.ddl(schema)).option("recursiveFileLookup", True)
+    """The Parquet files that appear at ``path``, however old, oldest first and up to ``batch_bytes`` per batch."""
+    reader = spark.readStream.schema(schemas.ddl(schema)).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
@@ -29,13 +32,14 @@ def replay(readings: DataFrame, inbox: str, min_deliveries: int = 2) -> Iterator
     """Deliver stored readings to ``inbox`` in order of arrival, one stretch of time per iteration.
 
     The readings are split without a shuffle, into more deliveries the more there are. A delivery is
-    named by the last second that it covers, so a later replay continues where this one stopped.
+    named by the last second that it covers, so a later replay continues where this one stopped,
+    with whatever has since arrived in that same second.
     """
     spark = readings.sparkSession
     files = FileSystem(spark, inbox)
     arrival = clock.seconds_of("received_at")
     if delivered := files.numbered(inbox, _DELIVERY_PREFIX):
-        readings = readings.where(arrival > delivered[-1])
+        readings = _undelivered(readings, delivered[-1], _deliveries_until(files, inbox, delivered[-1]))
     rows, first, last = readings.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     if not rows:
         return
@@ -46,6 +50,21 @@ def replay(readings: DataFrame, inbox: str, min_deliveries: int = 2) -> Iterator
         split = f"{staging}/split"
         readings.withColumn("until", arrival + (last - arrival) % length).write.parquet(split, partitionBy="until")
         for until in files.numbered(split, "until="):
-            delivery = f"{inbox}/{_DELIVERY_PREFIX}{until}"
+            earlier = len(_deliveries_until(files, inbox, until))
+            delivery = f"{inbox}/{_DELIVERY_PREFIX}{until}" + (f"_{earlier}" if earlier else "")
             files.rename(f"{split}/until={until}", delivery)
             yield delivery
+
+
+def _deliveries_until(files: FileSystem, inbox: str, second: int) -> list[str]:
+    """The delivery that ends with a second, and the numbered ones that added to that second later."""
+    name = re.compile(rf"{_DELIVERY_PREFIX}{second}(_\d+)?")
+    return [f"{inbox}/{found}" for found in files.names(inbox) if name.fullmatch(found)]
+
+
+def _undelivered(readings: DataFrame, last_second: int, last_deliveries: list[str]) -> DataFrame:
+    start, end = (clock.as_timestamp(F.lit(second)) for second in (last_second, last_second + 1))
+    in_last_second = (F.col("received_at") >= start) & (F.col("received_at") < end)
+    delivered = readings.sparkSession.read.schema(readings.schema).parquet(*last_deliveries).where(in_last_second)
+    added = readings.where(in_last_second).join(delivered.select("reading_id").distinct(), "reading_id", "left_anti")
+    return readings.where(F.col("received_at") >= end).unionByName(added)
