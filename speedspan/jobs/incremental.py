@@ -1,6 +1,6 @@
 """Keeping stored reports current from new arrivals alone, without reading earlier readings again."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,21 @@ from speedspan.workspace import cut_lineage
 _SPAN = ("first_seconds", "last_seconds")
 
 
-def received_between(readings: DataFrame, first_day: date | None, end_day: date | None) -> DataFrame:
-    """The readings that arrived from ``first_day`` until before ``end_day``; either may be open."""
-    if first_day:
-        readings = readings.where(F.col("received_at") >= clock.timestamp_literal(first_day))
-    if end_day:
-        readings = readings.where(F.col("received_at") < clock.timestamp_literal(end_day))
+def received_between(readings: DataFrame, start: date | str | None, end: date | None) -> DataFrame:
+    """The readings that arrived from the day or moment ``start`` until before ``end``; either may be open."""
+    if start:
+        readings = readings.where(F.col("received_at") >= clock.timestamp_literal(start))
+    if end:
+        readings = readings.where(F.col("received_at") < clock.timestamp_literal(end))
     return readings
 
 
 class RunningReport:
-    """The exceedance report as a stored table that takes one load per calendar week of arrivals."""
+    """The exceedance report as a stored table that takes one load per calendar week of arrivals.
+
+    Each load records the newest arrival that it merged. The next one starts at that very moment, so
+    a week that was loaded while its readings were still coming in is finished later.
+    """
 
     _SCHEMA = "nama_segment string, first_seconds bigint, last_seconds bigint, changed_week date"
 
@@ -37,44 +41,52 @@ class RunningReport:
         self.threshold = threshold
 
     def loaded_weeks(self) -> list[date]:
-        return [date.fromordinal(step) for step in self.table.steps]
+        """The Mondays of the weeks that are loaded, the last of them perhaps in part."""
+        return sorted(map(date.fromisoformat, self._loaded_until))
 
     def catch_up(self, readings: DataFrame, relation: DataFrame, before: date | None = None) -> list[date]:
-        """Merge the weeks after the last finished load, oldest first, and return their Mondays.
+        """Merge what arrived since the last load, and ``before`` a day if given; return the weeks' Mondays.
 
         All waiting weeks are reduced to spans in one scan, and each is then committed on its own.
-        Pass this week's Monday as ``before`` while its readings are still coming in.
         """
-        done = self.loaded_weeks()
-        waiting = received_between(readings, done[-1] + timedelta(weeks=1) if done else None, before)
+        waiting = received_between(readings, max(self._loaded_until.values(), default=None), before)
         week = clock.monday_of(F.to_date("received_at")).alias("week")
-        mondays = sorted(row.week for row in waiting.select(week).distinct().collect())
-        if not mondays:
+        weeks = sorted(waiting.groupBy(week).agg(F.max("received_at").cast("string")).collect())
+        if not weeks:
             return []
+        merged = []
         with FileSystem(self.table.spark, self.table.path).staging(self.table.path) as staging:
             spans = segment_spans(waiting, relation, self.threshold, by=[week])
             loads = write_partitioned(spans, f"{staging}/loads", "week")
-            for monday in mondays:
-                self._merge(loads.where(F.col("week") == clock.date_literal(monday)), monday)
-        return mondays
+            for monday, newest in weeks:
+                changes = self._changes(loads.where(F.col("week") == clock.date_literal(monday)))
+                loaded_until = self._loaded_until | {monday.isoformat(): newest}
+                if loaded_until != self._loaded_until or not changes.isEmpty():
+                    self.table.upsert(changes, self.table.next_step, note=loaded_until)
+                    merged.append(monday)
+        return merged
 
     def read(self) -> DataFrame:
         return self.table.read().select("nama_segment", *span_timestamps(), *report_values(), "changed_week")
 
-    def _merge(self, spans: DataFrame, monday: date) -> None:
-        """Widen the stored spans by those of one load. Only the rows that it changes are written."""
+    @property
+    def _loaded_until(self) -> dict[str, str]:
+        """By the Monday of each loaded week, its newest merged arrival."""
+        return self.table.note or {}
+
+    def _changes(self, spans: DataFrame) -> DataFrame:
+        """The stored spans that those of one load widen, and the new ones."""
         stored = self.table.read().select("nama_segment", F.struct(*_SPAN).alias("stored"))
         widened = {
             "first_seconds": F.least("first_seconds", "stored.first_seconds"),
             "last_seconds": F.greatest("last_seconds", "stored.last_seconds"),
         }
-        changes = (
+        return (
             spans.join(stored, "nama_segment", "left")
             .withColumns(widened)
             .where(~F.equal_null(F.struct(*_SPAN), "stored"))
             .select("nama_segment", *_SPAN, F.col("week").alias("changed_week"))
         )
-        self.table.upsert(changes, monday.toordinal())
 
 
 class DailyReport:
@@ -93,6 +105,7 @@ class DailyReport:
         "reading_date date"
     )
     _GRAIN = ("reading_date", "nama_segment", "received_date")
+    _REFRESHED = "refreshed_day_"
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = THRESHOLD):
         self.spark = spark
@@ -101,8 +114,22 @@ class DailyReport:
         self._journal = f"{path.rstrip('/')}_journal"
         self._files = FileSystem(spark, path)
 
+    def catch_up(self, readings: DataFrame, relation: DataFrame) -> None:
+        """Refresh with the arrivals from the last refreshed day on, which may have been a part day.
+
+        The first call builds the table from all but the newest day, and then refreshes it with that day.
+        """
+        refreshed = self._files.numbered(self._journal, self._REFRESHED)
+        first_day = date.fromordinal(refreshed[-1]) if refreshed else None
+        (newest_day,) = received_between(readings, first_day, None).agg(F.to_date(F.max("received_at"))).first()
+        if not refreshed:
+            self.refresh(received_between(readings, None, newest_day), relation)
+        self.refresh(received_between(readings, first_day or newest_day, None), relation)
+        if newest_day and newest_day != first_day:
+            self._files.write_text(f"{self._journal}/{self._REFRESHED}{newest_day.toordinal()}", "")
+
     def refresh(self, readings: DataFrame, relation: DataFrame) -> None:
-        """Merge in readings and replace only the dates they touch.
+        """Merge in readings and replace only the dates to which they add something.
 
         For each day of arrival that it covers, ``readings`` must hold all that arrived so far.
         """
@@ -117,10 +144,15 @@ class DailyReport:
             write_partitioned(_per_day(arrivals), self.path, "reading_date")
             return
         self._apply_journal()
-        entry = max(self._files.numbered(self._journal), default=0) + 1
-        _per_day(self._with_stored(cut_lineage(arrivals))).write.parquet(f"{self._journal}/{entry}")
-        self._files.write_text(f"{self._journal}/{entry}.written", "")
-        self._apply_journal()
+        arrivals = cut_lineage(arrivals)
+        news = arrivals.join(self._stored_arrivals(_dates_of(arrivals)), [*self._GRAIN, "readings"], "left_anti")
+        if touched := _dates_of(news):
+            both = self._stored_arrivals(touched).unionByName(arrivals.where(F.col("reading_date").isin(touched)))
+            merged = both.groupBy(*self._GRAIN).agg(*_widest_span(), F.max("readings").alias("readings"))
+            entry = max(self._files.numbered(self._journal), default=0) + 1
+            _per_day(merged).write.parquet(f"{self._journal}/{entry}")
+            self._files.write_text(f"{self._journal}/{entry}.written", "")
+            self._apply_journal()
 
     def read(self) -> DataFrame:
         return self._stored().select(
@@ -138,17 +170,14 @@ class DailyReport:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(self.path)
 
-    def _with_stored(self, arrivals: DataFrame) -> DataFrame:
-        """The new arrivals together with the stored ones of the same dates; no other date is read."""
-        touched = [clock.date_literal(day) for (day,) in arrivals.select("reading_date").distinct().collect()]
-        return (
-            self._stored()
-            .where(F.col("reading_date").isin(touched))
-            .select("reading_date", "nama_segment", *_SPAN, F.inline("arrivals"))
-            .unionByName(arrivals)
-            .groupBy(*self._GRAIN)
-            .agg(*_widest_span(), F.max("readings").alias("readings"))
-        )
+    def _stored_arrivals(self, dates: list[Column]) -> DataFrame:
+        """The stored rows of these dates, one per day of arrival; no other date is read."""
+        days = self._stored().where(F.col("reading_date").isin(dates))
+        return days.select("reading_date", "nama_segment", *_SPAN, F.inline("arrivals"))
+
+
+def _dates_of(arrivals: DataFrame) -> list[Column]:
+    return [clock.date_literal(day) for (day,) in arrivals.select("reading_date").distinct().collect()]
 
 
 def _per_day(arrivals: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def stream_speed_volume_join(spark: SparkSession, data_dir: str, work_dir: str |
     tables = Tables(spark, data_dir)
     counts = file_stream(spark, tables.path("volume_counts"), VOLUME_COUNTS, BATCH_BYTES)
     job = SpeedVolumeMatches(spark, job_folder(spark, work_dir, "speed_volume_matches"))
-    job.catch_up(_readings_in_place(tables), counts)
+    job.catch_up(_readings_in_place(tables), counts, tables.readings)
     return job.read()
 
 

@@ -1,4 +1,6 @@
-"""Keeping costly expressions from being evaluated several times."""
+"""Column expressions that steer Catalyst to the cheaper of two plans."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +15,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = F.struct(*(value.alias(name) for name, value in columns.items())).alias("computed")
     return rows.select("*", computed).select("*", F.inline(F.array("computed"))).drop("computed")
+
+
+def time_then_id(time: str) -> Column:
+    """One number that orders rows by a count of seconds or slots, then by ``reading_id``.
+
+    As the key of ``min_by`` or ``max_by`` it keeps the aggregate hash-based, where a struct would have it sort.
+    """
+    return F.col(time).cast("decimal(12)") * F.lit(Decimal(2**64)) + F.col("reading_id")

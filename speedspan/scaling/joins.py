@@ -62,7 +62,7 @@ def join_salted(
     if counted.isStreaming:
         facts, lookup = (side.withColumn("salts", F.lit(BLIND_SALTS)) for side in (facts, lookup))
     elif hot := hot_keys(counted, keys):
-        facts, lookup = (_with_salts(side, keys, hot) for side in (facts, lookup))
+        facts, lookup = (with_salts(side, keys, hot) for side in (facts, lookup))
     else:
         return join_large(facts, lookup, keys, how)
 
@@ -86,7 +86,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(count / piece_rows) for key_hash, count in hot}
 
 
-def _with_salts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+def with_salts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add ``salts``: the number of pieces that :func:`hot_keys` gave the row's key, or 1."""
+    if not hot:
+        return rows.withColumn("salts", F.lit(1).cast("long"))
     salts = rows.sparkSession.createDataFrame(pa.table({"key_hash": list(hot), "salts": list(hot.values())}))
     return (
         rows.withColumn("key_hash", F.xxhash64(*keys))

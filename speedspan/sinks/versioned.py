@@ -1,18 +1,19 @@
-"""Parquet tables that change in numbered steps, such as loads or micro-batches.
+"""Parquet tables that change in steps numbered from 0, such as loads or micro-batches.
 
-A step writes its rows to a new folder and then a small commit file that names it. Readers see
-committed steps only, so a job that stops half way leaves the table as it was, and a step that is
-offered again after a restart is recognised by its number. Nothing is ever overwritten or removed.
-A table has one writer at a time.
+A step writes its rows to a new folder and then a small commit file that names all folders in force.
+Readers see committed steps only, so a job that stops half way leaves the table as it was, and a step
+that is offered again after a restart is recognised by its number. Nothing is ever overwritten or
+removed. A table has one writer at a time.
 """
 
+import bisect
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speedspan.sinks.filesystem import FileSystem
@@ -20,84 +21,151 @@ from speedspan.workspace import persisted
 
 
 class SteppedTable:
-    """The steps of a table as they were when it was opened, plus those committed through it."""
+    """A table as of its last step when it was opened, or the last one committed through it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._files = FileSystem(spark, path)
-        self.steps = self._files.numbered(f"{path}/_commits")
-        self._latest = self._commit_of(self.steps[-1]) if self.steps else {}
+        self.next_step = self._count_steps()
+        self._latest = json.loads(self._files.read_text(self._commit_file(self.next_step - 1))) if self.started else {}
 
     @property
-    def next_step(self) -> int:
-        return self.steps[-1] + 1 if self.steps else 0
+    def started(self) -> bool:
+        return self.next_step > 0
+
+    @property
+    def note(self) -> Any:
+        """What the last step left for the next one."""
+        return self._latest.get("note")
 
     def is_done(self, step: int) -> bool:
         return step < self.next_step
 
+    def _count_steps(self) -> int:
+        """Steps leave no gaps, so doubling and bisecting finds their number without listing them."""
+
+        def is_missing(step: int) -> bool:
+            return not self._files.exists(self._commit_file(step))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect.bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
     def _write(self, rows: DataFrame, step: int, split_by: str | None = None) -> str:
-        if self.is_done(step):
-            raise ValueError(f"step {step} does not follow step {self.steps[-1]} of {self.path}")
+        if step != self.next_step:
+            raise ValueError(f"step {step} does not follow the {self.next_step} steps of {self.path}")
         folder = f"step-{step}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=split_by)
         return folder
 
+    def _write_parts(self, rows: DataFrame, step: int, split_by: str) -> dict[str, str]:
+        """The folder written for each value of a column, by that value as text."""
+        folder, prefix = self._write(rows, step, split_by), f"{split_by}="
+        names = (name for name in self._files.names(f"{self.path}/{folder}") if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
     def _commit(self, step: int, **content: Any) -> None:
-        self._files.write_text(f"{self.path}/_commits/{step}", json.dumps(content))
-        self.steps.append(step)
+        self._files.write_text(self._commit_file(step), json.dumps(content))
+        self.next_step = step + 1
         self._latest = content
 
-    def _commit_of(self, step: int) -> dict[str, Any]:
-        return json.loads(self._files.read_text(f"{self.path}/_commits/{step}"))
+    def _commit_file(self, step: int) -> str:
+        return f"{self.path}/_commits/{step}"
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _folders_outside(self, in_force: Iterable[str]) -> list[str]:
+        used = {folder.partition("/")[0] for folder in in_force}
+        written = (name for name in self._files.names(self.path) if name.startswith("step-"))
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
 
 class KeyedTable(SteppedTable):
     """A table that takes upserts at the cost of the changed rows alone.
 
-    It consists of a full snapshot and the changes since. After ``max_changes`` steps an upsert
-    writes a new snapshot, which keeps reading cheap.
+    It consists of a snapshot and the changes since. After ``max_changes`` steps an upsert folds the
+    changes into the snapshot, which keeps reading cheap. Given a ``day``, a date that follows from
+    the keys and is never null, the snapshot is split by it and only the changed days are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        day: Column | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.day = day
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._read(self._folders[:1]), self._folders[1:]
-        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
-
-    def replace(self, rows: DataFrame, step: int) -> None:
-        self._commit(step, folders=[self._write(rows, step)])
-
-    def upsert(self, changes: DataFrame, step: int) -> None:
-        """Let the changes, one row per key, take the place of all stored rows with the same key."""
-        if len(self._folders) <= self.max_changes:
-            self._commit(step, folders=[*self._folders, self._write(changes, step)])
-            return
-        # The overlay reads the changes twice, and a micro-batch must be computed only once.
-        with persisted(changes):
-            self.replace(self._overlay(self.read(), changes), step)
+        return self._overlay(list(self._snapshot.values()), self._stored_changes())
+
+    def replace(self, rows: DataFrame, step: int, note: Any = None) -> None:
+        self._commit(step, snapshot=self._write_snapshot(rows, step), changes=[], note=note)
+
+    def upsert(self, rows: DataFrame, step: int, note: Any = None) -> None:
+        """Let the rows, one per key, take the place of all stored rows with the same key."""
+        if not self.started and self.day is None:
+            self.replace(rows, step, note)
+        elif len(self._changes) < self.max_changes:
+            self._commit(step, snapshot=self._snapshot, changes=[*self._changes, self._write(rows, step)], note=note)
+        else:
+            # Folding reads the rows several times, and a micro-batch must be computed only once.
+            with persisted(rows):
+                changes = [*self._stored_changes(), rows]
+                folded = self._write_snapshot(self._overlay(self._touched_by(changes), changes), step)
+            self._commit(step, snapshot=self._snapshot | folded, changes=[], note=note)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned steps, which a retention policy may remove while no job writes."""
-        folders = (name for name in self._files.names(self.path) if name.startswith("step-"))
-        return [f"{self.path}/{folder}" for folder in folders if folder not in self._folders]
+        return self._folders_outside([*self._snapshot.values(), *self._changes])
 
     @property
-    def _folders(self) -> list[str]:
-        """The snapshot, then the changes from oldest to newest."""
-        return self._latest.get("folders", [])
+    def _snapshot(self) -> dict[str, str]:
+        """The folder of each day, or the only folder."""
+        return self._latest.get("snapshot", {})
 
-    def _newest(self, changes: Sequence[str]) -> DataFrame:
+    @property
+    def _changes(self) -> list[str]:
+        """From oldest to newest."""
+        return self._latest.get("changes", [])
+
+    def _write_snapshot(self, rows: DataFrame, step: int) -> dict[str, str]:
+        if self.day is None:
+            return {"all": self._write(rows, step)}
+        return self._write_parts(rows.withColumn("day", self.day).hint("rebalance", "day"), step, "day")
+
+    def _stored_changes(self) -> list[DataFrame]:
+        return [self._read([folder]) for folder in self._changes]
+
+    def _touched_by(self, changes: Sequence[DataFrame]) -> list[str]:
+        if self.day is None:
+            return list(self._snapshot.values())
+        days = reduce(DataFrame.unionByName, changes).select(self.day.cast("string")).distinct().collect()
+        return [self._snapshot[day] for (day,) in days if day in self._snapshot]
+
+    def _overlay(self, snapshot: Sequence[str], changes: Sequence[DataFrame]) -> DataFrame:
+        rows = self._read(snapshot)
+        if not changes:
+            return rows
+        newest = self._newest(changes)
+        if not snapshot:
+            return newest.select(*rows.columns)
+        return rows.join(newest, self.keys, "left_anti").unionByName(newest).select(*rows.columns)
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
-            return self._read(changes)
-        numbered = (self._read([folder]).withColumn("change_no", F.lit(no)) for no, folder in enumerate(changes))
+            return changes[0]
+        numbered = (rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(changes))
         return (
             reduce(DataFrame.unionByName, numbered)
             .withColumn("newest_no", F.max("change_no").over(Window.partitionBy(*self.keys)))
@@ -105,32 +173,40 @@ class KeyedTable(SteppedTable):
             .drop("change_no", "newest_no")
         )
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(*rows.columns)
-
 
 class Ledger(SteppedTable):
-    """Settled rows accumulate; rows that can still change are carried from one step to the next."""
+    """Settled rows accumulate; rows that can still change are carried from one step to the next.
 
-    @property
-    def note(self) -> str | None:
-        """What the last step left for the next one."""
-        return self._latest.get("note")
+    Settled folders are merged ``fan_in`` at a time, and so are the merged ones in their turn. The
+    number of folders, and of times that a row is rewritten, grows only with the logarithm of the steps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 16):
+        super().__init__(spark, path, schema)
+        self.fan_in = fan_in
 
     def carried(self) -> DataFrame:
         return self._read(self._latest.get("carried", []))
 
     def read(self) -> DataFrame:
-        settled = [folder for step in self.steps for folder in self._commit_of(step)["settled"]]
-        return self._read(settled + self._latest.get("carried", []))
-
-    def advance(self, rows: DataFrame, step: int, note: str | None) -> None:
-        """Commit rows with a boolean ``settled``, and a note for the next step, in a single write."""
-        folder = self._write(rows, step, split_by="settled")
-        written = self._files.names(f"{self.path}/{folder}")
-        self._commit(
-            step,
-            settled=[f"{folder}/{part}" for part in written if part == "settled=true"],
-            carried=[f"{folder}/{part}" for part in written if part == "settled=false"],
-            note=note,
-        )
+        return self._read(self._folders)
+
+    def advance(self, rows: DataFrame, step: int, note: Any) -> None:
+        """Commit rows with a boolean ``settled``, and a note for the next step."""
+        parts = self._write_parts(rows, step, "settled")
+        arriving, carried = ([parts[settled]] if settled in parts else [] for settled in ("true", "false"))
+        tiers = []
+        for tier in [*self._latest.get("tiers", []), []]:
+            tier, arriving = tier + arriving, []
+            if len(tier) >= self.fan_in:
+                tier, arriving = [], [self._write(self._read(tier).hint("rebalance"), step)]
+            tiers.append(tier)
+        self._commit(step, tiers=tiers if tiers[-1] else tiers[:-1], carried=carried, note=note)
+
+    def unused_folders(self) -> list[str]:
+        """Merged and abandoned steps, which a retention policy may remove while no job writes."""
+        return self._folders_outside(self._folders)
+
+    @property
+    def _folders(self) -> list[str]:
+        return [folder for tier in self._latest.get("tiers", []) for folder in tier] + self._latest.get("carried", [])

@@ -3,7 +3,7 @@
 All of them combine rows ahead of the shuffle, so a busy segment or section is no bottleneck.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,7 @@ from speedspan.functions.traffic import exceeds, fixed_mean, usable_or_null
 from speedspan.operators.readings import timed
 from speedspan.operators.report import exceedance_report, span_ends, span_minutes, span_timestamps
 from speedspan.sinks.filesystem import FileSystem
+from speedspan.sinks.versioned import KeyedTable
 from speedspan.streaming.runtime import AppendJob, UpsertJob, once_by_event_time, with_sections
 
 WINDOW_LENGTH = "15 minutes"
@@ -54,6 +55,7 @@ class SectionWindows(UpsertJob):
     """Speed and exceedance counts per section over fifteen-minute windows that slide by five.
 
     A window is stored from its first reading on and leaves the state when the watermark passes it.
+    The table is split by date, so that days whose windows have closed are not written again.
     """
 
     schema = "nama_ruas string, window_start timestamp_ntz, readings bigint, exceeding bigint, mean_speed double"
@@ -73,12 +75,15 @@ class SectionWindows(UpsertJob):
             .drop("window")
         )
 
+    def _table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, self.output, self.schema, self.keys, day=F.to_date("window_start"))
+
 
 class ExceedanceSessions(AppendJob):
     """Sessions of a segment's exceeding readings; a gap of more than 15 minutes starts a new one.
 
     A session is appended to the output once no late reading can extend it or join it to another.
-    Until then it lives in the checkpointed state, from where ``read`` adds it.
+    Those that are still open when a catch-up ends are stored in the table ``open`` beside it.
     """
 
     schema = (
@@ -95,18 +100,26 @@ class ExceedanceSessions(AppendJob):
         )
         return self._appends(self._described(sessions))
 
+    def catch_up(self, *inputs: DataFrame) -> None:
+        super().catch_up(*inputs)
+        table = self._open_sessions()
+        batches = FileSystem(self.spark, self.checkpoint).numbered(f"{self.checkpoint}/commits")
+        if batches and batches[-1] != table.note:
+            state = self.spark.read.format("statestore").load(self.checkpoint)
+            sessions = state.select("key.nama_segment", "value.min", "value.max", "value.count")
+            named = sessions.toDF("nama_segment", "first_seconds", "last_seconds", "readings")
+            table.replace(self._described(named), table.next_step, note=batches[-1])
+
     def read(self) -> DataFrame:
-        """Closed and open sessions; consistent with each other while the query is stopped."""
+        """The closed sessions, and those that were open after the last catch-up and have not closed since."""
         closed = super().read()
-        if not FileSystem(self.spark, self.checkpoint).numbered(f"{self.checkpoint}/commits"):
-            return closed
-        still_open = (
-            self.spark.read.format("statestore")
-            .load(self.checkpoint)
-            .select("key.nama_segment", "value.min", "value.max", "value.count")
-            .toDF("nama_segment", "first_seconds", "last_seconds", "readings")
-        )
-        return closed.unionByName(self._described(still_open))
+        ends = closed.groupBy("nama_segment").agg(F.max("max_time").alias("closed_until"))
+        since = F.isnull("closed_until") | (F.col("min_time") > F.col("closed_until"))
+        still_open = self._open_sessions().read().join(ends, "nama_segment", "left").where(since)
+        return closed.unionByName(still_open.drop("closed_until"))
+
+    def _open_sessions(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/open", self.schema, ["nama_segment", "min_time"])
 
     @staticmethod
     def _described(sessions: DataFrame) -> DataFrame:

@@ -4,16 +4,20 @@ Neither feed has a watermark, since a redelivery or a count may come any time la
 therefore grows with the exceeding readings and counts, and is kept on disk by RocksDB.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from speedspan.functions import clock
 from speedspan.functions.traffic import exceeds, fixed_mean
-from speedspan.operators.readings import timed
+from speedspan.operators.readings import named, timed
 from speedspan.operators.report import exceeding_readings
 from speedspan.operators.volumes import valid_counts
 from speedspan.scaling.copies import thin_out_copies
+from speedspan.scaling.joins import hot_keys, with_salts
+from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.folders import JSON_OPTIONS
 from speedspan.sources.schemas import VOLUME_COUNTS
 from speedspan.streaming.runtime import AppendJob, with_sections
@@ -48,8 +52,9 @@ class ExceedanceFeed(AppendJob):
 class SpeedVolumeMatches(AppendJob):
     """Each exceeding reading with every distinct count whose hour holds its time.
 
-    The clock hour is part of the join key, so a busy segment is spread over many tasks and a
-    reading is compared with the counts of one hour only.
+    The clock hour is part of the join key, so a reading is compared with the counts of one hour only.
+    The readings of a segment that is hot among the ``typical`` ones are also spread by their ids, and
+    its counts are replicated to meet them.
     """
 
     schema = (
@@ -57,7 +62,8 @@ class SpeedVolumeMatches(AppendJob):
         "nama_segment string, reading_time timestamp_ntz"
     )
 
-    def writer(self, readings: DataFrame, counts: DataFrame) -> DataStreamWriter:
+    def writer(self, readings: DataFrame, counts: DataFrame, typical: DataFrame | None = None) -> DataStreamWriter:
+        hot = self._hot_segments(typical)
         exceeding = (
             timed(readings.where(exceeds(self.threshold)))
             .select(
@@ -68,6 +74,9 @@ class SpeedVolumeMatches(AppendJob):
             )
             .transform(thin_out_copies, ["reading_id"])
             .dropDuplicates(["reading_id"])
+            .transform(with_salts, ["nama_segment"], hot)
+            .withColumn("salt", F.pmod(F.xxhash64("reading_id"), "salts"))
+            .drop("salts")
         )
         # A count that starts after the full hour reaches into the next clock hour.
         start, time = F.col("hour_start"), F.col("reading_time")
@@ -79,9 +88,20 @@ class SpeedVolumeMatches(AppendJob):
             .distinct()
             .withColumnRenamed("nama_segmen", "nama_segment")
             .withColumn("hour_no", F.explode(F.sequence(first_hour, first_hour + off_the_hour.cast("int"))))
+            .transform(with_salts, ["nama_segment"], hot)
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            .drop("salts")
         )
         return self._appends(
-            exceeding.join(hours, ["nama_segment", "hour_no"])
+            exceeding.join(hours, ["nama_segment", "hour_no", "salt"])
             .where((time >= start) & (time < F.timestamp_add("HOUR", F.lit(1), start)))
-            .drop("hour_no")
+            .drop("hour_no", "salt")
         )
+
+    def _hot_segments(self, typical: DataFrame | None) -> dict[int, int]:
+        """Counted at the first start and kept beside the checkpoint, since the join's state is laid out by them."""
+        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/salts.json"
+        if not files.exists(path):
+            hot = {} if typical is None else hot_keys(named(typical.where(exceeds(self.threshold))), ["nama_segment"])
+            files.write_text(path, json.dumps(list(hot.items())))
+        return dict(json.loads(files.read_text(path)))

@@ -12,7 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD, exceeds
 from speedspan.operators.readings import named
+from speedspan.scaling.columns import time_then_id
+from speedspan.scaling.joins import join_lookup
 from speedspan.streaming.runtime import TOLERANCE_SECONDS, LedgerJob, punctual
+from speedspan.workspace import cut_lineage
 
 _SIGNAL = ("nama_segment", "reading_id", "seconds", "high")
 
@@ -54,11 +57,11 @@ class Alerts(LedgerJob):
 
         # In order of arrival, a signal from the settled past can only be a redelivery.
         fresh = batch.where(before.isNull() | ~is_settled("seconds", before))
-        signals = fresh.select(*_SIGNAL).unionByName(carried.select(*_SIGNAL)).distinct()
-        alerts = alerts_of(signals).withColumns(
+        signals = fresh.select(*_SIGNAL).unionByName(carried.select(*_SIGNAL))
+        alerts = alerts_of(_possible_turns(signals)).withColumns(
             {"is_alert": F.lit(True), "settled": is_settled("closing_seconds", now)}
         )
-        recent = signals.where(~is_settled("seconds", now)).withColumn("settled", F.lit(False))
+        recent = signals.where(~is_settled("seconds", now)).distinct().withColumn("settled", F.lit(False))
         return alerts.unionByName(recent, allowMissingColumns=True)
 
 
@@ -84,8 +87,8 @@ class Silences(LedgerJob):
     def _step(self, batch: DataFrame, carried: DataFrame, before: Column, now: Column) -> DataFrame:
         last_heard = F.col("last_heard")
         known = carried.select("nama_segment", last_heard.alias("received_at"))
-        # In order of arrival, an earlier arrival than the newest so far can only be a redelivery.
-        fresh = batch.where(before.isNull() | (F.col("received_at") >= before))
+        # In order of arrival, an arrival before the newest second so far can only be a redelivery.
+        fresh = batch.where(before.isNull() | (clock.seconds_of("received_at") >= clock.seconds_of(before)))
         # No silence fits inside a period of its own least length, so a period's ends are all it takes.
         period = F.floor(clock.seconds_of("received_at") / (self.minutes * 60))
         pause = F.coalesce("resumed_at", now) - last_heard
@@ -101,6 +104,24 @@ class Silences(LedgerJob):
         )
 
 
+def _possible_turns(signals: DataFrame) -> DataFrame:
+    """The distinct signals that may open or close an alert.
+
+    In most hours a segment has no high signal, and then only its earliest low one can matter.
+    """
+    hour = ["nama_segment", "hour_no"]
+    signals = signals.withColumns({"hour_no": clock.hour_no_of("seconds"), "order": time_then_id("seconds")})
+    hours = cut_lineage(
+        signals.groupBy(*hour).agg(
+            F.min_by("reading_id", "order").alias("reading_id"),
+            F.min("seconds").alias("seconds"),
+            F.max("high").alias("high"),
+        )
+    )
+    eventful = join_lookup(signals, hours.where("high").select(*hour), hour, "left_semi").select(*_SIGNAL).distinct()
+    return eventful.unionByName(hours.where(~F.col("high")).select(*_SIGNAL))
+
+
 def alerts_of(signals: DataFrame) -> DataFrame:
     """Each ``high`` signal that opens an alert, with the id and time of the low one that closes it.
 

@@ -96,13 +96,16 @@ class UpsertJob(StreamJob):
     defaults = STREAM_DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.spark, self.output, self.schema, self.keys).read()
+        return self._table(self.spark).read()
+
+    def _table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, self.output, self.schema, self.keys)
 
     def _upserts(self, aggregate: DataFrame) -> DataStreamWriter:
         return self._checkpointed(aggregate).outputMode("update").foreachBatch(self._write_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(batch.sparkSession, self.output, self.schema, self.keys)
+        table = self._table(batch.sparkSession)
         if table.is_done(batch_id):
             # The rows are stored, but the aggregate commits its state only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()

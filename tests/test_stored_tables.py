@@ -1,5 +1,6 @@
 """Loads, merges and refreshes: what they write, and that repeating or stopping them does no harm."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,14 +13,21 @@ from speedspan.jobs.incremental import DailyReport, RunningReport, received_betw
 from speedspan.jobs.merges import StoredReadings, StoredRelation
 from speedspan.plans import catalog
 from speedspan.plans.sql import statement
+from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.folders import write_partitioned
 from speedspan.sinks.versioned import KeyedTable, Ledger
-from speedspan.sources.schemas import SchemaError
+from speedspan.sources.schemas import RELATION_LINES, SchemaError
 from speedspan.sources.tables import Tables
-from tests.builders import at, frame, numbered, reading, readings_frame, relation_frame
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.builders import at, configured, file_lines, frame, numbered, reading, readings_frame, relation_frame
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 PAIRS = "key string, value bigint"
+SKEW_SHOWS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 @pytest.fixture
@@ -68,6 +76,45 @@ def test_a_ledger_keeps_settled_rows_and_only_the_last_unsettled_ones(spark, tmp
     assert_rows(ledger.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_long_ledger_is_read_from_one_commit_file_and_few_folders(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path), PAIRS, fan_in=4)
+    for step in range(100):
+        ledger.advance(spark.sql(f"SELECT 'a' AS key, {step}L AS value, true AS settled"), step, None)
+    opened, read_text = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    monkeypatch.delattr(FileSystem, "names")
+
+    rows = Ledger(spark, str(tmp_path), PAIRS).read()
+    assert_rows(rows, [("a", step) for step in range(100)])
+    assert (len(opened), len(rows.inputFiles())) == (1, 4)
+
+
+def test_folding_changes_in_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    days, schema = [date(2024, 3, day) for day in (4, 5, 6)], "key date, value bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=1, day=F.col("key"))
+    files = []
+    for step, changed in enumerate([days[:1], days[:2], days[1:], days[2:]]):
+        table.upsert(frame(spark, [(day, step) for day in changed], schema), step)
+        files.append(set(table.read().inputFiles()))
+    assert_rows(table.read(), zip(days, [1, 2, 3]))
+    assert [Path(file).parent.name for file in files[1] & files[3]] == ["day=2024-03-04"]
+
+
+def test_a_hot_name_in_the_stored_relation_is_split_among_tasks(spark, tmp_path):
+    name = F.when(F.col("id") % 1000 > 0, "hot").otherwise("A").alias("nama_segmen")
+    stored = StoredRelation(spark, str(tmp_path))
+    lines = file_lines(["header", "7;A;Ruas B"], file_name="a.csv", issued_on=date(2024, 3, 4))
+    with configured(spark, SKEW_SHOWS):
+        stored.store(spark.range(20_000).select(F.col("id").alias("nomor"), name, F.lit("Ruas A").alias("nama_ruas")))
+        stored.merge(frame(spark, lines, RELATION_LINES))
+        merged = stored.read()
+        assert Counter(row[1:] for row in merged.collect()) == {
+            ("hot", "Ruas A", "kept"): 19_980,
+            ("A", "Ruas B", "replaced"): 1,
+        }
+    assert "skew=true" in physical_plan(merged)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
