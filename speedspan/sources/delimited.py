@@ -4,23 +4,20 @@ Fields are read as text by position. Empty and missing fields are null, extra fi
 nothing is trimmed, and a field in double quotes may hold the separator.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speedspan.scaling.columns import with_computed
 from speedspan.sources.schemas import ddl
 
-# The CSV parser stops a job at its column limit even in permissive mode, so keep it out of reach.
-_MAX_FIELDS = 1_000_000
-_PARSER_LINE_END = "\uffff"
-_LINE_OPTIONS = {
-    "maxColumns": str(_MAX_FIELDS),
-    "columnNameOfCorruptRecord": "unparsed",
-    # A character that the parser never gets to see. Its default, NUL, would vanish from quoted fields.
-    "charToEscapeQuoteEscaping": _PARSER_LINE_END,
-}
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# Settings under which the CSV reader only drops each file's header and leaves the lines whole.
+_WHOLE_LINES = {"sep": "\uffff\ufffe" * 8, "quote": ""}
+# Records that span lines need Spark's CSV parser, which must be told how many fields to make room for.
+_MULTI_LINE = {"multiLine": "true", "nullValue": "\0", "maxColumns": "4000000"}
 
 
 @dataclass(frozen=True)
@@ -69,32 +66,54 @@ def read_files(spark: SparkSession, path: str, layout: Layout, full_quoting: boo
     """``file_name`` and the fields of every data line of the files at ``path``.
 
     With ``full_quoting`` a quoted field may also span lines or be empty text, so that any value
-    survives a trip through a file. The price is that one file is no longer split among tasks.
+    survives a trip through a file. The price is that one file is no longer split among tasks, and
+    that Spark's parser stops at a record of over four million fields.
     """
-    # Declared under the headings, so that Spark warns of a file whose header differs.
-    reader = spark.read.schema(_text_schema(*layout.headings)).options(header=True, **layout.options)
+    return read_records(spark, path, layout, len(layout.columns), full_quoting).select("file_name", *_named(layout))
+
+
+def read_records(spark: SparkSession, path: str, layout: Layout, width: int, full_quoting: bool = False) -> DataFrame:
+    """``file_path``, ``file_name`` and up to ``width`` leading ``fields`` of every data line."""
+    reader = spark.read.options(header=True, **layout.options)
     if full_quoting:
-        reader = reader.options(multiLine=True, nullValue="\0")
-    rows = reader.csv(path, maxColumns=_MAX_FIELDS)
-    return rows.select("_metadata.file_name", "*").toDF("file_name", *layout.columns)
+        names = [*layout.headings, *map(str, range(width))][:width]
+        rows, fields = reader.options(**_MULTI_LINE).csv(path, _text_schema(*names)), F.array(*names)
+    else:
+        rows = reader.options(**_WHOLE_LINES).csv(path, _text_schema(layout.header))
+        fields = split_fields(rows[0], layout.separator, width)
+    return rows.select("_metadata.file_path", "_metadata.file_name", F.explode(F.array(fields)).alias("fields"))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines of a line table with their fields and ``ragged``, true for a wrong field count."""
+    width = len(layout.columns)
+    fields = split_fields(F.col("line_text"), layout.separator, width + 1)
+    return with_computed(filled_lines(lines).where(F.col("line_no") > 1), fields=fields).select(
+        *lines.columns, *_named(layout), (F.size("fields") != width).alias("ragged")
+    )
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a line table that are not empty, without a final carriage return."""
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    data_lines = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r")).withColumn("line_text", without_return)
-
-    # from_csv drops a leading byte order mark, and takes U+FFFF for a line end, which spills the rest
-    # into the next row. So an empty field goes first, and a line feed, which no line holds, stands in.
-    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
-    guarded = F.concat(F.lit(layout.separator), F.replace(text, line_end, stand_in))
-    fields = F.from_csv(guarded, _text_schema("guard", *layout.columns, "unparsed"), layout.options | _LINE_OPTIONS)
-    return with_computed(data_lines, fields=fields).select(
-        *lines.columns,
-        *(F.replace(f"fields.{name}", stand_in, line_end).alias(name) for name in layout.columns),
-        F.isnotnull("fields.unparsed").alias("ragged"),
-    )
+    return lines.where(~text.isin("", "\r")).withColumn("line_text", without_return)
+
+
+def split_fields(line: Column, separator: str, limit: int | None = None) -> Column:
+    """The fields of a line, of any number, or just the first ``limit`` of them."""
+    end = re.escape(separator)
+    field = f"({_QUOTED}|[^{end}]*+){end}"
+    line = F.concat(line, F.lit(separator))
+    if limit:
+        line = F.regexp_extract(line, f"(?:{field}){{1,{limit}}}+", 0)
+
+    def value(written: Column) -> Column:
+        unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = written.startswith('"') & written.rlike(rf"\A{_QUOTED}\z")
+        return F.when(written.isin("", '""'), None).when(is_quoted, unquoted).otherwise(written)
+
+    return F.transform(F.regexp_extract_all(line, F.lit(field), 1), value)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -127,5 +146,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _named(layout: Layout) -> list[Column]:
+    return [F.get("fields", place).alias(name) for place, name in enumerate(layout.columns)]
+
+
 def _text_schema(*names: str) -> str:
     return ddl(dict.fromkeys(names, "string"))
