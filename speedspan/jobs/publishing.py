@@ -1,14 +1,15 @@
 """Publishing the exceedance report: tonight's run, missed runs, and JSON for other systems."""
 
+import json
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType
 
-from speedspan.functions.traffic import THRESHOLD
+from speedspan.functions.traffic import THRESHOLD, exceeds
 from speedspan.operators.archive import with_duration
 from speedspan.operators.readings import with_baseline, with_numbers
 from speedspan.operators.report import enriched_exceedances, exceedance_report, nightly_reports
@@ -18,6 +19,7 @@ from speedspan.sinks.folders import preview, write_json_lines
 from speedspan.sinks.report_files import publish_folder, publish_runs, report_name, write_report_folder
 from speedspan.sources.database import Database, extract_readings
 from speedspan.sources.delimited import RELATION_FILE, REPORT_FILE, REPORT_ORDER, VOLUME_FILE, read_files
+from speedspan.sources.headers import read_as_headed, read_relation
 
 
 def run_report(
@@ -26,6 +28,7 @@ def run_report(
     """The main job: replace the report folder, add a stamped file to the archive, return its path.
 
     The source is read once. Previews read it again, which is why they must be asked for.
+    A relation file without the needed headings raises ``SchemaError`` before anything is written.
     """
     if isinstance(settings.readings, Database):
         readings = extract_readings(spark, settings.readings)
@@ -33,16 +36,16 @@ def run_report(
     else:
         readings = candidates = spark.read.parquet(settings.readings)
     candidates = with_numbers(candidates, for_comparing=True)
-    relation = read_files(spark, settings.relation_path, RELATION_FILE, settings.relation_full_quoting)
+    relation = read_relation(spark, settings.relation_path, settings.relation_full_quoting)
     if settings.trim_relation_names:
         relation = relation.withColumn("nama_segmen", F.trim("nama_segmen"))
     report = exceedance_report(candidates, relation, settings.threshold)
 
     if previews:
         preview("Readings", with_baseline(with_numbers(readings)))
-        preview("Relation", relation)
+        preview("Relation", read_as_headed(spark, settings.relation_path, RELATION_FILE))
         if settings.volume_path:
-            preview("Volumes", read_files(spark, settings.volume_path, VOLUME_FILE))
+            preview("Volumes", read_as_headed(spark, settings.volume_path, VOLUME_FILE))
         preview("Exceeding readings", enriched_exceedances(candidates, relation, settings.threshold))
         preview("Report", report.orderBy(*REPORT_ORDER))
 
@@ -74,22 +77,44 @@ def filtered_by_database(readings: DataFrame, threshold: float) -> DataFrame:
 def backfill_reports(
     readings: DataFrame, relation: DataFrame, archive: str, threshold: float = THRESHOLD, last_run: date = date.max
 ) -> list[str]:
-    """Publish the nightly runs that the archive lacks, and return the paths of the new files.
+    """Publish the nightly runs up to ``last_run`` that the archive lacks, and return the paths of the new files.
 
     A run is due at the midnight that ends a day on which readings arrived, and sees what had
-    arrived by then. Pass today as ``last_run`` while today's readings are still coming in.
+    arrived by then. The archive records how many exceeding readings each day had. If a day has
+    gained some since, the runs after it are published again, and their earlier files are kept
+    in the folder ``_superseded``.
     """
     files = FileSystem(readings.sparkSession, archive)
     files.make_folder(archive)
+    exceeding = F.count_distinct(F.when(exceeds(threshold), F.col("reading_id")))
+    arrivals = dict(sorted(readings.groupBy(F.date_add(F.to_date("received_at"), 1)).agg(exceeding).collect()))
+    outdated = _withdraw_outdated(files, archive, arrivals)
     published = set(files.names(archive))
-    arrival_days = readings.select(F.to_date("received_at")).distinct().collect()
-    due = sorted(day + timedelta(days=1) for (day,) in arrival_days if day < last_run)
-    missing = [run_date for run_date in due if report_name(run_date) not in published]
+    missing = [run for run in arrivals if report_name(run) not in published and (run <= last_run or run in outdated)]
     if not missing:
         return []
     return publish_runs(nightly_reports(readings, relation, missing, threshold), archive, missing)
 
 
+def _withdraw_outdated(files: FileSystem, archive: str, arrivals: dict[date, int]) -> list[date]:
+    """Set aside the runs that saw too few readings, and record the ``arrivals`` on the eve of each run.
+
+    In this order, a stop at any point leaves every file either up to date or known not to be.
+    """
+    folder = f"{archive}/.arrivals"
+    versions = files.numbered(folder)
+    current = {run.isoformat(): count for run, count in arrivals.items()}
+    recorded = json.loads(files.read_text(f"{folder}/{versions[-1]}")) if versions else current
+    gained = min((run for run, count in arrivals.items() if count > recorded.get(run.isoformat(), 0)), default=date.max)
+    outdated = [run for run in arrivals if run >= gained and files.exists(f"{archive}/{report_name(run)}")]
+    for run in outdated:
+        files.make_folder(kept := f"{archive}/_superseded/{len(versions)}")
+        files.rename(f"{archive}/{report_name(run)}", f"{kept}/{report_name(run)}")
+    if recorded != current or not versions:
+        files.write_text(f"{folder}/{len(versions)}", json.dumps(current))
+    return outdated
+
+
 def read_reports(spark: SparkSession, path: str, full_quoting: bool = False) -> DataFrame:
     """The rows of published report files with their ``file_name`` and a numeric duration."""
     return with_duration(read_files(spark, path, REPORT_FILE, full_quoting))

@@ -1,10 +1,11 @@
 """The exceedance report in all its forms, the detail behind it, and its archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from speedspan.jobs import publishing
-from speedspan.jobs.incremental import DailyReport, RunningReport, received_between
+from speedspan.jobs.incremental import DailyReport, RunningReport
 from speedspan.operators import archive, readings, report
 from speedspan.sources.delimited import REPORT_FILE, REPORT_ORDER
 from speedspan.sources.tables import Tables
@@ -49,23 +50,28 @@ def exceedance_report_json(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def published_report_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Both daily jobs in a row: publish the report as a CSV file, then convert that file to JSON lines."""
+    """Both daily jobs in a row: publish the report as a CSV file, then convert it to JSON lines.
+
+    The conversion reads the CSV parts that the file was joined from, which keeps it parallel.
+    """
     tables, folder = Tables(spark, data_dir), job_folder(spark, work_dir, "published")
     rows = report.exceedance_report(tables.readings, tables.relation)
-    file = publishing.publish_report(rows, f"{folder}/report", f"{folder}/archive")
-    return publishing.convert_reports(spark, file, f"{folder}/json", full_quoting=True)
+    publishing.publish_report(rows, f"{folder}/report", f"{folder}/archive")
+    return publishing.convert_reports(spark, f"{folder}/report", f"{folder}/json", full_quoting=True)
 
 
-def report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish every nightly report that is still missing, and return the rows of all files."""
+def report_backfill(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, last_run: date = date.max
+) -> DataFrame:
+    """Publish every nightly report that is missing or outdated, and return the rows of all files."""
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, work_dir, "archive")
-    publishing.backfill_reports(tables.readings, tables.relation, folder)
+    publishing.backfill_reports(tables.readings, tables.relation, folder, last_run=last_run)
     return publishing.read_reports(spark, folder, full_quoting=True)
 
 
 def exceedance_report_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge each week of arrivals that is not yet loaded into the stored report."""
+    """Merge the arrivals that are not yet loaded into the stored report, week by week."""
     tables = Tables(spark, data_dir)
     running = RunningReport(spark, job_folder(spark, work_dir, "running_report"))
     running.catch_up(tables.readings, tables.relation)
@@ -73,12 +79,10 @@ def exceedance_report_incremental(spark: SparkSession, data_dir: str, work_dir:
 
 
 def exceedance_daily_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the report per day from earlier arrivals, then refresh it with the newest day's."""
+    """Keep the report per day current, replacing only the dates that new arrivals touch."""
     tables = Tables(spark, data_dir)
     daily = DailyReport(spark, job_folder(spark, work_dir, "daily_report"))
-    (newest_day,) = tables.readings.agg(F.to_date(F.max("received_at"))).first()
-    daily.refresh(received_between(tables.readings, None, newest_day), tables.relation)
-    daily.refresh(received_between(tables.readings, newest_day, None), tables.relation)
+    daily.catch_up(tables.readings, tables.relation)
     return daily.read()
 
 

@@ -4,8 +4,10 @@ Sorting and formatting run in parallel and yield ordered part files. Making one
 byte copy in constant memory, and the file gets its final name only when it is complete.
 """
 
+import functools
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +19,7 @@ from speedspan.sources.delimited import REPORT_FILE, REPORT_ORDER, REPORT_PREFIX
 _HEADER = REPORT_FILE.header + "\n"
 _CSV_OPTIONS = {"header": "true", "lineSep": "\n", "compression": "none", **REPORT_FILE.options}
 _PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
+_COPIES_AT_ONCE = 8
 
 
 def report_name(run_time: datetime | date) -> str:
@@ -43,21 +46,30 @@ def publish_folder(spark: SparkSession, folder: str, archive: str, run_time: dat
 
 
 def publish_runs(reports: DataFrame, archive: str, run_dates: Sequence[date]) -> list[str]:
-    """Publish one file for each of the dates from rows with a ``run_date``, all in one Spark job."""
+    """Publish one file for each of the dates from rows with a ``run_date``, all in one Spark job.
+
+    The parts of several nights are joined at the same time, and the files appear in the order of the dates.
+    """
     files = FileSystem(reports.sparkSession, archive)
     targets = [f"{archive}/{report_name(run_date)}" for run_date in run_dates]
     with files.staging(archive) as staging:
         _sorted_writer(reports, "run_date").partitionBy("run_date").csv(f"{staging}/runs")
-        for run_date, target in zip(run_dates, targets):
-            folder = f"{staging}/runs/run_date={run_date}"
-            parts = _parts(files, folder)
-            if not parts:
-                files.write_text(target, _HEADER)
-            else:
-                files.rename(parts[0] if len(parts) == 1 else _joined(files, parts, folder), target)
+        folders = (f"{staging}/runs/run_date={run_date}" for run_date in run_dates)
+        with ThreadPoolExecutor(_COPIES_AT_ONCE) as pool:
+            for draft, target in zip(pool.map(functools.partial(_one_file, files), folders), targets):
+                files.rename(draft, target)
     return targets
 
 
+def _one_file(files: FileSystem, folder: str) -> str:
+    """A file with the header and all rows of the folder, which need not exist."""
+    parts = _parts(files, folder)
+    if not parts:
+        files.write_text(f"{folder}/empty.csv", _HEADER)
+        return f"{folder}/empty.csv"
+    return parts[0] if len(parts) == 1 else _joined(files, parts, folder)
+
+
 def _sorted_writer(report: DataFrame, *leading: str) -> DataFrameWriter:
     rows = report.select(*leading, *REPORT_FILE.columns).orderBy(*leading, *REPORT_ORDER)
     return rows.withColumnsRenamed(REPORT_FILE.heading_of).write.options(**_CSV_OPTIONS)

@@ -14,6 +14,7 @@ from speedspan.settings import Settings
 from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.folders import write_table
 from speedspan.sinks.report_files import publish_folder
+from speedspan.sources.schemas import SchemaError
 from tests.builders import at, configured, numbered, reading, readings_frame, relation_frame, write_tables
 
 HEADER = "Nama Segment,waktu,Durasi diatas 50%\n"
@@ -88,6 +89,17 @@ def test_the_archive_may_lie_on_another_file_system(spark, tmp_path):
     assert list(visible(tmp_path / "archive").values()) == [HEADER + "A,06:00,5.0\n"]
 
 
+def test_a_reordered_relation_gives_the_report_and_a_wrong_one_nothing(spark, tmp_path):
+    settings = settings_for(tmp_path, spans_of({"A": 5}), [])
+    Path(settings.relation_path).write_text("No;Segment;Section\n1;A;Ruas A\n")
+    with pytest.raises(SchemaError, match="No;Segment;Section"):
+        publishing.run_report(spark, settings)
+    assert not (tmp_path / "report").exists() and not (tmp_path / "archive").exists()
+
+    Path(settings.relation_path).write_text("Nama Ruas;No;Nama Segmen\nRuas A;1;A\n")
+    assert Path(publishing.run_report(spark, settings)).read_text() == HEADER + "A,06:00,5.0\n"
+
+
 def test_listed_names_can_be_trimmed_too(spark, tmp_path):
     settings = replace(settings_for(tmp_path, spans_of({"A": 5}), ["A "]), trim_relation_names=True)
     assert Path(publishing.run_report(spark, settings)).read_text() == HEADER + "A,06:00,5.0\n"
