@@ -2,20 +2,23 @@
 
 import argparse
 import inspect
+import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from speedspan.jobs.extracts import extract_by_sql, run_statement
 from speedspan.jobs.loads import load_volume_files
 from speedspan.jobs.publishing import convert_reports, run_report
-from speedspan.operators.readings import register_baseline_view
 from speedspan.plans import catalog
 from speedspan.session import build_session
-from speedspan.settings import SettingsError, load_settings
+from speedspan.settings import SettingsError, load_settings, parse_source, read_settings_file
 from speedspan.sinks.folders import preview, write_table
 from speedspan.sources.database import Database, DatabaseUnavailable, check_connection
-from speedspan.sources.delimited import RELATION_FILE, REPORT_FILE, VOLUME_FILE, read_files, read_lines
+from speedspan.sources.delimited import RELATION_FILE, REPORT_FILE, VOLUME_FILE, read_lines
+from speedspan.sources.headers import read_as_headed
 from speedspan.sources.schemas import SchemaError
 from speedspan.sources.tables import Tables
 
@@ -48,8 +51,8 @@ def load_volumes(arguments: argparse.Namespace) -> None:
 
 
 def show(arguments: argparse.Namespace) -> None:
-    """Show the first rows of relation, volume or report files."""
-    preview(arguments.source, read_files(build_session(), arguments.source, LAYOUTS[arguments.layout]))
+    """Show the first rows of a relation, volume or report file under the headings that it really has."""
+    preview(arguments.source, read_as_headed(build_session(), arguments.source, LAYOUTS[arguments.layout]))
 
 
 def land(arguments: argparse.Namespace) -> None:
@@ -66,15 +69,20 @@ def plans(arguments: argparse.Namespace) -> None:
 def run(arguments: argparse.Namespace) -> None:
     """Run a plan over a folder of tables."""
     plan = catalog()[arguments.plan]
-    options = {"work_dir": arguments.work_dir} if "work_dir" in inspect.signature(plan).parameters else {}
+    given = {"work_dir": arguments.work_dir, "last_run": arguments.last_run}
+    options = {name: value for name, value in given.items() if value and name in inspect.signature(plan).parameters}
     _deliver(plan(build_session(), arguments.data_dir, **options), arguments.output)
 
 
 def sql(arguments: argparse.Namespace) -> None:
-    """Run a SQL statement over the view readings_baseline."""
-    spark = build_session()
-    register_baseline_view(Tables(spark, arguments.data_dir).readings)
-    _deliver(spark.sql(arguments.statement), arguments.output)
+    """Run a SQL statement over the readings, as the view readings_baseline or by their table's own name."""
+    request = arguments.statement, arguments.output, arguments.preview or not arguments.output
+    if os.path.isfile(arguments.origin):
+        spark = build_session(parse_source(read_settings_file(arguments.origin)).spark)
+        extract_by_sql(spark, f"file://{os.path.abspath(arguments.origin)}", *request)
+    else:
+        spark = build_session()
+        run_statement(spark, Tables(spark, arguments.origin).path("speed_readings"), *request)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -102,9 +110,11 @@ def _parser() -> argparse.ArgumentParser:
         "layout": {"choices": LAYOUTS},
         "plan": {"choices": catalog(), "metavar": "plan", "help": "one of the names that 'plans' lists"},
         "data_dir": {"help": "the folder that holds the input tables"},
+        "origin": {"help": "a settings file that names the readings, or the folder that holds the input tables"},
         "statement": {"help": "Spark SQL"},
         "--preview": {"action": "store_true", "help": "also show the first rows of each stage"},
         "--work-dir": {"help": "where the plan keeps its tables; give it again to resume"},
+        "--last-run": {"type": date.fromisoformat, "help": "the date of the last nightly report to publish"},
         "--output": {"help": "replace this Parquet table with the result instead of showing its first rows"},
     }
     parser = argparse.ArgumentParser(prog="speedspan", description="Road-speed analytics on Spark.")
@@ -123,6 +133,6 @@ def _parser() -> argparse.ArgumentParser:
     add(show, "layout", "source")
     add(land, "source", "target")
     add(plans)
-    add(run, "plan", "data_dir", "--work-dir", "--output")
-    add(sql, "data_dir", "statement", "--output")
+    add(run, "plan", "data_dir", "--work-dir", "--last-run", "--output")
+    add(sql, "origin", "statement", "--output", "--preview")
     return parser
