@@ -110,15 +110,22 @@ def volume_weighted_speed(readings: DataFrame, counts: DataFrame, relation: Data
     )
 
 
-def delay_cost(readings: DataFrame, counts: DataFrame, relation: DataFrame) -> DataFrame:
+def delay_cost(
+    readings: DataFrame, counts: DataFrame, relation: DataFrame, crawl_speed: float = CRAWL_SPEED
+) -> DataFrame:
     """Per section and day, the vehicle hours lost against free flow, taking a segment as 1 km long.
 
     A segment's free-flow speed is its 85th percentile. The figure ranks congestion by how many
     people it holds up, where the report treats an empty lane like a full motorway.
+
+    Speeds below ``crawl_speed`` km/h count as that speed. It must be positive, since an hour of
+    standstill would otherwise cost an infinite time.
     """
+    if not crawl_speed > 0:
+        raise ValueError("crawl_speed must be positive")
 
     def hours_per_km(speed: str) -> Column:
-        return 1 / F.greatest(speed, F.lit(CRAWL_SPEED))
+        return 1 / F.greatest(speed, F.lit(float(crawl_speed)))
 
     lost_hours = F.sum(F.col("flow") * F.greatest(hours_per_km("speed") - hours_per_km("p85"), F.lit(0.0)))
     return (

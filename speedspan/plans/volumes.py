@@ -29,7 +29,7 @@ def speed_flow_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.speed_flow_curves(tables.readings, tables.volume_counts)
 
 
-def section_delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle hours that congestion cost on each section and day."""
+def section_delay_cost(spark: SparkSession, data_dir: str, crawl_speed: float = volumes.CRAWL_SPEED) -> DataFrame:
+    """The vehicle hours that congestion cost on each section and day; no queue is slower than ``crawl_speed``."""
     tables = Tables(spark, data_dir)
-    return volumes.delay_cost(tables.readings, tables.volume_counts, tables.relation)
+    return volumes.delay_cost(tables.readings, tables.volume_counts, tables.relation, crawl_speed)
