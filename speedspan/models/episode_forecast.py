@@ -1,15 +1,15 @@
 """At the first slot of an episode, how long it will last and how far upstream its queue will reach.
 
-Duration is a log-normal model of the episode as the detectors will record it; where polling stops
-first (``cleared`` is false), the jam itself may go on. Reach, the number of consecutive upstream
-segments that exceed together with the segment at the worst moment, is a Poisson model of the growth
-beyond the present queue. Both use only what is known by the end of that first slot.
+Duration has two parts: a logistic model of whether the episode is a spike of a single slot, and a
+Weibull survival model of those that last. Where polling stopped before an episode did (``cleared``
+is false), the recorded length counts as a lower bound, so the forecast is of the jam itself. Reach,
+the number of consecutive upstream segments that exceed together with the segment at the worst
+moment, is a Poisson model of the growth beyond the present queue. All use only what is known by the
+end of that first slot.
 """
 
 import math
-from dataclasses import replace
 from datetime import date
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.traffic import THRESHOLD
 from speedspan.models import exceedance_forecast
-from speedspan.models.linear import Features, LinearModel, beyond, fit_linear
+from speedspan.models.linear import Features, LinearModel, beyond, fit_linear, fit_survival
 from speedspan.operators.congestion import as_cells, queues
 from speedspan.operators.relation import next_door, positions
 from speedspan.operators.volumes import hourly_flows
@@ -32,6 +32,7 @@ _PLACE_BITS = 4
 
 
 class EpisodeModel(NamedTuple):
+    spike: LinearModel
     duration: LinearModel
     growth: LinearModel
 
@@ -44,8 +45,9 @@ class EpisodeModel(NamedTuple):
         return cls(*(LinearModel.load(spark, f"{folder}/{name}") for name in cls._fields))
 
 
-# Until there are episodes to learn from: about four slots, and half a segment of growth.
-TYPICAL = EpisodeModel(LinearModel(math.log(4), {}), LinearModel(math.log(0.5), {}))
+# Until there are episodes to learn from: a quarter are spikes, the rest last some three slots, with
+# half a segment of growth.
+TYPICAL = EpisodeModel(LinearModel(math.log(1 / 3), {}), LinearModel(math.log(4), {}), LinearModel(math.log(0.5), {}))
 
 
 def features() -> Features:
@@ -69,8 +71,6 @@ def features() -> Features:
         "downstream_standstill": beyond(F.col("downstream_margin"), 0.1),
         "downstream_worsening": beyond(F.col("downstream_change")),
         "downstream_easing": beyond(-F.col("downstream_change")),
-        "polls_to_come": F.log1p(F.zeroifnull("polls_to_come")),
-        "schedule_unknown": F.isnull("polls_to_come").cast("int"),
         "flow_unknown": F.isnull("flow").cast("int"),
         "traffic": F.log1p(F.zeroifnull("flow") / 1000),
     }
@@ -97,36 +97,45 @@ def cases(readings: DataFrame, relation: DataFrame, counts: DataFrame, threshold
     return (
         episodes.select("nama_segment", "onset.*", F.col("run_length").alias("slots"), "cleared", "reach")
         .transform(join_large, _margins_next_door(onsets, states, relation), ["nama_segment", "slot"], "left")
-        .transform(join_large, _polls_to_come(onsets, states), ["nama_segment", "slot"], "left")
         .withColumn("hour_no", clock.hour_no_of(clock.slot_seconds("slot")) - 1)
         .transform(join_large, hourly_flows(counts), ["hour_no", "nama_segment"], "left")
     )
 
 
 def fit(examples: DataFrame, before: date) -> EpisodeModel:
-    """Fit on the episodes that were over before the date."""
-    training = examples.where(F.col("slot") + F.col("slots") < clock.first_slot(before))
-    known, log_slots, further = features(), F.log("slots"), F.col("reach") - F.col("behind")
-    duration = fit_linear(training, known, log_slots, TYPICAL.duration, penalty=0.01)
-    (spread,) = training.agg(F.stddev_pop(log_slots - duration.predictor(known))).first()
-    growth = fit_linear(training, known, further, TYPICAL.growth, family="poisson", penalty=0.01)
-    return EpisodeModel(replace(duration, scale=spread or TYPICAL.duration.scale).rounded(4), growth.rounded(4))
+    """Fit on what was known before the date. An episode still running then is one whose end was not seen."""
+    slots, time_left = F.col("slots"), clock.first_slot(before) - F.col("slot")
+    begun, known = examples.where(time_left > 0), features()
+    ended = F.col("cleared") & (slots < time_left)
+    seen = F.least(slots, time_left)
+    lasting = seen > 1
+    spike = fit_linear(begun.where(lasting | ended), known, ~lasting, TYPICAL.spike, family="binomial", penalty=0.01)
+    duration = fit_survival(begun.where(lasting), known, seen, ended, TYPICAL.duration)
+    further = F.col("reach") - F.col("behind")
+    growth = fit_linear(begun.where(slots < time_left), known, further, TYPICAL.growth, family="poisson", penalty=0.01)
+    return EpisodeModel(spike.rounded(4), duration.rounded(4), growth.rounded(4))
 
 
 def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
-    """The median and the 90th percentile of the duration and the expected reach, beside the outcome."""
+    """The median and the 90th percentile of the duration and the expected reach, beside the outcome.
 
-    def minutes(quantile: float) -> Column:
-        stretch = math.exp(NormalDist().inv_cdf(quantile) * model.duration.scale)
-        return F.greatest(F.col("typical_slots") * stretch, F.lit(1)) * clock.SLOT_MINUTES
+    The duration's two parts show as ``spike_chance`` and the median ``minutes_if_lasting``.
+    """
+
+    def minutes(quantile: float, spike_chance: Column = F.col("spike_chance")) -> Column:
+        hazard = F.log(F.greatest((1 - spike_chance) / (1 - quantile), F.lit(1.0)))
+        return F.greatest(F.col("time_scale") * hazard**model.duration.scale, F.lit(1)) * clock.SLOT_MINUTES
 
     known = features()
-    expected = {"typical_slots": F.exp(model.duration.predictor(known)), "growth": F.exp(model.growth.predictor(known))}
+    spike_odds, time_scale, growth = (F.exp(part.predictor(known)) for part in model)
+    expected = {"spike_chance": 1 - 1 / (1 + spike_odds), "time_scale": time_scale, "growth": growth}
     return examples.withColumns(expected).select(
         "nama_segment",
         clock.slot_start("slot").alias("start_slot"),
         minutes(0.5).alias("forecast_minutes"),
         minutes(0.9).alias("forecast_minutes_p90"),
+        "spike_chance",
+        minutes(0.5, spike_chance=F.lit(0)).alias("minutes_if_lasting"),
         F.col("behind").alias("reach_now"),
         (F.col("behind") + F.col("growth")).alias("forecast_reach"),
         (F.col("slots") * clock.SLOT_MINUTES).alias("episode_minutes"),
@@ -151,19 +160,6 @@ def _margins_next_door(onsets: DataFrame, states: DataFrame, relation: DataFrame
     )
 
 
-def _polls_to_come(onsets: DataFrame, states: DataFrame) -> DataFrame:
-    """How many slots of the hour after each onset were polled a week earlier; the schedule is weekly."""
-    # The steps up to the onset tell a poll that is about to end from one that was never seen.
-    steps = onsets.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(clock.HOUR_SLOTS))))
-    polled = states.select("nama_segment", (F.col("slot") + clock.WEEK_SLOTS).alias("due_slot"))
-    return (
-        steps.withColumn("due_slot", F.col("slot") + F.col("step"))
-        .transform(join_large, polled, ["due_slot", "nama_segment"])
-        .groupBy("nama_segment", "slot")
-        .agg(F.count_if(F.col("step") > 0).alias("polls_to_come"))
-    )
-
-
 def _queue_places(exceeding: DataFrame, relation: DataFrame) -> DataFrame:
     """Per exceeding segment and slot, the length of its queue ``behind`` and ``ahead`` of it."""
     nomor, start, end = F.col("nomor"), F.col("run_start"), F.col("run_end")

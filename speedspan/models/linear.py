@@ -10,7 +10,7 @@ from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from speedspan.workspace import persisted
 
 Features = Mapping[str, Column]
 
+ENDED_PER_FEATURE = 2
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -66,13 +68,33 @@ def fit_linear(
     """
     if examples.isEmpty():
         return untrained
-    values = F.array(*(value.cast("double") for value in features.values()))
-    vectors = examples.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+    vectors = examples.select(_vector(features), label.cast("double").alias("label"))
     with nullcontext() if family == "gaussian" else persisted(vectors):
         fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(vectors)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
+def fit_survival(
+    examples: DataFrame, features: Features, duration: Column, ended: Column, untrained: LinearModel
+) -> LinearModel:
+    """A Weibull model of positive durations, of which those that have not ``ended`` are lower bounds.
+
+    The predictor is the logarithm of the time scale. The fit has no penalty to keep it sound on few
+    examples, so without enough ended ones the result is ``untrained``.
+    """
+    outcome = duration.cast("double").alias("label"), ended.cast("double").alias("censor")
+    vectors = examples.select(_vector(features), *outcome)
+    if vectors.where(F.col("censor") == 1).count() < ENDED_PER_FEATURE * len(features):
+        return untrained
+    # Each of the many passes runs a task per partition, so small partitions are merged first.
+    fitted = AFTSurvivalRegression(tol=1e-5).fit(vectors.hint("rebalance"))
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.scale)
+
+
 def beyond(value: Column, knot: float = 0.0) -> Column:
     """How far a value lies above a knot, for a feature that bends there; 0 below it and for null."""
     return F.greatest(value - knot, F.lit(0.0))
+
+
+def _vector(features: Features) -> Column:
+    return array_to_vector(F.array(*(value.cast("double") for value in features.values()))).alias("features")

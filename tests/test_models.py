@@ -1,6 +1,7 @@
 """The models on held-out data: they beat the obvious guess, and never look into the future."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,8 +13,10 @@ from speedspan.models import episode_forecast, exceedance_forecast, imputation,
 from speedspan.models.linear import LinearModel
 from speedspan.plans import forecasts
 from speedspan.plans.sql import statement, with_shared_views
+from speedspan.sources.schemas import VOLUME_COUNTS
 from speedspan.sources.tables import Tables
-from tests.builders import frame
+from speedspan.workspace import persisted
+from tests.builders import at, frame, reading, readings_frame, relation_frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 HOLDOUT = datetime(2024, 3, 11)
@@ -89,18 +92,48 @@ def episodes(spark, data_root, tmp_path_factory):
     expected = f"""SELECT nama_segment, start_slot, episode_minutes FROM ({statement("exceedance_episodes")})
                    WHERE start_slot >= '{HOLDOUT}'"""
     assert_matches_sql(result.select(["nama_segment", "start_slot", "episode_minutes"]), expected, data_dir)
-    assert episode_forecast.EpisodeModel.load(spark, f"{work_dir}/episode_model") != episode_forecast.TYPICAL
-    return result.to_pandas()
-
-
-@pytest.mark.parametrize(
-    "error_ratio",
-    [1.0, pytest.param(0.9, marks=pytest.mark.xfail(strict=True, reason="target not met: the ratio is 0.91"))],
-)
-def test_the_duration_forecast_beats_the_typical_episode(episodes, error_ratio):
-    ended = episodes[episodes.cleared]
-    typical_error = (ended.episode_minutes - ended.episode_minutes.median()).abs().mean()
-    assert (ended.episode_minutes - ended.forecast_minutes).abs().mean() < error_ratio * typical_error
+    model = episode_forecast.EpisodeModel.load(spark, f"{work_dir}/episode_model")
+    assert model != episode_forecast.TYPICAL
+    return result.to_pandas().assign(shape=1 / model.duration.scale)
+
+
+def test_allowing_for_unseen_ends_the_duration_forecast_beats_any_constant(episodes):
+    """The best forecast that is the same for all episodes is the Kaplan-Meier curve of the held-out ones."""
+    slots, ended = episodes.episode_minutes.to_numpy() // 5, episodes.cleared.to_numpy()
+
+    def chance_to_outlast(count: np.ndarray):
+        weibull = 0.5 ** ((5 * (count + 0.5) / episodes.minutes_if_lasting) ** episodes["shape"])
+        return np.where(count > 0, 1 - episodes.spike_chance, 1) * np.where(count > 1, weibull, 1)
+
+    def log_likelihood(outlasts) -> float:
+        return np.log(outlasts(slots - 1) - ended * outlasts(slots)).sum()
+
+    ends = np.bincount(slots, ended)
+    at_risk = ends + [np.sum(slots > count) for count in range(len(ends))]
+    kaplan_meier = np.cumprod(1 - ends / np.maximum(at_risk, 1))
+    assert log_likelihood(chance_to_outlast) > log_likelihood(kaplan_meier.take)
+
+    forecast, outlasts = episodes.forecast_minutes.to_numpy(), (slots[:, None] > slots) & ended
+    concordance = (1 + np.sign(forecast[:, None] - forecast)[outlasts].mean()) / 2
+    assert concordance > 0.6
+
+
+def test_planted_durations_are_recovered_although_polling_stops_early(spark):
+    """Deep jams last about an hour and light ones twenty minutes, but most deep ones outlast their poll."""
+    chance, rows = random.Random(2), []
+    for number in range(300):
+        speed, typical_slots = (10.0, 12) if number % 2 else (35.0, 4)
+        slots = round(typical_slots * chance.uniform(0.7, 1.3))
+        for slot in range(chance.randint(2, 15)):
+            figures = (100 - 1.25 * speed, speed) if slot < slots else (0.0, 80.0)
+            rows.append(reading(f"Segmen {number}", at("08:00") + timedelta(minutes=5 * slot), *figures))
+    cases = episode_forecast.cases(readings_frame(spark, rows), relation_frame(spark), frame(spark, [], VOLUME_COUNTS))
+    with persisted(cases):
+        scored = episode_forecast.score(cases, episode_forecast.fit(cases, HOLDOUT.date())).toPandas()
+
+    deep = scored.nama_segment.str[-1].astype(int) % 2 == 1
+    assert scored.episode_minutes[deep].median() <= 45
+    np.testing.assert_allclose(scored.forecast_minutes, np.where(deep, 60, 20), rtol=0.1)
 
 
 def test_most_episodes_end_within_their_90th_percentile(episodes):
