@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock, traffic
 from speedspan.functions.traffic import WEEK_SPEEDS
 from speedspan.models.linear import Features, LinearModel, fit_linear
-from speedspan.operators.readings import each_once, trimmed, with_seconds
+from speedspan.operators.readings import each_once, timed, trimmed, with_seconds
 from speedspan.operators.relation import next_door
 from speedspan.scaling.joins import join_large, join_salted
-from speedspan.workspace import cut_lineage
+from speedspan.workspace import cut_lineage, persisted
 
 # The sources of evidence by their distance in slots; at none, the donors are the segments next door.
 _SOURCES = {"adjacent": 1, "nearby": 2, "neighbour": 0}
@@ -28,11 +28,13 @@ def impute_history(readings: DataFrame, relation: DataFrame) -> DataFrame:
 
     Fault codes and NaN count as missing; usable values stay as they are.
     """
-    rows = cut_lineage(_histories(readings))
-    (network_mean,) = rows.agg(F.round(F.coalesce(F.avg("known_mean"), F.avg("kec_saat_ini")), 1)).first()
-    incomplete = cut_lineage(rows.where(F.col("imputed_weeks") > 0))
-    evidence = _evidence(rows, incomplete, relation)
-    informed = cut_lineage(join_salted(incomplete, evidence, ["nama_segment", "slot"], "left"))
+    whole = F.coalesce(traffic.all_usable(WEEK_SPEEDS), F.lit(False))
+    with persisted(_incomplete(readings.where(~whole))) as incomplete:
+        evidence = _evidence(_profiles(readings), incomplete, relation)
+        informed = cut_lineage(join_salted(incomplete, evidence, ["nama_segment", "slot"], "left"))
+    network_mean = _mean_speed(informed)
+    if network_mean is None:
+        network_mean = _mean_speed(each_once(readings, "kec_saat_ini", *WEEK_SPEEDS))
     model = _fit(informed, network_mean)
 
     def filled(speed: Column, week: Column) -> Column:
@@ -42,16 +44,11 @@ def impute_history(readings: DataFrame, relation: DataFrame) -> DataFrame:
     completed = informed.withColumn("weeks", F.transform(F.array(*WEEK_SPEEDS), filled)).withColumns(
         {name: F.get("weeks", week) for week, name in enumerate(WEEK_SPEEDS)}
     )
-    columns = ("reading_id", "nama_segment", *WEEK_SPEEDS, "imputed_weeks")
-    return (
-        rows.where(F.col("imputed_weeks") == 0)
-        .select(*columns)
-        .unionByName(completed.select(*columns))
-        .withColumn("avg_kec", traffic.fixed_mean())
-    )
+    complete = each_once(trimmed(readings.where(whole)), *WEEK_SPEEDS).withColumn("imputed_weeks", F.lit(0))
+    return complete.unionByName(completed.select(*complete.columns)).withColumn("avg_kec", traffic.fixed_mean())
 
 
-def _histories(readings: DataFrame) -> DataFrame:
+def _incomplete(readings: DataFrame) -> DataFrame:
     """Each reading once with unusable speeds as null. Without a segment and a time it has no ``slot``."""
     slot = F.when(F.col("nama_segment") != "", clock.slot_of("seconds"))
     speeds = ("kec_saat_ini", *WEEK_SPEEDS)
@@ -64,11 +61,25 @@ def _histories(readings: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(rows: DataFrame, incomplete: DataFrame, relation: DataFrame) -> DataFrame:
+def _mean_speed(readings: DataFrame) -> float | None:
+    """The last resort, for a reading of which nothing at all is known."""
+    mean = F.coalesce(F.avg(traffic.usable_mean()), F.avg(traffic.usable_or_null()))
+    return readings.agg(F.round(mean, 1)).first()[0]
+
+
+def _profiles(readings: DataFrame) -> DataFrame:
+    """The usable weeks of each ``donor`` segment's newest reading in each ``donor_slot``."""
+    return (
+        timed(readings)
+        .groupBy(F.col("slot").alias("donor_slot"), F.col("nama_segment").alias("donor"))
+        .agg(*(F.max_by(traffic.usable_or_null(name), "reading_id").alias(name) for name in WEEK_SPEEDS))
+        .withColumn("known_mean", traffic.usable_mean())
+    )
+
+
+def _evidence(profiles: DataFrame, incomplete: DataFrame, relation: DataFrame) -> DataFrame:
     """Per segment and slot with a gap, each source's twelve mean speeds (``weeks``) and their ``mean``."""
     means = [F.avg(name).alias(name) for name in ("known_mean", *WEEK_SPEEDS)]
-    profiles = rows.groupBy(F.col("slot").alias("donor_slot"), F.col("nama_segment").alias("donor")).agg(*means)
-
     gaps = incomplete.select("nama_segment", "slot").dropna().distinct()
     in_time = gaps.select("*", F.col("nama_segment").alias("donor"), F.explode(F.lit([-2, -1, 1, 2])).alias("shift"))
     beside = next_door(relation).select("nama_segment", F.col("neighbour").alias("donor"), F.lit(0).alias("shift"))

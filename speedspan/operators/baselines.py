@@ -14,6 +14,7 @@ from speedspan.functions import clock, traffic
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEKS
 from speedspan.operators.readings import each_once, named, timed, trimmed
 from speedspan.operators.relation import memberships
+from speedspan.scaling.columns import time_then_id
 from speedspan.scaling.columns import with_computed
 
 # A segment whose weeks hardly differ still counts as varying by this much, 1 km/h.
@@ -36,25 +37,17 @@ def next_week_baseline(readings: DataFrame) -> DataFrame:
     The current speed becomes the newest of the twelve weeks and the oldest week drops out.
     """
     rolled = ("kec_saat_ini", *WEEK_SPEEDS[:-1])
-    candidate = F.struct(
-        "slot",
-        "reading_id",
-        traffic.fixed_mean(rolled).alias("avg_kec"),
-        F.size(traffic.usable_speeds(rolled)).alias("usable_weeks"),
-        traffic.usable_mean(rolled).alias("usable_mean"),
-    )
+    figures = {
+        "avg_kec": traffic.fixed_mean(rolled),
+        "usable_weeks": F.size(traffic.usable_speeds(rolled)),
+        "usable_mean": traffic.usable_mean(rolled),
+    }
     return (
         timed(readings)
-        .select(F.pmod("slot", clock.WEEK_SLOTS).alias("slot_of_week"), "nama_segment", candidate.alias("candidate"))
-        .groupBy("slot_of_week", "nama_segment")
-        .agg(F.max("candidate").alias("latest"))
-        .select(
-            "nama_segment",
-            clock.slot_start(F.col("latest.slot") + clock.WEEK_SLOTS).alias("target_slot"),
-            "latest.avg_kec",
-            "latest.usable_weeks",
-            "latest.usable_mean",
-        )
+        .withColumns({**figures, "order": time_then_id("slot")})
+        .groupBy(F.pmod("slot", clock.WEEK_SLOTS), "nama_segment")
+        .agg(F.max("slot").alias("slot"), *(F.max_by(name, "order").alias(name) for name in figures))
+        .select("nama_segment", clock.slot_start(F.col("slot") + clock.WEEK_SLOTS).alias("target_slot"), *figures)
     )
 
 
