@@ -1,10 +1,10 @@
 """The twelve pairs of week columns read as a long history of speeds per segment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedspan.functions import clock
-from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, usable, usable_or_null
+from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, fixed_mean, usable, usable_or_null
 from speedspan.operators.readings import named, timed
 from speedspan.scaling.joins import join_large, join_lookup
 from speedspan.workspace import cut_lineage
@@ -48,11 +48,9 @@ def long_history(readings: DataFrame) -> DataFrame:
 
     The newest reading's value wins, and within one reading that of the nearest week.
     """
-    # One number instead of a struct keeps the aggregate hash-based.
-    precedence = F.col("reading_id").cast("decimal(19)") * len(WEEKS) - F.col("week_no")
     return (
         week_entries(named(readings))
-        .withColumn("precedence", precedence)
+        .withColumn("precedence", _precedence())
         .groupBy("nama_segment", "seconds")
         .agg(
             F.max_by("speed", "precedence").alias("speed"),
@@ -63,6 +61,51 @@ def long_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_weeks(uploads: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each upload that has a segment and a readable time, with twelve week columns made from the readings.
+
+    Week k is the slot exactly k weeks before the upload's own. Its speed is the usable one, current
+    or weekly, that the newest reading gives for that slot; within a reading, that of the nearest week.
+    """
+    # A segment's slots at one time of the week travel as one map, which the calendar bounds.
+    key = ["nama_segment", "slot_of_week"]
+    slot_of_week = F.pmod("slot", clock.WEEK_SLOTS)
+    targets = timed(uploads.select("staged_id", "nama_segment", "kec_saat_ini", "waktu_saat_ini"))
+    targets = cut_lineage(targets.drop("seconds").withColumn("slot_of_week", slot_of_week))
+
+    weekly = week_entries(named(readings))
+    current = timed(readings.where(usable())).withColumns({"week_no": F.lit(0), "speed": F.col("kec_saat_ini")})
+    entries = weekly.unionByName(current.select(*weekly.columns)).withColumn("slot", clock.slot_of("seconds"))
+    speeds = cut_lineage(
+        join_lookup(entries.withColumn("slot_of_week", slot_of_week), targets.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key, "slot")
+        .agg(F.max_by("speed", _precedence()).alias("speed"))
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "speed"))).alias("speeds"))
+    )
+    slots = [F.col("slot") - week * clock.WEEK_SLOTS for week in WEEKS]
+    wide = join_lookup(targets, speeds, key, "left").select(
+        "staged_id",
+        "nama_segment",
+        "kec_saat_ini",
+        "waktu_saat_ini",
+        F.transform(F.array(*slots), lambda slot: clock.clock_text(clock.slot_seconds(slot))).alias("times"),
+        *(F.try_element_at("speeds", slot).alias(name) for slot, name in zip(slots, WEEK_SPEEDS)),
+    )
+    return wide.select(
+        *wide.columns[:4],
+        *(F.col("times")[week].alias(name) for week, name in enumerate(WEEK_TIMES)),
+        *WEEK_SPEEDS,
+        F.size(F.array_compact(F.array(*WEEK_SPEEDS))).alias("weeks_found"),
+        fixed_mean().alias("avg_kec"),
+    )
+
+
+def _precedence() -> Column:
+    """Newer readings rank higher, and within one nearer weeks. As one number it keeps an aggregate hash-based."""
+    return F.col("reading_id").cast("decimal(19)") * (len(WEEKS) + 1) - F.col("week_no")
+
+
 def audit(readings: DataFrame) -> DataFrame:
     """Per segment and week column, how often it contradicts the reading received at that time."""
     witnesses = (

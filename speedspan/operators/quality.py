@@ -1,4 +1,4 @@
-"""Checks on the readings: broken expectations, names that match nothing, outages and late arrivals."""
+"""Checks on the readings: broken expectations, names that match nothing, and late arrivals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from speedspan.functions import clock
 from speedspan.functions.text import is_blank, is_padded, loose_name
 from speedspan.functions.traffic import THRESHOLD, WEEK_SPEEDS, exceeds, is_missing, usable_or_null
-from speedspan.operators.readings import each_once, named, slot_speeds, with_seconds
-from speedspan.operators.relation import listed_names, memberships
+from speedspan.operators.readings import each_once, named, with_seconds
+from speedspan.operators.relation import listed_names
 from speedspan.scaling.joins import join_lookup
 from speedspan.scaling.ranks import exact_percentiles
 from speedspan.workspace import cut_lineage
@@ -87,33 +87,6 @@ def reconcile_names(readings: DataFrame, relation: DataFrame, threshold: float =
     )
 
 
-def detector_uptime(readings: DataFrame, relation: DataFrame) -> DataFrame:
-    """Per section, week and listed segment, the share of the section's polls that it answered.
-
-    A section counts as polled in a slot if most of its listed segments gave a usable speed. Low
-    uptime means that a segment's absence from the report says nothing about its traffic.
-    """
-    members = memberships(relation)
-    answers = cut_lineage(slot_speeds(readings).drop("speed").join(members, "nama_segment"))
-    polls = cut_lineage(
-        answers.groupBy("nama_ruas", "slot")
-        .agg(F.count("*").alias("answering"))
-        .join(members.groupBy("nama_ruas").agg(F.count("*").alias("listed")), "nama_ruas")
-        .where(F.col("answering") * 2 > F.col("listed"))
-        .select("nama_ruas", "slot", clock.monday_of(clock.date_of(clock.slot_seconds("slot"))).alias("week_start"))
-    )
-    key = ["nama_ruas", "week_start", "nama_segment"]
-    to_polls = join_lookup(answers, polls, ["nama_ruas", "slot"])
-    answered = to_polls.groupBy(*key).agg(F.count("*").alias("answered_slots"))
-    polled = polls.groupBy("nama_ruas", "week_start").agg(F.count("*").alias("polled_slots"))
-    return (
-        join_lookup(members, polled, ["nama_ruas"])
-        .join(answered, key, "left")
-        .fillna({"answered_slots": 0})
-        .withColumn("uptime", F.col("answered_slots") / F.col("polled_slots"))
-    )
-
-
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per day of arrival, how many readings came how late, with the exact 95th percentile."""
     frequencies = (

@@ -1,11 +1,13 @@
 """Loading, merging and checking the readings, the relation and the volume files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedspan.jobs import loads
 from speedspan.jobs.merges import StoredReadings, StoredRelation, StoredVolumes
-from speedspan.operators import quality, relation
+from speedspan.operators import history, quality, relation, uptime
 from speedspan.sinks.folders import preview, write_table
+from speedspan.sources.headers import fields_by_heading
 from speedspan.sources.schemas import SPEED_READINGS, require_schema
 from speedspan.sources.tables import Tables
 from speedspan.workspace import job_folder
@@ -47,11 +49,28 @@ def relation_file_load(spark: SparkSession, data_dir: str, previews: bool = Fals
     return rows
 
 
+def semicolon_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the relation and volume files under its file's own heading, and which files are relations."""
+    tables = Tables(spark, data_dir)
+    relation_lines, volume_lines = (
+        lines.select(F.lit(name).alias("source_table"), "file_name", "line_no", "line_text")
+        for name, lines in (("relation_lines", tables.relation_lines), ("volume_lines", tables.volume_lines))
+    )
+    return fields_by_heading(relation_lines.unionByName(volume_lines), ["source_table", "file_name"])
+
+
+def twelve_week_table_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store each upload as a wide row, with its segment's speeds of the twelve weeks before."""
+    tables = Tables(spark, data_dir)
+    wide = history.with_earlier_weeks(tables.staged_readings, tables.readings)
+    return write_table(wide, job_folder(spark, work_dir, "twelve_week_table"))
+
+
 def readings_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the uploads into the stored readings by segment and time."""
     tables = Tables(spark, data_dir)
     stored = StoredReadings(spark, job_folder(spark, work_dir, "stored_readings"))
-    if not stored.table.steps:
+    if not stored.table.started:
         stored.store(tables.readings)
     stored.merge(tables.staged_readings)
     return stored.read()
@@ -61,7 +80,7 @@ def relation_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Apply the revision files to a stored copy of the relation."""
     tables = Tables(spark, data_dir)
     stored = StoredRelation(spark, job_folder(spark, work_dir, "stored_relation"))
-    if not stored.table.steps:
+    if not stored.table.started:
         stored.store(tables.relation)
     stored.merge(tables.relation_lines)
     return stored.read()
@@ -71,7 +90,7 @@ def volume_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Load the volume files and merge their good lines into the stored vehicle counts."""
     tables = Tables(spark, data_dir)
     stored = StoredVolumes(spark, job_folder(spark, work_dir, "stored_volumes"))
-    if not stored.table.steps:
+    if not stored.table.started:
         stored.store(tables.volume_counts)
     stored.merge(loads.load_volume_lines(tables.volume_lines, job_folder(spark, work_dir, "volumes")).loaded)
     return stored.read()
@@ -105,7 +124,7 @@ def segment_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the share of its section's polls that each listed segment answered."""
     tables = Tables(spark, data_dir)
-    return quality.detector_uptime(tables.readings, tables.relation)
+    return uptime.detector_uptime(tables.readings, tables.relation, tables.schedule)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,8 @@ uploads AS (
                CASE WHEN regexp_full_match(figure, ' *-?\d+(\.\d+)? *') THEN try_cast(figure AS DOUBLE) END) AS figures
     FROM (SELECT *, list_value(*COLUMNS('kec')) AS texts FROM staged_readings)
 ),
--- The data lines of all raw files with their fields as a list; empty fields are null.
-data_lines AS NOT MATERIALIZED (
+-- The lines of all raw files with their fields as a list; empty fields are null.
+split_lines AS NOT MATERIALIZED (
     SELECT *, list_transform(raw_fields, lambda field: nullif(replace(field[:-2], '"', ''), '')) AS fields
     FROM (
         SELECT *, CASE kind WHEN 'report' THEN regexp_extract_all(content || ',', '(?:"[^"]*"|[^,])*,')
@@ -107,9 +107,10 @@ data_lines AS NOT MATERIALIZED (
               FROM (SELECT 'relation' AS kind, * FROM relation_lines
                     UNION ALL BY NAME SELECT 'volume' AS kind, * FROM volume_lines
                     UNION ALL BY NAME SELECT 'report' AS kind, * FROM report_lines))
-        WHERE line_no > 1 AND content <> ''
+        WHERE content <> ''
     )
 ),
+data_lines AS NOT MATERIALIZED (SELECT * FROM split_lines WHERE line_no > 1),
 revisions AS (
     SELECT issued_on, file_name, line_no, fields[2] AS nama_segmen, fields[3] AS nama_ruas,
            CASE WHEN regexp_full_match(fields[1], '\d{1,18}') THEN fields[1]::BIGINT END AS nomor

@@ -28,6 +28,12 @@ VOLUME_COUNTS: Schema = {
     "vehicle_class": "string",
     "vehicles": "int",
 }
+POLLING_SCHEDULE: Schema = {
+    "nama_ruas": "string",
+    "starts_at": "timestamp_ntz",
+    "ends_at": "timestamp_ntz",
+    "entry_kind": "string",
+}
 
 _LINE: Schema = {"line_no": "bigint", "line_text": "string"}
 RELATION_LINES: Schema = {"file_name": "string", "issued_on": "date", **_LINE}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speedspan.sinks.filesystem import FileSystem
 from speedspan.sources import schemas
 
 
@@ -35,6 +36,13 @@ class Tables:
     def volume_counts(self) -> DataFrame:
         return self._read("volume_counts", schemas.VOLUME_COUNTS)
 
+    @property
+    def schedule(self) -> DataFrame:
+        """The polling schedule, which is empty if the folder has none."""
+        if not FileSystem(self.spark, self.data_dir).exists(self.path("polling_schedule")):
+            return self.spark.read.schema(schemas.ddl(schemas.POLLING_SCHEDULE)).parquet()
+        return self._read("polling_schedule", schemas.POLLING_SCHEDULE)
+
     @property
     def relation_lines(self) -> DataFrame:
         return self._read("relation_lines", schemas.RELATION_LINES)

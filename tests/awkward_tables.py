@@ -38,6 +38,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "staged_readings": _uploads(chance, readings),
         "segment_sections": _relation(),
         "volume_counts": _counts(chance),
+        "polling_schedule": _schedule(),
         "relation_lines": _relation_files(chance),
         "volume_lines": _volume_files(chance),
         "report_lines": _report_files(chance),
@@ -112,6 +113,22 @@ def _relation() -> list[tuple]:
     ]
 
 
+def _schedule() -> list[tuple]:
+    """Only the first section has planned polls, and the last of them is not due yet."""
+    hour, moment = timedelta(hours=1), timedelta(microseconds=1)
+    return [
+        *(("Ruas A", poll, poll + hour, "poll") for poll in [*POLLS, POLLS[0], POLLS[-1] + timedelta(days=9)]),
+        ("Ruas A", POLLS[1] + hour / 2 + moment, POLLS[1] + 30 * hour + moment, "poll"),
+        ("Ruas A", POLLS[2] + moment, POLLS[2] + hour / 3, "pause"),
+        ("Ruas A", POLLS[3] + hour, POLLS[3], "pause"),
+        ("Ruas A", POLLS[3], None, "pause"),
+        ("Ruas A", POLLS[3], POLLS[4], None),
+        ("Ruas C", POLLS[0], POLLS[0], "poll"),
+        ("RUAS D", POLLS[0], POLLS[1], "poll"),
+        (None, POLLS[0], POLLS[1], "poll"),
+    ]
+
+
 def _counts(chance: random.Random) -> list[tuple]:
     counts = [
         (

@@ -20,6 +20,7 @@ TABLES = {
     "staged_readings": schemas.STAGED_READINGS,
     "segment_sections": schemas.SEGMENT_SECTIONS,
     "volume_counts": schemas.VOLUME_COUNTS,
+    "polling_schedule": schemas.POLLING_SCHEDULE,
     "relation_lines": schemas.RELATION_LINES,
     "volume_lines": schemas.VOLUME_LINES,
     "report_lines": schemas.REPORT_LINES,

@@ -34,12 +34,12 @@ def test_a_misspelt_name_gets_a_suggestion(spark):
     assert_rows(findings, [("SEGMEN\t1", "unlisted", 2, 1, "Segmen 1"), ("Segmen 1", "silent", 0, 0, None)])
 
 
-def test_uptime_counts_only_the_slots_in_which_most_of_the_section_answered(spark):
-    answers = {"08:00": "ABC", "08:05": "ABD", "08:10": "AB"}
-    rows = [reading(name, at(time)) for time, names in answers.items() for name in names]
-    rows.append(reading("E", at("08:00"), speed=-1.0))
-    uptime = quality.detector_uptime(readings_frame(spark, rows), relation_frame(spark, *"ABCDE"))
-    assert_rows(uptime.select("nama_segment", "uptime"), zip("ABCDE", [1.0, 1.0, 0.5, 0.5, 0.0]))
+def test_a_standstill_costs_what_the_crawl_speed_says(spark):
+    rows = [reading("A", at("08:00"), speed=0.0), reading("A", at("09:00"), speed=50.0)]
+    inputs = readings_frame(spark, rows), frame(spark, [("A", at("08:00"), "car", 100)], VOLUME_COUNTS)
+    for options, hours in (({}, 18.0), ({"crawl_speed": 1}, 98.0)):
+        cost = volumes.delay_cost(*inputs, relation_frame(spark, "A"), **options)
+        assert_rows(cost.select("lost_vehicle_hours"), [(hours,)])
 
 
 def test_a_correction_can_shorten_a_span_or_withdraw_it(spark):

@@ -1,7 +1,14 @@
 """Reading delimited files, from disk and from a table of lines."""
 
+from datetime import date
+
+import pytest
+
+from speedspan.plans import ingestion, reports
 from speedspan.sources.delimited import RELATION_FILE, parse_lines, read_files, read_lines
-from tests.builders import configured, file_lines, frame
+from speedspan.sources.headers import read_as_headed, read_relation
+from speedspan.sources.schemas import SchemaError
+from tests.builders import at, configured, file_lines, frame, write_tables
 from tests.comparison import assert_rows
 
 # Each line, made up for the test, with its fields and whether their number is wrong.
@@ -9,6 +16,7 @@ LINES = {
     "1;Segmen 1;Ruas A": ("1", "Segmen 1", "Ruas A", False),
     "02; Segmen 2 ;Ruas é": ("02", " Segmen 2 ", "Ruas é", False),
     '3;"Segmen;3";""': ("3", "Segmen;3", None, False),
+    '"say ""3"";";"open;x"y': ('say "3";', '"open', 'x"y', False),
     "#4;back\\slash\\;": ("#4", "back\\slash\\", None, False),
     ";;": (None, None, None, False),
     "5;short": ("5", "short", None, True),
@@ -51,3 +59,54 @@ def test_lines_are_numbered_through_a_file_that_is_split_among_tasks(spark, tmp_
         expected = [(name, no, f"line {no}") for name in ("a+b%.csv", "c.csv") for no in range(1, 301)]
         assert_rows(lines.drop("folder", "issued_on"), expected)
         assert lines.first().folder.endswith("/office 1")
+
+
+def test_two_million_separators_stop_no_loader(spark, tmp_path):
+    def lines(text: str, separator: str) -> list[dict]:
+        texts = ["header", text + separator * 2_000_000]
+        return file_lines(texts, folder="f", file_name="a", issued_on=date(2024, 3, 4))
+
+    data_dir = write_tables(
+        tmp_path / "tables",
+        relation_lines=lines('1;"A;B";R', ";"),
+        volume_lines=lines("A;2024-03-04 08:00:00;car;12", ";"),
+        report_lines=lines("A,08:00,5.0", ","),
+    )
+    assert_rows(ingestion.relation_file_load(spark, data_dir), [("a", "1", "A;B", "R")])
+    assert_rows(ingestion.volume_file_load(spark, data_dir), [("a", 2, "A", at("08:00"), "car", 12, "field_count")])
+    assert_rows(reports.report_csv_to_json(spark, data_dir), [("f", "a", "A", "08:00", 5.0)])
+    (tmp_path / "a.csv").write_text("header\n1;A;R" + ";" * 2_000_000)
+    assert_rows(read_files(spark, f"{tmp_path}/a.csv", RELATION_FILE), [("a.csv", "1", "A", "R")])
+
+
+@pytest.mark.parametrize("full_quoting", [False, True])
+def test_each_relation_file_is_read_by_its_own_headings(spark, tmp_path, full_quoting):
+    (tmp_path / "a.csv").write_text('\ufeffNAMA RUAS;Note;No;"nama segmen"\r\nR;x;1;A\r\n', "utf-8", newline="")
+    (tmp_path / "b.csv").write_text("Nama Segmen;Nama Ruas\nB;S;extra\n")
+    relation = read_relation(spark, str(tmp_path), full_quoting)
+    assert_rows(relation, [("a.csv", "1", "A", "R"), ("b.csv", None, "B", "S")])
+    shown = read_as_headed(spark, str(tmp_path), RELATION_FILE)
+    assert [row.asDict() for row in shown.collect()] == [{"NAMA RUAS": "R", "Note": "x", "No": "1", "nama segmen": "A"}]
+
+
+@pytest.mark.parametrize("content", ["No;Nama Segment;Nama Ruas\n", "Nama Segmen;Nama Ruas;nama ruas\n", "1;A;R\n", ""])
+def test_a_file_that_is_no_relation_is_refused(spark, tmp_path, content):
+    (tmp_path / "wrong.csv").write_text(content)
+    with pytest.raises(SchemaError, match="Nama Segmen and Nama Ruas once each, but .*wrong.csv has"):
+        read_relation(spark, str(tmp_path / "wrong.csv"))
+
+
+def test_fields_are_listed_under_the_headings_of_their_own_file(spark, tmp_path):
+    relation = file_lines(["nama ruas;Nama Segmen\r", "", '"R;1"\r'], file_name="a", issued_on=date(2024, 3, 4))
+    volumes = file_lines(["x;;x", " 1;2;3;4"], file_name="a") + file_lines(["\r", "1"], file_name="headless")
+    data_dir = write_tables(tmp_path, relation_lines=relation, volume_lines=volumes)
+    assert_rows(
+        ingestion.semicolon_files_by_header(spark, data_dir),
+        [
+            ("relation_lines", "a", 3, 1, "nama ruas", "R;1", True),
+            ("relation_lines", "a", 3, 2, "Nama Segmen", None, True),
+            ("volume_lines", "a", 2, 1, "x", " 1", False),
+            ("volume_lines", "a", 2, 2, None, "2", False),
+            ("volume_lines", "a", 2, 3, "x", "3", False),
+        ],
+    )
