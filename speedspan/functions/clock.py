@@ -125,6 +125,14 @@ def hh_mm_ss(seconds: ColumnOrName) -> Column:
     return F.concat(hh_mm(seconds), F.lit(":"), _two_digits(F.pmod(seconds, 60)))
 
 
+def clock_text(seconds: ColumnOrName) -> Column:
+    """The detectors' clock text in upper case, with month, day and hour unpadded."""
+    day, hour = date_of(seconds), hour_of_day(seconds)
+    written_day = F.concat_ws("/", F.month(day), F.dayofmonth(day), F.lpad(F.year(day).cast("string"), 4, "0"))
+    time = F.concat(((hour + 11) % 12 + 1).cast("string"), F.replace(F.right(hh_mm_ss(seconds), F.lit(5)), F.lit(":")))
+    return F.when(day.isNotNull(), F.concat_ws(" ", written_day, time, F.when(hour < 12, "AM").otherwise("PM")))
+
+
 def minutes_between(first_seconds: ColumnOrName, last_seconds: ColumnOrName) -> Column:
     return (column(last_seconds) - column(first_seconds)) / 60
 
