@@ -45,8 +45,14 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file that appears under its name whole or not at all."""
