@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+# The arrays made from a slice of text take some twenty times its size.
+SLICE_BYTES = 1 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -25,16 +26,15 @@ def slices(values: pa.Array | pa.ChunkedArray, max_size: int = SLICE_BYTES) -> l
     return [slice(*pair) for pair in itertools.pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist())]
 
 
-def map_slices(
-    values: Column, result_type: str, make_kernel: Callable[[], Kernel], max_size: int = SLICE_BYTES
-) -> Column:
+def map_slices(values: Column, result_type: str, make_kernel: Callable[[], Kernel]) -> Column:
     """A column computed slice by slice. The kernel is made once per task, so it can hold a model."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
-            for rows in slices(batch, max_size):
+            for rows in slices(batch):
                 yield kernel(batch[rows])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(values)
 

@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedspan.llm import ngram_chunks
-from speedspan.llm.batches import SLICE_BYTES
 from speedspan.llm.corpus import doc_id, valid_text
 from speedspan.llm.ngram_chunks import NgramModel, Totals
 from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
 
+# Larger chunks combine more counts ahead of the shuffle, and take more memory.
+CHUNK_BYTES = 8 << 20
+
 _BUCKET_TOKENS = 1_000_000
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: Column, model: NgramModel = NgramModel(), chunk_bytes: int = SLICE_BYTES
+    docs: DataFrame, in_target: Column, model: NgramModel = NgramModel(), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``target_entropy``, ``background_entropy`` and their ``difference``.
 

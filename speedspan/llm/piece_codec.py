@@ -12,7 +12,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -34,8 +34,6 @@ from speedspan.llm.words import WordMemo
 UNKNOWN_SURFACE = " ⁇ "
 
 _ENCODING = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
-_BYTES_AT_ONCE = 4 << 20
-_IDS_AT_ONCE = 2_000_000
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
@@ -47,7 +45,7 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2) -> DataFra
     text has no ids and passes both. Each task encodes on ``threads`` threads. Nothing is shuffled.
     """
     PieceModel.parse(model)
-    encoding = map_slices(valid_text(), _ENCODING, lambda: BatchEncoder(model, threads), _BYTES_AT_ONCE)
+    encoding = map_slices(valid_text(), _ENCODING, lambda: BatchEncoder(model, threads))
     return docs.select(doc_id(), encoding.alias("encoding")).select(
         "doc_id",
         "encoding.ids",
@@ -64,7 +62,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     PieceModel.parse(model)
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>")
-    text = map_slices(ids, "string", lambda: BatchDecoder(PieceModel.parse(model)), _IDS_AT_ONCE)
+    text = map_slices(ids, "string", lambda: BatchDecoder(PieceModel.parse(model)))
     return encoded.select(doc_id(), text.alias("text"))
 
 

@@ -24,7 +24,6 @@ from speedspan.workspace import cut_lineage
 THRESHOLD = 0.7
 OFFENDING_FROM = 0.5
 
-_COUNTED_BYTES = 2 << 20
 _CHANCE_FEATURES = 10
 
 
@@ -124,5 +123,5 @@ def _telling_features(sample: DataFrame, limit: int) -> list[str]:
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch["text"], _COUNTED_BYTES):
+        for rows in slices(batch["text"]):
             yield noisy_or.count_features(batch["text"][rows], batch["label"][rows].to_numpy(zero_copy_only=False))

@@ -65,25 +65,32 @@ def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers what a costly function gave for each word. It starts afresh once it holds ``max_bytes``."""
+    """Remembers what a costly function gave for each word, in about ``max_bytes``.
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20, at_once: int = 20_000):
+    When it is full, it keeps the words that have been asked for again since it last was.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 8 << 20, at_once: int = 4096):
         self._compute = compute
         self._max_bytes = max_bytes
         self._at_once = at_once
-        self._forget()
+        self._words, self._results = pa.array([], pa.string()), compute([])
+        self._reused = np.zeros(0, np.bool_)
 
     def __call__(self, distinct: pa.StringArray) -> pa.Array:
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+            self._words, self._results = self._words.filter(self._reused), self._results.filter(self._reused)
+            self._reused = np.zeros(len(self._words), np.bool_)
+        # Looking the remembered words up among the asked ones keeps the hash table small.
+        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
+
         parts = (unseen[start : start + self._at_once] for start in range(0, len(unseen), self._at_once))
         results = (self._compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
         self._results = pa.concat_arrays([self._results, *results])
         self._words = pa.concat_arrays([self._words, unseen])
+        self._reused = np.pad(self._reused | (asked_as >= 0), (0, len(unseen)))
         return self._results.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._results = pa.array([], pa.string()), self._compute([])

@@ -26,7 +26,7 @@ def test_words_never_reach_into_the_next_text(texts):
     assert found == [text.encode().lower().split() for text in texts]
 
 
-def test_the_memo_computes_a_word_once_until_it_is_full():
+def test_the_memo_computes_a_word_once_and_when_full_keeps_those_that_recur():
     asked = []
 
     def lengths(words: list[str]) -> pa.Array:
@@ -34,6 +34,6 @@ def test_the_memo_computes_a_word_once_until_it_is_full():
         return pa.array(map(len, words), pa.int64())
 
     memo = WordMemo(lengths, max_bytes=100, at_once=1)
-    requests = [["a", "bb"], ["c" * 100, "a"], ["bb"]]
-    assert [memo(pa.array(words)).to_pylist() for words in requests] == [[1, 2], [100, 1], [2]]
+    requests = [["a", "bb"], ["c" * 100, "a"], ["bb", "a"]]
+    assert [memo(pa.array(words)).to_pylist() for words in requests] == [[1, 2], [100, 1], [2, 1]]
     assert asked == ["a", "bb", "c" * 100, "bb"]
