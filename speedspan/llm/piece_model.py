@@ -15,6 +15,7 @@ from tokenizers import Regex, normalizers
 
 from speedspan.llm.batches import flat_bytes
 from speedspan.llm.words import Words, cut_words
+from speedspan.sinks.filesystem import FileSystem
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -140,10 +141,10 @@ class WordSplitter:
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
     """The bytes of a model file on any file system that Spark reads; by default the one in ``TOKENIZER_DIR``."""
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-    files = spark.read.format("binaryFile").load(path).where(f"length <= {MAX_MODEL_BYTES}").select("content").take(2)
-    if len(files) != 1:
-        raise ValueError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes")
-    return bytes(files[0].content)
+    files = FileSystem(spark, path)
+    if files.size(path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to send to every task: over {MAX_MODEL_BYTES} bytes")
+    return files.read_bytes(path)
 
 
 def without_normalisation(serialized: bytes) -> bytes:

@@ -3,8 +3,8 @@
 Level by level, every node that is to become several shards is split along the dimension in which it
 is widest, at the weighted median; for an odd number of shards, at the matching quantile. The medians
 are exact. They are found by narrowing histograms that are summed on the executors, so no rows are
-sorted or moved, and a value that a third of all rows share is cut like any other. The tree, which
-has as many leaves as there are shards, is all that the Spark driver holds.
+sorted or moved, and a value that a third of all rows share is cut like any other. Only the tree
+and its histograms are collected, and the number of shards bounds both.
 """
 
 import itertools

@@ -7,9 +7,10 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place = 1 OR place + 3 <= n
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
@@ -31,14 +32,15 @@ WITH split AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
+), starts AS (
+    SELECT doc_id, item_id, first, list(word) OVER ten AS onward
+    FROM (SELECT doc_id, item_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM split)
+    WINDOW ten AS (PARTITION BY doc_id, item_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ), windows AS (
-    SELECT item_id, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
-    FROM split WHERE item_id IS NOT NULL AND len(words) > 0
+    SELECT item_id, onward AS passage FROM starts WHERE item_id IS NOT NULL AND (first = 1 OR len(onward) = 10)
 ), passages AS (
-    SELECT doc_id, unnest(
-        [{'first': i, 'passage': words[i:i + width - 1]} FOR i IN range(1, len(words) - width + 2)], max_depth := 2
-    )
-    FROM split, (SELECT DISTINCT len(passage) AS width FROM windows) WHERE doc_id IS NOT NULL
+    SELECT doc_id, first, onward[:width] AS passage
+    FROM starts, (SELECT DISTINCT len(passage) AS width FROM windows) WHERE doc_id IS NOT NULL
 ), hit_words AS (
     SELECT doc_id, item_id, unnest(range(first, first + len(passage))) AS place
     FROM passages JOIN windows USING (passage)

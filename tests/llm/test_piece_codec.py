@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from speedspan.llm import piece_codec
 from speedspan.llm.piece_codec import BatchDecoder, BatchEncoder, build_tokenizer, decode_documents, encode_documents
@@ -81,6 +82,13 @@ def test_any_ids_are_decoded_as_by_sentencepiece(data, options):
     assert decoded.to_pylist() == [processor.decode(ids) for ids in lists]
 
 
+def test_the_rebuilt_tokenizer_can_be_saved_and_used_on_its_own(original):
+    tokenizer = Tokenizer.from_str(build_tokenizer(PieceModel.parse(public_model())).to_str())
+    text = "  Two spaces,\ta tab and 😀 "
+    assert tokenizer.encode(text).ids == original.encode(text)
+    assert tokenizer.decode(original.encode(text)) == text
+
+
 def test_a_precompiled_normaliser_is_applied():
     rules = SentencePieceNormalizer(
         rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
