@@ -7,6 +7,7 @@ the tables ``labels`` or ``benchmark`` if it needs them. All but the last return
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speedspan.llm.batches import use_small_batches
 from speedspan.llm.corpus import read_table
 from speedspan.llm.decontamination import drop_contaminated
 from speedspan.llm.near_duplicates import drop_near_duplicates
@@ -19,11 +20,13 @@ from speedspan.workspace import stored
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones rejects."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into the ids of the SentencePiece model in ``TOKENIZER_DIR``."""
+    use_small_batches(spark)
     return encode_documents(docs, read_model(spark))
 
 

@@ -7,15 +7,27 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays made from a slice of text take some twenty times its size.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python batches of a few slices, unless it has chosen a size itself.
+
+    By default a batch of documents takes tens of megabytes, several times over and outside the heap.
+    That matters on small executors. No operator calls this; it is for the job that owns the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def slices(values: pa.Array | pa.ChunkedArray, max_size: int = SLICE_BYTES) -> list[slice]:
     """Cut strings or lists into even runs of about ``max_size`` bytes or elements at most. None is divided."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -185,7 +185,10 @@ def _byte_pairs(model: PieceModel) -> models.BPE:
     ]
     ids = {piece.text: number for number, piece in enumerate(model.pieces)}
     unknown = model.pieces[model.unknown_id].text
-    return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback)
+    # The library's word cache would outlive the tokenizer in every thread, and grow a worker with each task.
+    return models.BPE(
+        ids, merges, cache_capacity=0, unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback
+    )
 
 
 def _surface(piece: Piece) -> bytes:
