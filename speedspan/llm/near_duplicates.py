@@ -280,7 +280,12 @@ def _cut_into_tiles(members: DataFrame, side: int) -> DataFrame:
 
 def _block_tiles(suspects: DataFrame) -> DataFrame:
     """One tile per pair of blocks, holding only the documents that have a likely partner on the other side."""
-    return suspects.select("doc_id", *_tile_of("block", "other_block"))
+    of_all_trees = F.array_distinct(F.flatten(F.collect_set("other_blocks")))
+    return (
+        suspects.groupBy("doc_id", "block")
+        .agg(F.explode(of_all_trees).alias("other_block"))
+        .select("doc_id", *_tile_of("block", "other_block"))
+    )
 
 
 def _tile_of(own: str, other: str, *within: str) -> list[Column]:

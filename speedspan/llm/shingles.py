@@ -18,7 +18,7 @@ SKETCH_TOKENS = 128
 TOKEN_BYTES = 2
 
 SKETCHED = "doc_id long, n_shingles long, digest binary, sketch binary"
-SUSPECTED = "doc_id long, block long, other_block long"
+SUSPECTED = "doc_id long, block long, other_blocks array<long>"
 LINKED = "a long, b long"
 
 # Each odd multiplier orders the 32-bit shingle hashes differently and so picks another minwise token.
@@ -86,7 +86,9 @@ def compare_sketches(batches: Iterable[pa.RecordBatch], min_agreement: int) -> I
             if suspects:
                 found.append(distinct(np.concatenate(suspects)))
         rows, other_codes = np.divmod(np.concatenate(found), len(block_names))
-        yield pa.record_batch([ids[rows], blocks[rows], block_names[other_codes]], ["doc_id", "block", "other_block"])
+        rows, counts = np.unique(rows, return_counts=True)
+        other_blocks = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), block_names[other_codes])
+        yield pa.record_batch([ids[rows], blocks[rows], other_blocks], ["doc_id", "block", "other_blocks"])
 
 
 def compare_texts(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
