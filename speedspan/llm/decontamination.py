@@ -18,9 +18,10 @@ from speedspan.workspace import cut_lineage
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 256 << 20
 
-# Words are runs of anything but ASCII controls, spaces and punctuation.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Words are runs of anything but ASCII controls, spaces and punctuation. Java matches this class many
+# times faster than the negation of those ranges.
+_LETTERS = r"0-9A-Za-z\x80-\x{10FFFF}"
+_WORD, _SEPARATORS = f"[{_LETTERS}]++", f"[^{_LETTERS}]*+"
 # At most this many bytes of a broadcast row go to each array element, and to the row, beyond the text itself.
 _ELEMENT_BYTES, _ROW_BYTES = 16, 96
 
@@ -55,8 +56,8 @@ def remove_contaminated_spans(
     """Every row of the corpus, without its hit words and the separators that follow them."""
 
     def without_spans(text: Column, spans: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-        return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(between_spans(words, spans), ""))
+        words = F.regexp_extract_all(text, F.lit(_WORD + _SEPARATORS), 0)
+        return F.concat(F.regexp_extract(text, _SEPARATORS, 0), F.array_join(between_spans(words, spans), ""))
 
     found = _scan(docs, benchmark, window, max_broadcast_bytes).select("row_key", "spans")
     return rewrite_texts(docs, cut_lineage(found), without_spans)
@@ -80,10 +81,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int, wi
     parts = max(1, math.ceil((size or 0) / max_bytes))
 
     probes = _document_windows(docs, sorted(widths) or [window])
-    hits = [
-        _verified_hits(probes, windows.where(F.pmod("window_hash", F.lit(parts)) == part), with_clean and part == 0)
-        for part in range(parts)
-    ]
+    in_part = [F.pmod("window_hash", F.lit(parts)) == part for part in range(parts)] if parts > 1 else [F.lit(True)]
+    hits = [_verified_hits(probes, windows.where(chosen), with_clean and not no) for no, chosen in enumerate(in_part)]
     # Each part but the last is finished before the next begins, so that their tables are not held together.
     found = functools.reduce(DataFrame.unionByName, [*map(cut_lineage, hits[:-1]), hits[-1]])
     found = found.groupBy("row_key", "doc_id", "n_words").agg(
@@ -103,15 +102,18 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .select("item_id", "words", F.explode(starts).alias("start"))
         .groupBy(F.slice("words", F.col("start"), window).alias("window"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-        .withColumn("window_hash", F.xxhash64("window"))
+        .withColumn("window_hash", F.xxhash64(_word_hashes("window")))
     )
 
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each start and each width that benchmark windows have. Each document has one ``opening`` row."""
     count, start, width = F.size("words"), F.col("start"), F.col("width")
+    # Hashing skips nulls and treats an array as its elements, so this equals the hash of the window's word hashes.
+    in_window = (F.when(width > place, F.get("hashes", start + place)) for place in range(widths[-1]))
     return (
         docs.select(row_key(), doc_id(), F.explode(F.array(normalised_words(F.col("text")))).alias("words"))
+        .withColumn("hashes", _word_hashes("words"))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(count - width, F.lit(0)))))
         .select(
@@ -119,18 +121,25 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
             "doc_id",
             count.cast("long").alias("n_words"),
             start,
+            F.xxhash64(*in_window).alias("window_hash"),
             F.slice("words", start + 1, width).alias("candidate"),
             ((start == 0) & (width == widths[0])).alias("opening"),
         )
     )
 
 
+def _word_hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _verified_hits(probes: DataFrame, windows: DataFrame, with_clean: bool) -> DataFrame:
     """The occurrences of the windows; ``with_clean`` adds a row without a span for documents that may have none."""
-    joined = probes.join(F.broadcast(windows), F.xxhash64("candidate") == F.col("window_hash"), "left")
-    verified = F.col("candidate") == F.col("window")
+    always = F.col("opening") & F.lit(with_clean)
+    # Only rows whose hash matches should have their words copied. A plain equality would become a join key.
+    joined = probes.join(F.broadcast(windows), "window_hash", "left").where(F.col("window").isNotNull() | always)
+    verified = F.array_contains(F.array("window"), F.col("candidate"))
     span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
-    return joined.where(verified | F.col("opening") & F.lit(with_clean)).select(
+    return joined.where(verified | always).select(
         "row_key",
         "doc_id",
         "n_words",
