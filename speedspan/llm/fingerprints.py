@@ -34,10 +34,16 @@ def fingerprints(*texts: Column, size: int = SIGNATURE_SIZE) -> Column:
 
     @F.arrow_udf("array<binary>")
     def signatures(rows: pa.Array) -> pa.Array:
-        encoded = rows.flatten().dictionary_encode()
-        distinct = pa.array([_signature(text.as_py(), size) for text in encoded.dictionary], pa.binary())
+        known: dict[bytes, bytes] = {}
+
+        def signature_of(text: pa.StringScalar) -> bytes:
+            digest = xxhash.xxh3_128_digest(text.as_buffer())
+            if digest not in known:
+                known[digest] = _signature(text.as_py(), size)
+            return known[digest]
+
         offsets = rows.offsets.to_numpy()
-        return pa.ListArray.from_arrays(offsets - offsets[0], distinct.take(encoded.indices))
+        return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(map(signature_of, rows.flatten()), pa.binary()))
 
     return signatures(F.array(*map(valid_text, texts)))
 
