@@ -68,7 +68,8 @@ def join_salted(
 
     # No random salt: a retried task must route each row as before. The input partition takes part
     # so that identical copies of one row spread out as well.
-    salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "salts"))
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type and "variant" not in data_type]
+    salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), "salts"))
     replicas = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return join_large(salted.drop("salts"), replicas.drop("salts"), [*keys, "salt"], how).drop("salt")
 
