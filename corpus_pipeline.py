@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept, and the data folder
 the tables ``labels`` or ``benchmark`` if it needs them. All but the last return the documents' columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from speedspan.llm.piece_codec import encode_documents
 from speedspan.llm.piece_model import read_model
 from speedspan.llm.secret_scan import redact_secrets
 from speedspan.llm.toxicity import drop_toxic, fit_toxicity
+from speedspan.session import build_session
 from speedspan.workspace import stored
 
 
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the Parquet table of token ids")
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
