@@ -13,10 +13,10 @@ from tests.comparison import assert_rows, rows_of
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = (
-    "doc", "row_key", "spans", "score", "label", "kept", "component_id", "words", "start", "ids", "size", "group",
-    "slot", "chunk", "salt", "count", "rewritten", "fingerprint", "owner", "in_target", "a.b",
-)
+CLASHING_NAMES = """doc row_key spans score label kept component_id words start ids size group slot chunk salt count
+    rewritten fingerprint owner in_target a.b""".split()
+# What a large corpus brings about: no lookup table can be broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from speedspan.llm.arc import IDENTICAL_PAYLOAD, convert_archives, parse_arc
 from speedspan.llm.warc import parse_warc, read_warc, write_warc
+from tests.builders import configured
 from tests.comparison import assert_rows
+from tests.llm.corpora import AS_IF_LARGE
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 PAGE = b"<p>\nhttp://decoy.example/ 192.0.2.9 19990101000000 text/html 5\n\r\n\r\nWARC/1.1\r\n\xff\0" + b"x" * 40
@@ -106,7 +108,8 @@ def test_the_original_can_be_chosen_and_revisits_turned_off(spark, source, tmp_p
         convert_archives(spark, source, f"{tmp_path}/{name}", **options)
         return sorted(row.ip_address for row in read_warc(spark, f"{tmp_path}/{name}").collect() if row.payload == PAGE)
 
-    assert holders("newest", precedence=-F.col("version")) == ["192.0.2.2"]
+    with configured(spark, AS_IF_LARGE):
+        assert holders("newest", precedence=-F.col("version")) == ["192.0.2.2"]
     assert holders("all", min_revisit_bytes=None) == ["192.0.2.1", "192.0.2.2", "192.0.2.2"]
 
 

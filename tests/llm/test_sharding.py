@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from speedspan.llm.corpus import read_table
 from speedspan.llm.plans import balanced_shards
 from speedspan.llm.sharding import assign_shards, write_shards
+from tests.builders import configured
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_ROWS, assert_corpus, corpus
+from tests.llm.corpora import AS_IF_LARGE, ODD_ROWS, assert_corpus, corpus
 
 
 def shard_bytes(manifest) -> Counter:
@@ -41,7 +42,8 @@ def test_a_hot_value_and_a_hot_text_are_split_but_small_groups_are_not(spark):
     sizes = shard_bytes(manifest)
     assert sorted(sizes) == list(range(5)) and max(sizes.values()) - min(sizes.values()) <= 100
     assert len({(row.doc_id // 2, row.shard) for row in manifest if row.doc_id >= 1000}) == 1000
-    assert_rows(assign_shards(docs.repartition(7), dimensions, shards=5), manifest)
+    with configured(spark, AS_IF_LARGE):
+        assert_rows(assign_shards(docs.repartition(7), dimensions, shards=5), manifest)
 
 
 def test_odd_rows_and_odd_coordinates_all_get_a_place(spark):
