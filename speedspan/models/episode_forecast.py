@@ -8,7 +8,9 @@ moment, is a Poisson model of the growth beyond the present queue. All use only
 end of that first slot.
 """
 
+import functools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
@@ -109,11 +111,16 @@ def fit(examples: DataFrame, before: date) -> EpisodeModel:
     ended = F.col("cleared") & (slots < time_left)
     seen = F.least(slots, time_left)
     lasting = seen > 1
-    spike = fit_linear(begun.where(lasting | ended), known, ~lasting, TYPICAL.spike, family="binomial", penalty=0.01)
-    duration = fit_survival(begun.where(lasting), known, seen, ended, TYPICAL.duration)
     further = F.col("reach") - F.col("behind")
-    growth = fit_linear(begun.where(slots < time_left), known, further, TYPICAL.growth, family="poisson", penalty=0.01)
-    return EpisodeModel(spike.rounded(4), duration.rounded(4), growth.rounded(4))
+    fit_penalised = functools.partial(fit_linear, penalty=0.01)
+    # Each fit is a long chain of short jobs, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        fits = [
+            pool.submit(fit_penalised, begun.where(lasting | ended), known, ~lasting, TYPICAL.spike, "binomial"),
+            pool.submit(fit_survival, begun.where(lasting), known, seen, ended, TYPICAL.duration),
+            pool.submit(fit_penalised, begun.where(slots < time_left), known, further, TYPICAL.growth, "poisson"),
+        ]
+    return EpisodeModel(*(part.result().rounded(4) for part in fits))
 
 
 def score(examples: DataFrame, model: EpisodeModel) -> DataFrame:
