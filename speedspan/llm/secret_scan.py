@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedspan.llm.corpus import between_spans, doc_id, merge_spans, once, rewrite_texts, row_key, valid_text
-from speedspan.scaling.joins import join_lookup
+from speedspan.scaling.joins import join_lookup, join_salted
 from speedspan.workspace import cut_lineage
 
 MASK = "[SECRET]"
@@ -83,7 +83,28 @@ def find_secrets(
     over the documents' columns; all rows where one is null count as one owner or repository. Rows with
     equal ids, null or not, and equal texts have their findings listed once. Empty texts have none.
     """
-    return _findings(docs, owner, repository, detectors, rule).drop("row_key")
+    return _findings(_scan(docs, owner, repository, detectors, rule), rule).drop("row_key")
+
+
+def secrets_by_document(
+    docs: DataFrame,
+    owner: Column,
+    repository: Column,
+    detectors: Sequence[Detector] = DETECTORS,
+    rule: OwnershipRule = OwnershipRule(),
+) -> DataFrame:
+    """For each row, repeated or without an id as it may be: ``doc_id`` and the ``findings`` in its own text.
+
+    Each has the ``kind``, ``start``, ``end`` and ``verdict`` of :func:`find_secrets`. They are sorted by
+    their start, and then as the detectors are. The texts are read once.
+    """
+    scanned = _scan(docs, owner, repository, detectors, rule, with_clean=True)
+    rank = F.array_position(F.lit([detector.kind for detector in detectors]), F.col("kind"))
+    in_order = F.struct("start", rank, F.struct("kind", "start", "end", "verdict").alias("finding"))
+    listed = F.sort_array(F.collect_list(in_order))["finding"].alias("findings")
+    found = _findings(scanned, rule).groupBy("row_key").agg(listed)
+    rows = join_salted(scanned.where("opening").select("row_key", "doc_id"), found, ["row_key"], "left")
+    return rows.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(
@@ -100,7 +121,7 @@ def redact_secrets(
         return F.array_join(between_spans(F.split(text, ""), spans), MASK)
 
     edits = (
-        _findings(docs, owner, repository, detectors, rule)
+        _findings(_scan(docs, owner, repository, detectors, rule), rule)
         .where(~F.col("verdict").isin(list(spare)))
         .groupBy("row_key")
         .agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
@@ -108,10 +129,8 @@ def redact_secrets(
     return rewrite_texts(docs, cut_lineage(edits), masked)
 
 
-def _findings(
-    docs: DataFrame, owner: Column, repository: Column, detectors: Sequence[Detector], rule: OwnershipRule
-) -> DataFrame:
-    matches = cut_lineage(_matches(docs, owner, repository, detectors, rule))
+def _findings(scanned: DataFrame, rule: OwnershipRule) -> DataFrame:
+    matches = scanned.where(F.col("kind").isNotNull()).drop("opening")
     spread = cut_lineage(_ownership(matches).where(F.col("n_repositories") > 1))
     counted = join_lookup(_located(matches), spread, ["secret_hash"], "left", typical=matches)
     counted = counted.fillna({"n_repositories": 1, "n_owners": 1})
@@ -130,14 +149,25 @@ def _findings(
     )
 
 
-def _matches(
-    docs: DataFrame, owner: Column, repository: Column, detectors: Sequence[Detector], rule: OwnershipRule
+def _scan(
+    docs: DataFrame,
+    owner: Column,
+    repository: Column,
+    detectors: Sequence[Detector],
+    rule: OwnershipRule,
+    with_clean: bool = False,
 ) -> DataFrame:
-    """Every match, numbered per detector. One whose value is too short has no hash, but still takes up room."""
+    """Every match, numbered per detector. One whose value is too short has no hash, but still takes up room.
+
+    The first of each document is its ``opening``; ``with_clean`` adds one without a kind where there is no match.
+    """
     texts = docs.select(
         row_key(), doc_id(), F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"), valid_text()
     )
-    found = texts.select("*", F.inline(F.concat(*(_matches_of(F.col("text"), detector) for detector in detectors))))
+    unnest = F.posexplode_outer if with_clean else F.posexplode
+    matches = F.concat(*(_matches_of(F.col("text"), detector) for detector in detectors))
+    found = texts.select("*", unnest(matches).alias("place", "match"))
+    found = found.select(*texts.columns, "match.*", (F.zeroifnull("place") == 0).alias("opening"))
     value = F.col("value")
     looks_live = (
         value.rlike("[0-9]")
@@ -146,7 +176,7 @@ def _matches(
         & (_entropy(value) >= rule.min_entropy)
     )
     described = {"length": F.length(value), "secret_hash": F.sha2(value, 256), "looks_live": looks_live}
-    return found.withColumns(described).drop("text", "value")
+    return cut_lineage(found.withColumns(described).drop("text", "value"))
 
 
 def _matches_of(text: Column, detector: Detector) -> Column:

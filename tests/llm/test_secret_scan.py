@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from speedspan.llm.plans import secret_findings
-from speedspan.llm.secret_scan import EXAMPLE, find_secrets, redact_secrets
+from speedspan.llm.secret_scan import EXAMPLE, find_secrets, redact_secrets, secrets_by_document
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_ROWS, assert_corpus, corpus
 
@@ -99,3 +99,12 @@ def test_the_plan_reports_every_document(spark, medium_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(found[doc_id].spans.split(","))
+
+
+def test_the_plan_gives_rows_with_a_shared_or_null_id_their_own_findings(spark, tmp_path):
+    leaky = [(None, HEX), (None, ACCESS), (7, f"token={HEX}"), (7, "clean"), (8, ACCESS), (8, ACCESS)]
+    spans = ["hex:0:32", "access:0:20", "assign:6:38,hex:6:38", "", "access:0:20", "access:0:20"]
+    corpus(spark, ODD_ROWS + leaky).withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, "") for doc_id, _ in ODD_ROWS] + [(row[0], listed) for row, listed in zip(leaky, spans)]
+    assert_rows(secret_findings(spark, str(tmp_path)).select("doc_id", "spans"), expected)
+    assert secrets_by_document(corpus(spark, []), **holders()).count() == 0
