@@ -24,6 +24,9 @@ BAG = "struct<n_sentences: long, sentences: array<int>, features: array<int>>"
 
 # Weights start well above zero, where a sentence is so unlikely that the labels could not move them.
 _START_WEIGHT, _START_BIAS, _START_LEAK = 3.0, -9.0, -3.0
+# In fitting, an offending sentence explains its document's positive label with this chance at most.
+# If one sufficed, a word that was only ever seen beside other insults would learn no weight.
+_NOTICED = 0.5
 
 
 class Sentences:
@@ -66,13 +69,16 @@ class Sentences:
         return starts - origins, ends - origins
 
     def _features_of_words(self) -> list[pa.StringArray]:
-        """Each distinct word in lower case, then its stems, which end in an asterisk and are null for short words."""
+        """Each distinct word in lower case, then its stems, which end in an asterisk.
+
+        A stem is null unless the word goes on after it, so a harmless word does not clear the words built on it.
+        """
         words = pc.utf8_lower(self._words.distinct)
         lengths = pc.utf8_length(words)
         stems = (
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "") for length in STEM_LENGTHS
         )
-        return [words, *(pc.if_else(pc.less(lengths, n), None, stem) for n, stem in zip(STEM_LENGTHS, stems))]
+        return [words, *(pc.if_else(pc.greater(lengths, n), stem, None) for n, stem in zip(STEM_LENGTHS, stems))]
 
 
 class Bags(NamedTuple):
@@ -170,9 +176,13 @@ def _hazard(log_odds: np.ndarray | float) -> np.ndarray:
 def _gradient(bags: Bags, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
     """Of the negative log-likelihood, by the weights, the bias and the leak."""
     hazards = _hazard(bias + np.bincount(bags.sentences, weights[bags.features], len(bags.documents)))
+    chances, in_positive = -np.expm1(-hazards), bags.labels[bags.documents]
+    noticed = _NOTICED * chances
+    hazards = np.where(in_positive, -np.log1p(-noticed), hazards)
+    slopes = np.where(in_positive, noticed * (1 - chances) / (1 - noticed), chances)
     total = _hazard(leak) + bags.plain * _hazard(bias) + np.bincount(bags.documents, hazards, len(bags.labels))
     by_total = np.where(bags.labels, np.exp(-total) / np.expm1(-total), 1.0)
-    by_sentence = by_total[bags.documents] * -np.expm1(-hazards)
+    by_sentence = by_total[bags.documents] * slopes
     by_bias = by_sentence.sum() + (by_total * bags.plain).sum() * -np.expm1(-_hazard(bias))
     by_leak = by_total.sum() * -np.expm1(-_hazard(leak))
     return np.append(np.bincount(bags.features, by_sentence[bags.sentences], len(weights)), [by_bias, by_leak])

@@ -37,7 +37,7 @@ class Training:
 
     max_documents: int = 30_000
     max_features: int = 2_000
-    penalty: float = 0.03
+    penalty: float = 0.16
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> NoisyOr:

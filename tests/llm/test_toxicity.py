@@ -48,6 +48,13 @@ def test_document_labels_teach_which_sentences_offend(spark, model):
     assert row.n_sentences == 5
 
 
+def test_an_insult_that_was_only_seen_beside_another_offends_alone(spark):
+    endings = ["Grok. Blarg."] * 20 + ["Grok."] * 10 + [""] * 170
+    docs = corpus(spark, [(number, f"{prose(number, 30, 300)}. {ending}") for number, ending in enumerate(endings)])
+    model = fit_toxicity(docs, labelled(spark, [(number, int(number < 30)) for number in range(200)]))
+    assert_corpus(drop_toxic(corpus(spark, [(1, "w1 w2. Blarg"), (2, "w1 w2")]), model), [(2, "w1 w2")])
+
+
 def test_length_alone_does_not_condemn_and_the_last_sentence_counts(spark, model):
     long_text = ". ".join(prose(line, 8, vocabulary=300) for line in range(3000))
     rows = [*ODD_ROWS, (10, long_text)]
