@@ -31,8 +31,9 @@ _CHANCE_FEATURES = 10
 class Training:
     """The model is fitted on at most ``max_documents`` labelled documents and has at most ``max_features`` features.
 
-    Where there are more documents, those with the smallest hashes of their ids are taken. ``penalty``
-    is the cost of a unit of weight, in nats.
+    Where there are more documents, those with the smallest hashes of their ids are taken; if texts that
+    share ids still exceed the bound, those with the smallest hashes of their texts. ``penalty`` is the
+    cost of a unit of weight, in nats.
     """
 
     max_documents: int = 30_000
@@ -50,8 +51,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     sample = cut_lineage(_sample(docs, labels, training.max_documents))
     names = _telling_features(sample, training.max_features)
     bag = map_slices(F.col("text"), noisy_or.BAG, lambda: functools.partial(noisy_or.to_bags, names=names))
-    bags = sample.select("digest", "label", bag.alias("bag")).select("digest", "label", "bag.*").toArrow()
-    return NoisyOr.fit(Bags.of(bags.sort_by("digest")), names, training.penalty)
+    bags = sample.select("digest", "label", bag.alias("bag")).select("digest", "label", "bag.*")
+    bounded = bags.orderBy("digest").limit(training.max_documents).toArrow()
+    return NoisyOr.fit(Bags.of(bounded), names, training.penalty)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, offending_from: float = OFFENDING_FROM) -> DataFrame:

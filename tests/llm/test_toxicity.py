@@ -82,6 +82,12 @@ def test_training_is_bounded_and_repeatable(training_set):
     assert first == second and len(first.weights) == 2
 
 
+def test_many_texts_under_one_id_do_not_break_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(NoisyOr, "fit", lambda bags, *_: len(bags.labels))
+    docs = corpus(spark, [(number % 2, prose(number, 10)) for number in range(100)])
+    assert fit_toxicity(docs, labelled(spark, [(0, 0), (1, 1)]), Training(max_documents=7)) == 7
+
+
 @pytest.mark.parametrize(("rows", "labels"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(4, 0), (5, 0)])])
 def test_without_toxic_examples_nothing_is_dropped(spark, rows, labels):
     docs = corpus(spark, rows)
