@@ -8,6 +8,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BATCH_BYTES, _BATCH_ROWS = 8 << 20, 10_000
 _READ_BYTES = 16 << 20
+# In an object store a rename is a copy, so one after the other they would outlast the job that wrote the files.
+_RENAMES_AT_ONCE = 32
 
 
 def read_records(spark: SparkSession, path: str, parse: Parser, fields: str) -> DataFrame:
@@ -66,9 +69,9 @@ def write_records(
     options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": records_per_file}
     rows.select(members(record).cast("string")).write.options(**options).text(path)
     files = FileSystem(rows.sparkSession, path)
-    for name in files.names(path):
-        if name.endswith(".txt"):
-            files.rename(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
+    parts = [f"{path}/{name}" for name in files.names(path) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.rename, parts, (part.removesuffix(".txt") + suffix for part in parts)))
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
