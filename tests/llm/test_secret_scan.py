@@ -17,14 +17,14 @@ ACCESS = "AKIA" + "Q7ZP3M9XW2LK5RT8"
 OPAQUE = "Zk3vQ8rT1mX6pL9wB4nY7cJ2"
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
+def base_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     rules = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         ("access", r"AKIA[A-Z0-9]+", 0, 16),
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -94,7 +94,7 @@ def test_the_plan_reports_every_document(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
     found = {row.doc_id: row for row in secret_findings(spark, medium_dir).collect()}
     assert sorted(found) == sorted(table["doc_id"])
-    for doc_id, spans in zip(table["doc_id"], map(base_spans, table["text"])):
+    for doc_id, spans in zip(table["doc_id"], (base_spans(text, whole_matches=True) for text in table["text"])):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
@@ -103,8 +103,19 @@ def test_the_plan_reports_every_document(spark, medium_dir):
 
 def test_the_plan_gives_rows_with_a_shared_or_null_id_their_own_findings(spark, tmp_path):
     leaky = [(None, HEX), (None, ACCESS), (7, f"token={HEX}"), (7, "clean"), (8, ACCESS), (8, ACCESS)]
-    spans = ["hex:0:32", "access:0:20", "assign:6:38,hex:6:38", "", "access:0:20", "access:0:20"]
+    spans = ["hex:0:32", "access:0:20", "assign:0:38,hex:6:38", "", "access:0:20", "access:0:20"]
     corpus(spark, ODD_ROWS + leaky).withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
     expected = [(doc_id, "") for doc_id, _ in ODD_ROWS] + [(row[0], listed) for row, listed in zip(leaky, spans)]
     assert_rows(secret_findings(spark, str(tmp_path)).select("doc_id", "spans"), expected)
     assert secrets_by_document(corpus(spark, []), **holders()).count() == 0
+
+
+def test_the_plan_spans_an_assignment_from_its_name_and_the_operator_its_value(spark, tmp_path):
+    docs = corpus(spark, [(1, f'😀 Token = "{HEX}" secret=short db://user:s3cr3tPw9q@host')])
+    docs.withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:43,hex:11:43"
+    assert_rows(
+        secret_findings(spark, str(tmp_path)).select("n_assign", "n_access", "n_hex", "base_sha256", "spans"),
+        [(1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url:68:78")],
+    )
+    assert_rows(secrets_by_document(docs, **holders()).select("findings.start"), [([11, 11, 68],)])
