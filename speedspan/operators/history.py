@@ -1,16 +1,26 @@
 """The twelve pairs of week columns read as a long history of speeds per segment."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speedspan.functions import clock
+from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, fixed_mean, usable, usable_or_null
 from speedspan.operators.readings import named, timed
-from speedspan.scaling.joins import join_large, join_lookup
+from speedspan.scaling.copies import bundle_by
+from speedspan.scaling.joins import hot_keys, join_large, join_lookup, with_salts
+from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
 
-# A bundle holds readings from one range of 1024 ids, which bounds its size.
-_BUNDLE_BITS = 10
+# By week number, the columns that hold the time and the speed.
+_WeekColumns = Mapping[int, tuple[str, str]]
+_EARLIER_WEEKS: _WeekColumns = dict(zip(WEEKS, zip(WEEK_TIMES, WEEK_SPEEDS)))
+
+_WEEK_SECONDS = 7 * clock.DAY_SECONDS
+# A task merges the entries of this many readings in about 250 MB, even if no two of them agree.
+_PARTITION_READINGS = 60_000
 # Splits whose squared errors differ by no more than this count as equally good.
 _TIE_ERROR = 1e-6
 
@@ -18,29 +28,67 @@ _TIE_ERROR = 1e-6
 def week_entries(readings: DataFrame) -> DataFrame:
     """Per reading and week with a readable time and a usable speed: ``week_no``, ``seconds``, ``speed``.
 
-    Readings that arrive together carry the same twelve clock texts. Bundling them by these texts
-    drops redeliveries, and has the texts shuffled and parsed once per bundle instead of per reading.
+    Readings are shuffled before they are unfolded, by segment and ``piece``, and redeliveries dropped.
+    Only a hot segment has several pieces, and entries of one moment share theirs. An aggregate that has
+    both columns among its keys therefore needs no shuffle of the twelve times as many entries.
+    """
+    partitions = _partitions_for(readings)
+    salted = with_salts(readings, ["nama_segment"], hot_keys(readings, ["nama_segment"], partitions))
+    # The digest tells apart rows that share an id and differ only in what their piece leaves out.
+    digest = F.hash(*WEEK_TIMES, *WEEK_SPEEDS).alias("digest")
+    pieces = _in_pieces(salted, _EARLIER_WEEKS, F.col("salts"), digest)
+    return _unfolded(pieces.repartition(partitions, "nama_segment", "piece").distinct(), _EARLIER_WEEKS)
+
+
+def _partitions_for(readings: DataFrame) -> int:
+    """Adaptive execution would size partitions by their compressed bytes, and not see that they unfold."""
+    return max(shuffle_partitions(readings.sparkSession), math.ceil(readings.count() / _PARTITION_READINGS))
+
+
+def _in_pieces(readings: DataFrame, weeks: _WeekColumns, pieces: Column, *carried: Column) -> DataFrame:
+    """A row per reading and ``piece``, with ``time_k`` and the speed of each week k that falls into it.
+
+    The slots of the week are dealt out over so many ``pieces``, and ``time_k`` is moved k weeks ahead.
+    Entries that lie whole weeks apart thus stay in one row, where their equal times compress well.
     """
-    reading = F.struct("reading_id", "nama_segment", F.array(*WEEK_SPEEDS).alias("speeds"))
-    # Readable text holds no semicolon, and unreadable text stays unreadable with a comma instead.
-    texts = F.concat_ws(";", *(F.replace(F.coalesce(time, F.lit("")), F.lit(";"), F.lit(",")) for time in WEEK_TIMES))
+    texts, speeds = zip(*weeks.values())
+    rows = readings.select(*texts, pieces.alias("pieces"), "reading_id", "nama_segment", *speeds, *carried)
+    shifts = F.lit([week * _WEEK_SECONDS for week in weeks])
+    times = F.zip_with(F.array(*texts), shifts, lambda text, shift: clock.clock_seconds(text) + shift)
+
+    def piece_of(time: Column) -> Column:
+        return _slot_of_week(time) % F.col("pieces")
+
+    own_times = F.transform("times", lambda time: F.when(piece_of(time) == F.col("piece"), time))
     return (
-        readings.withColumns({"ids": F.shiftright("reading_id", _BUNDLE_BITS), "texts": texts, "reading": reading})
-        # The hash adds nothing to the key, but spares a sort most of its comparisons of text.
-        .groupBy(F.xxhash64("ids", "texts"), "ids", "texts")
-        .agg(F.collect_set("reading").alias("bundle"))
-        .select(F.transform(F.split("texts", ";"), lambda text: clock.clock_seconds(text)).alias("times"), "bundle")
-        .select("times", F.inline("bundle"))
-        .select("reading_id", "nama_segment", F.posexplode(F.arrays_zip("times", "speeds")).alias("index", "week"))
-        .select(
-            "reading_id",
-            "nama_segment",
-            (F.col("index") + 1).alias("week_no"),
-            F.col("week.times").alias("seconds"),
-            F.col("week.speeds").alias("speed"),
+        # Readings that arrive together carry the same clock texts, which are parsed once for all of them.
+        bundle_by(rows, [*texts, "pieces"])
+        .select("pieces", "bundle", times.alias("times"))
+        .withColumn("piece", F.explode(F.array_distinct(F.transform(F.array_compact("times"), piece_of))))
+        .select("piece", "bundle", own_times.alias("times"))
+        .select("piece", "times", F.inline("bundle"))
+        .withColumns({f"time_{week}": F.col("times")[index] for index, week in enumerate(weeks)})
+        .withColumns({speed: F.when(F.isnotnull(f"time_{week}"), F.col(speed)) for week, speed in zip(weeks, speeds)})
+        .drop("times")
+    )
+
+
+def _unfolded(pieces: DataFrame, weeks: _WeekColumns) -> DataFrame:
+    """The rows of :func:`_in_pieces` as one row per entry."""
+    entries = (
+        F.struct(
+            F.lit(week).alias("week_no"),
+            (F.col(f"time_{week}") - week * _WEEK_SECONDS).alias("seconds"),
+            F.col(speed).alias("speed"),
         )
-        .where(F.isnotnull("seconds") & usable("speed"))
+        for week, (_, speed) in weeks.items()
     )
+    unfolded = pieces.select("reading_id", "nama_segment", "piece", F.inline(F.array(*entries)))
+    return unfolded.where(F.isnotnull("seconds") & usable("speed"))
+
+
+def _slot_of_week(seconds: ColumnOrName) -> Column:
+    return F.pmod(clock.slot_of(seconds), clock.WEEK_SLOTS)
 
 
 def long_history(readings: DataFrame) -> DataFrame:
@@ -51,7 +99,7 @@ def long_history(readings: DataFrame) -> DataFrame:
     return (
         week_entries(named(readings))
         .withColumn("precedence", _precedence())
-        .groupBy("nama_segment", "seconds")
+        .groupBy("nama_segment", "piece", "seconds")
         .agg(
             F.max_by("speed", "precedence").alias("speed"),
             F.count("*").alias("entries"),
@@ -73,7 +121,7 @@ def with_earlier_weeks(uploads: DataFrame, readings: DataFrame) -> DataFrame:
     targets = timed(uploads.select("staged_id", "nama_segment", "kec_saat_ini", "waktu_saat_ini"))
     targets = cut_lineage(targets.drop("seconds").withColumn("slot_of_week", slot_of_week))
 
-    weekly = week_entries(named(readings))
+    weekly = week_entries(named(readings)).drop("piece")
     current = timed(readings.where(usable())).withColumns({"week_no": F.lit(0), "speed": F.col("kec_saat_ini")})
     entries = weekly.unionByName(current.select(*weekly.columns)).withColumn("slot", clock.slot_of("seconds"))
     speeds = cut_lineage(
@@ -122,7 +170,7 @@ def audit(readings: DataFrame) -> DataFrame:
         .select("*", day)
         .transform(join_lookup, covered_days, ["day"], "left")
         .withColumns({name: F.when(F.col("covered"), F.col(name)) for name in ("seconds", "speed")})
-        .groupBy("seconds", "nama_segment", "week_no", "speed")
+        .groupBy("seconds", "nama_segment", "piece", "week_no", "speed")
         .count()
     )
     gap, count = F.abs(F.col("witnessed") - F.col("speed")), F.col("count")

@@ -1,10 +1,11 @@
-"""De-duplicating a stream in which one row may come in vast numbers."""
+"""De-duplicating ahead of a shuffle, where one row may come in vast numbers."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,3 +22,24 @@ def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["row_min"].to_numpy())
 
     return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def bundle_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key in each Arrow batch, without a shuffle. Its ``bundle`` lists the other columns, less copies.
+
+    Whatever depends on the keys alone can then be computed once per bundle.
+    """
+    keys = list(keys)
+    others = [name for name in rows.columns if name not in keys]
+
+    def bundles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(batch.num_rows)))
+            distinct = numbered.group_by(keys + others, use_threads=False).aggregate([("row", "min")])
+            grouped = distinct.group_by(keys, use_threads=False).aggregate([("row_min", "list")])
+            members = grouped["row_min_list"].combine_chunks()
+            listed = batch.select(others).take(members.values).to_struct_array()
+            bundle = pa.ListArray.from_arrays(members.offsets, listed)
+            yield from grouped.select(keys).append_column("bundle", bundle).to_batches()
+
+    return rows.mapInArrow(bundles_of, rows.select(*keys, F.array(F.struct(*others)).alias("bundle")).schema)

@@ -74,12 +74,13 @@ def join_salted(
     return join_large(salted.drop("salts"), replicas.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
     """The ``xxhash64`` of each hot key, with the number of pieces to split it into.
 
-    However large the table is, only four keys per shuffle partition can be hot.
+    However large the table is, only four keys per shuffle partition can be hot. Unless given, the
+    number of ``partitions`` is the session's.
     """
-    pieces = math.ceil(shuffle_partitions(rows.sparkSession) / _HOT_SHARE)
+    pieces = math.ceil((partitions or shuffle_partitions(rows.sparkSession)) / _HOT_SHARE)
     with persisted(rows.groupBy(F.xxhash64(*keys)).count()) as counts:
         (total,) = counts.agg(F.sum("count")).first()
         piece_rows = math.ceil((total or 0) / pieces)

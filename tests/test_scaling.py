@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speedspan.scaling.blocks import consecutive_runs, into_blocks, with_adjacent
-from speedspan.scaling.copies import thin_out_copies
+from speedspan.scaling.copies import bundle_by, thin_out_copies
 from speedspan.scaling.graphs import connected_components, follow_to_end
 from speedspan.scaling.joins import fits_broadcast, hot_keys, join_lookup, join_salted
 from speedspan.scaling.ranks import exact_percentiles, with_row_number
@@ -60,6 +60,13 @@ def test_copies_are_thinned_out_to_one_per_batch(facts):
     assert max(keys.values()) == 4
 
 
+def test_bundles_hold_each_distinct_row_of_a_batch_once(spark):
+    rows = [("a", 1, 2.5), ("a", 1, None), ("a", None, 1.0), (None, 1, 2.5), ("", 1, 2.5)]
+    bundles = bundle_by(frame(spark, rows * 50, "key string, id bigint, speed double").coalesce(1), ["key"])
+    assert bundles.count() == 3
+    assert_rows(bundles.select("key", F.inline("bundle")), rows)
+
+
 def test_a_block_holds_everything_within_reach_of_its_own_rows(spark):
     rows = rows_of(into_blocks(spark.range(-25, 25), "id", size=10, behind=3, ahead=12))
     assert sorted(place for place, _, own in rows if own) == list(range(-25, 25))
