@@ -116,16 +116,20 @@ def with_earlier_weeks(uploads: DataFrame, readings: DataFrame) -> DataFrame:
     or weekly, that the newest reading gives for that slot; within a reading, that of the nearest week.
     """
     # A segment's slots at one time of the week travel as one map, which the calendar bounds.
-    key = ["nama_segment", "slot_of_week"]
-    slot_of_week = F.pmod("slot", clock.WEEK_SLOTS)
+    key = ["nama_segment", "piece"]
     targets = timed(uploads.select("staged_id", "nama_segment", "kec_saat_ini", "waktu_saat_ini"))
-    targets = cut_lineage(targets.drop("seconds").withColumn("slot_of_week", slot_of_week))
+    targets = cut_lineage(targets.withColumn("piece", _slot_of_week("seconds")).drop("seconds"))
 
-    weekly = week_entries(named(readings)).drop("piece")
-    current = timed(readings.where(usable())).withColumns({"week_no": F.lit(0), "speed": F.col("kec_saat_ini")})
-    entries = weekly.unionByName(current.select(*weekly.columns)).withColumn("slot", clock.slot_of("seconds"))
+    # Both sides are dealt out alike and joined by hash, so the readings are shuffled once and never sorted.
+    partitions = max(_partitions_for(readings), _partitions_for(targets))
+    weeks = {0: ("waktu_saat_ini", "kec_saat_ini"), **_EARLIER_WEEKS}
+    wanted = targets.select(*key).distinct().repartition(partitions, *key)
     speeds = cut_lineage(
-        join_lookup(entries.withColumn("slot_of_week", slot_of_week), targets.select(*key).distinct(), key, "left_semi")
+        _in_pieces(named(readings), weeks, F.lit(clock.WEEK_SLOTS))
+        .repartition(partitions, *key)
+        .join(wanted.hint("shuffle_hash"), key)
+        .transform(_unfolded, weeks)
+        .withColumn("slot", clock.slot_of("seconds"))
         .groupBy(*key, "slot")
         .agg(F.max_by("speed", _precedence()).alias("speed"))
         .groupBy(*key)

@@ -13,7 +13,8 @@ from speedspan.functions.traffic import WEEK_TIMES
 from speedspan.operators import history
 from speedspan.plans import catalog
 from speedspan.plans.sql import statement
-from tests.builders import at, clock_text, configured, numbered, reading, readings_frame, write_tables
+from speedspan.sources.schemas import STAGED_READINGS
+from tests.builders import at, clock_text, configured, frame, numbered, reading, readings_frame, write_tables
 from tests.comparison import assert_matches_sql
 
 READINGS = [reading(segment, at("00:00") + timedelta(minutes=5 * slot)) for segment in "AB" for slot in range(500)]
@@ -63,3 +64,9 @@ def test_week_columns_need_not_lie_whole_weeks_apart(spark, tmp_path, plan):
     rows = numbered(irregular() for _ in range(60)) * 2
     data_dir = write_tables(tmp_path, speed_readings=rows, staged_readings=uploads)
     assert_matches_sql(catalog()[plan](spark, data_dir), statement(plan), data_dir)
+
+
+def test_uploads_get_their_weeks_with_one_shuffle_of_the_readings(spark):
+    uploads = frame(spark, [(1, "A", "30", clock_text(at("08:00", day=7)))], STAGED_READINGS)
+    shuffled = shuffled_rows(spark, lambda readings: history.with_earlier_weeks(uploads, readings))
+    assert len(READINGS) <= shuffled < 1.1 * len(READINGS)
