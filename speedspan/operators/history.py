@@ -198,7 +198,7 @@ def lasting_shifts(readings: DataFrame, min_weeks: int = 3, min_change: float =
     """
     weekly = (
         week_entries(named(readings))
-        .select("nama_segment", "seconds", "speed")
+        .select("nama_segment", "piece", "seconds", "speed")
         .distinct()
         .groupBy("nama_segment", clock.monday_of(clock.date_of("seconds")).alias("shift_week"))
         .agg(F.avg("speed").alias("speed"))

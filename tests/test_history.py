@@ -70,3 +70,7 @@ def test_uploads_get_their_weeks_with_one_shuffle_of_the_readings(spark):
     uploads = frame(spark, [(1, "A", "30", clock_text(at("08:00", day=7)))], STAGED_READINGS)
     shuffled = shuffled_rows(spark, lambda readings: history.with_earlier_weeks(uploads, readings))
     assert len(READINGS) <= shuffled < 1.1 * len(READINGS)
+
+
+def test_lasting_shifts_shuffle_only_readings_and_weekly_means(spark):
+    assert len(READINGS) <= shuffled_rows(spark, history.lasting_shifts) < 1.2 * len(READINGS)
