@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from speedspan.functions import ColumnOrName, clock
 from speedspan.functions.traffic import WEEK_SPEEDS, WEEK_TIMES, WEEKS, fixed_mean, usable, usable_or_null
 from speedspan.operators.readings import named, timed
-from speedspan.scaling.copies import bundle_by
+from speedspan.scaling.columns import with_computed
 from speedspan.scaling.joins import hot_keys, join_large, join_lookup, with_salts
 from speedspan.session import shuffle_partitions
 from speedspan.workspace import cut_lineage
@@ -51,25 +51,19 @@ def _in_pieces(readings: DataFrame, weeks: _WeekColumns, pieces: Column, *carrie
     The slots of the week are dealt out over so many ``pieces``, and ``time_k`` is moved k weeks ahead.
     Entries that lie whole weeks apart thus stay in one row, where their equal times compress well.
     """
-    texts, speeds = zip(*weeks.values())
-    rows = readings.select(*texts, pieces.alias("pieces"), "reading_id", "nama_segment", *speeds, *carried)
-    shifts = F.lit([week * _WEEK_SECONDS for week in weeks])
-    times = F.zip_with(F.array(*texts), shifts, lambda text, shift: clock.clock_seconds(text) + shift)
+    times = {f"time_{week}": clock.clock_seconds(text) + week * _WEEK_SECONDS for week, (text, _) in weeks.items()}
+    piece_of = {week: _slot_of_week(f"time_{week}") % pieces for week in weeks}
 
-    def piece_of(time: Column) -> Column:
-        return _slot_of_week(time) % F.col("pieces")
+    def if_in_piece(week: int, name: str) -> Column:
+        return F.when(piece_of[week] == F.col("piece"), F.col(name)).alias(name)
 
-    own_times = F.transform("times", lambda time: F.when(piece_of(time) == F.col("piece"), time))
+    own_times = (if_in_piece(week, f"time_{week}") for week in weeks)
+    own_speeds = (if_in_piece(week, speed) for week, (_, speed) in weeks.items())
     return (
-        # Readings that arrive together carry the same clock texts, which are parsed once for all of them.
-        bundle_by(rows, [*texts, "pieces"])
-        .select("pieces", "bundle", times.alias("times"))
-        .withColumn("piece", F.explode(F.array_distinct(F.transform(F.array_compact("times"), piece_of))))
-        .select("piece", "bundle", own_times.alias("times"))
-        .select("piece", "times", F.inline("bundle"))
-        .withColumns({f"time_{week}": F.col("times")[index] for index, week in enumerate(weeks)})
-        .withColumns({speed: F.when(F.isnotnull(f"time_{week}"), F.col(speed)) for week, speed in zip(weeks, speeds)})
-        .drop("times")
+        with_computed(readings, **times)
+        .withColumn("piece", F.explode(F.array_distinct(F.array(*piece_of.values()))))
+        .where(F.isnotnull("piece"))
+        .select("reading_id", "nama_segment", "piece", *carried, *own_times, *own_speeds)
     )
 
 
