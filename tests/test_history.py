@@ -31,9 +31,13 @@ def shuffled_rows(spark: SparkSession, job: Callable[[DataFrame], DataFrame]) ->
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store, job_ids = context.statusTracker(), core.statusStore(), core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for info in map(tracker.getJobInfo, job_ids) for stage in info.stageIds}
+    # A long session forgets skipped stages first, however new. They write nothing; every task that ran must count.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    tasks = sum(store.job(job_id).numCompletedTasks() for job_id in job_ids)
+    assert sum(info.numCompletedTasks for info in ran) == tasks
+    return sum(store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in ran)
 
 
 def test_the_long_history_shuffles_each_reading_once(spark):
