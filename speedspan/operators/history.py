weekly_history_audit: check claims in the task that unfolds them

Symptom: weekly_history_audit shuffled about four times the bytes of its input.
Evidence: On 0.08 GB it wrote and read 317 MB, of which 168 were readings with all twelve speeds, 58 the unfolded claims and 79 the witnesses, shuffled twice.
Fix: Claims and witnesses are dealt out alike and joined there by hash, and speeds of weeks before any stored reading are blanked ahead of the shuffle instead of after it.
Effect: at 1 GB of input CPU 1832 -> 1445 s, shuffle 3.32 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.18 GB, longest task 78 -> 70 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 8873 -> 8066 s, shuffle 21.78 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 7.06 GB, longest task 91 -> 108 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1896 -> 1620 s, shuffle 3.15 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.16 GB, longest task 87 -> 84 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -1,7 +1,8 @@
 """The twelve pairs of week columns read as a long history of speeds per segment."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from speedspan.workspace import cut_lineage
 _WeekColumns = Mapping[int, tuple[str, str]]
 _EARLIER_WEEKS: _WeekColumns = dict(zip(WEEKS, zip(WEEK_TIMES, WEEK_SPEEDS)))
 
+_MOMENT = ("seconds", "nama_segment", "piece")
 _WEEK_SECONDS = 7 * clock.DAY_SECONDS
 # A task merges the entries of this many readings in about 250 MB, even if no two of them agree.
 _PARTITION_READINGS = 60_000
@@ -25,19 +27,34 @@ _PARTITION_READINGS = 60_000
 _TIE_ERROR = 1e-6
 
 
-def week_entries(readings: DataFrame) -> DataFrame:
+class Layout(NamedTuple):
+    """How readings are dealt out: over so many ``partitions``, with the ``hot`` segments in pieces."""
+
+    partitions: int
+    hot: dict[int, int]
+
+
+def week_entries(readings: DataFrame, layout: Layout | None = None, calendar: DataFrame | None = None) -> DataFrame:
     """Per reading and week with a readable time and a usable speed: ``week_no``, ``seconds``, ``speed``.
 
     Readings are shuffled before they are unfolded, by segment and ``piece``, and redeliveries dropped.
     Only a hot segment has several pieces, and entries of one moment share theirs. An aggregate that has
-    both columns among its keys therefore needs no shuffle of the twelve times as many entries.
+    both columns among its keys therefore needs no shuffle of the twelve times as many entries, and nor
+    does a join with other rows in the same ``layout``.
+
+    Given a ``calendar``, entries that it shows to have no reading at their time get speed 0, which shuffles cheaply.
     """
-    partitions = _partitions_for(readings)
-    salted = with_salts(readings, ["nama_segment"], hot_keys(readings, ["nama_segment"], partitions))
+    partitions, hot = layout or _layout_for(readings)
+    salted = with_salts(readings, ["nama_segment"], hot).withColumnRenamed("salts", "pieces")
     # The digest tells apart rows that share an id and differ only in what their piece leaves out.
-    digest = F.hash(*WEEK_TIMES, *WEEK_SPEEDS).alias("digest")
-    pieces = _in_pieces(salted, _EARLIER_WEEKS, F.col("salts"), digest)
-    return _unfolded(pieces.repartition(partitions, "nama_segment", "piece").distinct(), _EARLIER_WEEKS)
+    digested = salted.withColumn("digest", F.hash(*WEEK_TIMES, *WEEK_SPEEDS))
+    pieces = _in_pieces(digested, _EARLIER_WEEKS, F.col("pieces"), F.col("digest"), calendar=calendar)
+    return _unfolded(_newest_of_each(_dealt_out(pieces, partitions), pieces.columns), _EARLIER_WEEKS)
+
+
+def _layout_for(readings: DataFrame) -> Layout:
+    partitions = _partitions_for(readings)
+    return Layout(partitions, hot_keys(readings, ["nama_segment"], partitions))
 
 
 def _partitions_for(readings: DataFrame) -> int:
@@ -45,7 +62,24 @@ def _partitions_for(readings: DataFrame) -> int:
     return max(shuffle_partitions(readings.sparkSession), math.ceil(readings.count() / _PARTITION_READINGS))
 
 
-def _in_pieces(readings: DataFrame, weeks: _WeekColumns, pieces: Column, *carried: Column) -> DataFrame:
+def _dealt_out(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows shuffled by segment and ``piece``, which becomes the number of their partition.
+
+    Spark joins two such tables in place, whereas it shuffles tables again that are hashed by only some join keys.
+    """
+    partition = F.pmod(F.hash("nama_segment", "piece"), partitions)
+    return rows.withColumn("piece", partition).repartitionById(partitions, "piece")
+
+
+def _newest_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, one row with the highest id. That takes one sort, where an aggregate would fill two hash tables."""
+    last = F.lead(F.lit(False), default=True).over(Window.partitionBy(*keys).orderBy("reading_id"))
+    return rows.withColumn("last", last).where(F.col("last")).drop("last")
+
+
+def _in_pieces(
+    readings: DataFrame, weeks: _WeekColumns, pieces: Column, *carried: Column, calendar: DataFrame | None = None
+) -> DataFrame:
     """A row per reading and ``piece``, with ``time_k`` and the speed of each week k that falls into it.
 
     The slots of the week are dealt out over so many ``pieces``, and ``time_k`` is moved k weeks ahead.
@@ -59,14 +93,32 @@ def _in_pieces(readings: DataFrame, weeks: _WeekColumns, pieces: Column, *carrie
 
     own_times = (if_in_piece(week, f"time_{week}") for week in weeks)
     own_speeds = (if_in_piece(week, speed) for week, (_, speed) in weeks.items())
+    parsed = with_computed(readings, **times)
+    if calendar is not None:
+        parsed = _blank_unheld_weeks(parsed, calendar)
     return (
-        with_computed(readings, **times)
-        .withColumn("piece", F.explode(F.array_distinct(F.array(*piece_of.values()))))
+        parsed.withColumn("piece", F.explode(F.array_distinct(F.array(*piece_of.values()))))
         .where(F.isnotnull("piece"))
         .select("reading_id", "nama_segment", "piece", *carried, *own_times, *own_speeds)
     )
 
 
+def _blank_unheld_weeks(parsed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Readings with their ``time_k``, and 0 for a usable speed that lies more whole weeks back than are held."""
+
+    def blanked(week: int, speed: str) -> Column:
+        unheld = (F.col("weeks_held") < week) & (F.col(f"time_{week}") == F.col("time"))
+        return F.when(unheld & usable(speed), 0.0).otherwise(F.col(speed))
+
+    return (
+        parsed.withColumn("time", F.coalesce(*(f"time_{week}" for week in WEEKS)))
+        .withColumn("day", clock.date_of("time"))
+        .transform(join_lookup, calendar, ["day"], "left")
+        .withColumns({speed: blanked(week, speed) for week, speed in zip(WEEKS, WEEK_SPEEDS)})
+        .select(*parsed.columns)
+    )
+
+
 def _unfolded(pieces: DataFrame, weeks: _WeekColumns) -> DataFrame:
     """The rows of :func:`_in_pieces` as one row per entry."""
     entries = (
@@ -153,37 +205,49 @@ def _precedence() -> Column:
 
 
 def audit(readings: DataFrame) -> DataFrame:
-    """Per segment and week column, how often it contradicts the reading received at that time."""
-    witnesses = (
-        timed(readings)
-        .groupBy("seconds", "nama_segment")
-        .agg(F.max_by(usable_or_null(), "reading_id").alias("witnessed"))
-        .transform(cut_lineage)
-    )
+    """Per segment and week column, how often it contradicts the reading received at that time.
+
+    Claims and witnesses are dealt out alike and joined by hash, so the unfolded claims are never shuffled or sorted.
+    """
+    layout = _layout_for(named(readings))
     # Claims about a day without any reading need only be counted, and shrink ahead of the shuffle.
-    day = clock.date_of("seconds").alias("day")
-    covered_days = witnesses.select(day).distinct().withColumn("covered", F.lit(True))
-    claims = (
-        week_entries(timed(readings))
-        .select("*", day)
-        .transform(join_lookup, covered_days, ["day"], "left")
-        .withColumns({name: F.when(F.col("covered"), F.col(name)) for name in ("seconds", "speed")})
-        .groupBy("seconds", "nama_segment", "piece", "week_no", "speed")
-        .count()
-    )
-    gap, count = F.abs(F.col("witnessed") - F.col("speed")), F.col("count")
+    calendar = cut_lineage(_calendar(readings))
+    claims = week_entries(timed(readings), layout, calendar)
+    gap = F.abs(F.col("witnessed") - F.col("speed"))
     return (
-        join_large(claims, witnesses, ["seconds", "nama_segment"], "left")
+        join_large(claims, _witnesses(readings, layout), _MOMENT, "left", by_hash=True)
         .groupBy("nama_segment", "week_no")
         .agg(
-            F.sum(count).alias("claims"),
-            F.sum(F.when(gap.isNotNull(), count).otherwise(0)).alias("checked"),
-            F.sum(F.when(gap > 0, count).otherwise(0)).alias("mismatched"),
+            F.count("*").alias("claims"),
+            F.count(gap).alias("checked"),
+            F.count_if(gap > 0).alias("mismatched"),
             F.max(gap).alias("largest_gap"),
         )
     )
 
 
+def _calendar(readings: DataFrame) -> DataFrame:
+    """Each ``day`` with a reading. ``weeks_held`` is the furthest of its twelve earlier weeks whose day has one too."""
+    same_weekday = Window.partitionBy(F.weekday("day")).orderBy(F.unix_date("day")).rangeBetween(-7 * len(WEEKS), 0)
+    days = timed(readings).select(clock.date_of("seconds").alias("day")).distinct()
+    return days.withColumn("weeks_held", (F.datediff("day", F.min("day").over(same_weekday)) / 7).cast("int"))
+
+
+def _witnesses(readings: DataFrame, layout: Layout) -> DataFrame:
+    """Per segment, ``piece`` and second, the speed ``witnessed`` by the newest reading; null if it is unusable."""
+    salted = with_salts(named(readings.where(F.isnotnull("reading_id"))), ["nama_segment"], layout.hot)
+    salts = F.col("salts")
+    speeds = timed(salted).withColumns({"piece": _slot_of_week("seconds") % salts, "witnessed": usable_or_null()})
+    # Only a hot segment can flood one second, so only its readings are combined before they are dealt out.
+    combined = (
+        speeds.where(salts > 1)
+        .groupBy(*_MOMENT)
+        .agg(F.max("reading_id").alias("reading_id"), F.max_by("witnessed", "reading_id").alias("witnessed"))
+    )
+    candidates = speeds.where(salts == 1).select(*combined.columns).unionByName(combined)
+    return _newest_of_each(_dealt_out(candidates, layout.partitions), _MOMENT).drop("reading_id")
+
+
 def lasting_shifts(readings: DataFrame, min_weeks: int = 3, min_change: float = 0.1) -> DataFrame:
     """The week in which a segment's usual speed stepped to a new level, as after road works.
 

@@ -30,12 +30,15 @@ def join_lookup(
     return join_salted(facts, lookup, keys, how, typical)
 
 
-def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", by_hash: bool = False
+) -> DataFrame:
     """A sort-merge join of two sides that both grow with the readings.
 
     Spark estimates sizes from compressed files, and could take such a side for one to broadcast.
+    A join ``by_hash`` sorts neither side, but the caller must see to it that a partition of ``right`` fits in memory.
     """
-    return left.join(right.hint("merge"), list(keys), how)
+    return left.join(right.hint("shuffle_hash" if by_hash else "merge"), list(keys), how)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

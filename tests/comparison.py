@@ -2,9 +2,10 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +31,27 @@ def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+class Shuffle(NamedTuple):
+    rows: int
+    size: int
+
+
+def shuffles_of(result: DataFrame) -> list[Shuffle]:
+    """The rows and bytes that each shuffle of a collected result wrote."""
+    return list(_shuffles(result._jdf.queryExecution().executedPlan()))
+
+
+def _shuffles(step) -> Iterator[Shuffle]:
+    if step.nodeName() == "Exchange":
+        yield Shuffle(*(step.metrics().apply(f"shuffle{unit}Written").value() for unit in ("Records", "Bytes")))
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from _shuffles(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        yield from _shuffles(step.plan())
+    for child in range(step.children().size()):
+        yield from _shuffles(step.children().apply(child))
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> None:
     actual, expected = _as_arrow(result), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names

@@ -15,7 +15,7 @@ from speedspan.plans import catalog
 from speedspan.plans.sql import statement
 from speedspan.sources.schemas import STAGED_READINGS
 from tests.builders import at, clock_text, configured, frame, numbered, reading, readings_frame, write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows, shuffles_of
 
 READINGS = [reading(segment, at("00:00") + timedelta(minutes=5 * slot)) for segment in "AB" for slot in range(500)]
 
@@ -78,3 +78,49 @@ def test_uploads_get_their_weeks_with_one_shuffle_of_the_readings(spark):
 
 def test_lasting_shifts_shuffle_only_readings_and_weekly_means(spark):
     assert len(READINGS) <= shuffled_rows(spark, history.lasting_shifts) < 1.2 * len(READINGS)
+
+
+def test_the_audit_shuffles_readings_and_not_their_claims(spark):
+    rows = [reading(f"S{segment}", at("08:00", day=day)) for segment in range(15) for day in range(100)]
+    audit = history.audit(readings_frame(spark, rows))
+    assert sum(row.checked for row in audit.collect()) > 6 * len(rows)
+    assert sum(shuffle.rows for shuffle in shuffles_of(audit)) < 2.2 * len(rows)
+
+
+def test_claims_about_days_without_readings_travel_without_their_speeds(spark):
+    choose = random.Random(5)
+    rows = [row | {f"kec_{week}": choose.uniform(0, 200) for week in range(1, 13)} for row in READINGS]
+    audit = history.audit(readings_frame(spark, rows))
+    assert {(row.claims, row.checked) for row in audit.collect()} == {(500, 0)}
+    assert max(shuffle.size for shuffle in shuffles_of(audit)) < 12 * 8 * len(rows) / 2
+
+
+def test_witnesses_that_flood_one_second_are_combined_ahead_of_the_shuffle(spark):
+    rows = [row | {"waktu_saat_ini": clock_text(at("08:00", day=-7))} for row in READINGS]
+    audit = history.audit(readings_frame(spark, rows))
+    assert sum(row.checked for row in audit.collect()) == 2
+    assert sum(shuffle.rows for shuffle in shuffles_of(audit)) < 1.2 * len(rows)
+
+
+@pytest.mark.parametrize(("others", "broadcast_limit"), [(0, -1), (0, "10m"), (200, "10m")])
+def test_the_audit_of_odd_rows_is_the_same_whether_or_not_their_segment_is_hot(spark, others, broadcast_limit):
+    def claim(speed: float, **columns) -> dict:
+        return reading("A", at("08:00"), weeks=[speed, speed], **columns)
+
+    rows = [
+        reading("A", at("08:00", day=-7), speed=10.0, weeks=[]),
+        reading(" A ", at("08:00", day=-7), speed=0.0, weeks=[]),
+        reading("A", at("09:00", day=-7), weeks=[], reading_id=None),
+        *[claim(0.0, reading_id=900)] * 2,
+        claim(0.0, reading_id=900, waktu_saat_ini=clock_text(at("08:00", day=1))),
+        claim(5.0, reading_id=900),
+        claim(5.0, reading_id=900, kec_2=6.0),
+        claim(7.0, waktu_minggu_1=clock_text(at("09:00", day=-7)), waktu_minggu_2=None),
+        claim(7.0, waktu_minggu_1="soon"),
+        claim(255.0),
+        claim(99.0, waktu_saat_ini=None),
+        claim(99.0, nama_segment=None),
+        *(reading("B", at("08:00"), weeks=[]) for _ in range(others)),
+    ]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(history.audit(readings_frame(spark, rows)), [("A", 1, 4, 3, 2, 5.0), ("A", 2, 4, 0, 0, None)])
