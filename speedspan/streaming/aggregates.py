stream_section_windows: aggregate a half hour's windows in one row

Symptom: stream_section_windows shuffled more than its input, and more still with more partitions.
Evidence: On 0.08 GB it wrote and read 117 MB; 62 MB were 2.08 million partial rows, one per task and window, because dropping redeliveries scatters a section over all tasks.
Fix: The six windows that start in a half hour are aggregated side by side and unfolded afterwards; the state changes its layout, so existing work folders of this job must be started afresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1244 -> 691 s, shuffle 3.04 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3613 -> 2866 s, shuffle 13.11 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.02 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 696 -> 687 s, shuffle 2.75 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.73 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,7 +3,7 @@
 All of them combine rows ahead of the shuffle, so a busy segment or section is no bottleneck.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,10 +15,13 @@ from speedspan.sinks.filesystem import FileSystem
 from speedspan.sinks.versioned import KeyedTable
 from speedspan.streaming.runtime import AppendJob, UpsertJob, once_by_event_time, with_sections
 
-WINDOW_LENGTH = "15 minutes"
-WINDOW_SLIDE = "5 minutes"
+WINDOW_SECONDS = 15 * 60
+SLIDE_SECONDS = 5 * 60
 SESSION_GAP = "15 minutes"
 
+# With longer blocks, a lone reading would take more memory than with a row for each of its windows.
+_BLOCK_SECONDS = 2 * WINDOW_SECONDS
+
 
 class LiveReport(UpsertJob):
     """The exceedance report. State is one span per segment, and no reading is too late to count."""
@@ -54,7 +57,7 @@ class LatestStatus(UpsertJob):
 class SectionWindows(UpsertJob):
     """Speed and exceedance counts per section over fifteen-minute windows that slide by five.
 
-    A window is stored from its first reading on and leaves the state when the watermark passes it.
+    A window is stored from its first reading on and leaves the state when the watermark passes its block.
     The table is split by date, so that days whose windows have closed are not written again.
     """
 
@@ -63,16 +66,35 @@ class SectionWindows(UpsertJob):
 
     def writer(self, readings: DataFrame, relation: DataFrame, typical: DataFrame | None = None) -> DataStreamWriter:
         events = once_by_event_time(readings, exceeds(self.threshold).alias("exceeds"), usable_or_null().alias("speed"))
-        return self._upserts(
-            with_sections(events, relation, typical)
-            .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE), "nama_ruas")
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if("exceeds").alias("exceeding"),
-                F.avg("speed").alias("mean_speed"),
+        return self._upserts(self._windows(with_sections(events, relation, typical)))
+
+    @staticmethod
+    def _windows(events: DataFrame) -> DataFrame:
+        """The windows that start in one block of time are aggregated side by side in one row.
+
+        Dropping redeliveries scatters a section's readings over all tasks, so a task finds little to
+        combine. Grouped by window, it would shuffle up to three rows for each reading.
+        """
+        shifts = range(0, _BLOCK_SECONDS, SLIDE_SECONDS)
+        block = F.window("event_time", f"{shifts[-1] + WINDOW_SECONDS} seconds", f"{_BLOCK_SECONDS} seconds")
+        block_start = F.unix_seconds("block.start")
+
+        def window(shift: int) -> Column:
+            inside = F.col("offset").between(shift, shift + WINDOW_SECONDS - 1)
+            return F.struct(
+                clock.as_timestamp(block_start + shift).alias("window_start"),
+                F.count_if(inside).alias("readings"),
+                F.count_if(inside & F.col("exceeds")).alias("exceeding"),
+                F.avg(F.when(inside, F.col("speed"))).alias("mean_speed"),
             )
-            .withColumn("window_start", clock.as_timestamp(F.unix_seconds("window.start")))
-            .drop("window")
+
+        return (
+            events.withColumn("block", block)
+            .withColumn("offset", F.unix_seconds("event_time") - block_start)
+            .groupBy("block", "nama_ruas")
+            .agg(F.array(*map(window, shifts)).alias("windows"))
+            .select("nama_ruas", F.inline("windows"))
+            .where(F.col("readings") > 0)
         )
 
     def _table(self, spark: SparkSession) -> KeyedTable:

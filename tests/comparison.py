@@ -10,6 +10,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.builders import TABLES
 
@@ -36,8 +37,10 @@ class Shuffle(NamedTuple):
     size: int
 
 
-def shuffles_of(result: DataFrame) -> list[Shuffle]:
-    """The rows and bytes that each shuffle of a collected result wrote."""
+def shuffles_of(result: DataFrame | StreamingQuery) -> list[Shuffle]:
+    """The rows and bytes that each shuffle of a collected result, or of a stream's last batch, wrote."""
+    if isinstance(result, StreamingQuery):
+        return list(_shuffles(result._jsq.streamingQuery().lastExecution().executedPlan()))
     return list(_shuffles(result._jdf.queryExecution().executedPlan()))
 
 
