rolling_speed: shuffle the readings once instead of five times

Symptom: rolling_speed shuffled more than four times the bytes of its input.
Evidence: On 0.08 GB it wrote 334 MB and read 378 MB in five shuffles; the largest, 157 MB, carried two copies of each second's totals.
Fix: Readings are dealt out once by segment and six-hour stretch and rolled there, in partitions that grow in number with the data; only crowded stretches keep the aggregate and join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 1377 s, shuffle 3.85 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.51 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 5315 -> 4861 s, shuffle 23.28 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 3.04 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 1206 -> 978 s, shuffle 3.46 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.50 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -1,9 +1,11 @@
 """Speed as a time series per segment.
 
-A series is first reduced to one row per slot or second and then processed in blocks of time with a
-small overlap, so a window partition has a fixed greatest size however busy the segment is.
+A series is processed in blocks of time with a small overlap. It is first reduced to one row per slot,
+or per second where it is crowded, so a window partition has a fixed greatest size however busy the segment is.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,18 @@ from speedspan.functions import clock
 from speedspan.functions.traffic import is_missing, usable
 from speedspan.operators.readings import each_once, named, slot_speeds, timed
 from speedspan.scaling.blocks import consecutive_runs, into_blocks
-from speedspan.scaling.joins import join_large
+from speedspan.scaling.joins import hot_keys, join_large, with_salts
 from speedspan.scaling.ranks import exact_percentiles
+from speedspan.session import shuffle_partitions
 
 PERCENTILES = {"p05": 5, "p50": 50, "p85": 85}
 
+# A stretch is a segment's time line for the length of this many rolling windows.
+_STRETCH_WINDOWS = 12
+_STRETCH = ("nama_segment", "stretch")
+# Set here because adaptive execution would size partitions by compressed bytes, not by what their windows sort.
+_PARTITION_READINGS = 50_000
+
 
 def speed_percentiles(readings: DataFrame) -> DataFrame:
     """Exact percentiles per segment. ``planning_index`` is free-flow speed (p85) over p05."""
@@ -31,14 +40,18 @@ def speed_percentiles(readings: DataFrame) -> DataFrame:
 def rolling_speed(readings: DataFrame, minutes: int = 30) -> DataFrame:
     """At every reading, the count, mean and minimum of its segment's trailing ``minutes``.
 
-    The figures are worked out once per segment and second and then handed to the readings by a
-    plain shuffle join, which adaptive execution splits if many readings share a second.
+    The readings are shuffled once, by segment and stretch of time, with copies of those in the window
+    before the stretch. A crowded stretch would overload its task, and is spread over many instead.
     """
-    speeds = each_once(timed(readings.where(usable())), "seconds", "kec_saat_ini")
-    moments = speeds.groupBy("nama_segment", "seconds").agg(
-        F.count("*").alias("readings"), F.sum("kec_saat_ini").alias("total"), F.min("kec_saat_ini").alias("lowest")
-    )
-    return join_large(speeds, _trailing_totals(moments, 60 * minutes), ["seconds", "nama_segment"]).select(
+    length = 60 * minutes
+    partitions = max(shuffle_partitions(readings.sparkSession), math.ceil(readings.count() / _PARTITION_READINGS))
+    speeds = into_blocks(timed(readings.where(usable())), "seconds", _STRETCH_WINDOWS * length, behind=length - 1)
+    speeds = speeds.withColumnsRenamed({"block": "stretch", "own": "in_stretch"})
+    speeds = with_salts(speeds, _STRETCH, hot_keys(speeds, _STRETCH, partitions))
+    crowded = F.col("salts") > 1
+    in_place = _totals_in_place(speeds.where(~crowded).repartition(partitions, *_STRETCH), length)
+    totals = in_place.unionByName(_totals_by_join(speeds.where(crowded), length))
+    return totals.select(
         "reading_id",
         "nama_segment",
         clock.as_timestamp("seconds").alias("reading_time"),
@@ -111,27 +124,55 @@ def stuck_detectors(readings: DataFrame, min_slots: int = 6) -> DataFrame:
     )
 
 
-def _trailing_totals(moments: DataFrame, length: int) -> DataFrame:
-    """Each second's ``readings``, ``total`` and ``lowest`` over the ``length`` seconds ending with it.
+def _totals_in_place(speeds: DataFrame, length: int) -> DataFrame:
+    """Each reading with its trailing totals. Readings that are partitioned by stretch need no further shuffle."""
+    second = Window.partitionBy("seconds", *_STRETCH).orderBy("reading_id")
+    speed = F.col("kec_saat_ini")
+    # The last reading of a second carries the sum of all, so that totals round as those of a crowded stretch do.
+    total = F.when(F.lead(speed).over(second).isNull(), F.sum(speed).over(second))
+    figures = _once_per_stretch(speeds).withColumns({"readings": F.lit(1), "total": total, "lowest": speed})
+    return _trailing_totals(figures.drop("kec_saat_ini"), length)
+
+
+def _totals_by_join(speeds: DataFrame, length: int) -> DataFrame:
+    """Each reading with its trailing totals, however many readings a stretch has.
+
+    The figures are worked out once per segment and second and then handed to the readings by a
+    plain shuffle join, which adaptive execution splits if many readings share a second.
+    """
+    speeds, moment = _once_per_stretch(speeds), ["seconds", *_STRETCH]
+    moments = speeds.groupBy(*moment, "in_stretch").agg(
+        F.count("*").alias("readings"), F.sum("kec_saat_ini").alias("total"), F.min("kec_saat_ini").alias("lowest")
+    )
+    return join_large(speeds.select("reading_id", *moment), _trailing_totals(moments, length), moment)
+
+
+def _once_per_stretch(speeds: DataFrame) -> DataFrame:
+    return each_once(speeds, "stretch", "in_stretch", "seconds", "kec_saat_ini")
+
+
+def _trailing_totals(figures: DataFrame, length: int) -> DataFrame:
+    """The rows ``in_stretch``, with ``readings``, ``total`` and ``lowest`` of the ``length`` seconds up to theirs.
 
     Spark recomputes a sliding frame for every row. With time cut into blocks of the window's own
     length, a window is the head of one block plus the tail of the block before: two running
     aggregates, at a constant cost per row.
     """
-    block = Window.partitionBy("block", "nama_segment")
+    block = Window.partitionBy("block", *_STRETCH)
     head = block.orderBy("offset")
     tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
     own = F.col("own")
 
     def total(name: str) -> Column:
         in_head, in_tail = F.sum(F.when(own, F.col(name))).over(head), F.sum(F.when(~own, F.col(name))).over(tail)
-        return (in_head + F.coalesce(in_tail, F.lit(0))).alias(name)
+        return in_head + F.coalesce(in_tail, F.lit(0))
 
     speed = F.col("lowest")
     lowest = F.least(F.min(F.when(own, speed)).over(head), F.min(F.when(~own, speed)).over(tail))
     return (
-        into_blocks(moments, "seconds", length, behind=length - 1)
+        into_blocks(figures, "seconds", length, behind=length - 1)
         .withColumn("offset", F.pmod("seconds", length))
-        .select("nama_segment", "seconds", own, total("readings"), total("total"), lowest.alias("lowest"))
-        .where(own)
+        .withColumns({"readings": total("readings"), "total": total("total"), "lowest": lowest})
+        .where(own & F.col("in_stretch"))
+        .drop("block", "own", "offset", "in_stretch")
     )

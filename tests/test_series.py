@@ -1,12 +1,14 @@
 """Worked examples for the analyses along one segment's time line, on the borders of their rules."""
 
-from datetime import date, timedelta
+import random
+from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from speedspan.operators import baselines, episodes, history, speeds
 from tests.builders import NAN, at, clock_text, configured, numbered, reading, readings_frame, relation_frame
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, physical_plan, shuffles_of
 
 
 def every_slot(first: str, figure: str, values: list) -> list[dict]:
@@ -67,6 +69,40 @@ def test_many_readings_in_one_second_are_split_among_tasks(spark):
     assert "skew=true" in physical_plan(rolling)
 
 
+def test_rolling_speeds_take_one_shuffle_whose_tasks_grow_in_number_and_share_a_segment(spark, monkeypatch):
+    rows = [reading("A", at("00:00") + timedelta(minutes=5 * slot)) for slot in range(5000)]
+    rolling = speeds.rolling_speed(readings_frame(spark, rows))
+    assert len(rolling.collect()) == len(rows)
+    assert len(rows) <= sum(shuffle.rows for shuffle in shuffles_of(rolling)) < 1.1 * len(rows)
+
+    monkeypatch.setattr(speeds, "_PARTITION_READINGS", 500)
+    tasks = speeds.rolling_speed(readings_frame(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < len(rows) / 4
+
+
+@pytest.mark.parametrize(("flood", "minutes"), [(0, 30), (200, 30), (200, 7)])
+def test_rolling_windows_of_odd_rows_reach_into_and_out_of_a_flood(spark, flood, minutes):
+    choose = random.Random(flood)
+    times = [at("00:00") + timedelta(minutes=choose.randrange(2000), seconds=choose.choice([0, 1])) for _ in range(300)]
+    unusable = [255.0, NAN, None]
+    names, values = ["A", " A ", "B", "", None], [0.0, 10.5, 30.1, 80.0, 200.0, *unusable]
+    rows = [
+        (choose.choice([number, number, 7, None]), choose.choice(names), choose.choice(times), choose.choice(values))
+        for number in range(1000)
+    ]
+    rows += [(1000 + number, "A", at("11:59:59"), 50.0) for number in range(flood)]
+    kept = {(no, name.strip(), time, speed) for no, name, time, speed in rows if name and speed not in unusable}
+
+    def expected(reading_id: int | None, segment: str, end: datetime) -> tuple:
+        start = end - timedelta(minutes=minutes)
+        window = [speed for _, name, time, speed in kept if name == segment and start < time <= end]
+        return reading_id, segment, end, len(window), sum(window) / len(window), min(window)
+
+    readings = [reading(name, time, speed=speed, reading_id=no) for no, name, time, speed in rows * 2]
+    readings += [reading("A", at("08:00"), waktu_saat_ini=text) for text in (None, "soon")]
+    assert_rows(speeds.rolling_speed(readings_frame(spark, readings), minutes), [expected(*row[:3]) for row in kept])
+
+
 def test_gaps_of_thirty_minutes_are_bridged_and_longer_ones_are_not(spark):
     rows = every_slot("23:45", "speed", [0.0, *[...] * 5, 60.0, *[...] * 6, 99.0])
     grid = speeds.fill_grid(readings_frame(spark, rows)).select("speed", "interpolated")
